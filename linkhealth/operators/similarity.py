@@ -1,0 +1,149 @@
+"""Similarity joins. Candidates meet through shared signatures and are then verified exactly."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from linkhealth.functions.preference import best_url, url_preference
+from linkhealth.functions.text import jaccard, ngrams
+from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, unmatched, usable_links
+from linkhealth.operators.skew import having_key, pair_join, skew_join, top_k
+from linkhealth.sources.scratch import materialize
+
+MIN_SIMILARITY = 0.6
+MIN_MIRROR_HANDLES = 5
+
+# Two handles with Jaccard index s share a MinHash band with probability 1 - (1 - s^5)^60. That is
+# 99.2% at 0.6 and 99.998% at 0.7, but only 1.9% at 0.2.
+_BANDS = 60
+_HASHES_PER_BAND = 5
+_GRAM_LENGTH = 3
+
+
+def similar_matches(catalog: DataFrame, links: DataFrame) -> DataFrame:
+    """`id, domain, url, similarity`: the most similar link of products without an exact match.
+
+    Similarity is the Jaccard index of two handles' trigrams and must reach `MIN_SIMILARITY`. The
+    reported value is exact. A link right at the threshold is overlooked in under 1% of cases.
+    """
+    offered = materialize(
+        usable_links(links).groupBy(*HANDLE_KEY).agg(best_url(F.col("url")).alias("url"))
+    )
+    catalog = materialize(having_key(catalog, offered, "domain"))
+    wanted = unmatched(catalog, catalog, offered)
+
+    old = _with_bands(wanted.select(*HANDLE_KEY).distinct())
+    new = _with_bands(offered.select(*HANDLE_KEY)).withColumnRenamed("producthandle", "new_handle")
+    similarity = jaccard(_grams("producthandle"), _grams("new_handle"))
+    alike = (
+        pair_join(old, new, ["domain", "band"])
+        .select(*HANDLE_KEY, "new_handle")
+        .distinct()
+        .withColumn("similarity", similarity)
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
+    new_links = offered.withColumnRenamed("producthandle", "new_handle")
+    best_first = [F.desc("similarity"), url_preference(F.col("url"))]
+    closest = top_k(skew_join(alike, new_links, ["domain", "new_handle"]), HANDLE_KEY, best_first, 1)
+    suggestions = top_k(skew_join(wanted, closest, HANDLE_KEY), PRODUCT_KEY, best_first, 1)
+    return suggestions.select(*PRODUCT_KEY, "url", "similarity")
+
+
+def _grams(handle: str) -> Column:
+    return ngrams(F.col(handle), _GRAM_LENGTH)
+
+
+def _with_bands(handles: DataFrame) -> DataFrame:
+    """One row per handle and MinHash `band`. Handles without a trigram give none."""
+    hashes = F.transform(_grams("producthandle"), lambda gram: F.xxhash64(gram))
+    signed = handles.where(F.length("producthandle") >= _GRAM_LENGTH).withColumn(
+        "band", F.arrow_udf(_minhash_bands, "array<long>")(hashes)
+    )
+    return materialize(signed).withColumn("band", F.explode("band"))
+
+
+def _minhash_bands(hash_sets: pa.Array) -> pa.Array:
+    """Hash the minima of each band of random permutations over each non-empty set."""
+    random = np.random.RandomState(0)
+    odd_factors = random.randint(2**64, size=(_BANDS, _HASHES_PER_BAND, 1), dtype=np.uint64) | 1
+    values = hash_sets.flatten().to_numpy().view(np.uint64)
+    offsets = hash_sets.offsets.to_numpy()
+    bands = np.empty((len(hash_sets), _BANDS), np.uint64)
+    for band, factors in enumerate(odd_factors):
+        minima = np.minimum.reduceat(factors * values, offsets[:-1] - offsets[0], axis=1)
+        bands[:, band] = minima.sum(axis=0)
+    flat = pa.array(bands.view(np.int64).ravel())
+    return pa.FixedSizeListArray.from_arrays(flat, _BANDS).cast(pa.list_(pa.int64()))
+
+
+def shop_handles(observations: DataFrame) -> DataFrame:
+    """The distinct `domain, producthandle` pairs, without null or empty parts in the handle."""
+    usable = F.col("domain").isNotNull() & (F.col("producthandle") != "")
+    return observations.where(usable).select(*HANDLE_KEY).distinct()
+
+
+def mirror_pairs(
+    observations: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    min_handles: int = MIN_MIRROR_HANDLES,
+) -> DataFrame:
+    """`domain_a, domain_b, n_shared, similarity`: all pairs of shops with similar sets of handles.
+
+    The result is exact. Shops that are similar enough must share one of the rarest handles of
+    each (prefix filtering, Chaudhuri et al. 2006), so a generic handle such as `gift-card` counts
+    in the verification but does not make candidates of all the shops that use it.
+    """
+    handles = shop_handles(observations)
+    spread = handles.groupBy("producthandle").agg(F.count("*").alias("n_shops"))
+    handles = materialize(skew_join(handles, spread, "producthandle"))
+    shared = handles.where(F.col("n_shops") > 1)
+
+    limits = _rarity_limits(handles, min_similarity).where(F.col("size") >= min_handles)
+    rarest = materialize(
+        skew_join(shared, limits, "domain")
+        .where(F.col("n_shops") <= F.col("rarity_limit"))
+        .select("producthandle", "domain", "size")
+    )
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    sides = (rarest.toDF("producthandle", f"domain_{side}", f"size_{side}") for side in "ab")
+    candidates = (
+        pair_join(*sides, ["producthandle"])
+        .where(F.col("domain_a") < F.col("domain_b"))
+        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_similarity)
+        .drop("producthandle")
+        .distinct()
+    )
+
+    handles_a, handles_b = (
+        shared.select(F.col("domain").alias(f"domain_{side}"), "producthandle") for side in "ab"
+    )
+    common = skew_join(candidates, handles_a, "domain_a")
+    common = skew_join(common, handles_b, ["domain_b", "producthandle"], "left_semi")
+    return (
+        common.groupBy("domain_a", "domain_b", "size_a", "size_b")
+        .agg(F.count("*").alias("n_shared"))
+        .withColumn("similarity", F.col("n_shared") / (size_a + size_b - F.col("n_shared")))
+        .where(F.col("similarity") >= min_similarity)
+        .drop("size_a", "size_b")
+    )
+
+
+def _rarity_limits(handles: DataFrame, min_similarity: float) -> DataFrame:
+    """`domain, size, rarity_limit`: any mirror shares a handle used by at most that many shops.
+
+    The commoner handles alone are too few to reach the similarity. The window runs over a shop's
+    histogram of frequencies and not over its handles.
+    """
+    shop = Window.partitionBy("domain")
+    from_commonest = shop.orderBy(F.desc("n_shops"))
+    return (
+        handles.groupBy("domain", "n_shops")
+        .count()
+        .withColumns(
+            {"size": F.sum("count").over(shop), "as_common": F.sum("count").over(from_commonest)}
+        )
+        .where(F.col("as_common") / F.col("size") >= min_similarity)
+        .groupBy("domain", "size")
+        .agg(F.max("n_shops").alias("rarity_limit"))
+    )

@@ -1,0 +1,74 @@
+"""A keyed table that a stream can update at the cost of the changed rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from linkhealth.operators.skew import lacking_key, top_k
+from linkhealth.sources.folders import Folder
+from linkhealth.sources.tables import VersionedTable
+
+REMOVED = "removed"
+
+_BEFORE_FIRST_BATCH = -1
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A snapshot plus the changes of each later batch. Readers get the newest row of each key.
+
+    Changes are filed under their batch id, so a replayed batch replaces its own earlier attempt.
+
+    Attributes:
+        key: Columns, never null, that identify a row.
+        snapshot_every: After this many batches, the changes are folded into a new snapshot.
+    """
+
+    root: Folder
+    schema: StructType
+    key: Sequence[str]
+    partition_by: Sequence[str] = ()
+    snapshot_every: int = 25
+
+    def seed(self, rows: DataFrame) -> None:
+        """Set the content that precedes the first batch, unless it is already set."""
+        self._snapshot(_BEFORE_FIRST_BATCH).create_if_missing(rows)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Upsert one row per key. Where there is a true `removed` column, the key is deleted."""
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        self._changes(batch_id).replace(changes)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self._snapshot(batch_id).replace(self.read(before=batch_id + 1))
+
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The current rows, or the rows as they were before a given batch."""
+        snapshots = (n for n in reversed(self._batch_ids("snapshots")) if n < before)
+        base = next((n for n in snapshots if self._snapshot(n).exists()), _BEFORE_FIRST_BATCH)
+        snapshot = self._snapshot(base).read()
+        batches = [
+            self._changes(n).read().withColumn("batch_id", F.lit(n))
+            for n in self._batch_ids("changes")
+            if base < n < before
+        ]
+        if not batches:
+            return snapshot.select(*self.schema.names)
+        changes = reduce(DataFrame.unionByName, batches)
+        newest = top_k(changes, self.key, [F.desc("batch_id")], 1).where(~F.col(REMOVED))
+        untouched = lacking_key(snapshot, changes, *self.key)
+        return newest.select(*self.schema.names).unionByName(untouched)
+
+    def _batch_ids(self, kind: str) -> list[int]:
+        return sorted(int(name) for name in (self.root / kind).names())
+
+    def _snapshot(self, batch_id: int) -> VersionedTable:
+        return VersionedTable(self.root / f"snapshots/{batch_id}", self.schema, self.partition_by)
+
+    def _changes(self, batch_id: int) -> VersionedTable:
+        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
+        return VersionedTable(self.root / f"changes/{batch_id}", schema, self.partition_by)
