@@ -48,9 +48,10 @@ def list_children(
 
     `sitemap_pos` counts all addresses of the index from 0, including those that are left out.
     """
+    # A plain posexplode would make Spark add a filter for empty arrays, and parse again for it.
     listed = documents.where(F.col("sitemap_url").endswith(INDEX_PATH)).select(
         F.col("sitemap_url").alias("index_url"),
-        F.posexplode("entries.loc").alias("sitemap_pos", "sitemap_url"),
+        F.posexplode_outer("entries.loc").alias("sitemap_pos", "sitemap_url"),
     )
     indexes = shop_indexes(shops).withColumnRenamed("sitemap_url", "index_url")
     children = skew_join(named_like_children(listed, markers), indexes, "index_url")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, their checkpoint and how they start."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can send to
 # a single task at a time.
@@ -69,11 +71,12 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them at its start."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

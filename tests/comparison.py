@@ -19,10 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples. Times are in UTC, and floats are cut to nine decimals."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return Counter(
         tuple(round(value, 9) if isinstance(value, float) else value for value in row)
-        for row in zip(*(column.to_pylist() for column in arrow.columns))
+        for row in zip(*(column.to_pylist() for column in _arrow(table).columns))
     )
 
 
@@ -33,12 +32,16 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:5]}, missing {missing[:5]}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Assert the same column names, column types and rows as the statement gives."""
-    found, wanted = result.toArrow(), run_sql(statement, data_dir)
+    found, wanted = _arrow(result), run_sql(statement, data_dir)
     assert _signature(found) == _signature(wanted)
     assert_rows(found, rows_of(wanted))
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
