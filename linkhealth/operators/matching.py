@@ -54,9 +54,9 @@ def usable_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("domain").isNotNull() & F.col("url").isNotNull())
 
 
-def unmatched(rows: DataFrame, catalog: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of products none of whose handles is that of a link in their shop."""
-    return lacking_key(rows, having_key(catalog, links, *HANDLE_KEY), *PRODUCT_KEY)
+def unmatched(catalog: DataFrame, links: DataFrame) -> DataFrame:
+    """The catalog rows of products none of whose handles is that of a link in their shop."""
+    return lacking_key(catalog, having_key(catalog, links, *HANDLE_KEY), *PRODUCT_KEY)
 
 
 def normalized_matches(catalog: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from linkhealth.sources.scratch import materialize
 
 # A many-to-many join gives one task at most about this many rows of each side of a key.
 PAIR_CELL_ROWS = 2_000
 
-# One task may sort a group of this many rows.
-SORTABLE_GROUP_ROWS = 2_000_000
+# A window over a group with more rows than this is divided among several tasks.
+SORTABLE_GROUP_ROWS = 100_000
 
 CELL = ("_left_slice", "_right_slice")
 
@@ -41,6 +42,13 @@ def lacking_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
 
 
+def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have more than `limit` rows, with their `n_rows`; None if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    oversized = materialize(sizes.where(F.col("n_rows") > limit))
+    return None if oversized.isEmpty() else oversized
+
+
 def into_cells(
     left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -85,6 +93,14 @@ def pair_join(
     return left.join(right, [*keys, *CELL]).drop(*CELL)
 
 
+def cogroup_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int
+) -> PandasCogroupedOps:
+    """A cogroup by key whose groups fit in memory, however many rows a key has."""
+    left, right = into_cells(left, right, keys, cell_rows)
+    return left.groupBy(*keys, *CELL).cogroup(right.groupBy(*keys, *CELL))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each key, numbered from 1 as `place`.
 

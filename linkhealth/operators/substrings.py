@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.text import ngrams
-from linkhealth.operators.skew import CELL, into_cells, skew_join
-from linkhealth.sources.scratch import materialize
+from linkhealth.operators.skew import cogroup_cells, oversized_keys, skew_join
 
 # About this many keys and as many links are held by one task at a time.
 SEARCH_CELL_ROWS = 100_000
@@ -32,12 +31,9 @@ def first_link_containing(
     """
     keys = keys.select("domain", "key").dropna().distinct()
     links = links.groupBy("domain", "url").agg(F.min("link_no").alias("link_no"))
-    bucket = ["domain", "bucket"]
-    keys, links = into_cells(*_into_buckets(keys, links, cell_rows), bucket, cell_rows)
-    hits = (
-        keys.groupBy(*bucket, *CELL)
-        .cogroup(links.groupBy(*bucket, *CELL))
-        .applyInArrow(_search_cell, "domain string, key string, link_no long, url string")
+    keys, links = _into_buckets(keys, links, cell_rows)
+    hits = cogroup_cells(keys, links, ["domain", "bucket"], cell_rows).applyInArrow(
+        _search_cell, "domain string, key string, link_no long, url string"
     )
     return hits.groupBy("domain", "key").agg(
         F.min("link_no").alias("link_no"), F.min_by("url", "link_no").alias("url")
@@ -49,14 +45,14 @@ def _into_buckets(keys: DataFrame, links: DataFrame, cell_rows: int) -> tuple[Da
 
     Bucket 0 takes whole ordinary shops and the keys too short for an anchor. Every link visits it.
     """
-    sizes = keys.groupBy("domain").agg(F.ceil(F.count("*") / cell_rows).alias("n_buckets"))
-    large_shops = materialize(sizes.where(F.col("n_buckets") > 1))
-    if large_shops.isEmpty():
+    large_shops = oversized_keys(keys, ["domain"], cell_rows)
+    if large_shops is None:
         return keys.withColumn("bucket", F.lit(0)), links.withColumn("bucket", F.lit(0))
 
     def buckets_of(text: str) -> Column:
-        pieces = F.when(F.col("n_buckets").isNotNull(), ngrams(F.col(text), _ANCHOR_LENGTH))
-        return F.transform(pieces, lambda piece: 1 + F.pmod(F.xxhash64(piece), "n_buckets"))
+        pieces = F.when(F.col("n_rows").isNotNull(), ngrams(F.col(text), _ANCHOR_LENGTH))
+        n_buckets = F.ceil(F.col("n_rows") / cell_rows)
+        return F.transform(pieces, lambda piece: 1 + F.pmod(F.xxhash64(piece), n_buckets))
 
     # A pseudo-random piece serves as the anchor, so keys that begin or end alike still spread out.
     choices = F.col("choices")

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkhealth.operators.skew import SORTABLE_GROUP_ROWS, having_key, lacking_key, oversized_keys
+from linkhealth.sources.scratch import materialize
+
 _PRODUCT = ("domain", "productid")
 
 
@@ -40,24 +43,64 @@ def with_latest_mark(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def handle_versions(observations: DataFrame) -> DataFrame:
+def handle_versions(observations: DataFrame, sortable_rows: int = SORTABLE_GROUP_ROWS) -> DataFrame:
     """Each product's handles as numbered versions with gapless periods of validity.
 
     Returns `domain, productid, version_no, producthandle, valid_from, valid_to, n_seen`. Of two
     handles at one instant the greater counts. Going back to an old handle starts a new version.
+    Only products with more than `sortable_rows` sightings are cut into minutes.
     """
-    runs = _runs_within_minutes(observations)
-    is_first, is_last = F.col("run_no") == 1, F.col("valid_to").isNull()
+    complete = observations.dropna()
+    sightings = complete.groupBy(*_PRODUCT, F.col("createdat").alias("valid_from")).agg(
+        F.max("producthandle").alias("producthandle")
+    )
+    busy = oversized_keys(complete, _PRODUCT, sortable_rows)
+    if busy is None:
+        return _versions_within(sightings, _PRODUCT)
+
+    ordinary = _versions_within(lacking_key(sightings, busy, *_PRODUCT), _PRODUCT)
+    by_minute = having_key(sightings, busy, *_PRODUCT).withColumn("minute", _minute("valid_from"))
+    pieces = materialize(_versions_within(by_minute, [*_PRODUCT, "minute"]))
+    return ordinary.unionByName(_join_minutes(pieces))
 
-    # Only a minute's first and last run can continue in another minute. Whatever lies between
-    # them is a whole version already and needs nothing but its number.
+
+def _versions_within(sightings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The versions that each group of sightings would have on its own."""
+    in_order = Window.partitionBy(*group).orderBy("valid_from")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = sightings.withColumns(
+        {
+            "previous": F.lag("producthandle").over(in_order),
+            "position": F.row_number().over(in_order),
+            "end_position": F.count("*").over(whole_group) + 1,
+        }
+    ).where(~F.col("producthandle").eqNullSafe(F.col("previous")))
+    next_position = F.coalesce(F.lead("position").over(in_order), "end_position")
+    return starts.select(
+        *group,
+        F.row_number().over(in_order).alias("version_no"),
+        "producthandle",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        (next_position - F.col("position")).alias("n_seen"),
+    )
+
+
+def _join_minutes(pieces: DataFrame) -> DataFrame:
+    """Turn the versions of single minutes into those of whole products.
+
+    Only a minute's first and last piece can continue in another minute. Whatever lies between
+    them is a whole version already and needs nothing but its number.
+    """
+    pieces = pieces.withColumnRenamed("version_no", "piece_no")
+    is_first, is_last = F.col("piece_no") == 1, F.col("valid_to").isNull()
     in_order = Window.partitionBy(*_PRODUCT).orderBy("valid_from")
     is_renamed = ~F.col("producthandle").eqNullSafe(F.lag("producthandle").over(in_order))
-    versions_begun = F.when(is_first, is_renamed.cast("int")).otherwise(F.col("run_no") - 1)
-    outer = runs.where(is_first | is_last).withColumn("versions_begun", versions_begun)
+    versions_begun = F.when(is_first, is_renamed.cast("int")).otherwise(F.col("piece_no") - 1)
+    outer = pieces.where(is_first | is_last).withColumn("versions_begun", versions_begun)
     outer = outer.withColumns(
         {
-            "version_no": F.sum("versions_begun").over(in_order),
+            "version_no": F.sum("versions_begun").over(in_order).cast("int"),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
         }
     )
@@ -68,39 +111,8 @@ def handle_versions(observations: DataFrame) -> DataFrame:
     )
     first_versions = outer.where(is_first).select(*_PRODUCT, "minute", "version_no")
     inner = (
-        runs.where(~is_first & ~is_last)
+        pieces.where(~is_first & ~is_last)
         .join(first_versions, [*_PRODUCT, "minute"])
-        .withColumn("version_no", F.col("version_no") + F.col("run_no") - 1)
-    )
-    versions = joined_up.unionByName(inner.select(joined_up.columns))
-    return versions.withColumn("version_no", F.col("version_no").cast("int"))
-
-
-def _runs_within_minutes(observations: DataFrame) -> DataFrame:
-    """Runs of one handle, numbered from 1 in each minute. `valid_to` is null for the last."""
-    in_minute = Window.partitionBy(*_PRODUCT, "minute").orderBy("valid_from")
-    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        observations.dropna()
-        .groupBy(*_PRODUCT, F.col("createdat").alias("valid_from"))
-        .agg(F.max("producthandle").alias("producthandle"))
-        .withColumn("minute", _minute("valid_from"))
-        .withColumns(
-            {
-                "previous": F.lag("producthandle").over(in_minute),
-                "position": F.row_number().over(in_minute),
-                "end_position": F.count("*").over(whole_minute) + 1,
-            }
-        )
-        .where(~F.col("producthandle").eqNullSafe(F.col("previous")))
-    )
-    next_position = F.coalesce(F.lead("position").over(in_minute), "end_position")
-    return starts.select(
-        *_PRODUCT,
-        "minute",
-        "producthandle",
-        "valid_from",
-        F.lead("valid_from").over(in_minute).alias("valid_to"),
-        F.row_number().over(in_minute).alias("run_no"),
-        (next_position - F.col("position")).alias("n_seen"),
+        .withColumn("version_no", F.col("version_no") + F.col("piece_no") - 1)
     )
+    return joined_up.unionByName(inner.select(joined_up.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkhealth.functions.dates import on_or_after
 from linkhealth.operators.catalog import build_catalog, describe_catalog_load, list_recent_handles
 from linkhealth.operators.components import relisted_groups
-from linkhealth.operators.similarity import mirror_pairs
+from linkhealth.operators.mirrors import mirror_pairs
 from linkhealth.operators.timelines import handle_versions
 from linkhealth.plans.loads import merge_observations
 from linkhealth.plans.workspace import Workspace

@@ -6,7 +6,7 @@ from linkhealth.operators import matching
 from linkhealth.operators.assignment import assign_one_to_one
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.repairs import stamp
-from linkhealth.operators.similarity import similar_matches
+from linkhealth.operators.similar_handles import similar_matches
 from linkhealth.plans.loads import append_repair_log
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.reports.repairs import suspect_matches

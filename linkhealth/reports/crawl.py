@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkhealth.functions.dates import on_or_after, period_ends, utc_date
 from linkhealth.functions.statuses import at_least_half
 from linkhealth.operators.catalog import with_product_id
-from linkhealth.operators.similarity import shop_handles
+from linkhealth.operators.mirrors import shop_handles
 from linkhealth.settings import LOOKBACK_DAYS
 
 # A sketch with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.

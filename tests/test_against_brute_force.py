@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from linkhealth import schemas
 from linkhealth.operators.assignment import assign_one_to_one
 from linkhealth.operators.components import connected_components
+from linkhealth.operators.mirrors import mirror_pairs
 from linkhealth.operators.redirects import resolve_chains
-from linkhealth.operators.similarity import mirror_pairs
+from linkhealth.operators.similar_handles import similar_matches
 from linkhealth.operators.skew import CELL, into_cells, pair_join, running_counts, top_k
 from linkhealth.operators.substrings import first_link_containing
 from linkhealth.operators.timelines import handle_versions, with_latest_mark
 from linkhealth.settings import PREFERRED_LOCALES
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -88,6 +89,31 @@ def test_first_link_containing(spark, rng, cell_rows):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(("cell_rows", "recall"), [(5000, 1.0), (40, 1.0), (4, 0.97)])
+def test_similar_matches_in_one_cell_in_a_grid_and_through_minhash(spark, rng, cell_rows, recall):
+    def similarity(*handles):
+        a, b = ({handle[i : i + 3] for i in range(len(handle) - 2)} for handle in handles)
+        return round(len(a & b) / len(a | b), 9) if a and b else 0
+
+    words = ["wool", "linen", "hat", "scarf", "red", "navy", "kids", "xl", "\U0001f9e6", "2"]
+    old, new = (
+        {(rng.choice("aaaaaaab"), "-".join(rng.sample(words, rng.randrange(6)))) for _ in range(400)}
+        for _ in range(2)
+    )
+    expected = set()
+    for shop, handle in old - new:
+        distance, url = min((-similarity(handle, link), link) for s, link in new if s == shop)
+        if -distance >= 0.6:
+            expected.add((handle, shop, url, -distance))
+
+    catalog = frame(spark, [(handle, handle, shop) for shop, handle in old], schemas.CATALOG)
+    links = frame(spark, [(shop, handle, handle) for shop, handle in new], schemas.LINKS)
+    found = list(rows_of(similar_matches(catalog, links, cell_rows)).elements())
+    assert len({row[:2] for row in found}) == len(found)
+    assert all((s, url) in new and similarity(h, url) == value >= 0.6 for h, s, url, value in found)
+    assert len(expected) >= len(found) >= len(expected & set(found)) >= recall * len(expected) > 50
+
+
 def greedy_assignment(catalog, links):
     def preference(url):
         return [locale in url for locale in (*PREFERRED_LOCALES, "")].index(True), url
@@ -162,19 +188,19 @@ def test_resolve_chains(spark, rng, max_hops):
     assert_rows(resolve_chains(table, max_hops), [(start, *walk(start)) for start in hops])
 
 
-def test_handle_versions_within_and_across_minutes(spark, rng):
+@pytest.mark.parametrize("sortable_rows", [50, 10**6])
+def test_handle_versions_within_and_across_minutes(spark, rng, sortable_rows):
     rows, expected = [], []
-    for number, handles in enumerate(["ab", "aaaaaaaaaaaab", "abc", "a"]):
-        sightings = sorted(
-            (START + timedelta(seconds=rng.randrange(900)), rng.choice(handles)) for _ in range(120)
-        )
+    for number, handles in enumerate(["ab", "aaaaaaaaaaaab", "abc", "a"] * 2):
+        instants = (START + timedelta(seconds=rng.randrange(900)) for _ in range(number * 25 + 10))
+        sightings = sorted((at, rng.choice(handles)) for at in instants)
         rows += [("shop", str(number), handle, at) for at, handle in sightings]
         runs = [list(run) for _, run in groupby(dict(sightings).items(), lambda seen: seen[1])]
         ends = [run[0][0] for run in runs[1:]] + [None]
         for version, (run, end) in enumerate(zip(runs, ends), start=1):
             expected.append(("shop", str(number), version, run[0][1], run[0][0], end, len(run)))
     rng.shuffle(rows)
-    assert_rows(handle_versions(frame(spark, rows, schemas.OBSERVATIONS)), expected)
+    assert_rows(handle_versions(frame(spark, rows, schemas.OBSERVATIONS), sortable_rows), expected)
 
 
 def test_latest_mark_within_and_across_minutes(spark, rng):
