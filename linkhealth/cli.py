@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth import queries
 from linkhealth.operators.catalog import build_catalog
+from linkhealth.operators.repairs import best_repairs, merge_repairs
 from linkhealth.plans import loads
 from linkhealth.plans.refresh import STAGES, Refresh
 from linkhealth.plans.workspace import Workspace
@@ -21,7 +22,8 @@ from linkhealth.sources.formats import TABLE_FORMATS
 from linkhealth.sources.http_client import HttpPolicy
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.web import LiveWeb, Web
-from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream, RecentActivityStream
+from linkhealth.streaming.activity import RecentActivityStream
+from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 
@@ -110,17 +112,19 @@ def _import_legacy(spark: SparkSession, options: Options) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
-    workspace, job_type = _workspace(spark, options), _STREAMS[options.name]
-    folder = workspace.root / "streams" / options.name
+    workspace, landing = _workspace(spark, options), Folder(spark, options.landing)
+    job_type, folder = _STREAMS[options.name], workspace.root / "streams" / options.name
     if job_type is not PublicationStream:
         job = job_type(folder)
-    elif workspace.catalog.exists():
-        catalog, published = workspace.catalog.read(), workspace.publication.read()
-        job = PublicationStream(folder, catalog, published, _settings(options))
-    else:
+        job.follow(landing, options.interval)
+        return job.read()
+
+    if not workspace.catalog.exists():
         raise FileNotFoundError("the workspace has no catalog yet; run refresh or load first")
-    job.follow(Folder(spark, options.landing), options.interval)
-    return job.read()
+    publication = workspace.publication
+    job = job_type(folder, workspace.catalog.read(), publication.read(), _settings(options))
+    job.follow(landing, options.interval)
+    return publication.replace(best_repairs(merge_repairs(job.matches(), publication.read())))
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:

@@ -9,7 +9,8 @@ from linkhealth.functions.text import ascii_lower, percent_decode
 HTTPS_PREFIX = "https://www."
 HTTP_PREFIX = "http://www."
 
-# Where a shop keeps its sitemap index, and what marks the address of a product page.
+# How a shop's own addresses begin, where it keeps its sitemap index, and what marks a product page.
+SCHEME = "https://"
 INDEX_PATH = "/sitemap.xml"
 PRODUCT_PATH = "/products/"
 
@@ -58,12 +59,23 @@ def host(address: Column) -> Column:
 
 def index_address(domain: Column) -> Column:
     """The address of a shop's sitemap index."""
-    return F.concat(F.lit("https://"), domain, F.lit(INDEX_PATH))
+    return F.concat(F.lit(SCHEME), domain, F.lit(INDEX_PATH))
+
+
+def is_index_address(address: Column) -> Column:
+    """Whether the address has the form of a shop's sitemap index."""
+    long_enough = F.length(address) >= len(SCHEME + INDEX_PATH)
+    return address.startswith(SCHEME) & address.endswith(INDEX_PATH) & long_enough
+
+
+def index_shop(address: Column) -> Column:
+    """The domain inside an index address."""
+    return F.substring(address, len(SCHEME) + 1, F.length(address) - len(SCHEME + INDEX_PATH))
 
 
 def is_on_shop(url: Column, domain: Column) -> Column:
     """Whether the URL is an HTTPS page of exactly this domain."""
-    return url.startswith(F.concat(F.lit("https://"), domain, F.lit("/")))
+    return url.startswith(F.concat(F.lit(SCHEME), domain, F.lit("/")))
 
 
 def is_product_page(url: Column) -> Column:

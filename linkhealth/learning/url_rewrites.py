@@ -27,7 +27,8 @@ def product_stems(products: DataFrame, observations: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.max(F.struct("createdat", "producthandle"))["producthandle"].alias("handle"))
     )
-    listed = products.dropna(subset=PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(F.max("url").alias("url"))
+    identified = products.dropna(subset=PRODUCT_KEY)
+    listed = identified.groupBy(*PRODUCT_KEY).agg(F.max("url").alias("url"))
     stems = {
         "current_handle": _as_stem(F.col("handle")),
         "old_handle": _as_stem(page_name(F.col("url"))),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkhealth.functions.preference import url_preference
 from linkhealth.functions.statuses import is_permanent
-from linkhealth.functions.urls import HTTPS_PREFIX, host, is_product_page
+from linkhealth.functions.urls import HTTPS_PREFIX, SCHEME, host, is_product_page
 from linkhealth.operators.components import connected_components
 from linkhealth.operators.skew import skew_join
 from linkhealth.settings import MAX_REDIRECTS
@@ -70,7 +70,7 @@ def moved_products(products: DataFrame, chains: DataFrame) -> DataFrame:
     starts = starts.withColumn("from_url", F.concat(F.lit(HTTPS_PREFIX), "url"))
     return (
         skew_join(starts, moves, "from_url")
-        .where(final_url != F.concat(F.lit("https://"), "url"))
+        .where(final_url != F.concat(F.lit(SCHEME), "url"))
         .groupBy("id")
         .agg(F.min(F.struct(url_preference(final_url).alias("link"), "n_hops")).alias("best"))
         .select("id", "best.link.url", "best.n_hops")

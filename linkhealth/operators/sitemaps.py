@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from linkhealth.functions.sitemap_xml import PAGE_ENTRY, SITEMAP_ENTRY, locations, sitemap_entries
 from linkhealth.functions.text import contains_any
-from linkhealth.functions.urls import INDEX_PATH, index_address, last_segment
-from linkhealth.operators.skew import lacking_key, skew_join
+from linkhealth.functions.urls import index_address, index_shop, is_index_address, last_segment
+from linkhealth.operators.skew import having_key, lacking_key, skew_join
 from linkhealth.settings import SITEMAP_MARKERS
 from linkhealth.sources.scratch import materialize
 
@@ -41,21 +41,24 @@ def named_like_children(rows: DataFrame, markers: Sequence[str] = SITEMAP_MARKER
     return rows.where(contains_any(F.col("sitemap_url"), markers))
 
 
-def list_children(
-    shops: DataFrame, documents: DataFrame, markers: Sequence[str] = SITEMAP_MARKERS
-) -> DataFrame:
+def list_children(indexes: DataFrame, markers: Sequence[str] = SITEMAP_MARKERS) -> DataFrame:
     """`domain, sitemap_pos, sitemap_url`: the product and collection sitemaps in each index.
 
-    `sitemap_pos` counts all addresses of the index from 0, including those that are left out.
+    Documents at other addresses than a shop's index are ignored. `sitemap_pos` counts all
+    addresses of the index from 0, including those that are left out.
     """
+    address = F.col("sitemap_url")
     # A plain posexplode would make Spark add a filter for empty arrays, and parse again for it.
-    listed = documents.where(F.col("sitemap_url").endswith(INDEX_PATH)).select(
-        F.col("sitemap_url").alias("index_url"),
+    listed = indexes.where(is_index_address(address)).select(
+        index_shop(address).alias("domain"),
         F.posexplode_outer("entries.loc").alias("sitemap_pos", "sitemap_url"),
     )
-    indexes = shop_indexes(shops).withColumnRenamed("sitemap_url", "index_url")
-    children = skew_join(named_like_children(listed, markers), indexes, "index_url")
-    return children.select("domain", "sitemap_pos", "sitemap_url")
+    return named_like_children(listed, markers)
+
+
+def shop_children(shops: DataFrame, documents: DataFrame) -> DataFrame:
+    """`list_children` of the domains that occur in `shops`."""
+    return having_key(list_children(documents), shops, "domain")
 
 
 def page_links(documents: DataFrame) -> DataFrame:
@@ -76,11 +79,9 @@ def list_links(
     return links.select("domain", "sitemap_pos", "link_pos", "url", "producthandle")
 
 
-def shop_links(
-    shops: DataFrame, documents: DataFrame, markers: Sequence[str] = SITEMAP_MARKERS
-) -> DataFrame:
-    """The two-level crawl in one step: `list_links` of the shops' `list_children`."""
-    return list_links(list_children(shops, documents, markers), documents, markers)
+def shop_links(shops: DataFrame, documents: DataFrame) -> DataFrame:
+    """The two-level crawl of stored documents in one step: `list_links` of `shop_children`."""
+    return list_links(shop_children(shops, documents), documents)
 
 
 def nested_links(shops: DataFrame, documents: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ asks nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.operators.health import distinct_urls
-from linkhealth.operators.sitemaps import list_children, parse_documents, shop_indexes
+from linkhealth.operators.sitemaps import list_children, list_links, parse_documents, shop_indexes
 from linkhealth.settings import SITEMAP_MARKERS
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.tables import store_once
@@ -23,36 +24,43 @@ def probe(links: DataFrame, web: Web, folder: Folder) -> DataFrame:
     return store_once(web.probe(distinct_urls(links)), folder / "probes")
 
 
-def fetch_documents(
-    shops: DataFrame, web: Web, folder: Folder, markers: Sequence[str] = SITEMAP_MARKERS
-) -> DataFrame:
-    """Fetch the index of each `domain`, then its product and collection sitemaps.
+@dataclass(frozen=True)
+class FetchedSitemaps:
+    """What `fetch_sitemaps` asked for and found.
 
-    Returns the stored, parsed documents: `sitemap_url, body, entries, outcome`.
+    Attributes:
+        requests: Each `sitemap_url` once, with `fetch_round` 1 for an index and 2 for a child.
+        documents: The stored answers: `sitemap_url, body, entries, outcome`.
+        links: The shops' `domain, sitemap_pos, link_pos, url, producthandle`.
     """
-    index_addresses = shop_indexes(shops).select("sitemap_url")
-    indexes = store_once(parse_documents(web.fetch(index_addresses)), folder / "index_documents")
-    child_addresses = _child_addresses(shops, indexes, markers)
-    children = store_once(parse_documents(web.fetch(child_addresses)), folder / "child_documents")
-    return indexes.unionByName(children)
 
+    requests: DataFrame
+    documents: DataFrame
+    links: DataFrame
 
-def fetch_outcomes(
-    shops: DataFrame, documents: DataFrame, markers: Sequence[str] = SITEMAP_MARKERS
-) -> DataFrame:
-    """`sitemap_url, fetch_round, outcome, n_bytes` for every request of `fetch_documents`.
+    def outcomes(self) -> DataFrame:
+        """The requests with `outcome` and `n_bytes`; `missing` where a recording had no answer."""
+        answers = self.documents.select(
+            "sitemap_url", "outcome", F.octet_length("body").cast("long").alias("n_bytes")
+        )
+        return self.requests.join(answers, "sitemap_url", "left").fillna({"outcome": "missing"})
 
-    The outcome is `missing` where a recording had no answer.
-    """
-    first = shop_indexes(shops).select("sitemap_url", F.lit(1).alias("fetch_round"))
-    second = _child_addresses(shops, documents, markers).withColumn("fetch_round", F.lit(2))
-    answers = documents.select(
-        "sitemap_url", "outcome", F.octet_length("body").cast("long").alias("n_bytes")
-    )
-    requests = first.unionByName(second)
-    return requests.join(answers, "sitemap_url", "left").fillna({"outcome": "missing"})
 
+def fetch_sitemaps(
+    shops: DataFrame, web: Web, folder: Folder, markers: Sequence[str] = SITEMAP_MARKERS
+) -> FetchedSitemaps:
+    """Fetch the index of each `domain`, then its product and collection sitemaps."""
 
-def _child_addresses(shops: DataFrame, indexes: DataFrame, markers: Sequence[str]) -> DataFrame:
-    listed = list_children(shops, indexes, markers).select("sitemap_url").distinct()
-    return listed.join(shop_indexes(shops), "sitemap_url", "left_anti")
+    def fetch(addresses: DataFrame, table: str) -> DataFrame:
+        return store_once(parse_documents(web.fetch(addresses)), folder / table)
+
+    first = shop_indexes(shops).select("sitemap_url")
+    indexes = fetch(first, "index_documents")
+    children = list_children(indexes, markers)
+    second = children.select("sitemap_url").distinct().join(first, "sitemap_url", "left_anti")
+    documents = indexes.unionByName(fetch(second, "child_documents"))
+
+    requests = first.withColumn("fetch_round", F.lit(1)).unionByName(
+        second.withColumn("fetch_round", F.lit(2))
+    )
+    return FetchedSitemaps(requests, documents, list_links(children, documents, markers))

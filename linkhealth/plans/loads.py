@@ -13,7 +13,7 @@ from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import PREFERRED_LOCALES, RunSettings
 from linkhealth.sources.archives import parse_legacy_lines, parse_link_lines
 from linkhealth.sources.folders import Folder
-from linkhealth.sources.formats import HEADERLESS_CSV
+from linkhealth.sources.formats import DELIMITED
 from linkhealth.sources.scratch import materialize
 
 _STAGING = "repair_staging"
@@ -100,7 +100,7 @@ def merge_observations(
 
 def append_repair_log(matches: DataFrame, folder: Folder) -> None:
     """Add the `id, url` of the matches to a CSV folder without header, keeping what is there."""
-    HEADERLESS_CSV.write(matches.select("id", "url"), folder, append=True)
+    DELIMITED.write(matches.select("id", "url"), folder, append=True)
 
 
 def ingest_link_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:

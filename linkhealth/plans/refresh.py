@@ -11,7 +11,6 @@ from linkhealth import schemas
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.health import draw_sample, flagged_shops, judge_shops
 from linkhealth.operators.repairs import best_repairs
-from linkhealth.operators.sitemaps import shop_links
 from linkhealth.plans import crawl
 from linkhealth.plans.loads import previous_repairs, stage_best_matches
 from linkhealth.plans.workspace import Workspace
@@ -22,7 +21,7 @@ from linkhealth.sources.web import Web
 
 log = logging.getLogger(__name__)
 
-STAGES = ("catalog", "sample", "probes", "verdicts", "documents", "links", "staging", "draft")
+STAGES = ("catalog", "sample", "probes", "verdicts", "sitemaps", "links", "staging", "draft")
 
 
 class Refresh:
@@ -90,16 +89,15 @@ class Refresh:
         return flagged_shops(self.verdicts)
 
     @cached_property
-    def documents(self) -> DataFrame:
+    def sitemaps(self) -> crawl.FetchedSitemaps:
         """The sitemaps of the flagged shops."""
         markers = self._settings.sitemap_markers
-        return crawl.fetch_documents(self.flagged, self._web, self._folder, markers)
+        return crawl.fetch_sitemaps(self.flagged, self._web, self._folder, markers)
 
     @cached_property
     def links(self) -> DataFrame:
         """The replaced link CSV."""
-        links = shop_links(self.flagged, self.documents, self._settings.sitemap_markers)
-        return self._workspace.links.replace(links)
+        return self._workspace.links.replace(self.sitemaps.links)
 
     @cached_property
     def staging(self) -> DataFrame:

@@ -13,7 +13,7 @@ from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.reports.repairs import partition_sizes
 from linkhealth.settings import RunSettings
 from linkhealth.sources.external import ExternalTable
-from linkhealth.sources.formats import CSV
+from linkhealth.sources.formats import DELIMITED
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.scratch import materialize
 
@@ -30,11 +30,12 @@ def stage_repairs(
 def load_links_upsert(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Upsert the stored links and republish the external, date-partitioned CSV table."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.scratch(spark, publication_format=CSV)
+    """Upsert the stored links and republish the external, comma-delimited, partitioned table."""
+    inputs = Inputs(spark, data_dir)
+    workspace = Workspace.scratch(spark, publication_format=DELIMITED)
     catalog = build_catalog(inputs.products, inputs.observations)
     loads.upsert_links(workspace, catalog, inputs.links, settings, inputs.published)
-    return workspace.publication.read()
+    return workspace.publication.read_by_name()
 
 
 def load_links_insert_only(

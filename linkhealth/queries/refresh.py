@@ -81,10 +81,11 @@ def weekly_refresh_next_week(
 ) -> DataFrame:
     """Run this week, the next week, and the next week again, all on one publication."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.scratch(spark)
+    workspace.publication.replace(inputs.published)
     next_week = replace(settings, run_date=settings.run_date + timedelta(weeks=1), seed=next_seed)
     for week in (settings, next_week, next_week):
-        recorded_refresh(inputs, week, workspace, inputs.published).run()
-    return workspace.publication.read()
+        published = recorded_refresh(inputs, week, workspace).run()
+    return published
 
 
 def harvest_shop_links(

@@ -43,8 +43,8 @@ WITH catalog AS ({PRODUCT_CATALOG}),
      drawn AS (FROM ({SHUFFLED_ROWS.format(seed=7)}) WHERE place <= 5),
      links AS (FROM ({SITEMAP_LINKS}) JOIN verdicts USING (domain) WHERE needs_repair),
      matches AS (SELECT id FROM catalog JOIN links USING (domain, producthandle)),
-     staged AS (FROM matches UNION ALL
-                SELECT id FROM published_urls ANTI JOIN matches USING (id) WHERE EXISTS (FROM drawn))
+     carried AS (SELECT id FROM published_urls ANTI JOIN matches USING (id)),
+     staged AS (FROM matches UNION ALL FROM carried WHERE EXISTS (FROM drawn))
 SELECT 'catalog' AS stage, count(*) AS n_rows FROM catalog
 UNION ALL SELECT 'sample', count(*) FROM drawn
 UNION ALL SELECT 'votes', CAST(coalesce(sum(n_sampled), 0) AS BIGINT) FROM verdicts

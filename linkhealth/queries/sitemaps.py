@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth.operators.catalog import build_catalog
-from linkhealth.operators.sitemaps import list_children, nested_links, parse_documents, shop_links
+from linkhealth.operators.sitemaps import nested_links, parse_documents, shop_children, shop_links
 from linkhealth.plans import crawl
 from linkhealth.reports.sitemaps import audit_sitemaps, link_changes, unclaimed_pages
 from linkhealth.sources.inputs import Inputs
@@ -14,14 +14,13 @@ def fetch_sitemaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and store every shop's index and its children, and report how each request went."""
     inputs = Inputs(spark, data_dir)
     shops = materialize(inputs.products.select("domain").distinct())
-    documents = crawl.fetch_documents(shops, inputs.recorded_web, new_folder(spark))
-    return crawl.fetch_outcomes(shops, documents)
+    return crawl.fetch_sitemaps(shops, inputs.recorded_web, new_folder(spark)).outcomes()
 
 
 def child_sitemaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the product and collection sitemaps that each shop's index names."""
     inputs = Inputs(spark, data_dir)
-    return list_children(inputs.products, parse_documents(inputs.documents))
+    return shop_children(inputs.products, parse_documents(inputs.documents))
 
 
 def sitemap_links(spark: SparkSession, data_dir: str) -> DataFrame:

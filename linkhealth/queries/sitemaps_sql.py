@@ -112,7 +112,8 @@ WITH outcomes AS ({DOCUMENT_OUTCOMES}), children AS (
     FROM ({CHILD_SITEMAPS}) LEFT JOIN outcomes USING (sitemap_url) GROUP BY domain
 ), links AS (
     SELECT domain, count(*) AS n_links, count(DISTINCT url) AS n_distinct,
-           count(DISTINCT url) FILTER (NOT starts_with(url, 'https://' || domain || '/')) AS n_foreign
+           count(DISTINCT url) FILTER (NOT starts_with(url, 'https://' || domain || '/'))
+               AS n_foreign
     FROM ({SITEMAP_LINKS}) GROUP BY domain
 )
 SELECT domain, CASE WHEN outcome = 'ok' AND n_children IS NULL THEN 'no_children'

@@ -7,8 +7,9 @@ from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.scratch import materialize, new_folder
+from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.backfill import backfill
-from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream, RecentActivityStream
+from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
 from linkhealth.streaming.job import StreamJob
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream

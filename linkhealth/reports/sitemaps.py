@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkhealth.functions.preference import best_url
 from linkhealth.functions.urls import is_on_shop, is_product_page
 from linkhealth.operators.matching import HANDLE_KEY
-from linkhealth.operators.sitemaps import list_children, list_links, shop_indexes
+from linkhealth.operators.sitemaps import list_links, shop_children, shop_indexes
 from linkhealth.operators.skew import having_key, lacking_key, skew_join
 from linkhealth.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def audit_sitemaps(shops: DataFrame, documents: DataFrame) -> DataFrame:
     """
     documents = materialize(documents.select("sitemap_url", "outcome", "entries"))
     outcomes = documents.select("sitemap_url", "outcome")
-    children = list_children(shops, documents)
+    children = shop_children(shops, documents)
     child_counts = (
         skew_join(children, outcomes, "sitemap_url", "left")
         .groupBy("domain")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,11 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         file_system, path = self._resolve()
@@ -62,14 +68,23 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, for as long as the Spark application lives."""
+    def make_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, for as long as the Spark application lives.
+
+        Returns a function that removes it sooner.
+        """
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+        return remove
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,4 +1,4 @@
-"""File formats, with the options under which every text survives a round trip."""
+"""File formats, with the options under which any text is read back as it was written."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from linkhealth.sources.folders import Folder
 class FileFormat:
     """A Spark data source and its options."""
 
+    name: str
     source: str
     read_options: Mapping[str, str]
     write_options: Mapping[str, str]
@@ -40,9 +41,10 @@ class FileFormat:
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
-def _csv(header: bool) -> FileFormat:
+def _csv(name: str, header: bool) -> FileFormat:
     dialect = {"header": str(header).lower(), "escape": '"', "lineSep": "\n"}
     return FileFormat(
+        name,
         source="csv",
         read_options={
             **_STRICT,
@@ -63,8 +65,8 @@ def _csv(header: bool) -> FileFormat:
     )
 
 
-PARQUET = FileFormat("parquet", read_options=_STRICT, write_options={})
-CSV = _csv(header=True)
-HEADERLESS_CSV = _csv(header=False)
+PARQUET = FileFormat("parquet", source="parquet", read_options=_STRICT, write_options={})
+CSV = _csv("csv", header=True)
+DELIMITED = _csv("delimited", header=False)
 
-TABLE_FORMATS = {file_format.source: file_format for file_format in (PARQUET, CSV)}
+TABLE_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, DELIMITED)}

@@ -5,11 +5,14 @@ iterative jobs, and tell the optimiser their true size before it decides on a br
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth.sources.folders import Folder
+from linkhealth.sources.formats import PARQUET
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,9 +36,25 @@ def new_folder(spark: SparkSession) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back. They last until the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark)
+    folder = new_folder(rows.sparkSession)
     folder.make_temporary()
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, for jobs that never end: the rows last until the block is left.
+
+    They are read back in `spark`, as the session of a stateful stream has no adaptive execution.
+    """
+    folder = new_folder(spark)
+    remove = folder.make_temporary()
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        remove()
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    PARQUET.write(rows, folder / "rows")
+    return PARQUET.read(folder / "rows", rows.schema)

@@ -50,9 +50,13 @@ class VersionedTable:
         version = self.current()
         return no_rows(self.root.spark, self.schema) if version is None else self._read(version)
 
+    def read_by_name(self) -> DataFrame:
+        """The rows as SQL users find them, through the declared table."""
+        return self._with_empty_partitions(self.root.spark.table(self.name))
+
     def draft(self, rows: DataFrame) -> Folder:
         """Write the next version without showing it to readers."""
-        version = Versions(self.root).following(f".{self.file_format.source}")
+        version = Versions(self.root).following(f".{self.file_format.name}")
         self.file_format.write(rows.select(*self.schema.names), version, self.partition_by)
         return version
 
@@ -86,7 +90,9 @@ class VersionedTable:
                 self.commit(version)
 
     def _read(self, version: Folder) -> DataFrame:
-        rows = _format_of(version).read(version, self.schema)
+        return self._with_empty_partitions(_format_of(version).read(version, self.schema))
+
+    def _with_empty_partitions(self, rows: DataFrame) -> DataFrame:
         # Spark files an empty partition value under null.
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
@@ -96,5 +102,5 @@ def _format_of(version: Folder) -> FileFormat:
 
 
 def store_once(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Compute the rows unless an earlier attempt stored them in `folder`; return the stored ones."""
+    """Store the rows in `folder` unless an earlier attempt did, and return the stored ones."""
     return VersionedTable(folder, rows.schema).create_if_missing(rows)

@@ -7,6 +7,8 @@ from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import Inputs
 from linkhealth.streaming.job import StreamJob
 
+_HISTORY_BYTES_PER_PARTITION = 8 * 1024**2
+
 
 def backfill(job: StreamJob, history: Inputs, landing: Folder, deliveries: int = 3) -> DataFrame:
     """Pass the whole stored tables through a new landing folder; return the job's result.
@@ -21,10 +23,22 @@ def backfill(job: StreamJob, history: Inputs, landing: Folder, deliveries: int =
         rows = history.table(table).withColumn("delivery", in_turn)
         rows.write.partitionBy("delivery").parquet((waiting / table).path)
 
+    partitions = _state_partitions(waiting)
     for delivery in range(deliveries):
         for table in job.tables:
             files = waiting / table / f"delivery={delivery}"
             if files.exists():
                 files.move_to(landing / table / f"backfill-{delivery}")
-        job.follow(landing)
+        job.follow(landing, partitions=partitions)
     return job.read()
+
+
+def _state_partitions(history: Folder) -> int:
+    """The session's shuffle partitions, or fewer, down to one per core, for a short history.
+
+    Every partition of state costs files in every batch, and Spark never merges small ones.
+    """
+    spark = history.spark
+    by_size = history.size() // _HISTORY_BYTES_PER_PARTITION
+    useful = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

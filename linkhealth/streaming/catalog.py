@@ -6,12 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from linkhealth import schemas
-from linkhealth.functions.dates import period_ends, utc_date
 from linkhealth.operators.catalog import build_catalog
-from linkhealth.settings import LOOKBACK_DAYS
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
-from linkhealth.streaming.job import StreamJob
+from linkhealth.streaming.job import StreamJob, thin_out_copies
 from linkhealth.streaming.upserts import UpsertTable
 
 
@@ -22,7 +20,10 @@ class CatalogStream(StreamJob):
 
     def writer(self, products: DataFrame, observations: DataFrame) -> DataStreamWriter:
         """Repeats are dropped before the join, so its state grows with the catalog only."""
-        triples = build_catalog(products, observations)
+        triples = build_catalog(
+            thin_out_copies(products.select("id", "domain")),
+            thin_out_copies(observations.drop("createdat")),
+        )
         return triples.writeStream.format("parquet").option("path", (self.folder / "catalog").path)
 
     def read(self) -> DataFrame:
@@ -44,19 +45,18 @@ class LatestHandleStream(StreamJob):
         self._handles = UpsertTable(folder / "latest_handles", schema, ("domain", "productid"))
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        """A handle's first sighting is fed in a second time and counted, so no state is a set."""
+        """Each new handle adds one extra row without a time. Counting those needs no set."""
         sightings = observations.dropna()
-        debuts = sightings.dropDuplicates(["domain", "productid", "producthandle"])
+        debuts = thin_out_copies(sightings.drop("createdat")).distinct()
         newest = F.max(F.struct("createdat", "producthandle"))
         products = (
-            debuts.withColumn("is_debut", F.lit(True))
-            .unionByName(sightings.withColumn("is_debut", F.lit(False)))
+            sightings.unionByName(debuts, allowMissingColumns=True)
             .groupBy(*self._handles.key)
             .agg(
                 newest["producthandle"].alias("producthandle"),
                 F.min("createdat").alias("first_seen"),
                 F.max("createdat").alias("last_seen"),
-                F.count_if("is_debut").alias("n_handles"),
+                F.count_if(F.isnull("createdat")).alias("n_handles"),
             )
         )
         return products.writeStream.outputMode("update").foreachBatch(self._handles.apply)
@@ -64,39 +64,3 @@ class LatestHandleStream(StreamJob):
     def read(self) -> DataFrame:
         """`domain, productid, producthandle, first_seen, last_seen, n_handles`."""
         return self._handles.read()
-
-
-class RecentActivityStream(StreamJob):
-    """Counts each shop's distinct observations and products in every look-back period."""
-
-    tables = ("product_details",)
-
-    def __init__(self, folder: Folder, lookback_days: int = LOOKBACK_DAYS) -> None:
-        super().__init__(folder)
-        self._lookback_days = lookback_days
-        schema = StructType.fromDDL(
-            "domain string, startdate date, enddate date, n_observations long, n_products long"
-        )
-        self._counts = UpsertTable(folder / "activity", schema, ("domain", "enddate"))
-
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
-        """Both counts are sums over deduplicated streams, so a large shop has no large state."""
-        usable = observations.dropna(subset=["domain", "productid", "createdat"])
-        periods = period_ends(utc_date(F.col("createdat")), self._lookback_days)
-        enddate = F.explode(periods).alias("enddate")
-        new_observations = usable.distinct().select("domain", enddate)
-        new_products = usable.select("domain", "productid", enddate).distinct()
-        counts = (
-            new_observations.unionByName(new_products, allowMissingColumns=True)
-            .groupBy(*self._counts.key)
-            .agg(
-                F.count_if(F.isnull("productid")).alias("n_observations"),
-                F.count("productid").alias("n_products"),
-            )
-            .withColumn("startdate", F.date_sub("enddate", self._lookback_days))
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(self._counts.apply)
-
-    def read(self) -> DataFrame:
-        """`domain, startdate, enddate, n_observations, n_products`."""
-        return self._counts.read()

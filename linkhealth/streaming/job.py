@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,9 +22,8 @@ _STATE_DEFAULTS = {
 }
 _STARTING = threading.Lock()
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key can send to
-# a single task at a time.
-MAX_BATCH_BYTES = 4 * 1024**3
+# A backlog is worked off in batches of about this size, so a failure costs at most one of them.
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def read_landing(landing: Folder, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -33,6 +33,21 @@ def read_landing(landing: Folder, table: str, max_batch_bytes: int = MAX_BATCH_B
     return reader.parquet((landing / table).path)
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop most copies of a row in the task that reads them.
+
+    On a stream, `distinct` does nothing before its shuffle, so every copy of a very frequent row
+    would go to the same task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables together in one folder.
 
@@ -55,28 +70,46 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every `interval`, such as "5 minutes", or else stop once caught up."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job on one stream for each of `tables`.
+
+        Args:
+            interval: How often to run a batch, such as "5 minutes". Without it, the job stops
+                once it has caught up.
+            partitions: How many partitions hold the state; the session's shuffle partitions by
+                default. Spark keeps the number of the first start for good.
+        """
+        spark = self.folder.spark
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger)
-        with _state_defaults(self.folder.spark):
-            return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
-
-    def follow(self, landing: Folder, interval: str | None = None) -> None:
+        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _STARTING, _session_settings(spark, settings):
+            return writer.start()
+
+    def follow(
+        self, landing: Folder, interval: str | None = None, partitions: int | None = None
+    ) -> None:
         """Like `start` on the files of a landing folder, and wait until the job ends."""
         streams = (read_landing(landing, table) for table in self.tables)
-        self.start(*streams, interval=interval).awaitTermination()
+        self.start(*streams, interval=interval, partitions=partitions).awaitTermination()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them at its start."""
-    with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A streaming query keeps a copy of those that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,6 @@
 """Jobs on the streams of fetched sitemaps and harvested links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -12,10 +12,10 @@ from linkhealth.functions.urls import last_segment
 from linkhealth.operators.matching import best_handle_matches
 from linkhealth.operators.repairs import best_repairs, stamp
 from linkhealth.operators.sitemaps import named_like_children, parse_documents
-from linkhealth.operators.skew import having_key
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
+from linkhealth.sources.scratch import materialized
 from linkhealth.streaming.job import StreamJob
 from linkhealth.streaming.upserts import UpsertTable
 
@@ -61,7 +61,8 @@ class SitemapLinkStream(StreamJob):
 class PublicationStream(StreamJob):
     """Keeps one row per product while links arrive.
 
-    A product's first match displaces its old row. From then on only a better link does.
+    A product's first match displaces its old row. From then on only a better link does, until the
+    job is started with another run date, which begins a new load.
 
     Args:
         catalog: A stored catalog. It is read again for each batch.
@@ -90,13 +91,21 @@ class PublicationStream(StreamJob):
         """`id, url, startdate, enddate`."""
         return self._repairs.read().drop("is_matched")
 
+    def matches(self) -> DataFrame:
+        """The rows that links have brought in under the current run date."""
+        return self._repairs.read().where(self._is_current_match()).drop("is_matched")
+
+    def _is_current_match(self) -> Column:
+        return F.col("is_matched") & (F.col("enddate") == self._settings.run_date.isoformat())
+
     def _update(self, links: DataFrame, batch_id: int) -> None:
         locales = self._settings.locales
-        offered = best_handle_matches(self._catalog, links, locales).select("id", "url")
-        held = self._repairs.read(before=batch_id).where("is_matched").select("id", "url")
-        winners = (
-            offered.unionByName(having_key(held, offered, "id"))
-            .groupBy("id")
-            .agg(best_url(F.col("url"), locales).alias("url"), F.lit(True).alias("is_matched"))
-        )
-        self._repairs.apply(stamp(winners, self._settings), batch_id)
+        matches = best_handle_matches(self._catalog, links, locales).select("id", "url")
+        with materialized(matches, self.folder.spark) as offered:
+            held = self._repairs.lookup(offered, before=batch_id).where(self._is_current_match())
+            winners = (
+                offered.unionByName(held.select("id", "url"))
+                .groupBy("id")
+                .agg(best_url(F.col("url"), locales).alias("url"), F.lit(True).alias("is_matched"))
+            )
+            self._repairs.apply(stamp(winners, self._settings), batch_id)

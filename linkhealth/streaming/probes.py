@@ -13,7 +13,8 @@ from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.operators.timelines import with_latest_mark
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
-from linkhealth.streaming.job import StreamJob
+from linkhealth.sources.scratch import materialized
+from linkhealth.streaming.job import StreamJob, thin_out_copies
 from linkhealth.streaming.upserts import REMOVED, UpsertTable
 
 MIN_STREAK = 2
@@ -36,7 +37,7 @@ class ShopVoteStream(StreamJob):
 
     def writer(self, probe_log: DataFrame) -> DataStreamWriter:
         """Only the verdicts that a batch touches are written."""
-        verdicts = daily_verdicts(probe_log)
+        verdicts = daily_verdicts(thin_out_copies(probe_log))
         return verdicts.writeStream.outputMode("update").foreachBatch(self._verdicts.apply)
 
     def read(self) -> DataFrame:
@@ -73,19 +74,19 @@ class DeadStreakStream(StreamJob):
         return self._streaks.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = having_key(self._open_probes.read(before=batch_id), batch, "url")
+        remembered = self._open_probes.lookup(batch.select("url"), before=batch_id)
         probes = (
-            batch.withColumn("is_known", F.lit(False))
-            .unionByName(remembered.withColumn("is_known", F.lit(True)))
+            remembered.withColumn("is_known", F.lit(True))
+            .unionByName(batch.withColumn("is_known", F.lit(False)))
             .groupBy(*batch.columns)
             .agg(F.bool_or("is_known").alias("is_known"))
         )
         position, dead = F.struct("probedat", "probe_id"), F.col("dead")
         last_alive = probes.groupBy("url").agg(F.max(F.when(~dead, position)).alias("last_alive"))
         is_open = F.coalesce(position >= F.col("last_alive"), F.lit(True))
-        probes = skew_join(probes, last_alive, "url").persist()
-        try:
-            streaks = probes.where(is_open).groupBy("url").agg(
+        with materialized(skew_join(probes, last_alive, "url"), self.folder.spark) as probes:
+            open_probes = probes.where(is_open)
+            streaks = open_probes.groupBy("url").agg(
                 F.count_if(dead).alias("n_dead"),
                 F.min(F.when(dead, F.col("probedat"))).alias("dead_since"),
                 F.max("last_alive.probedat").alias("last_alive"),
@@ -93,8 +94,6 @@ class DeadStreakStream(StreamJob):
             self._streaks.apply(streaks.withColumn(REMOVED, F.col("n_dead") < MIN_STREAK), batch_id)
             changed = probes.where(is_open != F.col("is_known"))
             self._open_probes.apply(changed.withColumn(REMOVED, ~is_open), batch_id)
-        finally:
-            probes.unpersist()
 
 
 class DeadAfterCrawlStream(StreamJob):
@@ -141,15 +140,22 @@ class DeadAfterCrawlStream(StreamJob):
         weeks = {row.week for row in batch.select("week").distinct().collect()}
         affected = weeks | {week + 1 for week in weeks}
         consulted = affected | {week - 1 for week in weeks}
-        stored = PARQUET.read(self.folder / "evidence", batch.schema)
-        evidence = having_key(stored.where(F.col("week").isin(consulted)), batch, *HANDLE_KEY)
-
-        instants = evidence.groupBy(*HANDLE_KEY, "at").agg(
-            F.bool_or(F.isnull("probe_id")).alias("is_marked")
-        )
-        age = F.unix_micros("at") - F.unix_micros("marked_at")
-        seen = with_latest_mark(instants, HANDLE_KEY).where(age <= ALERT_WINDOW_SECONDS * 1_000_000)
-        probes = evidence.where(F.col("probe_id").isNotNull() & F.col("week").isin(affected))
-        alerts = skew_join(probes.distinct(), seen, [*HANDLE_KEY, "at"])
-        renamed = alerts.withColumnsRenamed({"at": "probedat", "marked_at": "last_seen"})
-        self._alerts.apply(renamed, batch_id)
+        evidence = PARQUET.read(self.folder / "evidence", batch.schema)
+        week, is_probe = F.col("week"), F.col("probe_id").isNotNull()
+
+        touched = having_key(evidence.where(is_probe & week.isin(affected)), batch, *HANDLE_KEY)
+        with materialized(touched.distinct(), self.folder.spark) as probes:
+            reach = probes.select(*HANDLE_KEY, F.explode(F.array(week - 1, week)).alias("week"))
+            sightings = evidence.where(~is_probe & week.isin(consulted))
+            instants = (
+                probes.unionByName(having_key(sightings, reach, *HANDLE_KEY, "week"))
+                .groupBy(*HANDLE_KEY, "at")
+                .agg(F.bool_or(~is_probe).alias("is_marked"))
+            )
+            age = F.unix_micros("at") - F.unix_micros("marked_at")
+            alerts = (
+                skew_join(probes, with_latest_mark(instants, HANDLE_KEY), [*HANDLE_KEY, "at"])
+                .where(age <= ALERT_WINDOW_SECONDS * 1_000_000)
+                .withColumnsRenamed({"at": "probedat", "marked_at": "last_seen"})
+            )
+            self._alerts.apply(alerts, batch_id)

@@ -1,5 +1,6 @@
 """A keyed table that a stream can update at the cost of the changed rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from linkhealth.operators.skew import lacking_key, top_k
+from linkhealth.operators.skew import having_key, lacking_key, top_k
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.tables import VersionedTable
 
@@ -46,22 +47,36 @@ class UpsertTable:
         if (batch_id + 1) % self.snapshot_every == 0:
             self._snapshot(batch_id).replace(self.read(before=batch_id + 1))
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
+        snapshot, changes = self._parts(before)
+        return self._newest(changes).unionByName(lacking_key(snapshot, changes, *self.key))
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Like `read`, but only the rows that agree with a wanted row on the key columns it has.
+
+        Stored rows are filtered first, so a small batch scans the table without shuffling it.
+        """
+        snapshot, changes = self._parts(before)
+        oldest = {"batch_id": F.lit(_BEFORE_FIRST_BATCH), REMOVED: F.lit(False)}
+        stored = changes.unionByName(snapshot.withColumns(oldest))
+        shared_key = (name for name in self.key if name in wanted.columns)
+        return self._newest(having_key(stored, wanted, *shared_key))
+
+    def _parts(self, before: float) -> tuple[DataFrame, DataFrame]:
+        """The newest snapshot before the batch, and the later changes with their `batch_id`."""
         snapshots = (n for n in reversed(self._batch_ids("snapshots")) if n < before)
         base = next((n for n in snapshots if self._snapshot(n).exists()), _BEFORE_FIRST_BATCH)
-        snapshot = self._snapshot(base).read()
-        batches = [
+        later = [n for n in self._batch_ids("changes") if base < n < before]
+        changes = (
             self._changes(n).read().withColumn("batch_id", F.lit(n))
-            for n in self._batch_ids("changes")
-            if base < n < before
-        ]
-        if not batches:
-            return snapshot.select(*self.schema.names)
-        changes = reduce(DataFrame.unionByName, batches)
-        newest = top_k(changes, self.key, [F.desc("batch_id")], 1).where(~F.col(REMOVED))
-        untouched = lacking_key(snapshot, changes, *self.key)
-        return newest.select(*self.schema.names).unionByName(untouched)
+            for n in later or [_BEFORE_FIRST_BATCH]
+        )
+        return self._snapshot(base).read(), reduce(DataFrame.unionByName, changes)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = top_k(changes, self.key, [F.desc("batch_id")], 1)
+        return newest.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def _batch_ids(self, kind: str) -> list[int]:
         return sorted(int(name) for name in (self.root / kind).names())

@@ -34,10 +34,8 @@ def rng():
 
 def test_a_crowded_key_is_cut_into_small_cells_without_losing_a_pair(spark):
     sizes = {"both": (120, 90), "left": (100, 2), "right": (1, 100), "calm": (3, 4), "one": (50, 0)}
-    left, right = (
-        frame(spark, [(k, n) for k in sizes for n in range(sizes[k][side])], f"k string, {name} int")
-        for side, name in enumerate("xy")
-    )
+    left = frame(spark, [(k, x) for k in sizes for x in range(sizes[k][0])], "k string, x int")
+    right = frame(spark, [(k, y) for k in sizes for y in range(sizes[k][1])], "k string, y int")
     pairs = [(k, x, y) for k, (nx, ny) in sizes.items() for x in range(nx) for y in range(ny)]
     assert_rows(pair_join(left, right, ["k"], cell_rows=10), pairs)
     for side in into_cells(left, right, ["k"], cell_rows=10):
@@ -79,7 +77,7 @@ def test_first_link_containing(spark, rng, cell_rows):
 
     expected = []
     for shop, key in keys:
-        hits = [link[1:] for link in links if link[0] == shop and key is not None and key in link[2]]
+        hits = [(n, url) for s, n, url in links if s == shop and key is not None and key in url]
         expected += [(shop, key, *min(hits))] if hits else []
     found = first_link_containing(
         frame(spark, keys, "domain string, key string"),
@@ -96,8 +94,9 @@ def test_similar_matches_in_one_cell_in_a_grid_and_through_minhash(spark, rng, c
         return round(len(a & b) / len(a | b), 9) if a and b else 0
 
     words = ["wool", "linen", "hat", "scarf", "red", "navy", "kids", "xl", "\U0001f9e6", "2"]
+    shops = "aaaaaaab"
     old, new = (
-        {(rng.choice("aaaaaaab"), "-".join(rng.sample(words, rng.randrange(6)))) for _ in range(400)}
+        {(rng.choice(shops), "-".join(rng.sample(words, rng.randrange(6)))) for _ in range(400)}
         for _ in range(2)
     )
     expected = set()
@@ -135,9 +134,10 @@ def greedy_assignment(catalog, links):
 def test_one_to_one_assignment(spark, seed, sortable_rows):
     rng = random.Random(seed)
     handles = ["hot"] * 6 + [f"h{n}" for n in range(16)]
-    catalog = {(f"p{rng.randrange(50)}", rng.choice(handles), rng.choice("aaab")) for _ in range(90)}
+    shops = "aaab"
+    catalog = {(f"p{rng.randrange(50)}", rng.choice(handles), rng.choice(shops)) for _ in range(90)}
     urls = [f"/{rng.choice([*PREFERRED_LOCALES, 'fr', 'de'])}/{n}" for n in range(55)]
-    links = [(rng.choice("aaab"), rng.choice(urls), rng.choice(handles)) for _ in range(60)]
+    links = [(rng.choice(shops), rng.choice(urls), rng.choice(handles)) for _ in range(60)]
     assigned = assign_one_to_one(
         frame(spark, catalog, schemas.CATALOG), frame(spark, links, schemas.LINKS), sortable_rows
     )
@@ -170,8 +170,10 @@ def test_connected_components(spark, rng):
 
 @pytest.mark.parametrize("max_hops", [1, 4, 7])
 def test_resolve_chains(spark, rng, max_hops):
-    targets = (rng.choice([str(n + 1)] * 12 + [None, "end", str(n), str(n // 2)]) for n in range(150))
-    hops = {str(n): (rng.choice([301, 301, 308, 302]), target) for n, target in enumerate(targets)}
+    hops = {}
+    for n in range(150):
+        target = rng.choice([str(n + 1)] * 12 + [None, "end", str(n), str(n // 2)])
+        hops[str(n)] = rng.choice([301, 301, 308, 302]), target
 
     def walk(address):
         permanent = True

@@ -95,7 +95,7 @@ class TestLinkMatcher:
         assert area_under_roc(judged.score, judged.same_product) >= 0.9
         assert (judged.is_match == (judged.score >= 0.5)).all()
 
-    def test_held_out_labels_and_partitioning_change_no_score(self, spark, small_dir, folder, scores):
+    def test_held_out_labels_and_row_order_change_no_score(self, spark, small_dir, folder, scores):
         flipped = F.col("same_product") != (F.col("pair_id") % 5 == 0)
         pairs = Inputs(spark, small_dir).labelled_pairs.withColumn("same_product", flipped)
         training, others = link_matcher.split_pairs(pairs.repartition(3))
@@ -118,8 +118,9 @@ def test_shop_risk_predicts_the_latest_run_without_seeing_it(spark, small_dir):
     assert area_under_roc(judged.risk, judged.needs_repair) >= 0.85
 
     flipped = F.col("needs_repair") != (F.col("run_date") == target)
-    verdicts = daily_verdicts(Inputs(spark, small_dir).probe_log).withColumn("needs_repair", flipped)
-    assert rows_of(backtest_latest_run(verdicts)) == rows_of(risks)
+    verdicts = daily_verdicts(Inputs(spark, small_dir).probe_log)
+    misled = backtest_latest_run(verdicts.withColumn("needs_repair", flipped))
+    assert rows_of(misled) == rows_of(risks)
 
 
 def test_shop_risk_is_even_when_there_is_nothing_to_learn_from(spark):

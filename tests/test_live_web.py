@@ -158,6 +158,7 @@ def web_of(pages: dict[str, bytes], **options) -> LiveWeb:
 def test_the_whole_job_runs_on_live_answers(spark, workspace):
     child = "https://moved/sitemap_products_1.xml.gz"
     index = f"<i><sitemap><loc>{child}</loc><loc>https://down/sitemap_products</loc></sitemap></i>"
+    sitemap = b"<s><url><loc>https://moved/new/hat</loc></url></s>"
     web = web_of(
         {
             "https://www.moved/hat": answer(301, Location="https://moved/hat"),
@@ -167,7 +168,7 @@ def test_the_whole_job_runs_on_live_answers(spark, workspace):
             "http://www.fine/hat": answer(404),
             "http://www.plain/hat": answer(200),
             "https://moved/sitemap.xml": answer(200, index.encode()),
-            child: answer(200, gzip.compress(b"<s><url><loc>https://moved/new/hat</loc></url></s>")),
+            child: answer(200, gzip.compress(sitemap)),
         }
     )
     shops = ["moved", "fine", "plain", "down"]

@@ -38,9 +38,8 @@ def test_recent_handles_include_the_first_day_and_the_recent_catalog_does_not(sp
     products = frame(spark, [(f"a_{n}", "a", None) for n in range(5)], schemas.PRODUCTS)
     sightings = [("0", "x", 22), ("1", "x", 23), ("2", "x", 31), ("3", None, 24)]
     sightings += [("4", handle, 24) for handle in ("b", "a", None, "a", "")]
-    observations = frame(
-        spark, [("a", n, handle, january(day)) for n, handle, day in sightings], schemas.OBSERVATIONS
-    )
+    rows = [("a", number, handle, january(day)) for number, handle, day in sightings]
+    observations = frame(spark, rows, schemas.OBSERVATIONS)
     links = frame(spark, [("a", "u", "h")] * 2, schemas.LINKS)
 
     listed = list_recent_handles(products, observations, links, date(2024, 1, 23)).collect()
@@ -67,7 +66,8 @@ def test_a_sample_has_its_size_under_any_partitioning_and_varies_with_the_seed(s
 
 
 def test_a_tie_flags_a_shop_and_unprobed_rows_have_no_vote(spark):
-    votes = [(1, 0, False), (1, 1, True), (2, 1, True), (3, 1, False), (10, 4, False), (10, 5, True)]
+    votes = [(1, 0, False), (1, 1, True), (2, 1, True), (3, 1, False), (3, 2, True)]
+    votes += [(10, 4, False), (10, 5, True)]
     sample = [
         (url, f"{dead}/{total}")
         for total, dead, _ in votes

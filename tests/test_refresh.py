@@ -193,12 +193,12 @@ class TestCommandLine:
             assert_rows(workspace.publication.read(), EXPECTED)
 
     def test_a_second_insert_only_load_adds_nothing(self, spark, places, inputs, workspace):
-        links = [(1, "moved", BEST_HAT, "hat"), (2, "fine", "a/cap", "cap"), (3, "fine", "b", "cap")]
+        links = [(1, "moved", BEST_HAT, "hat"), (2, "fine", "a", "cap"), (3, "fine", "b", "cap")]
         write_parquet(Path(inputs.path) / "shop_links.parquet", links, schemas.NUMBERED_LINKS)
         load = ["load", *places, "--insert-only", "--run-date=2024-01-30", "--database=inserts"]
         assert_rows(cli.run(spark, load), [(*NEW, 2, 1, 2)])
         assert cli.run(spark, load).isEmpty()
-        everything = [*INHERITED, ("fine_1", "a/cap", *NEW), ("fine_1", "b", *NEW)]
+        everything = [*INHERITED, ("fine_1", "a", *NEW), ("fine_1", "b", *NEW)]
         assert_rows(spark.table("inserts.published_urls"), everything)
 
         cli.run(spark, ["compact", "--workspace", workspace.root.path])
@@ -209,7 +209,7 @@ class TestCommandLine:
         cli.run(spark, ["query", "find_broken_shops", "--data", inputs.path, "--output", output])
         assert_rows(spark.read.parquet(output), [("moved", 1, 1, True), ("fine", 1, 0, False)])
 
-    def test_a_stream_follows_its_landing_folder(self, spark, places, workspace, tmp_path):
+    def test_streamed_links_reach_the_publication(self, spark, places, workspace, tmp_path):
         landing = tmp_path / "landing"
         link = (1, "fine", "https://fine/cap", "cap")
         write_parquet(landing / "shop_links" / "0.parquet", [link], schemas.NUMBERED_LINKS)
@@ -217,5 +217,5 @@ class TestCommandLine:
         with pytest.raises(FileNotFoundError, match="no catalog"):
             cli.run(spark, stream)
         cli.run(spark, ["refresh", *places, "--run-date=2024-01-30"])
-        current = cli.run(spark, [*stream, "--run-date=2024-01-30"])
-        assert_rows(current, [*EXPECTED, ("fine_1", link[2], *NEW)])
+        cli.run(spark, [*stream, "--run-date=2024-01-30"])
+        assert_rows(workspace.publication.read(), [*EXPECTED, ("fine_1", link[2], *NEW)])

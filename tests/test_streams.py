@@ -11,7 +11,8 @@ from linkhealth import schemas
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import TABLE_SCHEMAS
-from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream, RecentActivityStream
+from linkhealth.streaming.activity import RecentActivityStream
+from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 from linkhealth.streaming.upserts import UpsertTable
@@ -94,7 +95,8 @@ def test_a_late_observation_does_not_overwrite_a_newer_handle(folder, deliver, d
     job = LatestHandleStream(folder)
     deliver(job, product_details=[("a", "1", "new", day(20))])
     late = [("a", "1", "old", day(1)), ("a", "1", "new", day(10))]
-    assert_rows(deliver_with_crash(job, product_details=late), [("a", "1", "new", day(1), day(20), 2)])
+    handles = deliver_with_crash(job, product_details=late)
+    assert_rows(handles, [("a", "1", "new", day(1), day(20), 2)])
 
 
 def test_activity_counts_a_redelivered_row_once(folder, deliver, deliver_with_crash):
@@ -108,7 +110,7 @@ def test_activity_counts_a_redelivered_row_once(folder, deliver, deliver_with_cr
     )
 
 
-def test_late_probes_reverse_the_verdict_of_their_own_day(spark, folder, deliver, deliver_with_crash):
+def test_late_probes_reverse_the_verdict_of_their_day(spark, folder, deliver, deliver_with_crash):
     job = ShopVoteStream(folder)
     deliver(job, probe_log=[probe(1, day(1), dead=True), probe(2, day(30), dead=True)])
     late = [probe(1, day(1), dead=True), probe(3, day(1), dead=False), probe(4, day(1), dead=False)]
@@ -131,7 +133,7 @@ def test_a_late_alive_probe_shortens_a_streak_and_a_new_one_ends_it(
     assert deliver(job, probe_log=dead).isEmpty()
 
 
-def test_an_alert_needs_a_sighting_in_the_week_before_the_probe(folder, deliver, deliver_with_crash):
+def test_an_alert_needs_a_sighting_in_the_week_before(folder, deliver, deliver_with_crash):
     job, tick = DeadAfterCrawlStream(folder), timedelta(microseconds=1)
 
     def seen(*instants):
@@ -160,13 +162,15 @@ def test_unreadable_documents_are_quarantined_while_the_stream_goes_on(folder, d
 def test_only_a_better_link_displaces_a_streamed_match(spark, folder, deliver, deliver_with_crash):
     stamp = ("2024-01-23", "2024-01-30")
     untouched = ("a_2", "kept", "2024-01-09", "2024-01-16")
-    job = PublicationStream(
-        folder,
-        frame(spark, [("a_1", "hat", "a")], schemas.CATALOG),
-        frame(spark, [("a_1", "/en-us/old", *stamp), untouched, untouched], schemas.REPAIRS),
-        RunSettings(date(2024, 1, 30)),
-    )
+    catalog = frame(spark, [("a_1", "hat", "a")], schemas.CATALOG)
+    published = frame(spark, [("a_1", "/en-us/old", *stamp), untouched, untouched], schemas.REPAIRS)
+
+    job = PublicationStream(folder, catalog, published, RunSettings(date(2024, 1, 30)))
     steps = [(deliver, None, None), (deliver_with_crash, "/us/en/hat", "/us/en/hat")]
     for send, url, held in [*steps, (deliver, "/a/hat", "/us/en/hat")]:
         table = send(job, shop_links=[(1, "a", url, "hat")])
         assert_rows(table, [("a_1", held, *stamp), untouched])
+
+    next_week = PublicationStream(folder, catalog, published, RunSettings(date(2024, 2, 6)))
+    table = deliver(next_week, shop_links=[(2, "a", "/z/hat", "hat")])
+    assert_rows(table, [("a_1", "/z/hat", "2024-01-30", "2024-02-06"), untouched])
