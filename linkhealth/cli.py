@@ -86,7 +86,7 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame | None:
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Match stored links to products and bring them into the publication."""
     inputs, workspace = _inputs(spark, options), _workspace(spark, options)
-    links = inputs.links if inputs.has("shop_links") else workspace.links.read()
+    links = inputs.links if inputs.has("shop_links") else workspace.links.require()
     inherited = _inherited(inputs)
     catalog = workspace.catalog.replace(build_catalog(inputs.products, inputs.observations))
     load = loads.insert_new_links if options.insert_only else loads.upsert_links
@@ -119,10 +119,8 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
         job.follow(landing, options.interval)
         return job.read()
 
-    if not workspace.catalog.exists():
-        raise FileNotFoundError("the workspace has no catalog yet; run refresh or load first")
     publication = workspace.publication
-    job = job_type(folder, workspace.catalog.read(), publication.read(), _settings(options))
+    job = job_type(folder, workspace.catalog.require(), publication.read(), _settings(options))
     job.follow(landing, options.interval)
     return publication.replace(best_repairs(merge_repairs(job.matches(), publication.read())))
 

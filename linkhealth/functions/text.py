@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 _REPLACEMENT_CHARACTER = "\ufffd"
 
+# Punctuation that a path segment may hold as it is (RFC 3986), but form encoding escapes.
+_PATH_PUNCTUATION = "!$&'()+,:;=@~"
+
 
 def is_missing(text: Column) -> Column:
     """Whether the text is null or empty. Never null."""
     return text.isNull() | (text == "")
 
 
-def contains_any(text: Column, fragments: Iterable[str]) -> Column:
+def contains_any(text: Column, fragments: Iterable[str | Column]) -> Column:
     """Whether the text contains at least one of the fragments, case-sensitively."""
     return reduce(or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
 
@@ -26,6 +29,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def percent_encode(text: Column) -> Column:
+    """Escape what may not stand in one segment of a URL path."""
+    encoded = F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+    for mark in _PATH_PUNCTUATION:
+        encoded = F.replace(encoded, F.lit(f"%{ord(mark):X}"), F.lit(mark))
+    return encoded
+
+
 def percent_decode(text: Column) -> Column:
     """Decode percent escapes once as UTF-8; text with any invalid escape stays as it is.
 

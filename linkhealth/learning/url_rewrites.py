@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.preference import url_preference
+from linkhealth.functions.text import percent_encode
 from linkhealth.functions.urls import page_name, product_number, tidy_handle
 from linkhealth.operators.catalog import with_product_id
 from linkhealth.operators.matching import PRODUCT_KEY
@@ -101,4 +102,4 @@ def propose_urls(
 
 def _as_stem(handle: Column) -> Column:
     """A handle as a URL spells it."""
-    return F.replace(F.url_encode(tidy_handle(handle)), F.lit("+"), F.lit("%20"))
+    return percent_encode(tidy_handle(handle))

@@ -81,19 +81,23 @@ def normalized_matches(catalog: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def substring_keys() -> list[Column]:
+    """What a link may contain of a product: its handle, its number and the end of its `old_url`."""
+    return [F.col("producthandle"), product_number(F.col("id")), last_segment(F.col("old_url"))]
+
+
 def substring_matches(products: DataFrame, observations: DataFrame, links: DataFrame) -> DataFrame:
     """`id, domain, old_url, producthandle, url`: the first link that contains any product key.
 
-    The keys are the handle, the product number and the end of the old URL. They weigh the same,
-    and an empty one is in every link. Without a hit `url` is null; shops without links give no row.
+    All `substring_keys` weigh the same, and an empty one is in every link. Without a hit `url` is
+    null. Shops without links give no row.
     """
     links = usable_links(links)
     listed = products.select("id", "domain", F.col("url").alias("old_url")).distinct()
     handles = with_product_id(observations).select("id", "producthandle").distinct()
-    keys = F.array("producthandle", product_number(F.col("id")), last_segment(F.col("old_url")))
     wanted = skew_join(having_key(listed, links, "domain"), handles, "id")
     return _first_hits(
-        wanted.withColumn("key", F.explode(F.array_distinct(keys))),
+        wanted.withColumn("key", F.explode(F.array_distinct(F.array(*substring_keys())))),
         links,
         ["id", "domain", "old_url", "producthandle"],
     )

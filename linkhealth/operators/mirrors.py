@@ -1,6 +1,6 @@
 """Shops that offer nearly the same range of products."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkhealth.operators.matching import HANDLE_KEY
@@ -33,51 +33,59 @@ def mirror_pairs(
     handles = materialize(skew_join(handles, spread, "producthandle"))
     shared = handles.where(F.col("n_shops") > 1)
 
-    limits = _rarity_limits(handles, min_similarity).where(F.col("size") >= min_handles)
-    rarest = materialize(
-        skew_join(shared, limits, "domain")
-        .where(F.col("n_shops") <= F.col("rarity_limit"))
-        .select("producthandle", "domain", "size")
+    of_small, of_large = (
+        shared.select(F.col("domain").alias(side), "producthandle") for side in ("small", "large")
     )
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    sides = (rarest.toDF("producthandle", f"domain_{side}", f"size_{side}") for side in "ab")
-    candidates = (
-        pair_join(*sides, ["producthandle"])
-        .where(F.col("domain_a") < F.col("domain_b"))
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_similarity)
-        .drop("producthandle")
-        .distinct()
-    )
-
-    handles_a, handles_b = (
-        shared.select(F.col("domain").alias(f"domain_{side}"), "producthandle") for side in "ab"
-    )
-    common = skew_join(candidates, handles_a, "domain_a")
-    common = skew_join(common, handles_b, ["domain_b", "producthandle"], "left_semi")
+    common = skew_join(_candidates(handles, min_similarity, min_handles), of_small, "small")
+    common = skew_join(common, of_large, ["large", "producthandle"], "left_semi")
     return (
-        common.groupBy("domain_a", "domain_b", "size_a", "size_b")
+        common.groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("n_shared"))
-        .withColumn("similarity", F.col("n_shared") / (size_a + size_b - F.col("n_shared")))
+        .select(
+            F.least("small", "large").alias("domain_a"),
+            F.greatest("small", "large").alias("domain_b"),
+            "n_shared",
+            _jaccard(F.col("n_shared"), "small_size", "large_size").alias("similarity"),
+        )
         .where(F.col("similarity") >= min_similarity)
-        .drop("size_a", "size_b")
     )
 
 
-def _rarity_limits(handles: DataFrame, min_similarity: float) -> DataFrame:
-    """`domain, size, rarity_limit`: any mirror shares a handle used by at most that many shops.
+def _candidates(handles: DataFrame, min_similarity: float, min_handles: int) -> DataFrame:
+    """`small, large, small_size, large_size`: the pairs of shops that may be similar enough.
 
-    The commoner handles alone are too few to reach the similarity. The window runs over a shop's
-    histogram of frequencies and not over its handles.
+    Two shops can have no more in common than the `reach` of their rarest common handle in either:
+    the number of the shop's handles that are at least as widespread. The window that finds it
+    runs over a shop's histogram of frequencies and not over its handles.
     """
     shop = Window.partitionBy("domain")
-    from_commonest = shop.orderBy(F.desc("n_shops"))
-    return (
+    totals = {
+        "size": F.sum("count").over(shop),
+        "reach": F.sum("count").over(shop.orderBy(F.desc("n_shops"))),
+    }
+    size, reach = F.col("size"), F.col("reach")
+    rare_levels = (
         handles.groupBy("domain", "n_shops")
         .count()
-        .withColumns(
-            {"size": F.sum("count").over(shop), "as_common": F.sum("count").over(from_commonest)}
-        )
-        .where(F.col("as_common") / F.col("size") >= min_similarity)
-        .groupBy("domain", "size")
-        .agg(F.max("n_shops").alias("rarity_limit"))
+        .withColumns(totals)
+        .where((F.col("n_shops") > 1) & (size >= min_handles) & (reach / size >= min_similarity))
     )
+    rare = skew_join(handles, rare_levels, ["domain", "n_shops"])
+    rare = materialize(rare.select("producthandle", "domain", "size", "reach"))
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.toDF("producthandle", side, f"{side}_size", f"{side}_reach")
+
+    small = as_side(rare.where(_jaccard(reach, "size", "size") >= min_similarity), "small")
+    at_best = _jaccard(F.least("small_reach", "large_reach"), "small_size", "large_size")
+    return (
+        pair_join(small, as_side(rare, "large"), ["producthandle"])
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .where(at_best >= min_similarity)
+        .select("small", "large", "small_size", "large_size")
+        .distinct()
+    )
+
+
+def _jaccard(n_shared: Column, size: str, other_size: str) -> Column:
+    return n_shared / (F.col(size) + F.col(other_size) - n_shared)

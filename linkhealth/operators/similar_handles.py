@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.preference import best_url, locale_rank, url_preference
-from linkhealth.functions.text import ngrams
+from linkhealth.functions.text import jaccard, ngrams
 from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, unmatched, usable_links
 from linkhealth.operators.skew import cogroup_cells, having_key, oversized_keys, skew_join, top_k
 from linkhealth.sources.scratch import materialize
@@ -36,12 +36,17 @@ _HASHES_PER_BAND = 4
 _GRAM_LENGTH = 3
 
 
+def handle_similarity(handle: Column, other: Column) -> Column:
+    """The Jaccard index of two handles' trigrams."""
+    return jaccard(ngrams(handle, _GRAM_LENGTH), ngrams(other, _GRAM_LENGTH))
+
+
 def similar_matches(
     catalog: DataFrame, links: DataFrame, cell_rows: int = INDEX_CELL_ROWS
 ) -> DataFrame:
     """`id, domain, url, similarity`: the most similar link of products without an exact match.
 
-    Similarity is the exact Jaccard index of two handles' trigrams and must reach `MIN_SIMILARITY`.
+    The value is the exact `handle_similarity` and must reach `MIN_SIMILARITY`.
     Only in a shop large enough for MinHash can the best link be overlooked, in under 1% of cases.
     """
     offered = materialize(
@@ -108,8 +113,8 @@ def _closest_in_cell(old: pa.Table, new: pa.Table) -> pa.Table:
         shared = np.bincount(np.concatenate(postings))
         rivals = np.flatnonzero(shared >= needed)
         if rivals.size:
-            jaccard = shared[rivals] / (len(grams) + sizes[rivals] - shared[rivals])
-            best_rows[row], similarities[row] = rivals[jaccard.argmax()], jaccard.max()
+            scores = shared[rivals] / (len(grams) + sizes[rivals] - shared[rivals])
+            best_rows[row], similarities[row] = rivals[scores.argmax()], scores.max()
 
     qualifies = similarities >= MIN_SIMILARITY
     return (

@@ -27,10 +27,10 @@ def first_link_containing(
 
     Args:
         keys: `domain, key`. An empty key is in every link, a null key in none.
-        links: `domain, link_no, url`, without nulls.
+        links: `domain, link_no, url`, without nulls and with each number once.
     """
     keys = keys.select("domain", "key").dropna().distinct()
-    links = links.groupBy("domain", "url").agg(F.min("link_no").alias("link_no"))
+    links = links.select("domain", "link_no", "url")
     keys, links = _into_buckets(keys, links, cell_rows)
     hits = cogroup_cells(keys, links, ["domain", "bucket"], cell_rows).applyInArrow(
         _search_cell, "domain string, key string, link_no long, url string"

@@ -87,7 +87,7 @@ def compact_publication(
 ) -> DataFrame:
     """Reduce the publication to the best row of each product and return it."""
     publication = workspace.publication
-    return publication.replace(best_repairs(publication.read(), locales))
+    return publication.replace(best_repairs(publication.require(), locales))
 
 
 def merge_observations(

@@ -27,14 +27,17 @@ from linkhealth.queries.health import (
     probe_urls,
     sample_size_accuracy,
     sample_urls,
+    sampled_link_verdicts,
     shop_outage_spells,
 )
 from linkhealth.queries.matching import (
     match_handles,
+    match_rule_accuracy,
     normalized_handle_match,
     one_to_one_assignment,
     similar_handle_match,
     substring_repair,
+    suggested_repairs,
     suspect_repairs,
     tiered_match,
 )
@@ -112,6 +115,7 @@ __all__ = [
     "load_links_insert_only",
     "load_links_upsert",
     "match_handles",
+    "match_rule_accuracy",
     "mirror_shops",
     "nested_sitemap_links",
     "normalized_handle_match",
@@ -131,6 +135,7 @@ __all__ = [
     "resolve_redirects",
     "sample_size_accuracy",
     "sample_urls",
+    "sampled_link_verdicts",
     "shared_url_conflicts",
     "shop_migration_groups",
     "shop_outage_spells",
@@ -149,6 +154,7 @@ __all__ = [
     "stream_shop_votes",
     "stream_sitemap_links",
     "substring_repair",
+    "suggested_repairs",
     "suspect_repairs",
     "tiered_match",
     "time_to_repair",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth.operators.catalog import observed_products
-from linkhealth.operators.health import describe_probes, draw_sample, judge_shops
+from linkhealth.operators.health import classify_links, describe_probes, draw_sample, judge_shops
 from linkhealth.plans import crawl
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.reports import probes
@@ -17,6 +17,11 @@ def _sample(inputs: Inputs, settings: RunSettings) -> DataFrame:
     return draw_sample(inputs.products, shops, settings.seed, settings.sample_size)
 
 
+def _probed_sample(inputs: Inputs, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+    sample = materialize(_sample(inputs, settings))
+    return sample, crawl.probe(sample, inputs.recorded_web, new_folder(inputs.spark))
+
+
 def sample_urls(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -30,13 +35,19 @@ def probe_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_probes(crawl.probe(inputs.products, inputs.recorded_web, new_folder(spark)))
 
 
+def sampled_link_verdicts(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Show the evidence behind each shop's vote: every sampled link, its statuses and verdict."""
+    votes = classify_links(*_probed_sample(Inputs(spark, data_dir), settings))
+    return votes.select("domain", "url", "https_status", "http_status", "is_broken")
+
+
 def find_broken_shops(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Probe a sample of each shop's links and flag the shops where at least half are dead."""
-    inputs = Inputs(spark, data_dir)
-    sample = materialize(_sample(inputs, settings))
-    return judge_shops(sample, crawl.probe(sample, inputs.recorded_web, new_folder(spark)))
+    return judge_shops(*_probed_sample(Inputs(spark, data_dir), settings))
 
 
 def dead_link_census(

@@ -33,6 +33,11 @@ SELECT url, https_status, CASE WHEN {FALLBACK} THEN http_status END AS http_stat
 FROM probe_results SEMI JOIN product_meta USING (url)
 """
 
+SAMPLED_LINK_VERDICTS = f"""
+SELECT domain, url, https_status, http_status, is_broken
+FROM ({URL_SAMPLE}) JOIN ({PROBED_URLS}) USING (url)
+"""
+
 DEAD_LINK_CENSUS = f"""
 WITH census AS (
     SELECT domain, count(*) AS n_rows, count(p.url) AS n_probed,

@@ -7,9 +7,10 @@ from linkhealth.operators.assignment import assign_one_to_one
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.repairs import stamp
 from linkhealth.operators.similar_handles import similar_matches
+from linkhealth.operators.suggestions import suggest_urls
 from linkhealth.plans.loads import append_repair_log
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
-from linkhealth.reports.repairs import suspect_matches
+from linkhealth.reports.matching import rule_accuracy, suspect_matches
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import Inputs
@@ -59,6 +60,17 @@ def similar_handle_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_matches(_catalog(inputs), inputs.links)
 
 
+def suggested_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product the URL of the most trustworthy method that finds one, and name it."""
+    inputs = Inputs(spark, data_dir)
+    return suggest_urls(inputs.products, _catalog(inputs), inputs.links, inputs.redirect_hops)
+
+
+def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the precision and recall of each matching rule on the hand-labelled pairs."""
+    return rule_accuracy(Inputs(spark, data_dir).labelled_pairs)
+
+
 def one_to_one_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign URLs so that none serves two products; displaced products get their next best."""
     inputs = Inputs(spark, data_dir)

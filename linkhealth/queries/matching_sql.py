@@ -1,7 +1,17 @@
 """The matching queries in DuckDB SQL. They compare all pairs within a shop."""
 
 from linkhealth.queries.catalog_sql import PRODUCT_CATALOG
-from linkhealth.queries.rules_sql import BEST_URL, BEST_URL_FIRST, LOCALE_RANK, RUN_STAMP
+from linkhealth.queries.redirects_sql import REDIRECT_REPAIRS
+from linkhealth.queries.rules_sql import (
+    BEST_URL,
+    BEST_URL_FIRST,
+    LOCALE_RANK,
+    RUN_STAMP,
+    jaccard,
+    page_name,
+    tidy,
+    trigrams,
+)
 
 MATCHING_PAIRS = f"""
 SELECT id, domain, producthandle, url
@@ -10,30 +20,18 @@ FROM ({PRODUCT_CATALOG}) JOIN shop_links USING (domain, producthandle)
 
 HANDLE_MATCHES = f"SELECT id, url, {RUN_STAMP} FROM ({MATCHING_PAIRS})"
 
-NORMALIZED_MATCHES = rf"""
-WITH catalog AS ({PRODUCT_CATALOG}), segments AS (
-    SELECT domain, url, split_part(rtrim(regexp_extract(url, '^[^?#]*'), '/'), '/', -1) AS segment
-    FROM shop_links
-), handles AS (
-    SELECT domain, NULL AS id, url,
-           CASE WHEN regexp_full_match(segment, '([^%]|%[0-9A-Fa-f][0-9A-Fa-f])*')
-                THEN coalesce(TRY(url_decode(segment)), segment) ELSE segment END AS handle
-    FROM segments
-    UNION ALL SELECT domain, id, NULL, producthandle FROM catalog
-), tidied AS (
-    SELECT *, translate(trim(handle, ' ' || chr(9)),
-                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tidy
-    FROM handles
-), best AS (
-    SELECT id, domain, {BEST_URL} AS url
-    FROM (SELECT id, domain, tidy FROM tidied WHERE id IS NOT NULL AND tidy <> '')
-    JOIN (SELECT url, domain, tidy FROM tidied WHERE url IS NOT NULL) USING (domain, tidy)
-    GROUP BY id, domain
-)
+TIDY_PAIRS = f"""
+SELECT id, domain, url
+FROM (SELECT id, domain, {tidy("producthandle")} AS tidy FROM ({PRODUCT_CATALOG}))
+JOIN (SELECT url, domain, {tidy(page_name("url"))} AS tidy FROM shop_links) USING (domain, tidy)
+WHERE tidy <> ''
+"""
+
+NORMALIZED_MATCHES = f"""
 SELECT *, NOT EXISTS (
     FROM ({MATCHING_PAIRS}) exact WHERE exact.id = best.id AND exact.domain = best.domain
 ) AS recovered
-FROM best
+FROM (SELECT id, domain, {BEST_URL} AS url FROM ({TIDY_PAIRS}) GROUP BY id, domain) best
 """
 
 SUBSTRING_MATCHES = f"""
@@ -66,20 +64,46 @@ FROM loose LEFT JOIN exact USING (id, domain)
 """
 
 SIMILAR_LINKS = f"""
-WITH handles AS (
-    SELECT id, NULL AS url, domain, producthandle FROM ({PRODUCT_CATALOG})
-    ANTI JOIN (FROM ({MATCHING_PAIRS}) WHERE url IS NOT NULL) USING (id, domain)
-    UNION SELECT NULL, url, domain, producthandle FROM shop_links
-), sets AS (
-    SELECT *, list_distinct(
-        [substr(producthandle, i, 3) FOR i IN range(1, length(producthandle) - 1)]) AS grams
-    FROM handles WHERE length(producthandle) >= 3
+SELECT id, domain, url, max({jaccard("old_grams", "new_grams")}) AS similarity
+FROM (SELECT id, domain, {trigrams("producthandle")} AS old_grams FROM ({PRODUCT_CATALOG})
+      ANTI JOIN (FROM ({MATCHING_PAIRS}) WHERE url IS NOT NULL) USING (id, domain))
+JOIN (SELECT url, domain, {trigrams("producthandle")} AS new_grams FROM shop_links) USING (domain)
+WHERE url IS NOT NULL
+GROUP BY id, domain, url HAVING similarity >= 0.6
+"""
+
+SUGGESTED_REPAIRS = f"""
+SELECT id, method, url FROM (
+    SELECT id, url, 'redirect' AS method, 4 AS trust FROM ({REDIRECT_REPAIRS})
+    UNION ALL SELECT id, url, 'handle', 3 FROM ({MATCHING_PAIRS}) WHERE producthandle <> ''
+    UNION ALL SELECT id, url, 'normalized', 2 FROM ({TIDY_PAIRS})
+    UNION ALL SELECT id, url, 'similar', similarity FROM ({SIMILAR_LINKS})
+)
+WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY trust DESC, {BEST_URL_FIRST}) = 1
+"""
+
+MATCH_RULE_ACCURACY = f"""
+WITH pairs AS (
+    SELECT *, split_part(link_url, '/', -1) AS link_handle FROM match_labels
+    WHERE same_product IS NOT NULL
+), rules AS (
+    SELECT unnest(['handle', 'normalized', 'similar', 'substring']) AS rule_name
+), verdicts AS (
+    SELECT rule_name, same_product, CASE rule_name
+        WHEN 'handle' THEN producthandle = link_handle
+        WHEN 'normalized' THEN nullif({tidy("producthandle")}, '') = {tidy(page_name("link_url"))}
+        WHEN 'similar' THEN {jaccard(trigrams("producthandle"), trigrams("link_handle"))} >= 0.6
+        ELSE contains(link_url, producthandle) OR contains(link_url, split_part(id, '_', -1))
+             OR (old_url IS NOT NULL AND contains(link_url, split_part(old_url, '/', -1)))
+        END AS accepted
+    FROM rules LEFT JOIN pairs ON true
 )
-SELECT p.id, p.domain, l.url,
-       max(len(list_intersect(p.grams, l.grams)) / len(list_distinct(p.grams || l.grams)))
-           AS similarity
-FROM sets p JOIN sets l ON p.domain = l.domain AND p.id IS NOT NULL AND l.url IS NOT NULL
-GROUP BY p.id, p.domain, l.url HAVING similarity >= 0.6
+SELECT rule_name, count(*) FILTER (accepted) AS n_accepted,
+       count(*) FILTER (accepted AND same_product) AS n_correct,
+       n_correct / nullif(n_accepted, 0) AS "precision",
+       n_correct / nullif(count(*) FILTER (same_product), 0) AS recall
+FROM verdicts GROUP BY rule_name
 """
 
 # Each step accepts the open pairs that come first for both their id and their URL.

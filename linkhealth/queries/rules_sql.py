@@ -26,3 +26,27 @@ PROBED_ON = "CAST(timezone('UTC', probedat) AS DATE)"
 
 REAL_ENDDATE = r"""CASE WHEN regexp_full_match(enddate, '\d{4}-\d\d-\d\d')
     THEN TRY_CAST(enddate AS DATE) END"""
+
+
+def page_name(url: str) -> str:
+    """The decoded last path segment of a URL."""
+    segment = f"split_part(rtrim(regexp_extract({url}, '^[^?#]*'), '/'), '/', -1)"
+    return f"""CASE WHEN regexp_full_match({segment}, '([^%]|%[0-9A-Fa-f][0-9A-Fa-f])*')
+        THEN coalesce(TRY(url_decode({segment})), {segment}) ELSE {segment} END"""
+
+
+def tidy(handle: str) -> str:
+    """A handle without outer spaces and tabs, and with A-Z lowered."""
+    return f"""translate(trim({handle}, ' ' || chr(9)),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+
+def trigrams(text: str) -> str:
+    """The set of a text's runs of three code points."""
+    return f"list_distinct([substr({text}, i, 3) FOR i IN range(1, length({text}) - 1)])"
+
+
+def jaccard(left: str, right: str) -> str:
+    """The Jaccard index of two sets."""
+    union = f"list_distinct({left} || {right})"
+    return f"len(list_intersect({left}, {right})) / nullif(len({union}), 0)"

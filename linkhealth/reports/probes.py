@@ -106,7 +106,7 @@ def estimate_dead_share(
     The sample is the URLs with the smallest hashes. Only hashes below a cut-off are ranked, and
     the cut-off leaves a margin of more than ten standard deviations.
     """
-    urls = materialize(distinct_urls(products))
+    urls = distinct_urls(products)
     n_urls = urls.count()
     ticket = F.xxhash64(F.lit(seed), "url") / 2.0**64 + 0.5
     contenders = urls.where(ticket * n_urls <= budget + 10 * math.sqrt(budget) + 100)

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.dates import parse_date, utc_date
-from linkhealth.functions.preference import best_url, locale_token
+from linkhealth.functions.preference import best_url
 from linkhealth.functions.statuses import is_dead
-from linkhealth.functions.urls import is_on_shop, is_product_page, product_shop
-from linkhealth.operators.matching import (
-    HANDLE_KEY,
-    PRODUCT_KEY,
-    best_handle_matches,
-    best_matches,
-)
+from linkhealth.functions.urls import product_shop
+from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, best_handle_matches
 from linkhealth.operators.repairs import best_repairs
 from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.sources.scratch import materialize
@@ -134,22 +129,6 @@ def follow_up_queue(
     )
 
 
-def suspect_matches(catalog: DataFrame, links: DataFrame) -> DataFrame:
-    """`id, domain, url` of best matches that look wrong, with a flag for each doubt.
-
-    `accidental_locale`: the locale is no path segment, as in `green-usb`. `not_product`: the URL
-    is not a product page. `other_host`: it leads away from the shop.
-    """
-    url = F.col("url")
-    locale_segment = F.concat(F.lit("/"), locale_token(url), F.lit("/"))
-    doubts = {
-        "accidental_locale": F.coalesce(~url.contains(locale_segment), F.lit(False)),
-        "not_product": ~is_product_page(url),
-        "other_host": ~is_on_shop(url, F.col("domain")),
-    }
-    return best_matches(catalog, links).withColumns(doubts).where(F.greatest(*doubts))
-
-
 def staleness(published: DataFrame, links: DataFrame, run_date: date) -> DataFrame:
     """`id, url, url_state, age_days`: whether each published URL is still in its shop's sitemaps.
 

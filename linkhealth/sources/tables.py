@@ -50,6 +50,12 @@ class VersionedTable:
         version = self.current()
         return no_rows(self.root.spark, self.schema) if version is None else self._read(version)
 
+    def require(self) -> DataFrame:
+        """Like `read`, for jobs that make no sense without the table."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.root.path} yet")
+        return self.read()
+
     def read_by_name(self) -> DataFrame:
         """The rows as SQL users find them, through the declared table."""
         return self._with_empty_partitions(self.root.spark.table(self.name))

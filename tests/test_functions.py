@@ -100,6 +100,10 @@ def test_percent_decoding_agrees_with_a_strict_decoder(check):
     check(text.percent_decode, {value: strictly(value) for value in values})
 
 
+def test_percent_encoding_spares_the_punctuation_of_paths(check):
+    check(text.percent_encode, {"a+b (1,5l)": "a+b%20(1,5l)", "\u00e9/%28?": "%C3%A9%2F%2528%3F"})
+
+
 def test_ngrams_count_code_points(check):
     check(
         lambda value: F.array_join(text.ngrams(value, 3), "|"),

@@ -204,6 +204,10 @@ class TestCommandLine:
         cli.run(spark, ["compact", "--workspace", workspace.root.path])
         assert_rows(workspace.publication.read(), set(everything[:-1]))
 
+    def test_a_wrong_workspace_gets_no_empty_publication(self, places, workspace):
+        assert cli.main(["compact", *places[2:]]) == cli.main(["load", *places]) == 1
+        assert not workspace.root.exists()
+
     def test_a_named_query_writes_its_result(self, spark, inputs, tmp_path):
         output = str(tmp_path / "verdicts")
         cli.run(spark, ["query", "find_broken_shops", "--data", inputs.path, "--output", output])
@@ -214,7 +218,7 @@ class TestCommandLine:
         link = (1, "fine", "https://fine/cap", "cap")
         write_parquet(landing / "shop_links" / "0.parquet", [link], schemas.NUMBERED_LINKS)
         stream = ["stream", "publication", *places[2:], f"--landing={landing}"]
-        with pytest.raises(FileNotFoundError, match="no catalog"):
+        with pytest.raises(FileNotFoundError, match="product_catalog"):
             cli.run(spark, stream)
         cli.run(spark, ["refresh", *places, "--run-date=2024-01-30"])
         cli.run(spark, [*stream, "--run-date=2024-01-30"])
