@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The statuses that make a probe fall back to HTTP, the one that then means a dead link, and those
+# that mean a page has moved for good.
 ERROR_STATUSES = range(400, 600)
 NOT_FOUND = 404
 PERMANENT_REDIRECTS = (301, 308)

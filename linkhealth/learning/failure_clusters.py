@@ -17,6 +17,8 @@ _PROFILE = {
     "http_ok": "http_ok",
 }
 
+# A fit ends once no centre moves by more than one percentage point.
+_TOLERANCE = 0.01
 _RESTARTS = 3
 _PROFILES_PER_TASK = 1_000_000
 
@@ -49,9 +51,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 5) -> DataFrame:
         .sortWithinPartitions(*_PROFILE)
         .withColumn("features", features)
     )
-    fits = (
-        KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster_id").fit(training)
-        for seed in range(_RESTARTS)
-    )
+    kmeans = KMeans(k=n_clusters, tol=_TOLERANCE, weightCol="count", predictionCol="cluster_id")
+    fits = (kmeans.setSeed(seed).fit(training) for seed in range(_RESTARTS))
     best = min(fits, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(profiles.withColumn("features", features)).drop("features")

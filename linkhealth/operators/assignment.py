@@ -4,19 +4,30 @@ The wanted result is that of a greedy pass over all pairs, best URL first and sm
 The same result arises if products choose in order of id, each taking its best free URL.
 
 URLs that are open to the same products form a pool, and the n-th product to take from a pool gets
-its n-th URL. So the only question is from which of its pools a product takes. Its place in a
-pool's queue lies between one more than the earlier members that have no other pool, and one more
-than all earlier members. It leaves a pool if the best it can hope for there is worse than what it
-is sure to get elsewhere. Leaving narrows the bounds of the others, until everyone has one pool.
-Passes are only needed for chains of products that displace each other across pools.
+its n-th URL. So the only question is from which of its pools a product takes. Products with
+several pools tie those into groups. In a group that fits in a task, the products simply choose in
+turn. A larger group is thinned out by `_leave_hopeless_pools` until it falls apart.
 """
 
+from collections import defaultdict, deque
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.preference import url_preference
+from linkhealth.operators.components import connected_components
 from linkhealth.operators.matching import HANDLE_KEY, usable_links
-from linkhealth.operators.skew import SORTABLE_GROUP_ROWS, having_key, running_counts, skew_join
+from linkhealth.operators.skew import (
+    SORTABLE_GROUP_ROWS,
+    having_key,
+    lacking_key,
+    oversized_keys,
+    running_counts,
+    skew_join,
+)
 from linkhealth.sources.scratch import materialize
 
 
@@ -28,20 +39,15 @@ def assign_one_to_one(
     `choice_no` is the URL's place among the product's own candidates. Both are null if all of
     them went to other products.
     """
-    members, urls = _pools(materialize(catalog), links)
-    sizes = members.select("pool").union(urls.select("pool")).groupBy("pool").count()
-    split = not sizes.where(F.col("count") > sortable_rows).isEmpty()
-    offers = materialize(running_counts(urls, ["pool"], ["link"], {"place": F.lit(True)}, split))
-
-    queues = running_counts(
-        _choose_pools(members, offers, split), ["pool"], ["id"], {"place": F.lit(True)}, split
+    members, offers = _pools(catalog, links)
+    split = oversized_keys(_together(members, offers), ["pool"], sortable_rows) is not None
+    takers = _choose_pools(members, offers, sortable_rows)
+    taken = _with_place(takers, "id", split).join(
+        _with_place(offers, "link", split), ["pool", "place"]
     )
-    taken = queues.join(offers, ["pool", "place"]).select("id", "link")
 
     # Filing a product's URL among those of each of its pools counts its candidates up to that URL.
-    filed = offers.select("pool", "link").unionByName(
-        skew_join(members, taken, "id", "left"), allowMissingColumns=True
-    )
+    filed = _together(skew_join(members, taken.select("id", "link"), "id", "left"), offers)
     counted = running_counts(filed, ["pool"], ["link", "id"], {"n_urls": F.isnull("id")}, split)
     return (
         counted.where(F.col("id").isNotNull())
@@ -51,13 +57,11 @@ def assign_one_to_one(
 
 
 def _pools(catalog: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `pool, id` of each candidate product and the `pool, link` of each URL.
+    """The members, `pool, id`, and the offers, `pool, link`.
 
     A pool is named by a 128-bit hash of the set of handles under which its URLs are listed.
     """
-    listed = materialize(
-        having_key(usable_links(links).select(*HANDLE_KEY, "url").distinct(), catalog, *HANDLE_KEY)
-    )
+    listed = usable_links(links).select(*HANDLE_KEY, "url").distinct()
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), *HANDLE_KEY))) for half in (0, 1))
     pooled = materialize(listed.groupBy("url").agg(F.concat_ws("-", *halves).alias("pool")))
     handles = skew_join(listed, pooled, "url").select(*HANDLE_KEY, "pool").distinct()
@@ -65,31 +69,81 @@ def _pools(catalog: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(members), pooled.select("pool", url_preference(F.col("url")).alias("link"))
 
 
-def _choose_pools(members: DataFrame, offers: DataFrame, split: bool) -> DataFrame:
-    """Thin out the `pool, id` rows until no product is in two pools."""
-    settled = members.limit(0)
-    while True:
-        undecided = members.groupBy("id").agg((F.count("*") > 1).alias("undecided"))
-        members = materialize(skew_join(members, undecided, "id"))
-        if members.where("undecided").isEmpty():
-            return settled.unionByName(members.select("pool", "id"))
+def _together(members: DataFrame, offers: DataFrame) -> DataFrame:
+    """Both in one table, in which an offer has no `id`."""
+    return members.unionByName(offers, allowMissingColumns=True)
 
-        contested = members.groupBy("pool").agg(F.bool_or("undecided").alias("contested"))
-        members = skew_join(members, contested, "pool")
-        settled = settled.unionByName(members.where("NOT contested").select("pool", "id"))
-        members = _leave_hopeless_pools(members.where("contested"), offers, split)
 
+def _with_place(rows: DataFrame, order: str, split: bool) -> DataFrame:
+    return running_counts(rows, ["pool"], [order], {"place": F.lit(True)}, split)
 
-def _leave_hopeless_pools(members: DataFrame, offers: DataFrame, split: bool) -> DataFrame:
-    places = {"n_decided": ~F.col("undecided"), "worst_place": F.lit(True)}
-    prospects = running_counts(members, ["pool"], ["id"], places, split).withColumn(
-        "best_place", F.col("n_decided") + F.col("undecided").cast("int")
-    )
+
+def _choose_pools(members: DataFrame, offers: DataFrame, sortable_rows: int) -> DataFrame:
+    """Thin out the members until no product is in two pools."""
+    is_member, is_tied = F.col("id").isNotNull(), F.col("group").isNotNull()
+    settled = members.limit(0)
+    while True:
+        rows = skew_join(_together(members, offers), _tied_pools(members), "pool", "left")
+        rows = materialize(rows.where(is_member | is_tied))
+        tied = rows.where(is_tied)
+        oversized = oversized_keys(tied, ["group"], sortable_rows)
+        fitting = tied if oversized is None else lacking_key(tied, oversized, "group")
+
+        # Groups do not affect each other, so one call can take many of them.
+        bundle = F.pmod(F.xxhash64("group"), F.lit(1 + rows.count() // sortable_rows))
+        chosen = fitting.groupBy(bundle).applyInArrow(_choose_in_turn, members.schema)
+        settled = settled.unionByName(rows.where(~is_tied).select("pool", "id")).unionByName(chosen)
+        if oversized is None:
+            return settled
+
+        remaining = having_key(tied, oversized, "group")
+        offers = remaining.where(~is_member).select("pool", "link")
+        members = _leave_hopeless_pools(remaining.where(is_member).select("pool", "id"), offers)
+
+
+def _tied_pools(members: DataFrame) -> DataFrame:
+    """`pool, group` for the pools that share a member with another pool."""
+    first_pools = members.groupBy("id").agg(F.min("pool").alias("b"))
+    ties = skew_join(members.withColumnRenamed("pool", "a"), first_pools, "id")
+    return connected_components(ties).drop("size").toDF("pool", "group")
+
+
+def _choose_in_turn(rows: pa.Table) -> pa.Table:
+    """Let each product, in order of id, take from the pool with the best URL left."""
+    order = [(name, "ascending") for name in ("id", "link.locale_rank", "link.url")]
+    offers_first = rows.flatten().sort_by(order, null_placement="at_start").select(["pool", "id"])
+    free_ranks, chosen = defaultdict(deque), []
+    for product, entries in groupby(offers_first.to_pylist(), itemgetter("id")):
+        pools = [entry["pool"] for entry in entries]
+        if product is None:
+            for rank, pool in enumerate(pools):
+                free_ranks[pool].append(rank)
+        elif heads := [(free_ranks[pool][0], pool) for pool in pools if free_ranks[pool]]:
+            _, best = min(heads)
+            free_ranks[best].popleft()
+            chosen.append({"pool": best, "id": product})
+    return pa.Table.from_pylist(chosen, offers_first.schema)
+
+
+def _leave_hopeless_pools(members: DataFrame, offers: DataFrame) -> DataFrame:
+    """Drop memberships that certainly lead to nothing, with no group in one task.
+
+    A product's place in a pool's queue is at best right after the earlier members that have no
+    other pool, and at worst after all earlier members. It leaves if the best case is worse than
+    what it is sure to get elsewhere. For the first undecided product both cases are the same, so
+    every pass makes progress.
+    """
+    undecided = members.groupBy("id").agg((F.count("*") > 1).alias("undecided"))
+    counts = {"n_decided": ~F.col("undecided"), "worst_place": F.lit(True)}
+    prospects = running_counts(
+        skew_join(members, undecided, "id"), ["pool"], ["id"], counts, split_groups=True
+    ).withColumn("best_place", F.col("n_decided") + F.col("undecided").cast("int"))
+    placed = _with_place(offers, "link", split=True)
     for case in ("best", "worst"):
-        offer = offers.withColumnsRenamed({"place": f"{case}_place", "link": f"{case}_link"})
+        offer = placed.withColumnsRenamed({"place": f"{case}_place", "link": f"{case}_link"})
         prospects = skew_join(prospects, offer, ["pool", f"{case}_place"], "left")
     prospects = materialize(prospects.where(F.col("best_link").isNotNull()))
 
     assured = prospects.groupBy("id").agg(F.min("worst_link").alias("assured"))
     has_hope = F.col("assured").isNull() | (F.col("best_link") <= F.col("assured"))
-    return skew_join(prospects, assured, "id").where(has_hope).select("pool", "id")
+    return materialize(skew_join(prospects, assured, "id").where(has_hope).select("pool", "id"))

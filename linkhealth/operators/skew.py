@@ -16,6 +16,8 @@ SORTABLE_GROUP_ROWS = 100_000
 
 CELL = ("_left_slice", "_right_slice")
 
+_FEW_KEYS = 1_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -45,8 +47,15 @@ def lacking_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that have more than `limit` rows, with their `n_rows`; None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    oversized = materialize(sizes.where(F.col("n_rows") > limit))
-    return None if oversized.isEmpty() else oversized
+    return _computed_once(sizes.where(F.col("n_rows") > limit))
+
+
+def _computed_once(hot_keys: DataFrame) -> DataFrame | None:
+    """Nearly always there are no hot keys or a few, which need not be written anywhere."""
+    few = hot_keys.limit(_FEW_KEYS + 1).toArrow()
+    if few.num_rows > _FEW_KEYS:
+        return materialize(hot_keys)
+    return hot_keys.sparkSession.createDataFrame(few) if few.num_rows else None
 
 
 def into_cells(
@@ -65,8 +74,8 @@ def into_cells(
         F.ceil(F.count_if("is_left") / cell_rows).alias(left_slice),
         F.ceil(F.count_if(~F.col("is_left")) / cell_rows).alias(right_slice),
     )
-    crowded = materialize(slices.where(F.greatest(*CELL) > 1))
-    if crowded.isEmpty():
+    crowded = _computed_once(slices.where(F.greatest(*CELL) > 1))
+    if crowded is None:
         single_cell = {name: F.lit(0) for name in CELL}
         return left.withColumns(single_cell), right.withColumns(single_cell)
 

@@ -26,7 +26,7 @@ def with_latest_mark(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     `events` has the keys, `at` and `is_marked`, with one row per key and instant.
     """
     in_minute = [*keys, "_minute"]
-    events = events.withColumn("_minute", _minute("at"))
+    events = events.where(F.col("at").isNotNull()).withColumn("_minute", _minute("at"))
     mark = F.max(F.when(F.col("is_marked"), F.col("at")))
     earlier = Window.partitionBy(*keys).orderBy("_minute")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

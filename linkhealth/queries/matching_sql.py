@@ -63,21 +63,25 @@ SELECT id, domain, CASE WHEN exact_url IS NOT NULL THEN 'handle'
 FROM loose LEFT JOIN exact USING (id, domain)
 """
 
-SIMILAR_LINKS = f"""
+# To be completed with the condition under which an exact match `settles` a product.
+SIMILAR_LINKS_UNLESS = f"""
 SELECT id, domain, url, max({jaccard("old_grams", "new_grams")}) AS similarity
 FROM (SELECT id, domain, {trigrams("producthandle")} AS old_grams FROM ({PRODUCT_CATALOG})
-      ANTI JOIN (FROM ({MATCHING_PAIRS}) WHERE url IS NOT NULL) USING (id, domain))
+      ANTI JOIN (FROM ({MATCHING_PAIRS}) WHERE url IS NOT NULL AND {{settles}}) USING (id, domain))
 JOIN (SELECT url, domain, {trigrams("producthandle")} AS new_grams FROM shop_links) USING (domain)
 WHERE url IS NOT NULL
 GROUP BY id, domain, url HAVING similarity >= 0.6
 """
 
+SIMILAR_LINKS = SIMILAR_LINKS_UNLESS.format(settles="true")
+
 SUGGESTED_REPAIRS = f"""
 SELECT id, method, url FROM (
     SELECT id, url, 'redirect' AS method, 4 AS trust FROM ({REDIRECT_REPAIRS})
     UNION ALL SELECT id, url, 'handle', 3 FROM ({MATCHING_PAIRS}) WHERE producthandle <> ''
     UNION ALL SELECT id, url, 'normalized', 2 FROM ({TIDY_PAIRS})
-    UNION ALL SELECT id, url, 'similar', similarity FROM ({SIMILAR_LINKS})
+    UNION ALL SELECT id, url, 'similar', similarity
+    FROM ({SIMILAR_LINKS_UNLESS.format(settles="producthandle <> ''")})
 )
 WHERE url IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY trust DESC, {BEST_URL_FIRST}) = 1

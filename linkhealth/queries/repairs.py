@@ -18,7 +18,7 @@ def publication_changes(
     """Produce the change feed of a run, so that consumers update only the products it touches."""
     inputs = Inputs(spark, data_dir)
     run = recorded_refresh(inputs, settings)
-    return repairs.change_feed(run.catalog, run.links, inputs.published)
+    return repairs.change_feed(run.catalog, run.sitemaps.links, inputs.published)
 
 
 def repair_coverage(

@@ -136,7 +136,7 @@ class DeadAfterCrawlStream(StreamJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch appends its evidence again. Repeated evidence changes no alert.
-        PARQUET.write(batch, self.folder / "evidence", ["week"], append=True)
+        PARQUET.write(thin_out_copies(batch), self.folder / "evidence", ["week"], append=True)
         weeks = {row.week for row in batch.select("week").distinct().collect()}
         affected = weeks | {week + 1 for week in weeks}
         consulted = affected | {week - 1 for week in weeks}

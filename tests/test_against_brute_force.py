@@ -17,7 +17,14 @@ from linkhealth.operators.components import connected_components
 from linkhealth.operators.mirrors import mirror_pairs
 from linkhealth.operators.redirects import resolve_chains
 from linkhealth.operators.similar_handles import similar_matches
-from linkhealth.operators.skew import CELL, into_cells, pair_join, running_counts, top_k
+from linkhealth.operators.skew import (
+    CELL,
+    into_cells,
+    oversized_keys,
+    pair_join,
+    running_counts,
+    top_k,
+)
 from linkhealth.operators.substrings import first_link_containing
 from linkhealth.operators.timelines import handle_versions, with_latest_mark
 from linkhealth.settings import PREFERRED_LOCALES
@@ -42,6 +49,16 @@ def test_a_crowded_key_is_cut_into_small_cells_without_losing_a_pair(spark):
         assert side.groupBy("k", *CELL).count().agg(F.max("count")).first()[0] <= 25
 
 
+@pytest.mark.parametrize("n_hot", [0, 3, 1500])
+def test_every_oversized_key_is_found(spark, n_hot):
+    rows = spark.range(2000).union(spark.range(n_hot))
+    oversized = oversized_keys(rows, ["id"], limit=1)
+    if n_hot:
+        assert_rows(oversized, [(key, 2) for key in range(n_hot)])
+    else:
+        assert oversized is None
+
+
 def test_top_k_is_exact_beyond_the_limit_that_spark_pushes_down(spark, configure):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": "2"})
     rows = frame(spark, [(n % 2, n // 4) for n in range(400)], "k int, value int")
@@ -144,6 +161,17 @@ def test_one_to_one_assignment(spark, seed, sortable_rows):
     assert_rows(assigned, greedy_assignment(catalog, links))
 
 
+def test_a_long_chain_of_displaced_products_is_assigned_in_a_few_passes(spark):
+    catalog = [(f"p{n:04}", f"h{n + step:04}", "a") for n in range(2000) for step in (0, 1)]
+    catalog.append(("first", "h0000", "a"))
+    links = [("a", f"/h{n:04}", f"h{n:04}") for n in range(2001)]
+    assigned = assign_one_to_one(
+        frame(spark, catalog, schemas.CATALOG), frame(spark, links, schemas.LINKS)
+    )
+    displaced = [(f"p{n:04}", f"/h{n + 1:04}", 2) for n in range(2000)]
+    assert_rows(assigned, [("first", "/h0000", 1), *displaced])
+
+
 def test_a_handle_shared_by_very_many_products_and_links_is_assigned_without_pairing_them(spark):
     shared = {"domain": F.lit("a"), "producthandle": F.lit("")}
     name = F.format_string("%06d", "id")

@@ -10,6 +10,7 @@ from linkhealth.operators.health import draw_sample, judge_shops
 from linkhealth.operators.matching import substring_matches
 from linkhealth.operators.repairs import best_repairs, merge_repairs, unseen_matches
 from linkhealth.operators.sitemaps import nested_links, parse_documents, shop_links
+from linkhealth.operators.suggestions import suggest_urls
 from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
 
@@ -174,3 +175,23 @@ def test_the_first_link_with_any_key_wins_a_substring_match(spark):
         frame(spark, [(n, "a", url, None) for n, url in enumerate(urls)], schemas.NUMBERED_LINKS),
     )
     assert_rows(matches, [(f"a_{n}", "a", f"old/{end}", h, url) for n, h, end, url in cases])
+
+
+def test_a_suggestion_comes_from_the_most_trustworthy_method(spark):
+    handles = [("1", "hat"), ("2", "hat"), ("3", "HAT"), ("4", "wool-scarf"), ("4", ""), ("5", "")]
+    links = [("a", f"/{handle}", handle) for handle in ("hat", "wool-scarf-2", "")]
+    suggestions = suggest_urls(
+        frame(spark, [("1", "a", "a/hat")], schemas.PRODUCTS),
+        frame(spark, [(*pair, "a") for pair in handles], schemas.CATALOG),
+        frame(spark, links, schemas.LINKS),
+        frame(spark, [("https://www.a/hat", 301, "/products/cap")], schemas.REDIRECT_HOPS),
+    )
+    assert_rows(
+        suggestions,
+        [
+            ("1", "redirect", "/products/cap"),
+            ("2", "handle", "/hat"),
+            ("3", "normalized", "/hat"),
+            ("4", "similar", "/wool-scarf-2"),
+        ],
+    )

@@ -13,10 +13,11 @@ from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import TABLE_SCHEMAS
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
+from linkhealth.streaming.job import thin_out_copies
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 from linkhealth.streaming.upserts import UpsertTable
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.frames import frame, write_parquet
 
 
@@ -82,6 +83,13 @@ def test_an_upsert_table_gives_the_newest_rows_across_snapshots(spark, folder):
     }
 
 
+def test_copies_are_thinned_out_without_losing_a_value(spark):
+    values = [("a", day(1)), ("a", None), (None, None), ("", None)]
+    copies = frame(spark, values * 5000, "text string, at timestamp").coalesce(1)
+    remaining = rows_of(thin_out_copies(copies))
+    assert set(remaining) == set(values) and remaining.total() <= 8
+
+
 def test_the_catalog_grows_whichever_side_comes_first(folder, deliver):
     job = CatalogStream(folder)
     first, second = ("a_1", "a", "u"), ("a_2", None, "u")
