@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkhealth import schemas
 from linkhealth.functions.dates import on_or_after
 from linkhealth.functions.urls import product_id
 from linkhealth.operators.skew import having_key, skew_join
@@ -21,6 +22,11 @@ def with_product_id(observations: DataFrame) -> DataFrame:
     return identified.withColumn("id", product_id(domain, number))
 
 
+def complete_observations(observations: DataFrame) -> DataFrame:
+    """The observations that have a shop, a product number, a handle and a time."""
+    return observations.select(*schemas.OBSERVATIONS.names).dropna()
+
+
 def build_catalog(
     products: DataFrame, observations: DataFrame, seen_after: date | None = None
 ) -> DataFrame:

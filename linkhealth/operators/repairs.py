@@ -79,7 +79,7 @@ def repair_dead_products(
     No shop vote is involved. `url` is the product's best match, or null.
     """
     dead = (
-        classify_links(products.dropna().distinct(), probes)
+        classify_links(products.select(*PRODUCT_KEY, "url").dropna().distinct(), probes)
         .groupBy(*PRODUCT_KEY)
         .agg(F.count("*").alias("n_dead_urls"), F.every("is_broken").alias("all_dead"))
         .where("all_dead")

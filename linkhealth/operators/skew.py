@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -16,6 +16,7 @@ SORTABLE_GROUP_ROWS = 100_000
 
 CELL = ("_left_slice", "_right_slice")
 
+# Up to this many hot keys are kept in memory. A longer list is stored as a table.
 _FEW_KEYS = 1_000
 
 
@@ -30,6 +31,8 @@ def skew_join(
     hash as well rules both out. A side that is measured to be small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} would hash differently, as their types differ between the sides")
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -51,7 +54,7 @@ def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 
 
 def _computed_once(hot_keys: DataFrame) -> DataFrame | None:
-    """Nearly always there are no hot keys or a few, which need not be written anywhere."""
+    """The rows, detached from the count that found them; None if there are none."""
     few = hot_keys.limit(_FEW_KEYS + 1).toArrow()
     if few.num_rows > _FEW_KEYS:
         return materialize(hot_keys)
@@ -141,7 +144,7 @@ def running_counts(
     size and counted there, and each range then adds the totals of the ranges before it.
     """
 
-    def so_far(*group: str) -> Window:
+    def so_far(*group: str) -> WindowSpec:
         return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     if not split_groups:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkhealth.operators.catalog import complete_observations
 from linkhealth.operators.skew import SORTABLE_GROUP_ROWS, having_key, lacking_key, oversized_keys
 from linkhealth.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def handle_versions(observations: DataFrame, sortable_rows: int = SORTABLE_GROUP
     handles at one instant the greater counts. Going back to an old handle starts a new version.
     Only products with more than `sortable_rows` sightings are cut into minutes.
     """
-    complete = observations.dropna()
+    complete = complete_observations(observations)
     sightings = complete.groupBy(*_PRODUCT, F.col("createdat").alias("valid_from")).agg(
         F.max("producthandle").alias("producthandle")
     )

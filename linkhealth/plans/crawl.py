@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkhealth.functions.urls import is_index_address
 from linkhealth.operators.health import distinct_urls
 from linkhealth.operators.sitemaps import list_children, list_links, parse_documents, shop_indexes
 from linkhealth.settings import SITEMAP_MARKERS
@@ -54,7 +55,9 @@ def fetch_sitemaps(
     def fetch(addresses: DataFrame, table: str) -> DataFrame:
         return store_once(parse_documents(web.fetch(addresses)), folder / table)
 
-    first = shop_indexes(shops).select("sitemap_url")
+    # The filter is always true here. Spark carries it over to a recording, which then need not
+    # shuffle its large child documents to answer for the small indexes.
+    first = shop_indexes(shops).select("sitemap_url").where(is_index_address(F.col("sitemap_url")))
     indexes = fetch(first, "index_documents")
     children = list_children(indexes, markers)
     second = children.select("sitemap_url").distinct().join(first, "sitemap_url", "left_anti")

@@ -4,7 +4,7 @@ import hashlib
 import logging
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth import schemas
@@ -23,6 +23,23 @@ log = logging.getLogger(__name__)
 
 STAGES = ("catalog", "sample", "probes", "verdicts", "sitemaps", "links", "staging", "draft")
 
+# The figures of a run's report, by the stage whose stored result they are counted in.
+_TOTALS = {
+    "catalog": {"catalog": "count(*)"},
+    "sample": {"sample": "count(*)"},
+    "verdicts": {
+        "votes": "sum(n_sampled)",
+        "dead_votes": "sum(n_broken)",
+        "flagged_shops": "count_if(needs_repair)",
+    },
+    "links": {"links": "count(*)"},
+    "staging": {
+        "matches": "sum(n_links)",
+        "staged": "sum(coalesce(n_links, 1))",
+        "published": "count(DISTINCT id)",
+    },
+}
+
 
 class Refresh:
     """One run of the weekly job.
@@ -139,29 +156,13 @@ class Refresh:
 
     def stage_counts(self) -> DataFrame:
         """`stage, n_rows`: how many rows each step produced, counted in the stored results."""
-        rows = F.count("*")
-        counts = [_totals(self.catalog, catalog=rows), _totals(self.sample, sample=rows)]
-        later = {
-            "verdicts": {
-                "votes": F.sum("n_sampled"),
-                "dead_votes": F.sum("n_broken"),
-                "flagged_shops": F.count_if("needs_repair"),
-            },
-            "links": {"links": rows},
-            "staging": {
-                "matches": F.sum("n_links"),
-                "staged": F.sum(F.coalesce("n_links", F.lit(1))),
-                "published": F.count_distinct("id"),
-            },
-        }
-        for stage, totals in later.items():
-            if self.has_sample:
-                counts.append(_totals(getattr(self, stage), **totals))
+        counts = []
+        for stage, totals in _TOTALS.items():
+            if self.has_sample or stage == "catalog":
+                measures = (F.expr(total).alias(name) for name, total in totals.items())
+                one_row = getattr(self, stage).agg(*measures).fillna(0)
             else:
-                counts.append(_totals(self.sample, **dict.fromkeys(totals, rows)))
+                zeros = (F.lit(0).alias(name) for name in totals)
+                one_row = self._products.sparkSession.range(1).select(*zeros)
+            counts.append(one_row.unpivot([], list(totals), "stage", "n_rows"))
         return reduce(DataFrame.unionByName, counts)
-
-
-def _totals(rows: DataFrame, **totals: Column) -> DataFrame:
-    one_row = rows.agg(*(F.zeroifnull(total).alias(name) for name, total in totals.items()))
-    return one_row.unpivot([], list(totals), "stage", "n_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkhealth.functions.dates import on_or_after, period_ends, utc_date
 from linkhealth.functions.statuses import at_least_half
-from linkhealth.operators.catalog import with_product_id
+from linkhealth.operators.catalog import complete_observations, with_product_id
 from linkhealth.operators.mirrors import shop_handles
 from linkhealth.settings import LOOKBACK_DAYS
 
@@ -53,7 +53,7 @@ def rename_waves(observations: DataFrame) -> DataFrame:
     product and day first, so the window over a product is no longer than the calendar.
     """
     daily = (
-        observations.dropna()
+        complete_observations(observations)
         .groupBy("domain", "productid", utc_date(F.col("createdat")).alias("crawl_date"))
         .agg(F.max(F.struct("createdat", "producthandle"))["producthandle"].alias("handle"))
     )

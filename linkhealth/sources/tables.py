@@ -85,7 +85,10 @@ class VersionedTable:
         return self.replace(rows) if version is None else self._read(version)
 
     def append(self, rows: DataFrame) -> None:
-        """Add files to the current version and leave the existing ones as they are."""
+        """Add files to the current version and leave the existing ones as they are.
+
+        Unlike `replace`, this is only as atomic as the file committer of the session.
+        """
         version = self.current()
         if version is None:
             self.replace(rows)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from linkhealth import schemas
 from linkhealth.functions.dates import period_ends, utc_date
 from linkhealth.settings import LOOKBACK_DAYS
 from linkhealth.sources.folders import Folder
@@ -37,7 +38,8 @@ class RecentActivityStream(StreamJob):
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
         """Rows without a handle count too."""
-        usable = observations.dropna(subset=["domain", "productid", "createdat"])
+        declared = observations.select(*schemas.OBSERVATIONS.names)
+        usable = declared.dropna(subset=["domain", "productid", "createdat"])
         day = utc_date(F.col("createdat")).alias("day")
         new = thin_out_copies(usable).distinct().select("domain", "productid", day)
         return new.writeStream.foreachBatch(self._update)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from linkhealth import schemas
-from linkhealth.operators.catalog import build_catalog
+from linkhealth.operators.catalog import build_catalog, complete_observations
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
 from linkhealth.streaming.job import StreamJob, thin_out_copies
@@ -22,7 +22,7 @@ class CatalogStream(StreamJob):
         """Repeats are dropped before the join, so its state grows with the catalog only."""
         triples = build_catalog(
             thin_out_copies(products.select("id", "domain")),
-            thin_out_copies(observations.drop("createdat")),
+            thin_out_copies(observations.select("domain", "productid", "producthandle")),
         )
         return triples.writeStream.format("parquet").option("path", (self.folder / "catalog").path)
 
@@ -46,7 +46,7 @@ class LatestHandleStream(StreamJob):
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
         """Each new handle adds one extra row without a time. Counting those needs no set."""
-        sightings = observations.dropna()
+        sightings = complete_observations(observations)
         debuts = thin_out_copies(sightings.drop("createdat")).distinct()
         newest = F.max(F.struct("createdat", "producthandle"))
         products = (

@@ -140,22 +140,27 @@ class DeadAfterCrawlStream(StreamJob):
         weeks = {row.week for row in batch.select("week").distinct().collect()}
         affected = weeks | {week + 1 for week in weeks}
         consulted = affected | {week - 1 for week in weeks}
+
         evidence = PARQUET.read(self.folder / "evidence", batch.schema)
-        week, is_probe = F.col("week"), F.col("probe_id").isNotNull()
-
-        touched = having_key(evidence.where(is_probe & week.isin(affected)), batch, *HANDLE_KEY)
-        with materialized(touched.distinct(), self.folder.spark) as probes:
-            reach = probes.select(*HANDLE_KEY, F.explode(F.array(week - 1, week)).alias("week"))
-            sightings = evidence.where(~is_probe & week.isin(consulted))
-            instants = (
-                probes.unionByName(having_key(sightings, reach, *HANDLE_KEY, "week"))
-                .groupBy(*HANDLE_KEY, "at")
-                .agg(F.bool_or(~is_probe).alias("is_marked"))
-            )
-            age = F.unix_micros("at") - F.unix_micros("marked_at")
-            alerts = (
-                skew_join(probes, with_latest_mark(instants, HANDLE_KEY), [*HANDLE_KEY, "at"])
-                .where(age <= ALERT_WINDOW_SECONDS * 1_000_000)
-                .withColumnsRenamed({"at": "probedat", "marked_at": "last_seen"})
-            )
-            self._alerts.apply(alerts, batch_id)
+        probes = evidence.where(F.isnotnull("probe_id") & F.col("week").isin(affected))
+        sightings = evidence.where(F.isnull("probe_id") & F.col("week").isin(consulted))
+        touched = having_key(probes, batch, *HANDLE_KEY).distinct()
+        with materialized(touched, self.folder.spark) as stored:
+            self._alerts.apply(_recently_seen(stored, sightings), batch_id)
+
+
+def _recently_seen(probes: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The probes with a sighting inside the alert window, and the latest one as `last_seen`."""
+    weeks_in_reach = F.explode(F.array(F.col("week") - 1, "week")).alias("week")
+    nearby = having_key(sightings, probes.select(*HANDLE_KEY, weeks_in_reach), *HANDLE_KEY, "week")
+    instants = (
+        probes.unionByName(nearby)
+        .groupBy(*HANDLE_KEY, "at")
+        .agg(F.bool_or(F.isnull("probe_id")).alias("is_marked"))
+    )
+    age = F.unix_micros("at") - F.unix_micros("marked_at")
+    return (
+        skew_join(probes, with_latest_mark(instants, HANDLE_KEY), [*HANDLE_KEY, "at"])
+        .where(age <= ALERT_WINDOW_SECONDS * 1_000_000)
+        .withColumnsRenamed({"at": "probedat", "marked_at": "last_seen"})
+    )

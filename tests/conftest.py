@@ -10,6 +10,17 @@ from linkhealth.plans.workspace import Workspace
 from linkhealth.sources.folders import Folder
 from tests.odd_tables import write_odd_tables
 
+# On small tables, compiling and planning take more time than the rows do.
+_QUICK_ON_SMALL_TABLES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +31,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_QUICK_ON_SMALL_TABLES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

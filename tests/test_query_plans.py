@@ -33,6 +33,11 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark, conf
     assert "skew=true" not in plan(rows.join(per_key, "k", how))
 
 
+def test_keys_of_different_types_are_refused_instead_of_never_matching(spark):
+    with pytest.raises(TypeError, match="types differ"):
+        skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 @pytest.mark.parametrize("query", [queries.sample_urls, queries.current_product_urls])
 def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, tiny_dir)))
