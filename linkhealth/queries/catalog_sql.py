@@ -84,7 +84,7 @@ WITH instants AS (
         PARTITION BY domain, productid ORDER BY createdat) AS is_new
     FROM instants
 ), numbered AS (
-    SELECT *, CAST(count(*) FILTER (is_new) OVER (
+    SELECT *, CAST(sum(CAST(is_new AS INT)) OVER (
         PARTITION BY domain, productid ORDER BY createdat) AS INT) AS version_no
     FROM changes
 )

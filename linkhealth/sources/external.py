@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkhealth.sources.folders import Folder
@@ -20,6 +20,12 @@ def require_plain_name(name: str) -> str:
     return name
 
 
+def require_replaceable(spark: SparkSession, name: str) -> None:
+    """Refuse the name of a managed table or a view. Dropping it would destroy someone's work."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -58,7 +64,7 @@ class ExternalTable:
         self.recover_partitions()
 
     def redeclare(self) -> None:
-        """Drop whatever table has this name and put this one in its place.
+        """Drop the external table of this name, if any, and put this one in its place.
 
         The partitions are registered under a spare name first, so no reader finds only some.
         """
@@ -84,4 +90,5 @@ class ExternalTable:
 
     def drop(self) -> None:
         """Forget the table if it exists. Its files stay."""
+        require_replaceable(self.folder.spark, self.name)
         self.folder.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

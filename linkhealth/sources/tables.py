@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkhealth.sources.external import ExternalTable
+from linkhealth.sources.external import ExternalTable, require_replaceable
 from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
 
@@ -62,6 +62,8 @@ class VersionedTable:
 
     def draft(self, rows: DataFrame) -> Folder:
         """Write the next version without showing it to readers."""
+        if self.name:
+            require_replaceable(self.root.spark, self.name)
         version = Versions(self.root).following(f".{self.file_format.name}")
         self.file_format.write(rows.select(*self.schema.names), version, self.partition_by)
         return version
