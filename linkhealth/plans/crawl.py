@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkhealth.functions.urls import is_index_address
+from linkhealth.functions.urls import index_address, is_index_address
 from linkhealth.operators.health import distinct_urls
-from linkhealth.operators.sitemaps import list_children, list_links, parse_documents, shop_indexes
+from linkhealth.operators.sitemaps import list_children, list_links, parse_documents
 from linkhealth.settings import SITEMAP_MARKERS
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.tables import store_once
@@ -50,14 +50,15 @@ class FetchedSitemaps:
 def fetch_sitemaps(
     shops: DataFrame, web: Web, folder: Folder, markers: Sequence[str] = SITEMAP_MARKERS
 ) -> FetchedSitemaps:
-    """Fetch the index of each `domain`, then its product and collection sitemaps."""
+    """Fetch each shop's index, then its children. `shops` has one row per `domain`."""
 
     def fetch(addresses: DataFrame, table: str) -> DataFrame:
         return store_once(parse_documents(web.fetch(addresses)), folder / table)
 
-    # The filter is always true here. Spark carries it over to a recording, which then need not
-    # shuffle its large child documents to answer for the small indexes.
-    first = shop_indexes(shops).select("sitemap_url").where(is_index_address(F.col("sitemap_url")))
+    # Besides dropping nulls, the filter carries over to a recording, which then need not shuffle
+    # its large child documents to answer for the small indexes.
+    addresses = shops.select(index_address(F.col("domain")).alias("sitemap_url"))
+    first = addresses.where(is_index_address(F.col("sitemap_url")))
     indexes = fetch(first, "index_documents")
     children = list_children(indexes, markers)
     second = children.select("sitemap_url").distinct().join(first, "sitemap_url", "left_anti")
