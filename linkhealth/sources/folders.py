@@ -41,6 +41,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def uri(self) -> str:
+        """The absolute path with the scheme of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         file_system, path = self._resolve()
