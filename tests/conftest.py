@@ -42,14 +42,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
