@@ -10,12 +10,14 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from math import log
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from linkhealth.llm import toxicity_grammar as grammar
 from linkhealth.llm.batches import slices
@@ -30,21 +32,19 @@ _CLAUSE = re.compile('(?:[^.!?;\n"\u201c]+|["\u201c](?:[^"\u201d\n]{0,500}["\u20
 # A word also stands for its beginnings of these lengths, which are written with a star.
 _STEM_LENGTHS = (5, 7)
 
-# A listed insult starts as if this many labelled documents had it, this share of them toxic.
-_LISTED_DOCS = 2.0
-_LISTED_CHANCE = 0.7
+# The severity of a term that is certainly an insult.
+_SEVERITY = 1.2
 
-# A term pays for its place in the lexicon with this many of the toxic documents that it explains.
-_ENTRY_FEE = 0.5
+# The prior odds that a listed word, or any other term, is an insult.
+_LISTED_ODDS = 100.0
+_UNLISTED_ODDS = 0.0002
 
-# The chance that a document is toxic without any known term.
-_LEAK = 0.001
+# The chance that an insult makes its document toxic, and how likely a term must be one to count.
+_INSULT_PRECISION = 0.9
+_LEAST_CHANCE = 0.3
 
-_EM_ROUNDS = 40
-
-
-def _listed_severities(words: Mapping[str, str]) -> dict[str, float]:
-    return dict.fromkeys(words[grammar.INSULT].split(), float(-np.log1p(-_LISTED_CHANCE)))
+# Documents count as copies if they have one of their this many smallest shingle hashes in common.
+_SKETCH_SIZE = 4
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class ToxicityModel:
 
     words: Mapping[str, str] = field(default_factory=lambda: grammar.ENGLISH)
     severities: Mapping[str, float] = field(
-        default_factory=lambda: _listed_severities(grammar.ENGLISH)
+        default_factory=lambda: dict.fromkeys(grammar.ENGLISH[grammar.INSULT].split(), _SEVERITY)
     )
     coefficients: tuple[float, float, float] = (-3.5, 4.0, 0.0)
 
@@ -124,7 +124,7 @@ class ClauseMatcher:
     def _symbol(self, token: str) -> tuple[str, float]:
         if name := self._classes.get(token):
             return name, grammar.THREAT_SEVERITY * (name in (grammar.VIOLENCE, grammar.HARM))
-        severity = sum([self._severities.get(term, 0.0) for term in _terms(token)])
+        severity = max([self._severities.get(term, 0.0) for term in _terms(token)])
         return grammar.INSULT if severity else grammar.WORD, severity
 
 
@@ -137,8 +137,12 @@ def _terms(word: str) -> list[str]:
     return [word, *[f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length]]
 
 
+def _tokens(text: pa.Scalar) -> list[str]:
+    return _TOKEN.findall(_folded(text.as_py().decode(errors="replace")))
+
+
 def _distinct_terms(text: pa.Scalar) -> set[str]:
-    words = set(_TOKEN.findall(_folded(text.as_py().decode(errors="replace"))))
+    words = set(_tokens(text))
     stems = [f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n]
     return words.union(stems)
 
@@ -161,7 +165,7 @@ def fit_toxicity(
         labels: `toxic` is 1 or true for toxic documents.
         words: The listed words of each class of the grammar.
         sample_labels: The fit uses at most this many labelled documents, chosen by hash.
-        max_terms: The most words and stems that are considered as new insults.
+        max_terms: The most words and stems that are learned as new insults.
     """
     sample = (
         labels.select("doc_id", F.col("toxic").cast("boolean"))
@@ -175,44 +179,36 @@ def fit_toxicity(
     labelled = texts.join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     listed = words[grammar.INSULT].split()
-    model = ToxicityModel(words, _learn_severities(examples, listed, max_terms))
+    model = ToxicityModel(words, _learn_severities(_without_copies(examples), listed, max_terms))
     scored = score_toxicity(examples, model).select(*_features(), F.col("toxic").cast("double"))
     table = np.array(sorted(scored.collect())).reshape(-1, 4)
     return replace(model, coefficients=_calibrate(table[:, :3], table[:, 3], model.coefficients))
 
 
-def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
-    """Fit a noisy-or model, in which each term alone makes a document toxic with some chance.
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Drop near copies of toxic examples, which would make every word in them look toxic."""
 
-    Terms compete for the toxic documents. One that merely stands near real insults, as all words
-    of a much-copied toxic document do, explains nothing and drops out.
-    """
-    n_docs = _suspect_terms(examples, listed, max_terms)
-    terms = sorted({*n_docs, *listed})
-    numbers = {term: number for number, term in enumerate(terms)}
+    @F.arrow_udf("array<long>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        def sketch(words: list[str]) -> list[int]:
+            shingles = map(" ".join, zip(words, words[1:], words[2:], words[3:]))
+            return sorted({xxh3_64_intdigest(shingle) >> 1 for shingle in shingles})[:_SKETCH_SIZE]
 
-    @F.arrow_udf("array<int>")
-    def suspects(texts: pa.Array) -> pa.Array:
-        found = (sorted(map(numbers.get, _distinct_terms(text) & numbers.keys())) for text in texts)
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array((sketch(_tokens(text)) for text in texts), pa.list_(pa.int64()))
 
-    lists = examples.where("toxic").select(suspects("text")).toArrow()[0].combine_chunks()
-    doc, term = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    toxic = examples.where("toxic")
+    hashes = toxic.select("doc_id", F.explode_outer(sketches("text")).alias("hash"))
+    first_id = F.min("doc_id").over(Window.partitionBy("hash"))
+    copies = hashes.withColumn("first_id", first_id).where("doc_id > first_id AND hash IS NOT NULL")
+    return examples.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
 
-    is_listed = np.isin(terms, listed)
-    trials = np.where(is_listed, _LISTED_DOCS, 1) + [n_docs.get(name, 0) for name in terms]
-    chances = np.full(len(terms), 0.01)
-    for fee in np.linspace(0, _ENTRY_FEE, _EM_ROUNDS):
-        explained = -np.expm1(np.bincount(doc, np.log1p(-chances[term]), len(lists)) - _LEAK)
-        credit = np.bincount(term, chances[term] / explained[doc], len(terms))
-        credit = credit + np.where(is_listed, _LISTED_DOCS * _LISTED_CHANCE, -fee)
-        chances = np.maximum(credit, 0) / trials
-    severities = np.round(-np.log1p(-chances), 4)
-    return {name: float(severity) for name, severity in zip(terms, severities) if severity >= 0.05}
 
+def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
+    """Weigh each term by the posterior chance that it is an insult and not an ordinary word.
 
-def _suspect_terms(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, int]:
-    """The number of documents of the listed terms, and of those most typical of toxic ones."""
+    An ordinary word falls into toxic documents as often as their share of all text suggests. So
+    a listed word that the clean documents use freely is unlearned.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,18 +226,26 @@ def _suspect_terms(examples: DataFrame, listed: list[str], max_terms: int) -> di
                     }
                 )
 
-    base_rate = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    rate = F.col("n_toxic") / F.col("n_docs")
-    is_listed = F.col("term").isin(listed)
-    counts = (
+    size = F.length("text")
+    toxic_bytes, all_bytes = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
+    ordinary = ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2)
+    insulting = ordinary + (1 - ordinary) * _INSULT_PRECISION
+    log_odds = (
+        F.log(F.when(F.col("term").isin(listed), _LISTED_ODDS).otherwise(_UNLISTED_ODDS))
+        + F.col("n_toxic") * log(insulting / ordinary)
+        + (F.col("n_docs") - F.col("n_toxic")) * log(1 - _INSULT_PRECISION)
+    )
+    likeliest = (
         examples.mapInArrow(count_terms, "term string, n_docs long, n_toxic long")
         .groupBy("term")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
-        .where(is_listed | (F.col("n_toxic") > 1) & (rate > (1 + base_rate) / 2))
-        .orderBy(is_listed.desc(), ((rate - base_rate) * F.sqrt("n_docs")).desc(), "term")
+        .select("term", (1 / (1 + F.exp(-log_odds))).alias("chance"))
+        .orderBy(F.col("term").isin(listed).desc(), F.desc("chance"), "term")
         .limit(max_terms + len(listed))
     )
-    return {row.term: row.n_docs for row in counts.collect()}
+    chances = dict.fromkeys(listed, 1.0) | dict(likeliest.collect())
+    sure_enough = {term: chance for term, chance in chances.items() if chance >= _LEAST_CHANCE}
+    return {term: round(_SEVERITY * chance, 4) for term, chance in sure_enough.items()}
 
 
 def _calibrate(

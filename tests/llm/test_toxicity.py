@@ -99,9 +99,9 @@ def test_without_labels_the_listed_vocabulary_serves(spark):
     assert_rows(score_toxicity(documents(spark, []), model), [])
 
 
-def test_held_out_documents_get_their_label(spark, small_dir):
-    labels = queries.read_corpus_table(spark, small_dir, "labels")
-    scores = queries.toxicity_scores(spark, small_dir)
+def test_held_out_documents_get_their_label(spark, medium_dir):
+    labels = queries.read_corpus_table(spark, medium_dir, "labels")
+    scores = queries.toxicity_scores(spark, medium_dir)
     rows = scores.where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught >= 0.9 * sum(row.predicted for row in rows)
