@@ -19,6 +19,10 @@ CELL = ("_left_slice", "_right_slice")
 # Up to this many hot keys are kept in memory. A longer list is stored as a table.
 _FEW_KEYS = 1_000
 
+# The cells of a many-to-many join that one task takes, as long as the tasks do not get too many.
+_CELLS_PER_TASK = 4
+_MOST_TASKS = 200_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -67,8 +71,20 @@ def into_cells(
     """Add the columns `CELL`, so that any two rows with equal keys meet in exactly one cell.
 
     A key with more than `cell_rows` rows on a side has that side salted into slices and the other
-    side copied once per slice. Every other key stays a single cell. Both inputs are read twice.
+    side copied once per slice. Every other key stays a single cell. Rows are salted by content,
+    so they should be distinct. Both inputs are read twice.
     """
+    crowded = _crowded_keys(left, right, keys, cell_rows)
+    if crowded is None:
+        single_cell = {name: F.lit(0) for name in CELL}
+        return left.withColumns(single_cell), right.withColumns(single_cell)
+    return _spread(left, crowded, keys, *CELL), _spread(right, crowded, keys, *reversed(CELL))
+
+
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int
+) -> DataFrame | None:
+    """The keys that need several cells, with each side's number of slices under `CELL`."""
     left_slice, right_slice = CELL
     tagged = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
@@ -77,20 +93,18 @@ def into_cells(
         F.ceil(F.count_if("is_left") / cell_rows).alias(left_slice),
         F.ceil(F.count_if(~F.col("is_left")) / cell_rows).alias(right_slice),
     )
-    crowded = _computed_once(slices.where(F.greatest(*CELL) > 1))
-    if crowded is None:
-        single_cell = {name: F.lit(0) for name in CELL}
-        return left.withColumns(single_cell), right.withColumns(single_cell)
+    return _computed_once(slices.where(F.greatest(*CELL) > 1))
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.greatest(name, F.lit(1)) for name in (own, other))
-        return (
-            skew_join(side, crowded, keys, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-        )
 
-    return spread(left, left_slice, right_slice), spread(right, right_slice, left_slice)
+def _spread(
+    side: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    n_own, n_other = (F.greatest(name, F.lit(1)) for name in (own, other))
+    return (
+        skew_join(side, crowded, keys, "left")
+        .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+    )
 
 
 def pair_join(
@@ -98,11 +112,36 @@ def pair_join(
 ) -> DataFrame:
     """A many-to-many inner join for callers that really need every pair.
 
-    Adaptive execution sees only the size of a join's input. Here the output of a key that is
-    frequent on both sides is spread over many tasks as well.
+    Adaptive execution sees only a join's input, and would broadcast or merge small inputs however
+    many pairs they make. So the cells of crowded keys are dealt to a fixed number of tasks and
+    joined there. All other keys take a plain join. Both inputs are read up to three times.
     """
-    left, right = into_cells(left, right, keys, cell_rows)
-    return left.join(right, [*keys, *CELL]).drop(*CELL)
+    crowded = _crowded_keys(left, right, keys, cell_rows)
+    if crowded is None:
+        return left.join(right, list(keys))
+
+    n_cells = crowded.agg(F.sum(F.col(CELL[0]) * F.col(CELL[1]))).first()[0]
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual_tasks, min(n_cells // _CELLS_PER_TASK, _MOST_TASKS))
+    bunch = max(cell_rows // 16, 1)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Identical rows travel in numbered bunches, so that they too fall into different slices.
+        bunches = (
+            having_key(side, crowded, *keys)
+            .groupBy(side.columns)
+            .agg(F.count("*").alias("_n_left"))
+            .withColumn("_n_left", F.explode(F.sequence("_n_left", F.lit(1), F.lit(-bunch))))
+        )
+        copies = F.array_repeat(F.lit(0), F.least("_n_left", F.lit(bunch)).cast("int"))
+        cells = _spread(bunches, crowded, keys, own, other).repartition(n_tasks, *keys, *CELL)
+        return cells.withColumn("_n_left", F.explode(copies)).drop("_n_left")
+
+    crowded_pairs = dealt(left, *CELL).join(
+        dealt(right, *reversed(CELL)).hint("merge"), [*keys, *CELL]
+    )
+    calm_left, calm_right = (lacking_key(side, crowded, *keys) for side in (left, right))
+    return calm_left.join(calm_right, list(keys)).union(crowded_pairs.drop(*CELL))
 
 
 def cogroup_cells(
