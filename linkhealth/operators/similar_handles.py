@@ -1,9 +1,9 @@
 """Finding the link whose handle is most like a product's.
 
-Spark cuts each shop into cells of bounded size, and an inverted trigram index finds the closest
-handle in a cell. That is exact, but a handle is copied to more cells the larger its shop is.
-In a giant shop, MinHash sends each handle to a fixed number of small buckets instead, so the work
-keeps growing only in proportion to the shop.
+Two handles that are similar enough must share one of the rarest trigrams of each, and be of
+similar length (prefix and length filtering, Chaudhuri et al. 2006). Spark routes a shop's handles
+to buckets by those trigrams and lengths, and cuts the buckets into cells of bounded size, in which
+an inverted trigram index finds the closest handle. The result is exact for a shop of any size.
 """
 
 import math
@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from linkhealth.functions.preference import best_url, locale_rank, url_preference
 from linkhealth.functions.text import jaccard, ngrams
 from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, unmatched, usable_links
-from linkhealth.operators.skew import cogroup_cells, having_key, oversized_keys, skew_join, top_k
+from linkhealth.operators.skew import (
+    cogroup_cells,
+    having_key,
+    lacking_key,
+    oversized_keys,
+    skew_join,
+    top_k,
+)
 from linkhealth.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.6
@@ -25,14 +32,9 @@ MIN_SIMILARITY = 0.6
 # One task indexes about this many handles at a time.
 INDEX_CELL_ROWS = 50_000
 
-# MinHash is cheaper once a shop's links fill this many cells. Its buckets are a fraction of one.
-_GIANT_CELLS = 8
-_BUCKETS_PER_CELL = 25
+# A handle goes to about this many buckets, so a shop gets as many for each full cell of links.
+_BUCKETS_PER_CELL = 16
 
-# Two handles with Jaccard index s share a MinHash band with probability 1 - (1 - s^4)^36, which
-# is 99.3% at 0.6 and 99.995% at 0.7.
-_BANDS = 36
-_HASHES_PER_BAND = 4
 _GRAM_LENGTH = 3
 
 
@@ -46,8 +48,8 @@ def similar_matches(
 ) -> DataFrame:
     """`id, domain, url, similarity`: the most similar link of products without an exact match.
 
-    The value is the exact `handle_similarity` and must reach `MIN_SIMILARITY`.
-    Only in a shop large enough for MinHash can the best link be overlooked, in under 1% of cases.
+    The value is the exact `handle_similarity` and must reach `MIN_SIMILARITY`. Of equally similar
+    links the preferred URL wins, so the rows do not depend on `cell_rows`.
     """
     offered = materialize(
         usable_links(links).groupBy(*HANDLE_KEY).agg(best_url(F.col("url")).alias("url"))
@@ -56,10 +58,9 @@ def similar_matches(
     has_grams = F.length("producthandle") >= _GRAM_LENGTH
     wanted = materialize(unmatched(catalog, offered).where(has_grams))
 
-    giants = oversized_keys(offered, ["domain"], _GIANT_CELLS * cell_rows)
     old = wanted.select(*HANDLE_KEY).distinct()
     new = offered.where(has_grams).withColumn("locale_rank", locale_rank(F.col("url")))
-    old, new = (_into_buckets(handles, giants, cell_rows) for handles in (old, new))
+    old, new = _into_buckets(old, new, cell_rows)
     closest = cogroup_cells(old, new, ["domain", "bucket"], cell_rows).applyInArrow(
         _closest_in_cell, "domain string, producthandle string, url string, similarity double"
     )
@@ -68,27 +69,39 @@ def similar_matches(
     return suggestions.select(*PRODUCT_KEY, "url", "similarity")
 
 
-def _into_buckets(handles: DataFrame, giants: DataFrame | None, cell_rows: int) -> DataFrame:
-    """Copy a giant shop's handles to one `bucket` per MinHash band. Other shops have bucket 0."""
-    if giants is None:
-        return handles.withColumn("bucket", F.lit(0))
+def _into_buckets(old: DataFrame, new: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Copy handles to `bucket`s of their shop, such that any two similar ones meet in at least one.
 
-    def bucket_of(band: Column) -> Column:
-        def smallest_hash(seed: Column) -> Column:
-            return F.array_min(F.transform("grams", lambda gram: F.xxhash64(band, seed, gram)))
-
-        minima = F.transform(F.lit(list(range(_HASHES_PER_BAND))), smallest_hash)
-        n_buckets = F.ceil(F.col("n_rows") * _BANDS * _BUCKETS_PER_CELL / cell_rows)
-        return F.pmod(F.xxhash64(minima), n_buckets)
-
-    buckets = F.when(F.isnull("n_rows"), F.array(F.lit(0))).otherwise(
-        F.array_distinct(F.transform(F.lit(list(range(_BANDS))), bucket_of))
-    )
-    return (
-        skew_join(handles, giants, "domain", "left")
-        .withColumn("grams", ngrams(F.col("producthandle"), _GRAM_LENGTH))
-        .select(*handles.columns, F.explode(buckets).alias("bucket"))
-    )
+    A shop whose links fit in a cell has only one bucket, so its trigrams need not be ranked.
+    """
+    large_shops = oversized_keys(new, ["domain"], cell_rows)
+    if large_shops is None:
+        return old.withColumn("bucket", F.lit(0)), new.withColumn("bucket", F.lit(0))
+
+    def by_trigram(handles: DataFrame) -> DataFrame:
+        trigram = F.explode(ngrams(F.col("producthandle"), _GRAM_LENGTH))
+        return skew_join(handles, large_shops, "domain").withColumn("gram", trigram)
+
+    frequencies = materialize(by_trigram(new).groupBy("domain", "gram").count())
+    size = F.size("ranked")
+    rarest = F.slice("ranked", 1, size - F.ceil(size * MIN_SIMILARITY).cast("int") + 1)
+    n_buckets = F.ceil(F.col("n_rows") / cell_rows) * _BUCKETS_PER_CELL
+
+    def routed(handles: DataFrame, least_ratio: float) -> DataFrame:
+        shortest, longest = (F.floor(F.log2(n)) for n in (size * least_ratio, size / least_ratio))
+        routes = (
+            skew_join(by_trigram(handles), frequencies, ["domain", "gram"], "left")
+            .groupBy(*handles.columns, "n_rows")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
+            .select("*", F.inline(rarest))
+            .where(F.col("count").isNotNull())
+            .withColumn("size_class", F.explode(F.sequence(shortest, longest)))
+            .withColumn("bucket", F.pmod(F.xxhash64("gram", "size_class"), n_buckets))
+        )
+        whole_shops = lacking_key(handles, large_shops, "domain").withColumn("bucket", F.lit(0))
+        return materialize(whole_shops.union(routes.select(whole_shops.columns).distinct()))
+
+    return routed(old, least_ratio=MIN_SIMILARITY), routed(new, least_ratio=1)
 
 
 def _trigrams(handle: str) -> set[str]:
