@@ -1,15 +1,22 @@
 """Shops that offer nearly the same range of products."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.operators.matching import HANDLE_KEY
-from linkhealth.operators.skew import pair_join, skew_join
+from linkhealth.operators.skew import having_key, pair_join, skew_join
 from linkhealth.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.6
 MIN_HANDLES = 5
 
+# For a pair of shops right at the threshold: the chance that one band of their signatures agrees,
+# and the chance that none does.
+_BAND_CHANCE = 0.1
+_MISS_CHANCE = 0.0001
+
 
 def shop_handles(observations: DataFrame) -> DataFrame:
     """The distinct `domain, producthandle` pairs, without nulls or empty handles."""
@@ -22,70 +29,51 @@ def mirror_pairs(
     min_similarity: float = MIN_SIMILARITY,
     min_handles: int = MIN_HANDLES,
 ) -> DataFrame:
-    """`domain_a, domain_b, n_shared, similarity`: all pairs of shops with similar sets of handles.
+    """`domain_a, domain_b, n_shared, similarity` of the shops with similar sets of handles.
 
-    The result is exact. Shops that are similar enough must share one of the rarest handles of
-    each (prefix filtering, Chaudhuri et al. 2006), so a generic handle such as `gift-card` counts
-    in the verification but does not make candidates of all the shops that use it.
+    Candidates are verified on all their handles, so the figures are exact. At any size, a pair is
+    overlooked with a chance of at most one in ten thousand, and far less above the threshold.
     """
-    handles = shop_handles(observations)
-    spread = handles.groupBy("producthandle").agg(F.count("*").alias("n_shops"))
-    handles = materialize(skew_join(handles, spread, "producthandle"))
-    shared = handles.where(F.col("n_shops") > 1)
-
-    of_small, of_large = (
-        shared.select(F.col("domain").alias(side), "producthandle") for side in ("small", "large")
-    )
-    common = skew_join(_candidates(handles, min_similarity, min_handles), of_small, "small")
-    common = skew_join(common, of_large, ["large", "producthandle"], "left_semi")
+    # With a shop's handles stored together, its signature is nearly complete before any shuffle.
+    handles = materialize(shop_handles(observations).hint("rebalance", "domain"))
+    candidates = materialize(mirror_candidates(handles, min_similarity, min_handles))
+    of_a, of_b = (handles.withColumnRenamed("domain", side) for side in ("domain_a", "domain_b"))
+    common = having_key(skew_join(candidates, of_a, "domain_a"), of_b, "domain_b", "producthandle")
+    similarity = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
     return (
-        common.groupBy("small", "large", "small_size", "large_size")
+        common.groupBy(candidates.columns)
         .agg(F.count("*").alias("n_shared"))
-        .select(
-            F.least("small", "large").alias("domain_a"),
-            F.greatest("small", "large").alias("domain_b"),
-            "n_shared",
-            _jaccard(F.col("n_shared"), "small_size", "large_size").alias("similarity"),
-        )
+        .select("domain_a", "domain_b", "n_shared", similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
 
 
-def _candidates(handles: DataFrame, min_similarity: float, min_handles: int) -> DataFrame:
-    """`small, large, small_size, large_size`: the pairs of shops that may be similar enough.
+def mirror_candidates(handles: DataFrame, min_similarity: float, min_handles: int) -> DataFrame:
+    """`domain_a, size_a, domain_b, size_b`: the pairs of shops that may be similar enough.
 
-    Two shops can have no more in common than the `reach` of their rarest common handle in either:
-    the number of the shop's handles that are at least as widespread. The window that finds it
-    runs over a shop's histogram of frequencies and not over its handles.
+    A band of a shop's MinHash signature names several of its handles at once, and two shops must
+    agree in a whole band. Sharing a few widespread handles therefore makes no candidates.
     """
-    shop = Window.partitionBy("domain")
-    totals = {
-        "size": F.sum("count").over(shop),
-        "reach": F.sum("count").over(shop.orderBy(F.desc("n_shops"))),
-    }
-    size, reach = F.col("size"), F.col("reach")
-    rare_levels = (
-        handles.groupBy("domain", "n_shops")
-        .count()
-        .withColumns(totals)
-        .where((F.col("n_shops") > 1) & (size >= min_handles) & (reach / size >= min_similarity))
+    threshold = min(min_similarity, 0.9)
+    width = max(round(math.log(_BAND_CHANCE, threshold)), 1)
+    n_bands = math.ceil(math.log(_MISS_CHANCE, 1 - threshold**width))
+    minima = (F.min(F.xxhash64("handle", "band", F.lit(place))) for place in range(width))
+    bands = materialize(
+        handles.select("domain", F.xxhash64("producthandle").alias("handle"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("domain", "band")
+        .agg(F.xxhash64(*minima).alias("signature"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_handles)
     )
-    rare = skew_join(handles, rare_levels, ["domain", "n_shops"])
-    rare = materialize(rare.select("producthandle", "domain", "size", "reach"))
-
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.toDF("producthandle", side, f"{side}_size", f"{side}_reach")
-
-    small = as_side(rare.where(_jaccard(reach, "size", "size") >= min_similarity), "small")
-    at_best = _jaccard(F.least("small_reach", "large_reach"), "small_size", "large_size")
-    return (
-        pair_join(small, as_side(rare, "large"), ["producthandle"])
-        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where(at_best >= min_similarity)
-        .select("small", "large", "small_size", "large_size")
-        .distinct()
+    # Mirrors agree in many bands. Buckets that hold the same shops are paired only once.
+    buckets = (
+        bands.groupBy("signature")
+        .agg(F.bit_xor(F.xxhash64("domain")).alias("bucket"), F.count("*").alias("n_shops"))
+        .where(F.col("n_shops") > 1)
     )
-
-
-def _jaccard(n_shared: Column, size: str, other_size: str) -> Column:
-    return n_shared / (F.col(size) + F.col(other_size) - n_shared)
+    members = skew_join(bands, buckets, "signature").select("bucket", "domain", "size")
+    members = materialize(members.distinct())
+    a, b = (members.toDF("bucket", f"domain_{side}", f"size_{side}") for side in "ab")
+    at_best = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    pairs = pair_join(a, b, ["bucket"]).where(F.col("domain_a") < F.col("domain_b"))
+    return pairs.where(at_best >= min_similarity).drop("bucket").distinct()
