@@ -30,15 +30,19 @@ def shared_root(spark: SparkSession) -> Folder:
 
 
 def new_folder(spark: SparkSession) -> Folder:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    parent = _unused_path(spark)
+    parent.make_temporary()
+    return parent / "data"
+
+
+def _unused_path(spark: SparkSession) -> Folder:
     return shared_root(spark) / f"linkhealth-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back. They last until the application ends."""
-    folder = new_folder(rows.sparkSession)
-    folder.make_temporary()
-    return _write_and_read(rows, folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -47,14 +51,14 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     They are read back in `spark`, as the session of a stateful stream has no adaptive execution.
     """
-    folder = new_folder(spark)
+    folder = _unused_path(spark)
     remove = folder.make_temporary()
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder / "data")
     finally:
         remove()
 
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    PARQUET.write(rows, folder / "rows")
-    return PARQUET.read(folder / "rows", rows.schema)
+    PARQUET.write(rows, folder)
+    return PARQUET.read(folder, rows.schema)
