@@ -6,7 +6,8 @@ The same result arises if products choose in order of id, each taking its best f
 URLs that are open to the same products form a pool, and the n-th product to take from a pool gets
 its n-th URL. So the only question is from which of its pools a product takes. Products with
 several pools tie those into groups. In a group that fits in a task, the products simply choose in
-turn. A larger group is thinned out by `_leave_hopeless_pools` until it falls apart.
+turn. A larger group is thinned out once by `_leave_hopeless_pools`, which usually makes it fall
+apart. In what remains too large, a whole block of products chooses per pass.
 """
 
 from collections import defaultdict, deque
@@ -28,7 +29,8 @@ from linkhealth.operators.skew import (
     running_counts,
     skew_join,
 )
-from linkhealth.sources.scratch import materialize
+from linkhealth.sources.formats import PARQUET
+from linkhealth.sources.scratch import materialize, new_folder
 
 
 def assign_one_to_one(
@@ -80,25 +82,66 @@ def _with_place(rows: DataFrame, order: str, split: bool) -> DataFrame:
 
 def _choose_pools(members: DataFrame, offers: DataFrame, sortable_rows: int) -> DataFrame:
     """Thin out the members until no product is in two pools."""
-    is_member, is_tied = F.col("id").isNotNull(), F.col("group").isNotNull()
-    settled = members.limit(0)
-    while True:
-        rows = skew_join(_together(members, offers), _tied_pools(members), "pool", "left")
-        rows = materialize(rows.where(is_member | is_tied))
-        tied = rows.where(is_tied)
-        oversized = oversized_keys(tied, ["group"], sortable_rows)
-        fitting = tied if oversized is None else lacking_key(tied, oversized, "group")
-
-        # Groups do not affect each other, so one call can take many of them.
-        bundle = F.pmod(F.xxhash64("group"), F.lit(1 + rows.count() // sortable_rows))
-        chosen = fitting.groupBy(bundle).applyInArrow(_choose_in_turn, members.schema)
-        settled = settled.unionByName(rows.where(~is_tied).select("pool", "id")).unionByName(chosen)
-        if oversized is None:
-            return settled
-
-        remaining = having_key(tied, oversized, "group")
-        offers = remaining.where(~is_member).select("pool", "link")
-        members = _leave_hopeless_pools(remaining.where(is_member).select("pool", "id"), offers)
+    settled, remaining = _settle_small_groups(members, offers, sortable_rows)
+    if remaining is None:
+        return settled
+    offers = remaining.where(F.isnull("id")).select("pool", "link")
+    members = _leave_hopeless_pools(remaining.where(F.isnotnull("id")).select("pool", "id"), offers)
+    more, remaining = _settle_small_groups(members, offers, sortable_rows)
+    if remaining is not None:
+        more = more.unionByName(_choose_in_blocks(remaining, sortable_rows))
+    return settled.unionByName(more)
+
+
+def _settle_small_groups(
+    members: DataFrame, offers: DataFrame, sortable_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The choices of the groups that fit in a task, and the members and offers of the others."""
+    is_tied = F.col("group").isNotNull()
+    rows = skew_join(_together(members, offers), _tied_pools(members), "pool", "left")
+    rows = materialize(rows.where(F.isnotnull("id") | is_tied))
+    tied = rows.where(is_tied)
+    oversized = oversized_keys(tied, ["group"], sortable_rows)
+    fitting = tied if oversized is None else lacking_key(tied, oversized, "group")
+
+    # Groups do not affect each other, so one call can take many of them.
+    bundle = F.pmod(F.xxhash64("group"), F.lit(1 + rows.count() // sortable_rows))
+    chosen = fitting.groupBy(bundle).applyInArrow(_choose_in_turn, members.schema)
+    settled = rows.where(~is_tied).select("pool", "id").unionByName(chosen)
+    return settled, None if oversized is None else having_key(tied, oversized, "group")
+
+
+def _choose_in_blocks(rows: DataFrame, sortable_rows: int) -> DataFrame:
+    """Let the products of large groups choose in order of id, one block of each group per pass.
+
+    A block sees of each pool only as many of the URLs that earlier blocks left as it has members
+    there, so a task holds about `sortable_rows` rows however long the chains of displacement are.
+    """
+    members = rows.where(F.isnotnull("id")).select("group", "pool", "id")
+    queued = running_counts(members, ["group"], ["id", "pool"], {"place": F.lit(True)}, True)
+    block = F.floor((F.min("place") - 1) / max(sortable_rows // 2, 1)).alias("block")
+    members = skew_join(members, queued.groupBy("id").agg(block), "id")
+    members = materialize(members.orderBy("block", "id"))
+    offers = rows.where(F.isnull("id")).select("pool", "link")
+    offers = materialize(_with_place(offers, "link", split=True))
+
+    folder, chosen = new_folder(rows.sparkSession), members.select("pool", "id").limit(0)
+    for number in range(members.agg(F.max("block")).first()[0] + 1):
+        choosers = members.where(F.col("block") == number).drop("block")
+        taken = chosen.groupBy("pool").agg(F.count("*").alias("n_taken"))
+        n_taken = F.zeroifnull("n_taken")
+        free = (
+            choosers.groupBy("group", "pool")
+            .count()
+            .join(taken, "pool", "left")
+            .withColumn("place", F.explode(F.sequence(n_taken + 1, n_taken + F.col("count"))))
+            .join(offers, ["pool", "place"])
+            .select("group", "pool", "link")
+        )
+        blocks = _together(choosers, free).groupBy("group")
+        PARQUET.write(blocks.applyInArrow(_choose_in_turn, chosen.schema), folder, append=True)
+        chosen = PARQUET.read(folder, chosen.schema)
+    return chosen
 
 
 def _tied_pools(members: DataFrame) -> DataFrame:
@@ -130,8 +173,7 @@ def _leave_hopeless_pools(members: DataFrame, offers: DataFrame) -> DataFrame:
 
     A product's place in a pool's queue is at best right after the earlier members that have no
     other pool, and at worst after all earlier members. It leaves if the best case is worse than
-    what it is sure to get elsewhere. For the first undecided product both cases are the same, so
-    every pass makes progress.
+    what it is sure to get elsewhere.
     """
     undecided = members.groupBy("id").agg((F.count("*") > 1).alias("undecided"))
     counts = {"n_decided": ~F.col("undecided"), "worst_place": F.lit(True)}

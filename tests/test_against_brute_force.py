@@ -7,14 +7,16 @@ import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import combinations, groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkhealth import schemas
+from linkhealth.operators import assignment
 from linkhealth.operators.assignment import assign_one_to_one
 from linkhealth.operators.components import connected_components
-from linkhealth.operators.mirrors import mirror_pairs
+from linkhealth.operators.mirrors import mirror_candidates, mirror_pairs, shop_handles
 from linkhealth.operators.redirects import resolve_chains
 from linkhealth.operators.similar_handles import similar_matches
 from linkhealth.operators.skew import (
@@ -28,7 +30,7 @@ from linkhealth.operators.skew import (
 from linkhealth.operators.substrings import first_link_containing
 from linkhealth.operators.timelines import handle_versions, with_latest_mark
 from linkhealth.settings import PREFERRED_LOCALES
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows
 from tests.frames import frame
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -49,6 +51,17 @@ def test_a_crowded_key_is_cut_into_small_cells_without_losing_a_pair(spark):
         assert side.groupBy("k", *CELL).count().agg(F.max("count")).first()[0] <= 25
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize("n_distinct", [1_000, 1])
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, configure, broadcast_bytes, n_distinct):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    key, value = (F.col("id") < 1_000).alias("k"), F.col("id") % n_distinct
+    left, right = (spark.range(1_003).select(key, value.alias(name)) for name in "xy")
+    pairs = pair_join(left, right, ["k"], cell_rows=100)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_009 and max(per_task) < 250_000
+
+
 @pytest.mark.parametrize("n_hot", [0, 3, 1500])
 def test_every_oversized_key_is_found(spark, n_hot):
     rows = spark.range(2000).union(spark.range(n_hot))
@@ -104,8 +117,8 @@ def test_first_link_containing(spark, rng, cell_rows):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize(("cell_rows", "recall"), [(5000, 1.0), (40, 1.0), (4, 0.97)])
-def test_similar_matches_in_one_cell_in_a_grid_and_through_minhash(spark, rng, cell_rows, recall):
+@pytest.mark.parametrize("cell_rows", [5000, 40, 4])
+def test_similar_matches_are_exact_for_any_cell_size(spark, rng, cell_rows):
     def similarity(*handles):
         a, b = ({handle[i : i + 3] for i in range(len(handle) - 2)} for handle in handles)
         return round(len(a & b) / len(a | b), 9) if a and b else 0
@@ -124,10 +137,8 @@ def test_similar_matches_in_one_cell_in_a_grid_and_through_minhash(spark, rng, c
 
     catalog = frame(spark, [(handle, handle, shop) for shop, handle in old], schemas.CATALOG)
     links = frame(spark, [(shop, handle, handle) for shop, handle in new], schemas.LINKS)
-    found = list(rows_of(similar_matches(catalog, links, cell_rows)).elements())
-    assert len({row[:2] for row in found}) == len(found)
-    assert all((s, url) in new and similarity(h, url) == value >= 0.6 for h, s, url, value in found)
-    assert len(expected) >= len(found) >= len(expected & set(found)) >= recall * len(expected) > 50
+    assert len(expected) > 50
+    assert_rows(similar_matches(catalog, links, cell_rows), expected)
 
 
 def greedy_assignment(catalog, links):
@@ -161,13 +172,18 @@ def test_one_to_one_assignment(spark, seed, sortable_rows):
     assert_rows(assigned, greedy_assignment(catalog, links))
 
 
-def test_a_long_chain_of_displaced_products_is_assigned_in_a_few_passes(spark):
+@pytest.mark.parametrize(("sortable_rows", "most_passes"), [(10**6, 0), (1_500, 6)])
+def test_a_long_chain_of_displaced_products_is_assigned_in_a_few_passes(
+    spark, monkeypatch, sortable_rows, most_passes
+):
+    monkeypatch.setattr(assignment, "PARQUET", Mock(wraps=assignment.PARQUET))
     catalog = [(f"p{n:04}", f"h{n + step:04}", "a") for n in range(2000) for step in (0, 1)]
     catalog.append(("first", "h0000", "a"))
     links = [("a", f"/h{n:04}", f"h{n:04}") for n in range(2001)]
     assigned = assign_one_to_one(
-        frame(spark, catalog, schemas.CATALOG), frame(spark, links, schemas.LINKS)
+        frame(spark, catalog, schemas.CATALOG), frame(spark, links, schemas.LINKS), sortable_rows
     )
+    assert assignment.PARQUET.write.call_count <= most_passes
     displaced = [(f"p{n:04}", f"/h{n + 1:04}", 2) for n in range(2000)]
     assert_rows(assigned, [("first", "/h0000", 1), *displaced])
 
@@ -263,3 +279,13 @@ def test_mirror_pairs(spark, rng, threshold):
     rows = [(shop, None, str(handle), None) for shop in shops for handle in shops[shop]]
     assert expected
     assert_rows(mirror_pairs(frame(spark, rows * 2, schemas.OBSERVATIONS), threshold), expected)
+
+
+def test_shops_that_draw_from_one_pool_of_handles_make_few_candidates(spark, rng):
+    shops = {f"shop{n:04}": rng.sample(range(200), 8) for n in range(1_000)}
+    mirrors = {f"{shop}-mirror": shops[shop][:6] + ["x", "y"] for shop in list(shops)[:50]}
+    rows = [(shop, None, str(n), None) for shop, own in (shops | mirrors).items() for n in own]
+    observations = frame(spark, rows, schemas.OBSERVATIONS)
+    assert mirror_candidates(shop_handles(observations), 0.6, 5).count() < 0.002 * 1_050**2 / 2
+    found = {(row.domain_a, row.domain_b) for row in mirror_pairs(observations).collect()}
+    assert found >= {(mirror.removesuffix("-mirror"), mirror) for mirror in mirrors}
