@@ -95,7 +95,7 @@ def list_recent_handles(
     """
     recent = with_product_id(observations.where(on_or_after(F.col("createdat"), since)))
     counted = recent.groupBy("id", "domain", "producthandle").agg(F.count("*").alias("times"))
-    wanted = having_key(having_key(counted, links, "domain"), products, "id", "domain")
+    wanted = having_key(counted, links, "domain")
 
     def spell(entry: Column) -> Column:
         handle = entry["producthandle"]
@@ -106,6 +106,7 @@ def list_recent_handles(
     return (
         wanted.groupBy("id", "domain")
         .agg(F.array_join(F.transform(entries, spell), _HANDLE_SEPARATOR).alias("producthandles"))
+        .join(products.select("id", "domain").distinct(), ["id", "domain"])
         .select("id", "producthandles", "domain")
         .orderBy("id", "domain")
     )

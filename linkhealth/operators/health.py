@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkhealth.functions.dates import utc_date
 from linkhealth.functions.statuses import at_least_half, is_dead, needs_fallback, request_count
 from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX
-from linkhealth.operators.skew import having_key, skew_join, top_k
+from linkhealth.operators.skew import skew_join, top_k
 
 
 def draw_sample(products: DataFrame, shops: DataFrame, seed: str, size: int) -> DataFrame:
@@ -18,7 +18,9 @@ def draw_sample(products: DataFrame, shops: DataFrame, seed: str, size: int) ->
     draw = F.md5(F.concat(F.lit(seed), "url"))
     order = [draw.asc_nulls_last(), F.col("url").asc_nulls_last()]
     drawn = top_k(products.select("url", "domain"), ["domain"], order, size)
-    return having_key(drawn, shops, "domain")
+    # Both sides now have few rows per shop, so a plain join can reuse their partitioning.
+    domains = shops.select("domain").distinct()
+    return drawn.join(domains, "domain").select(drawn.columns)
 
 
 def distinct_urls(rows: DataFrame) -> DataFrame:

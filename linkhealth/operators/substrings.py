@@ -6,7 +6,6 @@ in one is divided by anchors: a key can only occur in a link that also contains
 of it, so a link need only visit the buckets of its own pieces, however large the shop.
 """
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +69,9 @@ def _into_buckets(keys: DataFrame, links: DataFrame, cell_rows: int) -> tuple[Da
 
 
 def _search_cell(keys: pa.Table, links: pa.Table) -> pa.Table:
+    # Imported here, so that only this search needs the compiled package on the executors.
+    import ahocorasick
+
     links = links.sort_by("link_no")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     first_link_of: dict[int, int] = {}

@@ -43,6 +43,12 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, tiny_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize("query, most", [(queries.sample_urls, 5), (queries.recent_handles, 7)])
+def test_joins_of_bounded_sides_add_no_exchange(spark, tiny_dir, configure, query, most):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert final_plan(query(spark, tiny_dir)).count(" Exchange ") <= most
+
+
 def test_the_time_filter_and_the_column_choice_reach_the_scan(spark, tiny_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(queries.product_catalog_recent(spark, tiny_dir))
