@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth import queries
 from linkhealth.operators.catalog import build_catalog
-from linkhealth.operators.repairs import best_repairs, merge_repairs
 from linkhealth.plans import loads
 from linkhealth.plans.refresh import STAGES, Refresh
+from linkhealth.plans.verification import verify_repairs
 from linkhealth.plans.workspace import Workspace
 from linkhealth.reports.repairs import partition_sizes
 from linkhealth.settings import RunSettings
@@ -20,8 +20,9 @@ from linkhealth.sources.archives import read_lines
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import TABLE_FORMATS
 from linkhealth.sources.http_client import HttpPolicy
-from linkhealth.sources.inputs import Inputs
-from linkhealth.sources.web import LiveWeb, Web
+from linkhealth.sources.inputs import TABLE_SCHEMAS, Inputs
+from linkhealth.sources.scratch import new_folder
+from linkhealth.sources.web import LiveWeb
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
@@ -67,20 +68,40 @@ def run(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | None:
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame | None:
     """Find broken shops, read their sitemaps and publish the best URL of each product."""
+    refresh = _weekly_job(spark, options)
+    if options.stop_after:
+        refresh.run_until(options.stop_after)
+        return None
+    refresh.run()
+    return refresh.stage_counts()
+
+
+def _harvest(spark: SparkSession, options: Options) -> DataFrame:
+    """Find broken shops and store the links of their sitemaps, without publishing."""
+    return _weekly_job(spark, options).harvest().groupBy().count()
+
+
+def _weekly_job(spark: SparkSession, options: Options) -> Refresh:
     inputs = _inputs(spark, options)
-    refresh = Refresh(
+    return Refresh(
         _workspace(spark, options),
         _settings(options),
         inputs.products,
         inputs.observations,
-        _web(inputs, options),
+        _live_web(options) if options.live else inputs.recorded_web,
         _inherited(inputs),
+        options.deliver_links and Folder(spark, options.deliver_links),
+        options.deliver_publication and Folder(spark, options.deliver_publication),
     )
-    if options.stop_after:
-        refresh.run_until(options.stop_after)
-        return None
-    refresh.run()
-    return refresh.stage_counts()
+
+
+def _verify(spark: SparkSession, options: Options) -> DataFrame:
+    """Request every published URL and store whether it fixes or harms its product."""
+    inputs, workspace = _inputs(spark, options), _workspace(spark, options)
+    web = _live_web(options) if options.live else inputs.replayed_web
+    published = workspace.publication.require()
+    effects = verify_repairs(published, inputs.products, web, new_folder(spark))
+    return workspace.store("repair_effects", effects).groupBy("effect").count()
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
@@ -114,15 +135,13 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     workspace, landing = _workspace(spark, options), Folder(spark, options.landing)
     job_type, folder = _STREAMS[options.name], workspace.root / "streams" / options.name
-    if job_type is not PublicationStream:
+    if job_type is PublicationStream:
+        catalog = workspace.catalog.require()
+        job = PublicationStream(folder, catalog, workspace.publication, _settings(options))
+    else:
         job = job_type(folder)
-        job.follow(landing, options.interval)
-        return job.read()
-
-    publication = workspace.publication
-    job = job_type(folder, workspace.catalog.require(), publication.read(), _settings(options))
     job.follow(landing, options.interval)
-    return publication.replace(best_repairs(merge_repairs(job.matches(), publication.read())))
+    return job.read()
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -137,7 +156,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame | None:
 
 
 def _inputs(spark: SparkSession, options: Options) -> Inputs:
-    return Inputs(spark, options.data, options.convert_times)
+    return Inputs(spark, options.data, options.convert_times, dict(options.table))
 
 
 def _inherited(inputs: Inputs) -> DataFrame | None:
@@ -153,14 +172,9 @@ def _settings(options: Options) -> RunSettings:
     return RunSettings(options.run_date, options.seed, options.sample_size)
 
 
-def _web(inputs: Inputs, options: Options) -> Web:
-    if options.live:
-        policy = HttpPolicy(timeout_seconds=options.timeout, host_delay_seconds=options.host_delay)
-        return LiveWeb(policy, lanes_per_host=options.lanes_per_host)
-    # Opening the recording now refuses a faulty one before anything is written.
-    for table in ("probe_results", "sitemap_docs"):
-        inputs.table(table)
-    return inputs.recorded_web
+def _live_web(options: Options) -> LiveWeb:
+    policy = HttpPolicy(options.timeout, options.deadline, host_delay_seconds=options.host_delay)
+    return LiveWeb(policy, lanes_per_host=options.lanes_per_host)
 
 
 def _rows_per_run(repairs: DataFrame) -> DataFrame:
@@ -176,14 +190,38 @@ def _positive(number_type: type) -> Callable[[str], float]:
     return positive_number
 
 
+def _named_input(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in TABLE_SCHEMAS or not name:
+        raise argparse.ArgumentTypeError(f"expected INPUT=NAME for one of {list(TABLE_SCHEMAS)}")
+    return table, name
+
+
 def _parser() -> argparse.ArgumentParser:
-    data, convert, workspace, file_format, run_choices, files = (
+    inputs, workspace, file_format, run_choices, web, files = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
-    data.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    convert.add_argument(
+    inputs.add_argument("--data", help="folder of <table>.parquet inputs")
+    inputs.add_argument(
+        "--table",
+        type=_named_input,
+        action="append",
+        default=[],
+        metavar="INPUT=NAME",
+        help="read an input from this catalog table instead; may be repeated",
+    )
+    inputs.add_argument(
         "--convert-times", action="store_true", help="accept dates or text as times, taken as UTC"
     )
+    live = web.add_argument_group("live requests")
+    live.add_argument("--live", action="store_true", help="ask real shops, not the recording")
+    for flag, default, meaning in (
+        ("--timeout", HttpPolicy.timeout_seconds, "seconds to wait for a connection or more bytes"),
+        ("--deadline", HttpPolicy.deadline_seconds, "seconds for an address and its redirects"),
+        ("--host-delay", HttpPolicy.host_delay_seconds, "seconds between requests to a host"),
+    ):
+        live.add_argument(flag, type=_positive(float), default=default, help=meaning)
+    live.add_argument("--lanes-per-host", type=_positive(int), default=LiveWeb.lanes_per_host)
     workspace.add_argument("--workspace", required=True, help="folder of the job's own tables")
     workspace.add_argument("--database", help="also declare the tables in this Spark database")
     file_format.add_argument(
@@ -207,19 +245,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, data, convert, workspace, file_format, run_choices)
+    refresh = add("refresh", _refresh, inputs, workspace, file_format, run_choices, web)
     refresh.add_argument("--stop-after", choices=STAGES, help="leave the run open at this stage")
-    live = refresh.add_argument_group("live requests")
-    live.add_argument("--live", action="store_true", help="ask real shops, not the recording")
-    live.add_argument(
-        "--timeout", type=_positive(float), default=HttpPolicy.timeout_seconds, help="seconds"
-    )
-    live.add_argument(
-        "--host-delay", type=_positive(float), default=HttpPolicy.host_delay_seconds, help="seconds"
-    )
-    live.add_argument("--lanes-per-host", type=_positive(int), default=LiveWeb.lanes_per_host)
-
-    load = add("load", _load, data, convert, workspace, file_format, run_choices)
+    refresh.add_argument("--deliver-publication", help="fixed folder for a copy of the publication")
+    harvest = add("harvest", _harvest, inputs, workspace, run_choices, web)
+    harvest.set_defaults(format="parquet", deliver_publication=None)
+    for command in (refresh, harvest):
+        command.add_argument("--deliver-links", help="fixed folder for a copy of the link CSV")
+    add("verify", _verify, inputs, workspace, web).set_defaults(format="parquet")
+
+    load = add("load", _load, inputs, workspace, file_format, run_choices)
     load.add_argument("--insert-only", action="store_true", help="add only new products and URLs")
     add("compact", _compact, workspace, file_format)
     add("ingest-links", _ingest_links, files, workspace, file_format)
@@ -230,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with one subfolder per table")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
 
-    query = add("query", _query, data, file_format, run_choices)
+    query = add("query", _query, file_format, run_choices)
+    query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     query.add_argument("name", choices=queries.__all__, metavar="name", help="one of %(choices)s")
     query.add_argument("--output", help="new folder for the result; without it, show a few rows")
     return parser

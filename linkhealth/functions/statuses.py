@@ -9,15 +9,19 @@ ERROR_STATUSES = range(400, 600)
 NOT_FOUND = 404
 PERMANENT_REDIRECTS = (301, 308)
 
+# The statuses with which a client follows the Location header.
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
-def _is_error(status: Column) -> Column:
+
+def is_error(status: Column) -> Column:
+    """Whether a status reports a fault of the client or the server."""
     return status.between(ERROR_STATUSES[0], ERROR_STATUSES[-1])
 
 
 def needs_fallback() -> Column:
     """Whether the HTTPS request failed, so that the probe tries plain HTTP. Never null."""
     https = F.col("https_status")
-    return https.isNull() | _is_error(https)
+    return https.isNull() | is_error(https)
 
 
 def request_count() -> Column:
@@ -41,7 +45,7 @@ def probe_outcome() -> Column:
         F.when(~needs_fallback(), "https_ok")
         .when(http.isNull(), "unreachable")
         .when(http == NOT_FOUND, "not_found")
-        .when(_is_error(http), "error_counted_alive")
+        .when(is_error(http), "error_counted_alive")
         .otherwise("http_ok")
     )
 

@@ -24,9 +24,9 @@ def stamp(matches: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
-def merge_repairs(new: DataFrame, existing: DataFrame) -> DataFrame:
-    """Upsert: new rows replace all old rows of their id, and the other old rows stay."""
-    return new.unionByName(lacking_key(existing, new, "id"), allowMissingColumns=True)
+def carried_repairs(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """The old rows that an upsert keeps, those of other ids, with the columns of `new`."""
+    return new.limit(0).unionByName(lacking_key(existing, new, "id"), allowMissingColumns=True)
 
 
 def unseen_matches(catalog: DataFrame, links: DataFrame, existing: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class FetchedSitemaps:
 
     Attributes:
         requests: Each `sitemap_url` once, with `fetch_round` 1 for an index and 2 for a child.
-        documents: The stored answers: `sitemap_url, body, entries, outcome`.
+        documents: The stored answers: `sitemap_url, body, entries, outcome, n_bytes`.
         links: The shops' `domain, sitemap_pos, link_pos, url, producthandle`.
     """
 
@@ -41,9 +41,7 @@ class FetchedSitemaps:
 
     def outcomes(self) -> DataFrame:
         """The requests with `outcome` and `n_bytes`; `missing` where a recording had no answer."""
-        answers = self.documents.select(
-            "sitemap_url", "outcome", F.octet_length("body").cast("long").alias("n_bytes")
-        )
+        answers = self.documents.select("sitemap_url", "outcome", "n_bytes")
         return self.requests.join(answers, "sitemap_url", "left").fillna({"outcome": "missing"})
 
 
@@ -53,7 +51,8 @@ def fetch_sitemaps(
     """Fetch each shop's index, then its children. `shops` has one row per `domain`."""
 
     def fetch(addresses: DataFrame, table: str) -> DataFrame:
-        return store_once(parse_documents(web.fetch(addresses)), folder / table)
+        parsed, n_bytes = parse_documents(web.fetch(addresses)), F.octet_length("body").cast("long")
+        return store_once(parsed.withColumn("n_bytes", n_bytes), folder / table)
 
     # Besides dropping nulls, the filter carries over to a recording, which then need not shuffle
     # its large child documents to answer for the small indexes.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkhealth import schemas
 from linkhealth.operators.catalog import merge_catalog_load
 from linkhealth.operators.matching import all_matches, best_handle_matches
-from linkhealth.operators.repairs import best_repairs, merge_repairs, stamp, unseen_matches
+from linkhealth.operators.repairs import best_repairs, carried_repairs, stamp, unseen_matches
 from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import PREFERRED_LOCALES, RunSettings
 from linkhealth.sources.archives import parse_legacy_lines, parse_link_lines
@@ -32,7 +32,7 @@ def stage_best_matches(
     null `n_links`.
     """
     matches = best_handle_matches(catalog, links, settings.locales).select("id", "url", "n_links")
-    return workspace.store(_STAGING, merge_repairs(stamp(materialize(matches), settings), previous))
+    return _stage(workspace, stamp(matches, settings), previous)
 
 
 def stage_all_matches(
@@ -43,8 +43,16 @@ def stage_all_matches(
     settings: RunSettings,
 ) -> DataFrame:
     """Rebuild the staging table with every single match, to inspect what a load chooses from."""
-    matches = materialize(all_matches(catalog, links))
-    return workspace.store(_STAGING, merge_repairs(stamp(matches, settings), previous))
+    return _stage(workspace, stamp(all_matches(catalog, links), settings), previous)
+
+
+def _stage(workspace: Workspace, matches: DataFrame, previous: DataFrame) -> DataFrame:
+    """Write the matches once, and add the old rows that the written matches leave standing."""
+    table = workspace.table(_STAGING, matches.schema)
+    draft = table.draft(matches)
+    carried = carried_repairs(table.read_version(draft), previous)
+    table.file_format.write(carried, draft, append=True)
+    return table.commit(draft)
 
 
 def previous_repairs(workspace: Workspace, inherited: DataFrame | None) -> DataFrame:

@@ -15,7 +15,10 @@ from linkhealth.plans import crawl
 from linkhealth.plans.loads import previous_repairs, stage_best_matches
 from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import RunSettings
+from linkhealth.sources.delivery import Delivery
 from linkhealth.sources.folders import Folder, Versions
+from linkhealth.sources.formats import CSV
+from linkhealth.sources.identity import identity
 from linkhealth.sources.tables import no_rows, store_once
 from linkhealth.sources.web import Web
 
@@ -48,11 +51,13 @@ class Refresh:
     first use, and holds the stored result. Nothing reaches the publication until `run` ends.
 
     A run keeps its sample and the web's answers in a folder of its own. If the last run with the
-    same settings did not end, this one takes over its folder and repeats none of its finished
-    requests. Staging is always redone, since the publication may have changed in between.
+    same settings and the same inputs did not end, this one takes over its folder and repeats none
+    of its finished requests. Staging is always redone, as the publication may have changed.
 
     Args:
         inherited: Repairs to carry over if the workspace has no publication yet.
+        links_path: A fixed folder to which the run also delivers the link CSV when it ends.
+        publication_path: The same for the publication.
     """
 
     def __init__(
@@ -63,6 +68,8 @@ class Refresh:
         observations: DataFrame,
         web: Web,
         inherited: DataFrame | None = None,
+        links_path: Folder | None = None,
+        publication_path: Folder | None = None,
     ) -> None:
         self._workspace = workspace
         self._settings = settings
@@ -70,18 +77,34 @@ class Refresh:
         self._observations = observations
         self._web = web
         self._inherited = inherited
-
-        fingerprint = hashlib.sha256(f"{settings} {type(web).__name__}".encode()).hexdigest()
+        self._deliveries = {}
+        if links_path:
+            self._deliveries["links"] = Delivery(links_path, CSV)
+        if publication_path:
+            self._deliveries["publication"] = Delivery(
+                publication_path, workspace.publication_format, schemas.REPAIR_PARTITIONS
+            )
+        for delivery in self._deliveries.values():
+            delivery.require_own()
+
+        job = f"{settings} {type(web).__name__} {identity(products, observations, *web.tables())}"
+        fingerprint = hashlib.sha256(job.encode()).hexdigest()
         runs = Versions(workspace.root / "runs" / f"{settings.run_date}-{fingerprint[:12]}")
         self._folder = runs.unfinished() or runs.following()
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """The rebuilt catalog table."""
+        """The rebuilt catalog table. A resumed run keeps it unless another job has replaced it."""
         table = self._workspace.catalog
-        if Versions(self._folder / "sample").current() is not None:
+
+        def claim() -> Folder:
+            return self._folder / f"catalog-{table.current().path.rpartition('/')[2]}"
+
+        if table.exists() and claim().is_committed():
             return table.read()
-        return table.replace(build_catalog(self._products, self._observations))
+        rebuilt = table.replace(build_catalog(self._products, self._observations))
+        claim().commit()
+        return rebuilt
 
     @cached_property
     def sample(self) -> DataFrame:
@@ -93,7 +116,10 @@ class Refresh:
     @cached_property
     def probes(self) -> DataFrame:
         """The web's answers to the sampled URLs."""
-        return crawl.probe(self.sample, self._web, self._folder)
+        probes = crawl.probe(self.sample, self._web, self._folder)
+        if probes.dropna(how="all", subset=["https_status", "http_status"]).isEmpty():
+            log.warning("no probe got any answer; check that the executors can reach the shops")
+        return probes
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -121,7 +147,7 @@ class Refresh:
         """The rebuilt staging table: new matches and carried rows."""
         previous = previous_repairs(self._workspace, self._inherited)
         return stage_best_matches(
-            self._workspace, self.catalog, self.links, previous, self._settings
+            self._workspace, self.catalog, self.sitemaps.links, previous, self._settings
         )
 
     @cached_property
@@ -135,25 +161,48 @@ class Refresh:
         return not self.sample.isEmpty()
 
     def run_until(self, stage: str) -> None:
-        """Do the work up to and including one of `STAGES`, and leave the run open."""
+        """Do the work up to and including one of `STAGES`, and leave the run open.
+
+        A run that finds nothing to probe is closed instead, as there is nothing to resume.
+        """
         for name in STAGES[: STAGES.index(stage) + 1]:
-            if name == "probes" and not self.has_sample:
-                return
             getattr(self, name)
             log.info("stage %s is stored", name)
+            if name == "sample" and not self.has_sample:
+                log.warning("the sample is empty, so the publication is left as it is")
+                self._folder.commit()
+                return
+
+    def harvest(self) -> DataFrame:
+        """End the run with the link CSV and return its rows: none if the sample is empty."""
+        self.run_until("links")
+        if not self.has_sample:
+            return no_rows(self._products.sparkSession, schemas.LINKS)
+        self._close(self._prepare(links=self.links))
+        return self.links
 
     def run(self) -> DataFrame:
         """Finish the run and return what it published: nothing if the sample is empty."""
         self.run_until(STAGES[-1])
-        if self.has_sample:
-            published = self._workspace.publication.commit(self.draft)
-            log.info("published %s", self.draft.path)
-        else:
-            published = no_rows(self._products.sparkSession, schemas.REPAIRS)
-            log.warning("the sample is empty, so the publication is left as it is")
-        self._folder.commit()
+        if not self.has_sample:
+            return no_rows(self._products.sparkSession, schemas.REPAIRS)
+        publication = self._workspace.publication
+        prepared = self._prepare(links=self.links, publication=publication.read_version(self.draft))
+        published = publication.commit(self.draft)
+        log.info("published %s", self.draft.path)
+        self._close(prepared)
         return published
 
+    def _prepare(self, **results: DataFrame) -> dict[str, Folder]:
+        """Write all deliveries before any takes effect, so that a failed write changes none."""
+        wanted = (name for name in results if name in self._deliveries)
+        return {name: self._deliveries[name].prepare(results[name]) for name in wanted}
+
+    def _close(self, prepared: dict[str, Folder]) -> None:
+        for name, folder in prepared.items():
+            self._deliveries[name].hand_over(folder)
+        self._folder.commit()
+
     def stage_counts(self) -> DataFrame:
         """`stage, n_rows`: how many rows each step produced, counted in the stored results."""
         counts = []

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,18 @@ class Workspace:
 
     @classmethod
     def scratch(cls, spark: SparkSession, publication_format: FileFormat = PARQUET) -> Workspace:
-        """A new, empty workspace in the shared checkpoint folder, with a database of its own."""
-        return cls(new_folder(spark), f"linkhealth_{uuid4().hex}", publication_format)
+        """A new, empty workspace in the shared folder. It lasts until the application ends."""
+        return cls(new_folder(spark), None, publication_format)
+
+    @contextmanager
+    def declared(self) -> Iterator[Workspace]:
+        """The same workspace with a new database, which is dropped when the block is left."""
+        spark, database = self.root.spark, f"linkhealth_{uuid4().hex}"
+        create_database(database, new_folder(spark))
+        try:
+            yield replace(self, database=database)
+        finally:
+            spark.sql(f"DROP DATABASE {database} CASCADE")
 
     def table(
         self,
@@ -71,9 +82,10 @@ class Workspace:
     @property
     def publication(self) -> VersionedTable:
         """The replacement URLs that consumers read, partitioned by the dates of their run."""
-        return self.table(
+        table = self.table(
             "published_urls", schemas.REPAIRS, schemas.REPAIR_PARTITIONS, self.publication_format
         )
+        return replace(table, key=("id",))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of this name by the rows, and return them as read back."""

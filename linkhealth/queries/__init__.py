@@ -73,6 +73,7 @@ from linkhealth.queries.repairs import (
     stale_repairs,
     time_to_repair,
     unrepaired_products,
+    verify_published_urls,
 )
 from linkhealth.queries.sitemaps import (
     child_sitemaps,
@@ -162,6 +163,7 @@ __all__ = [
     "unclaimed_links",
     "unrepaired_products",
     "validate_crawl_inputs",
+    "verify_published_urls",
     "weekly_refresh",
     "weekly_refresh_first_run",
     "weekly_refresh_live",

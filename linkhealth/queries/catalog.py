@@ -20,7 +20,8 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of every handle ever seen for each known product."""
     inputs = Inputs(spark, data_dir)
     catalog = build_catalog(inputs.products, inputs.observations)
-    return Workspace.scratch(spark).catalog.replace(catalog)
+    with Workspace.scratch(spark).declared() as workspace:
+        return workspace.catalog.replace(catalog)
 
 
 def product_catalog_recent(

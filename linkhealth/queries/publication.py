@@ -22,9 +22,10 @@ def stage_repairs(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Build the staging table: all new matches, and the old rows of the other products."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     catalog = materialize(build_catalog(inputs.products, inputs.observations))
-    return loads.stage_all_matches(workspace, catalog, inputs.links, inputs.published, settings)
+    with Workspace.scratch(spark).declared() as workspace:
+        return loads.stage_all_matches(workspace, catalog, inputs.links, inputs.published, settings)
 
 
 def load_links_upsert(
@@ -32,10 +33,9 @@ def load_links_upsert(
 ) -> DataFrame:
     """Upsert the stored links and republish the external, comma-delimited, partitioned table."""
     inputs = Inputs(spark, data_dir)
-    workspace = Workspace.scratch(spark, publication_format=DELIMITED)
     catalog = build_catalog(inputs.products, inputs.observations)
-    loads.upsert_links(workspace, catalog, inputs.links, settings, inputs.published)
-    return workspace.publication.read_by_name()
+    with Workspace.scratch(spark, publication_format=DELIMITED).declared() as workspace:
+        return loads.upsert_links(workspace, catalog, inputs.links, settings, inputs.published)
 
 
 def load_links_insert_only(
@@ -59,21 +59,23 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is then dropped and declared again, as after losing the metastore, and counted.
     """
-    published, workspace = Inputs(spark, data_dir).published, Workspace.scratch(spark)
-    table = ExternalTable(
-        workspace.qualified_name("shared_urls"),
-        workspace.root / "shared_urls",
-        schemas.REPAIRS,
-        schemas.REPAIR_PARTITIONS,
-    )
+    published = Inputs(spark, data_dir).published
     is_late = F.col("enddate") == F.lit(published.agg(F.max("enddate")).first()[0])
-    table.declare()
-    table.insert(published.where(~is_late))
-    table.file_format.write(published.where(is_late), table.folder, table.partition_by, append=True)
-    table.recover_partitions()
-    table.drop()
-    table.declare()
-    return partition_sizes(table.read())
+    with Workspace.scratch(spark).declared() as workspace:
+        table = ExternalTable(
+            workspace.qualified_name("shared_urls"),
+            workspace.root / "shared_urls",
+            schemas.REPAIRS,
+            schemas.REPAIR_PARTITIONS,
+        )
+        table.declare()
+        table.insert(published.where(~is_late))
+        late = published.where(is_late)
+        table.file_format.write(late, table.folder, table.partition_by, append=True)
+        table.recover_partitions()
+        table.drop()
+        table.declare()
+        return materialize(partition_sizes(table.read()))
 
 
 def current_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:

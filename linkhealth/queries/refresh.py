@@ -1,7 +1,7 @@
 """The weekly job from end to end."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.scratch import materialize
-from linkhealth.sources.web import LiveWeb
+from linkhealth.sources.web import LiveWeb, Web
 
 
 def recorded_refresh(
@@ -33,7 +33,8 @@ def weekly_refresh(
 ) -> DataFrame:
     """Find shops with dead links, read their sitemaps and publish each product's best URL."""
     inputs = Inputs(spark, data_dir)
-    return recorded_refresh(inputs, settings, inherited=inputs.published).run()
+    with Workspace.scratch(spark).declared() as workspace:
+        return recorded_refresh(inputs, settings, workspace, inputs.published).run()
 
 
 def weekly_refresh_first_run(
@@ -44,13 +45,13 @@ def weekly_refresh_first_run(
 
 
 def weekly_refresh_live(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: RunSettings | None = None, web: Web = LiveWeb()
 ) -> DataFrame:
-    """Run the weekly job against the real shops, with the default limits and pacing."""
-    inputs = Inputs(spark, data_dir)
-    workspace = Workspace.scratch(spark)
+    """Run the weekly job against the real shops or another `web`, by default under today's date."""
+    inputs, workspace = Inputs(spark, data_dir), Workspace.scratch(spark)
+    settings = settings or RunSettings(datetime.now(UTC).date())
     return Refresh(
-        workspace, settings, inputs.products, inputs.observations, LiveWeb(), inputs.published
+        workspace, settings, inputs.products, inputs.observations, web, inputs.published
     ).run()
 
 
@@ -92,4 +93,4 @@ def harvest_shop_links(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Detect broken shops, crawl their sitemaps and deliver the link CSV for the loading jobs."""
-    return recorded_refresh(Inputs(spark, data_dir), settings).links
+    return recorded_refresh(Inputs(spark, data_dir), settings).harvest()

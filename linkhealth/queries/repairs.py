@@ -5,19 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.repairs import repair_dead_products
 from linkhealth.operators.sitemaps import parse_documents, shop_links
-from linkhealth.plans.refresh import Refresh
-from linkhealth.plans.workspace import Workspace
+from linkhealth.plans.verification import verify_repairs
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.queries.refresh import recorded_refresh
 from linkhealth.reports import repairs
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.scratch import new_folder
-
-
-def _trial_run(inputs: Inputs, settings: RunSettings) -> Refresh:
-    """A run whose stages are only looked at. It declares no tables."""
-    return recorded_refresh(inputs, settings, Workspace(new_folder(inputs.spark)))
+from linkhealth.sources.web import VisitableWeb
 
 
 def publication_changes(
@@ -25,7 +20,7 @@ def publication_changes(
 ) -> DataFrame:
     """Produce the change feed of a run, so that consumers update only the products it touches."""
     inputs = Inputs(spark, data_dir)
-    run = _trial_run(inputs, settings)
+    run = recorded_refresh(inputs, settings)
     return repairs.change_feed(run.catalog, run.sitemaps.links, inputs.published)
 
 
@@ -34,7 +29,7 @@ def repair_coverage(
 ) -> DataFrame:
     """Measure for each flagged shop what share of its products the run can repair."""
     inputs = Inputs(spark, data_dir)
-    run = _trial_run(inputs, settings)
+    run = recorded_refresh(inputs, settings)
     return repairs.coverage(run.flagged, inputs.products, run.catalog, run.links)
 
 
@@ -43,7 +38,7 @@ def unrepaired_products(
 ) -> DataFrame:
     """List the flagged shops' products that get no replacement URL, with the reason."""
     inputs = Inputs(spark, data_dir)
-    run = _trial_run(inputs, settings)
+    run = recorded_refresh(inputs, settings)
     return repairs.follow_up_queue(
         run.flagged, inputs.products, run.catalog, run.links, inputs.published
     )
@@ -77,3 +72,15 @@ def time_to_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the delay between each product's first dead probe and its next published repair."""
     inputs = Inputs(spark, data_dir)
     return repairs.repair_delays(inputs.products, inputs.probe_log, inputs.published)
+
+
+def verify_published_urls(
+    spark: SparkSession, data_dir: str, web: VisitableWeb | None = None
+) -> DataFrame:
+    """Tell repairs that fix a dead link from dead, needless and harmful ones.
+
+    The answers come from the recorded raw responses, unless another `web` is given.
+    """
+    inputs = Inputs(spark, data_dir)
+    web = web or inputs.replayed_web
+    return verify_repairs(inputs.published, inputs.products, web, new_folder(spark))

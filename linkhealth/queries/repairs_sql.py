@@ -78,3 +78,44 @@ FROM (SELECT *, (SELECT min({REAL_ENDDATE}) FROM published_urls p
       FROM (SELECT id, min({PROBED_ON}) AS first_dead FROM product_meta JOIN probe_log USING (url)
             WHERE id IS NOT NULL AND {DEAD} GROUP BY id) d)
 """
+
+REPAIR_EFFECTS = f"""
+WITH RECURSIVE
+repairs AS ({BEST_PUBLISHED_ROWS}),
+crawled AS (FROM product_meta SEMI JOIN repairs USING (id) WHERE url IS NOT NULL),
+starts AS (SELECT url AS start FROM repairs UNION SELECT 'https://www.' || url FROM crawled
+           UNION SELECT 'http://www.' || url FROM crawled),
+requests(start, n_requests, delay, address, status, target) AS (
+    SELECT start, 0, 0::BIGINT, NULL::VARCHAR, NULL::INT, split_part(start, '#', 1) FROM starts
+    UNION ALL
+    SELECT start, n_requests + 1, delay + coalesce(delay_ms, 0), target, r.status,
+           CASE WHEN r.status IN (301, 302, 303, 307, 308) AND location <> '' THEN split_part(
+               if(location[1] = '/', regexp_extract(target, '^[^/]*//[^/?#]*'), '') || location,
+               '#', 1) END
+    FROM requests LEFT JOIN http_responses r ON r.address = target
+    WHERE target IS NOT NULL AND n_requests <= 30
+),
+visits AS (
+    SELECT start,
+           CASE WHEN delay > 30000 THEN 'timeout' WHEN status IS NULL THEN 'no_response'
+                WHEN target IS NOT NULL THEN 'too_many_redirects' END AS failure,
+           CASE WHEN failure IS NULL THEN status END AS final_status,
+           CASE WHEN failure IS NULL THEN address END AS final_url
+    FROM requests QUALIFY n_requests = max(n_requests) OVER (PARTITION BY start)
+),
+probes AS (
+    SELECT id, secure.final_status AS https_status, plain.final_status AS http_status
+    FROM crawled JOIN visits secure ON secure.start = 'https://www.' || url
+                 JOIN visits plain ON plain.start = 'http://www.' || url
+)
+SELECT id, url,
+       CASE WHEN url IS NULL THEN 'no_url' WHEN failure IS NOT NULL THEN failure
+            WHEN final_status = 404 THEN 'not_found'
+            WHEN final_status BETWEEN 400 AND 599 THEN 'error' ELSE 'ok' END AS outcome,
+       final_status, final_url, crawled_dead,
+       CASE WHEN crawled_dead IS NULL OR outcome IN ('no_url', 'error') THEN 'unknown'
+            WHEN outcome = 'ok' THEN if(crawled_dead, 'fixed', 'needless')
+            ELSE if(crawled_dead, 'still_dead', 'harmful') END AS effect
+FROM repairs LEFT JOIN visits ON start = url
+LEFT JOIN (SELECT id, bool_and({DEAD}) AS crawled_dead FROM probes GROUP BY id) USING (id)
+"""

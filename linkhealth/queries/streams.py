@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth.operators.catalog import build_catalog
+from linkhealth.plans.workspace import Workspace
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
@@ -62,5 +63,7 @@ def stream_publish_upsert(
     """Keep the published table current while harvested links arrive."""
     inputs = Inputs(spark, data_dir)
     catalog = materialize(build_catalog(inputs.products, inputs.observations))
-    job = PublicationStream(new_folder(spark), catalog, inputs.published, settings)
-    return _backfilled(job, data_dir)
+    with Workspace.scratch(spark).declared() as workspace:
+        workspace.publication.replace(inputs.published)
+        job = PublicationStream(new_folder(spark), catalog, workspace.publication, settings)
+        return _backfilled(job, data_dir)

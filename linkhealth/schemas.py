@@ -44,6 +44,14 @@ DATED_CATALOG = _columns(
 # The final statuses of a crawled URL. Null is no response, or no request.
 PROBES = _columns(url=_TEXT, https_status=_INT, http_status=_INT)
 
+# Where a full address leads after redirects, or the reason why it leads nowhere.
+VISITS = _columns(url=_TEXT, failure=_TEXT, final_status=_INT, final_url=_TEXT)
+
+# The raw response to one request, before any redirect.
+RESPONSES = _columns(
+    address=_TEXT, status=_INT, location=_TEXT, body=_TEXT, body_bytes=_LONG, delay_ms=_INT
+)
+
 # The probes of earlier runs. Rows with the same `probe_id` are copies.
 PROBE_LOG = _columns(
     probe_id=_LONG,

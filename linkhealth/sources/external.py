@@ -1,8 +1,8 @@
 """Tables in the Spark catalog whose files belong to us, so that dropping one keeps its data."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +12,9 @@ from linkhealth.sources.formats import PARQUET, FileFormat
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 
+# Marks the views that this library may replace.
+_VIEW_COMMENT = "The current version of a linkhealth table"
+
 
 def require_plain_name(name: str) -> str:
     """Return the name of a database or table if it is safe to put into a statement."""
@@ -20,10 +23,34 @@ def require_plain_name(name: str) -> str:
     return name
 
 
-def require_replaceable(spark: SparkSession, name: str) -> None:
-    """Refuse the name of a managed table or a view. Dropping it would destroy someone's work."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+def require_replaceable(spark: SparkSession, name: str) -> str | None:
+    """The type of the table of this name, if there is one.
+
+    Raises:
+        ValueError: It is a managed table or a foreign view, so replacing it would destroy work.
+    """
+    if not spark.catalog.tableExists(name):
+        return None
+    table = spark.catalog.getTable(name)
+    if table.tableType != "EXTERNAL" and table.description != _VIEW_COMMENT:
         raise ValueError(f"{name} exists and is not an external table")
+    return table.tableType
+
+
+def point_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make the name stand for a query in one statement, so that readers never find it missing."""
+    if require_replaceable(spark, require_plain_name(name)) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(_VIEW_COMMENT)} AS {query}")
+
+
+def forget_tables(spark: SparkSession, prefix: str, keep: Collection[str]) -> None:
+    """Drop the other external tables whose qualified names begin with `prefix`. Files stay."""
+    database, _, start = require_plain_name(prefix).rpartition(".")
+    for table in spark.sql(f"SHOW TABLES IN {database} LIKE '{start}*'").collect():
+        if (name := f"{database}.{table.tableName}") not in keep:
+            require_replaceable(spark, name)
+            spark.sql(f"DROP TABLE {name}")
 
 
 def _literal(text: str) -> str:
@@ -59,21 +86,10 @@ class ExternalTable:
         self.folder.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
             f"USING {self.file_format.source} OPTIONS ({options}) {partitions} "
-            f"LOCATION {_literal(self.folder.path)}"
+            f"LOCATION {_literal(self.folder.uri())}"
         )
         self.recover_partitions()
 
-    def redeclare(self) -> None:
-        """Drop the external table of this name, if any, and put this one in its place.
-
-        The partitions are registered under a spare name first, so no reader finds only some.
-        """
-        spare = replace(self, name=f"{self.name}__next")
-        spare.drop()
-        spare.declare()
-        self.drop()
-        self.folder.spark.sql(f"ALTER TABLE {spare.name} RENAME TO {self.name}")
-
     def recover_partitions(self) -> None:
         """Make partitions visible that were put into the folder without going through the table."""
         if self.partition_by and self.folder.exists():
@@ -81,12 +97,20 @@ class ExternalTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows through the table, binding columns by name."""
-        in_table_order = rows.select(*self.read().columns)
+        in_table_order = rows.select(*self.folder.spark.table(self.name).columns)
         in_table_order.hint("rebalance", *self.partition_by).write.insertInto(self.name)
 
     def read(self) -> DataFrame:
         """The rows of the registered partitions."""
-        return self.folder.spark.table(self.name)
+        return self.folder.spark.sql(self.query())
+
+    def query(self) -> str:
+        """The statement behind `read`. Spark files an empty text partition under null."""
+        columns = (
+            f"coalesce(`{name}`, '') AS `{name}`" if name in self.partition_by else f"`{name}`"
+            for name in self.schema.names
+        )
+        return f"SELECT {', '.join(columns)} FROM {self.name}"
 
     def drop(self) -> None:
         """Forget the table if it exists. Its files stay."""

@@ -1,6 +1,7 @@
-"""The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
+"""The input tables: Parquet files or folders named `<table>.parquet`, or tables of a catalog."""
 
-from dataclasses import dataclass
+import dataclasses
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from linkhealth import schemas
 from linkhealth.functions.dates import as_utc_instant
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
+from linkhealth.sources.replay import ReplayedWeb
 from linkhealth.sources.web import RecordedWeb
 
 TABLE_SCHEMAS = {
@@ -23,6 +25,7 @@ TABLE_SCHEMAS = {
     "probe_log": schemas.PROBE_LOG,
     "redirect_hops": schemas.REDIRECT_HOPS,
     "match_labels": schemas.LABELLED_PAIRS,
+    "http_responses": schemas.RESPONSES,
 }
 
 _WALL_CLOCK_TYPES = ("date", "string", "timestamp_ntz")
@@ -39,6 +42,12 @@ def read_table(folder: Folder, schema: StructType, convert_times: bool = False)
         SchemaError: A column is absent or has another type.
     """
     stored = folder.spark.read.parquet(folder.path).schema
+    declared = _checked(stored, schema, folder.path, convert_times)
+    return _as_declared(PARQUET.read(folder, declared), schema)
+
+
+def _checked(stored: StructType, schema: StructType, name: str, convert_times: bool) -> StructType:
+    """The declared columns with the types in which they may be read."""
     times = {field.name for field in schema if field.dataType == TimestampType()}
     wall_clock = [
         field.name
@@ -46,28 +55,46 @@ def read_table(folder: Folder, schema: StructType, convert_times: bool = False)
         if convert_times and field.name in times and field.dataType.typeName() in _WALL_CLOCK_TYPES
     ]
     declared = StructType([stored[f.name] if f.name in wall_clock else f for f in schema])
-    schemas.require_columns(stored, declared, folder.path)
-    rows = PARQUET.read(folder, declared)
-    return rows.withColumns({name: as_utc_instant(F.col(name)) for name in wall_clock})
+    schemas.require_columns(stored, declared, name)
+    return declared
+
+
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    wall_clock = [f.name for f in schema if f.dataType != rows.schema[f.name].dataType]
+    converted = {name: as_utc_instant(F.col(name)) for name in wall_clock}
+    return rows.select(*schema.names).withColumns(converted)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Inputs:
-    """The tables under `path`. Each is opened, and its schema checked, on first use."""
+    """The tables of a job. Each is opened, and its schema checked, on first use.
+
+    Attributes:
+        path: The folder of the tables that have no entry in `names`.
+        names: For some or all inputs, the qualified name of a table or view in the Spark catalog.
+    """
 
     spark: SparkSession
-    path: str
+    path: str | None = None
     convert_times: bool = False
+    names: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def has(self, name: str) -> bool:
-        """Whether the table of this name exists."""
-        return self._location(name).exists()
+        """Whether this input is given. A misspelt catalog name counts, and fails when read."""
+        return name in self.names or self.path is not None and self._location(name).exists()
 
     def table(self, name: str) -> DataFrame:
-        """The table of this name, with its declared columns."""
-        return read_table(self._location(name), TABLE_SCHEMAS[name], self.convert_times)
+        """The input of this name, with its declared columns."""
+        schema = TABLE_SCHEMAS[name]
+        if name not in self.names:
+            return read_table(self._location(name), schema, self.convert_times)
+        rows = self.spark.table(self.names[name])
+        _checked(rows.schema, schema, self.names[name], self.convert_times)
+        return _as_declared(rows, schema)
 
     def _location(self, name: str) -> Folder:
+        if self.path is None:
+            raise ValueError(f"the input {name} needs a table name or a data folder")
         return Folder(self.spark, str(self.path)) / f"{name}.parquet"
 
     @cached_property
@@ -119,3 +146,8 @@ class Inputs:
     def recorded_web(self) -> RecordedWeb:
         """The recorded answers as a stand-in for the network."""
         return RecordedWeb(self)
+
+    @cached_property
+    def replayed_web(self) -> ReplayedWeb:
+        """The recorded raw responses as a stand-in for the network."""
+        return ReplayedWeb(self.table("http_responses"))

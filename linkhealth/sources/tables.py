@@ -1,16 +1,25 @@
-"""Stored tables that are replaced as a whole without ever showing a half-written state."""
+"""Stored tables that change without ever showing a half-written state."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from linkhealth.sources.external import ExternalTable, require_replaceable
+from linkhealth.sources import external
 from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
 
+# Whether an amending row takes the place of the older rows with its key.
+_SUPERSEDES = "supersedes"
+
+# Amendments are folded into a version once they reach this share of its size.
+_FOLD_SHARE = 0.25
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty."""
@@ -25,10 +34,15 @@ class VersionedTable:
     A job may read the table while it writes the next version, superseded rows cannot linger in
     old partitions, and a failed write changes nothing. Old versions are left in place.
 
+    A large version is not rewritten for a small change. The change goes to the version's
+    *amendments*, a table of the same kind in its hidden subfolder, which readers lay over it.
+
     Attributes:
         partition_by: Text columns, never null, that name the partition folders.
         file_format: The format of new versions. Each version is read in its own format.
-        name: If given, the current version is also declared in the Spark catalog.
+        name: If given, a view of this name in the Spark catalog shows the current rows.
+        key: The columns, never null, by which `upsert` replaces rows.
+        rewritable_bytes: A version up to this size is rewritten rather than amended.
     """
 
     root: Folder
@@ -36,6 +50,8 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
     name: str | None = None
+    key: Sequence[str] = ()
+    rewritable_bytes: int = 128 * 1024**2
 
     def current(self) -> Folder | None:
         """The folder that readers see; None until the first commit."""
@@ -46,9 +62,18 @@ class VersionedTable:
         return self.current() is not None
 
     def read(self) -> DataFrame:
-        """The rows of the current version. A missing table is empty; a damaged one fails."""
+        """The current rows. A missing table is empty; a damaged one fails."""
         version = self.current()
-        return no_rows(self.root.spark, self.schema) if version is None else self._read(version)
+        if version is None:
+            return no_rows(self.root.spark, self.schema)
+        rows, amendments = self.read_version(version), self._amendments(version)
+        return self._amended(rows, amendments.read()) if amendments.exists() else rows
+
+    def read_version(self, version: Folder) -> DataFrame:
+        """The rows that were written to one version or draft."""
+        rows = _format_of(version).read(version, self.schema)
+        # Spark files an empty partition value under null.
+        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def require(self) -> DataFrame:
         """Like `read`, for jobs that make no sense without the table."""
@@ -56,26 +81,20 @@ class VersionedTable:
             raise FileNotFoundError(f"there is no table at {self.root.path} yet")
         return self.read()
 
-    def read_by_name(self) -> DataFrame:
-        """The rows as SQL users find them, through the declared table."""
-        return self._with_empty_partitions(self.root.spark.table(self.name))
-
     def draft(self, rows: DataFrame) -> Folder:
         """Write the next version without showing it to readers."""
         if self.name:
-            require_replaceable(self.root.spark, self.name)
+            external.require_replaceable(self.root.spark, self.name)
         version = Versions(self.root).following(f".{self.file_format.name}")
         self.file_format.write(rows.select(*self.schema.names), version, self.partition_by)
         return version
 
     def commit(self, draft: Folder) -> DataFrame:
         """Make a draft the current version and return its rows."""
+        shown = self._layers(self.name) if self.name else []
         draft.commit()
-        if self.name:
-            ExternalTable(
-                self.name, draft, self.schema, self.partition_by, _format_of(draft)
-            ).redeclare()
-        return self._read(draft)
+        self._declare(shown)
+        return self.read_version(draft)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole content and return it as read back."""
@@ -83,29 +102,68 @@ class VersionedTable:
 
     def create_if_missing(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows, computing and storing `rows` only if there is no version yet."""
-        version = self.current()
-        return self.replace(rows) if version is None else self._read(version)
+        return self.read() if self.exists() else self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add files to the current version and leave the existing ones as they are.
-
-        Unlike `replace`, this is only as atomic as the file committer of the session.
-        """
-        version = self.current()
-        if version is None:
-            self.replace(rows)
-        else:
-            ordered = rows.select(*self.schema.names)
-            _format_of(version).write(ordered, version, self.partition_by, append=True)
-            if self.name:
-                self.commit(version)
+        """Add rows and leave the existing ones as they are. Readers see all of them or none."""
+        self._amend(rows.select(*self.schema.names, F.lit(False).alias(_SUPERSEDES)))
 
-    def _read(self, version: Folder) -> DataFrame:
-        return self._with_empty_partitions(_format_of(version).read(version, self.schema))
+    def upsert(self, rows: DataFrame) -> None:
+        """Let rows take the place of all stored rows with their `key`, all at once."""
+        if not self.key:
+            raise ValueError(f"the table at {self.root.path} has no key")
+        self._amend(rows.select(*self.schema.names, F.lit(True).alias(_SUPERSEDES)))
 
-    def _with_empty_partitions(self, rows: DataFrame) -> DataFrame:
-        # Spark files an empty partition value under null.
-        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
+    def _amend(self, changes: DataFrame) -> None:
+        version = self.current()
+        if version is not None and (size := version.visible_size()) > self.rewritable_bytes:
+            amendments = self._amendments(version)
+            if not amendments.exists() or amendments.current().visible_size() < _FOLD_SHARE * size:
+                shown = self._layers(self.name) if self.name else []
+                amendments._amend(changes)
+                self._declare(shown)
+                return
+        self.replace(self._amended(self.read(), changes))
+
+    def _amendments(self, version: Folder) -> VersionedTable:
+        fields = [field for field in self.schema if field.name != _SUPERSEDES]
+        schema = StructType([StructField(_SUPERSEDES, BooleanType()), *fields])
+        return replace(self, root=version / "_amendments", schema=schema, name=None)
+
+    def _amended(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.key:
+            superseded = changes.where(_SUPERSEDES).select(*self.key)
+            rows = rows.join(superseded, list(self.key), "left_anti")
+        return rows.select(*self.schema.names).union(changes.select(*self.schema.names))
+
+    def _layers(self, name: str) -> list[external.ExternalTable]:
+        """The current version and then its amendments, each as a table with a name of its own."""
+        if (version := self.current()) is None:
+            return []
+        own_name = f"{name}__v{sha256(version.path.encode()).hexdigest()[:12]}"
+        layer = external.ExternalTable(
+            own_name, version, self.schema, self.partition_by, _format_of(version)
+        )
+        return [layer, *self._amendments(version)._layers(name)]
+
+    def _declare(self, shown: list[external.ExternalTable]) -> None:
+        """Point the view at the current rows. What it has `shown` stays for readers under way."""
+        if not self.name:
+            return
+        base, *amendments = layers = self._layers(self.name)
+        for layer in layers:
+            layer.declare()
+        query, columns = base.query(), ", ".join(self.schema.names)
+        for changes in (layer.query() for layer in amendments):
+            if self.key:
+                query = (
+                    f"SELECT {columns} FROM ({query}) ANTI JOIN ({changes} WHERE {_SUPERSEDES}) "
+                    f"USING ({', '.join(self.key)})"
+                )
+            query += f" UNION ALL SELECT {columns} FROM ({changes})"
+        external.point_view(self.root.spark, self.name, query)
+        in_use = {layer.name for layer in shown + layers}
+        external.forget_tables(self.root.spark, f"{self.name}__v", keep=in_use)
 
 
 def _format_of(version: Folder) -> FileFormat:

@@ -26,7 +26,7 @@ _DOCUMENTS_PER_THREAD = 1
 
 
 class Web(Protocol):
-    """A source of answers. Both methods take distinct, non-null addresses."""
+    """A source of answers. Its methods take distinct, non-null addresses."""
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """`url` -> `url, https_status, http_status`. HTTP is tried only where HTTPS fails."""
@@ -34,6 +34,16 @@ class Web(Protocol):
     def fetch(self, addresses: DataFrame) -> DataFrame:
         """`sitemap_url` -> `sitemap_url, body`. A failed fetch has a null body."""
 
+    def tables(self) -> list[DataFrame]:
+        """The stored tables from which the answers come, if any."""
+
+
+class VisitableWeb(Web, Protocol):
+    """A source that can also tell where a full address leads."""
+
+    def visit(self, addresses: DataFrame) -> DataFrame:
+        """`url` -> `url, failure, final_status, final_url`. Only a failure has no status."""
+
 
 class Recording(Protocol):
     """Tables of recorded answers, with one row per address."""
@@ -57,6 +67,10 @@ class RecordedWeb:
         """Look the documents up."""
         return self.recording.documents.join(addresses, "sitemap_url", "left_semi")
 
+    def tables(self) -> list[DataFrame]:
+        """The recording."""
+        return [self.recording.probe_results, self.recording.documents]
+
 
 @dataclass(frozen=True)
 class LiveWeb:
@@ -88,6 +102,15 @@ class LiveWeb:
         wanted, shop = addresses.select("sitemap_url"), host(F.col("sitemap_url"))
         return self._request(wanted, shop, _fetch, schemas.DOCUMENTS, _DOCUMENTS_PER_THREAD)
 
+    def visit(self, addresses: DataFrame) -> DataFrame:
+        """Follow each full address to its end."""
+        wanted, shop = addresses.select("url"), host(F.col("url"))
+        return self._request(wanted, shop, _visit, schemas.VISITS, _PROBES_PER_THREAD)
+
+    def tables(self) -> list[DataFrame]:
+        """None, as nothing is recorded."""
+        return []
+
     def _request(
         self,
         addresses: DataFrame,
@@ -125,5 +148,9 @@ def _probe(client: HttpClient, url: str) -> dict:
     return {"url": url, "https_status": https_status, "http_status": http_status}
 
 
+def _visit(client: HttpClient, url: str) -> dict:
+    return dict(zip(schemas.VISITS.names, (url, *client.visit(url))))
+
+
 def _fetch(client: HttpClient, address: str) -> dict:
     return {"sitemap_url": address, "body": client.text(address)}

@@ -1,22 +1,26 @@
 """Jobs on the streams of fetched sitemaps and harvested links."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from linkhealth import schemas
-from linkhealth.functions.preference import best_url
+from linkhealth.functions.preference import url_preference
 from linkhealth.functions.sitemap_xml import PAGE_ENTRY, locations
 from linkhealth.functions.urls import last_segment
-from linkhealth.operators.matching import best_handle_matches
+from linkhealth.operators.matching import HANDLE_KEY, best_handle_matches
 from linkhealth.operators.repairs import best_repairs, stamp
 from linkhealth.operators.sitemaps import named_like_children, parse_documents
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
-from linkhealth.sources.scratch import materialized
+from linkhealth.sources.scratch import materialize, materialized
+from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.job import StreamJob
+from linkhealth.streaming.slots import in_slot_order, in_slots_of
 from linkhealth.streaming.upserts import UpsertTable
 
 
@@ -59,53 +63,56 @@ class SitemapLinkStream(StreamJob):
 
 
 class PublicationStream(StreamJob):
-    """Keeps one row per product while links arrive.
+    """Upserts the matches of each batch of links into the publication that consumers read.
 
-    A product's first match displaces its old row. From then on only a better link does, until the
-    job is started with another run date, which begins a new load.
+    The very first start reduces the publication to one row per product. A product's first match
+    displaces its old row. From then on only a better link does, until the job is started with
+    another run date, which begins a new load. No other job may write the publication meanwhile.
 
     Args:
-        catalog: A stored catalog. It is read again for each batch.
-        published: The repairs to start from. They are read only on the very first start.
+        catalog: It is indexed by handle at each start, so that a batch reads only its own part.
     """
 
     tables = ("shop_links",)
 
     def __init__(
-        self, folder: Folder, catalog: DataFrame, published: DataFrame, settings: RunSettings
+        self, folder: Folder, catalog: DataFrame, publication: VersionedTable, settings: RunSettings
     ) -> None:
         super().__init__(folder)
         self._catalog = catalog
-        self._published = published
+        self._publication = publication
         self._settings = settings
-        schema = StructType([*schemas.REPAIRS, StructField("is_matched", BooleanType())])
-        self._repairs = UpsertTable(folder / "repairs", schema, ("id",), schemas.REPAIR_PARTITIONS)
+        self._matches = UpsertTable(folder / "matches", schemas.REPAIRS, ("id",))
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
-        """The stored table is the job's only state."""
-        compacted = best_repairs(self._published, self._settings.locales)
-        self._repairs.seed(compacted.withColumn("is_matched", F.lit(False)))
-        return links.writeStream.foreachBatch(self._update)
+        """The job remembers its matches, to tell them from old rows with the same dates."""
+        compaction = self.folder / "compaction"
+        if not compaction.is_committed():
+            self._publication.replace(best_repairs(self.read(), self._settings.locales))
+            compaction.commit()
+        catalog = materialize(in_slot_order(self._catalog, HANDLE_KEY))
+        return links.writeStream.foreachBatch(partial(self._update, catalog))
 
     def read(self) -> DataFrame:
         """`id, url, startdate, enddate`."""
-        return self._repairs.read().drop("is_matched")
-
-    def matches(self) -> DataFrame:
-        """The rows that links have brought in under the current run date."""
-        return self._repairs.read().where(self._is_current_match()).drop("is_matched")
-
-    def _is_current_match(self) -> Column:
-        return F.col("is_matched") & (F.col("enddate") == self._settings.run_date.isoformat())
-
-    def _update(self, links: DataFrame, batch_id: int) -> None:
-        locales = self._settings.locales
-        matches = best_handle_matches(self._catalog, links, locales).select("id", "url")
-        with materialized(matches, self.folder.spark) as offered:
-            held = self._repairs.lookup(offered, before=batch_id).where(self._is_current_match())
+        return self._publication.read()
+
+    def _update(self, catalog: DataFrame, links: DataFrame, batch_id: int) -> None:
+        spark, locales = self.folder.spark, self._settings.locales
+        matches = best_handle_matches(in_slots_of(catalog, links, HANDLE_KEY), links, locales)
+        with materialized(matches.select("id", "url"), spark) as offered:
+            held = self._matches.lookup(offered, before=batch_id)
+            held = held.where(F.col("enddate") == self._settings.run_date.isoformat())
+            best = F.min(F.struct(url_preference(F.col("url"), locales).alias("link"), "is_new"))
             winners = (
-                offered.unionByName(held.select("id", "url"))
+                offered.withColumn("is_new", F.lit(True))
+                .union(held.select("id", "url", F.lit(False)))
                 .groupBy("id")
-                .agg(best_url(F.col("url"), locales).alias("url"), F.lit(True).alias("is_matched"))
+                .agg(best.alias("best"))
+                .where("best.is_new")
+                .select("id", "best.link.url")
             )
-            self._repairs.apply(stamp(winners, self._settings), batch_id)
+            with materialized(stamp(winners, self._settings), spark) as changes:
+                if not changes.isEmpty():
+                    self._publication.upsert(changes)
+                self._matches.apply(changes, batch_id)

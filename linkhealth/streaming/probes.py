@@ -58,7 +58,9 @@ class DeadStreakStream(StreamJob):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         probe = StructType.fromDDL("probe_id long, url string, probedat timestamp, dead boolean")
-        self._open_probes = UpsertTable(folder / "open_probes", probe, ("url", "probe_id"))
+        self._open_probes = UpsertTable(
+            folder / "open_probes", probe, ("url", "probe_id"), lookup_key=("url",)
+        )
         streak = StructType.fromDDL(
             "url string, n_dead long, dead_since timestamp, last_alive timestamp"
         )

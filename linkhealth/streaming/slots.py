@@ -1,0 +1,36 @@
+"""Storing rows so that a batch of few keys reads only a small part of them.
+
+Rows are clustered and sorted by their *slot*, a short hash of their key. Parquet's statistics then
+let a scan pass over the row groups and pages that hold none of the wanted slots.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SLOT = "slot"
+
+# Few enough that a large file lists its slots in a dictionary, by which it can be skipped whole.
+_N_SLOTS = 1 << 16
+
+# A batch with more keys than this touches most files anyway.
+_MOST_WANTED_SLOTS = 2_000
+
+
+def in_slot_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `SLOT` and arrange the rows for writing."""
+    return rows.withColumn(SLOT, _slot(key)).hint("rebalance", SLOT).sortWithinPartitions(SLOT)
+
+
+def in_slots_of(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have the key of a wanted row, and possibly others."""
+    slots = wanted.select(_slot(key)).distinct().take(_MOST_WANTED_SLOTS + 1)
+    if len(slots) > _MOST_WANTED_SLOTS:
+        return stored
+    listed = ", ".join(str(slot) for (slot,) in slots)
+    return stored.where(f"{SLOT} IN ({listed})" if slots else "false")
+
+
+def _slot(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), _N_SLOTS).cast("int")

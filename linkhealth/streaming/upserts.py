@@ -1,89 +1,82 @@
-"""A keyed table that a stream can update at the cost of the changed rows."""
+"""A keyed table that a stream can update and consult at the cost of the rows it touches."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from linkhealth.operators.skew import having_key, lacking_key, top_k
+from linkhealth.operators.skew import having_key, top_k
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.tables import VersionedTable
+from linkhealth.streaming.slots import SLOT, in_slot_order, in_slots_of
 
 REMOVED = "removed"
 
-_BEFORE_FIRST_BATCH = -1
-
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A snapshot plus the changes of each later batch. Readers get the newest row of each key.
+    """The changes of all batches, in a few segments. Readers get the newest row of each key.
 
-    Changes are filed under their batch id, so a replayed batch replaces its own earlier attempt.
+    The n-th batch writes segment n, which also takes in the earlier batches back to the next
+    multiple of a higher power of two, as a binary counter carries. So a row is rewritten, and a
+    reader opens segments, only about log2(n) times. A replayed batch replaces its own segment.
 
     Attributes:
         key: Columns, never null, that identify a row.
-        snapshot_every: After this many batches, the changes are folded into a new snapshot.
+        lookup_key: The part of the key by which rows are looked up; all of it by default.
     """
 
     root: Folder
     schema: StructType
     key: Sequence[str]
-    partition_by: Sequence[str] = ()
-    snapshot_every: int = 25
-
-    def seed(self, rows: DataFrame) -> None:
-        """Set the content that precedes the first batch, unless it is already set."""
-        self._snapshot(_BEFORE_FIRST_BATCH).create_if_missing(rows)
+    lookup_key: Sequence[str] = ()
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert one row per key. Where there is a true `removed` column, the key is deleted."""
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        self._changes(batch_id).replace(changes)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshot(batch_id).replace(self.read(before=batch_id + 1))
-
-    def read(self, before: float = math.inf) -> DataFrame:
+        number = batch_id + 1
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
+        rows = changes.select(*self.schema.names, removed.alias(REMOVED))
+        if taken_in := [n for n in self._segments(batch_id) if n > number & (number - 1)]:
+            rows = rows.withColumn("segment", F.lit(number))
+            rows = self._newest(rows.unionByName(self._stored(taken_in).drop(SLOT)))
+        self._segment(number).replace(in_slot_order(rows, self.lookup_key or self.key))
+
+    def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
-        snapshot, changes = self._parts(before)
-        return self._newest(changes).unionByName(lacking_key(snapshot, changes, *self.key))
+        if before is None:
+            before = max(map(int, self.root.names()), default=0)
+        return self._present(self._stored(self._segments(before)))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like `read`, but only the rows that agree with a wanted row on the key columns it has.
-
-        Stored rows are filtered first, so a small batch scans the table without shuffling it.
-        """
-        snapshot, changes = self._parts(before)
-        oldest = {"batch_id": F.lit(_BEFORE_FIRST_BATCH), REMOVED: F.lit(False)}
-        stored = changes.unionByName(snapshot.withColumns(oldest))
-        shared_key = (name for name in self.key if name in wanted.columns)
-        return self._newest(having_key(stored, wanted, *shared_key))
-
-    def _parts(self, before: float) -> tuple[DataFrame, DataFrame]:
-        """The newest snapshot before the batch, and the later changes with their `batch_id`."""
-        snapshots = (n for n in reversed(self._batch_ids("snapshots")) if n < before)
-        base = next((n for n in snapshots if self._snapshot(n).exists()), _BEFORE_FIRST_BATCH)
-        later = [n for n in self._batch_ids("changes") if base < n < before]
-        changes = (
-            self._changes(n).read().withColumn("batch_id", F.lit(n))
-            for n in later or [_BEFORE_FIRST_BATCH]
-        )
-        return self._snapshot(base).read(), reduce(DataFrame.unionByName, changes)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = top_k(changes, self.key, [F.desc("batch_id")], 1)
-        return newest.where(~F.col(REMOVED)).select(*self.schema.names)
-
-    def _batch_ids(self, kind: str) -> list[int]:
-        return sorted(int(name) for name in (self.root / kind).names())
-
-    def _snapshot(self, batch_id: int) -> VersionedTable:
-        return VersionedTable(self.root / f"snapshots/{batch_id}", self.schema, self.partition_by)
-
-    def _changes(self, batch_id: int) -> VersionedTable:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        return VersionedTable(self.root / f"changes/{batch_id}", schema, self.partition_by)
+        """Like `read`, but only the rows that agree with a wanted row on `lookup_key`."""
+        key = self.lookup_key or self.key
+        stored = in_slots_of(self._stored(self._segments(before)), wanted, key)
+        return self._present(having_key(stored, wanted, *key))
+
+    def _segments(self, n_batches: int) -> list[int]:
+        """The segments that together hold the first so many batches."""
+        numbers = []
+        while n_batches:
+            if self._segment(n_batches).exists():
+                numbers.append(n_batches)
+                n_batches &= n_batches - 1
+            else:
+                n_batches -= 1
+        return numbers
+
+    def _stored(self, numbers: list[int]) -> DataFrame:
+        parts = (self._segment(n).read().withColumn("segment", F.lit(n)) for n in numbers or [0])
+        return reduce(DataFrame.unionByName, parts)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_k(rows, self.key, [F.desc("segment")], 1)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where(~F.col(REMOVED)).select(*self.schema.names)
+
+    def _segment(self, number: int) -> VersionedTable:
+        added = StructField(REMOVED, BooleanType()), StructField(SLOT, IntegerType())
+        return VersionedTable(self.root / str(number), StructType([*self.schema, *added]))

@@ -24,6 +24,13 @@ def write_parquet(path: Path, rows, schema: StructType) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query and count the rows that its scans produced. Adaptive execution must be off."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return its plan as adaptive execution left it."""
     result.collect()

@@ -49,6 +49,7 @@ BROKEN_BODIES = [
     "<urlset><url><loc>https://s0.example/products/hat</loc></url></urlset>trailing text",
     "<urlset><url><loc>https://s0.example/products/hat</loc></url></urlset><urlset/>",
 ]
+DELAYS = [None, 5, 5, 5, 5, 29_730, 30_000, 30_001]
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
@@ -67,6 +68,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         "redirect_hops": maker.redirects(urls),
         "match_labels": maker.labelled_pairs(),
     }
+    published = sorted({url for _, url, _, _ in tables["published_urls"] if url is not None})
+    tables["http_responses"] = maker.responses(urls, published)
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
 
@@ -156,6 +159,17 @@ class _Maker(random.Random):
         statuses = [301] * 8 + [308] * 4 + [302, 307]
         return [(start, self.choice(statuses), end) for start, end in hops.items()]
 
+    def responses(self, urls, published):
+        starts = [f"{scheme}://www.{url}" for url in urls for scheme in ("https", "http")]
+        addresses = sorted({address.partition("#")[0] for address in starts + published})
+        chain = [f"https://chain.test/{n}" for n in range(33)]
+        rows = [(address, 302, f"/{n + 1}#top", None, 0, 9) for n, address in enumerate(chain[:-1])]
+        for address in self.sample(addresses, len(addresses) * 9 // 10):
+            status = self.or_null(self.choice([200, 200, 301, 303, 308, 404, 404, 503, 999]))
+            location = self.choice([*chain[:5], address, self.choice(addresses), "", None])
+            rows.append((address, status, location, None, None, self.choice(DELAYS)))
+        return [*rows, (chain[-1], 200, None, None, None, None)]
+
     def labelled_pairs(self):
         rows = []
         for number in range(-10, 70):

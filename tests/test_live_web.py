@@ -12,16 +12,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from linkhealth import schemas
-from linkhealth.plans.refresh import Refresh
+from linkhealth import queries, schemas
 from linkhealth.settings import RunSettings
 from linkhealth.sources.http_client import HttpClient, HttpPolicy, open_public_url
+from linkhealth.sources.inputs import TABLE_SCHEMAS
+from linkhealth.sources.replay import ReplayedWeb
 from linkhealth.sources.web import LiveWeb
 from tests.comparison import assert_rows
-from tests.frames import frame
+from tests.frames import frame, write_parquet
 
 UNPACED = HttpPolicy(host_delay_seconds=0)
 SHOP = "http://shop.example.com"
+SHOPS = ["moved", "fine", "plain", "down"]
 
 
 def answer(status: int, body: bytes = b"", **headers: str) -> bytes:
@@ -33,7 +35,7 @@ def answer(status: int, body: bytes = b"", **headers: str) -> bytes:
 @pytest.fixture
 def network(monkeypatch):
     """Answers plain HTTP requests by their path, and notes what was sent."""
-    state = SimpleNamespace(pages={}, sent=[], peers={}, timeouts=[])
+    state = SimpleNamespace(pages={}, sent=[], peers={}, timeouts=[], seconds_per_byte=0)
 
     def connect(address, timeout, *_):
         state.timeouts.append(timeout)
@@ -42,7 +44,15 @@ def network(monkeypatch):
             page = state.pages.get(state.sent[-1].split()[1], answer(404))
             if isinstance(page, Exception):
                 raise page
-            return io.BufferedReader(io.BytesIO(page))
+            stream = io.BytesIO(page)
+
+            def read1(size):
+                if not state.seconds_per_byte:
+                    return stream.read(size)
+                time.sleep(state.seconds_per_byte)
+                return stream.read(1)
+
+            return SimpleNamespace(read1=read1, close=stream.close)
 
         return SimpleNamespace(
             getpeername=lambda: (state.peers.get(address[0], "93.184.216.34"), address[1]),
@@ -131,7 +141,17 @@ def test_a_body_beyond_a_limit_is_refused_and_not_cut(network):
     }
     texts = [client(max_body_bytes=1000).text(SHOP + path) for path in network.pages]
     assert texts == ["x" * 1000, None, None, None]
-    assert client(download_seconds=0).text(f"{SHOP}/fits") is None
+    assert client(deadline_seconds=0).text(f"{SHOP}/fits") is None
+
+
+def test_one_deadline_covers_dripping_headers_and_all_redirects(network):
+    network.seconds_per_byte = 0.001
+    network.pages = {"/drip": answer(200, Pad="x" * 9_000), "/loop": answer(302, Location="loop")}
+    for path in network.pages:
+        assert client(deadline_seconds=0.3).visit(SHOP + path) == ("timeout", None, None)
+    network.seconds_per_byte = 0
+    paced = client(deadline_seconds=0.5, host_delay_seconds=0.1, max_redirects=7)
+    assert paced.visit(f"{SHOP}/loop") == ("too_many_redirects", None, None)
 
 
 def test_requests_are_paced_per_host(network, monkeypatch):
@@ -144,7 +164,7 @@ def test_requests_are_paced_per_host(network, monkeypatch):
 
 
 def web_of(pages: dict[str, bytes], **options) -> LiveWeb:
-    def transport(url, _client):
+    def transport(url, _client, _deadline):
         if url.geturl() not in pages:
             raise ConnectionRefusedError
         stream = io.BufferedReader(io.BytesIO(pages[url.geturl()]))
@@ -155,7 +175,37 @@ def web_of(pages: dict[str, bytes], **options) -> LiveWeb:
     return LiveWeb(UNPACED, transport=transport, **options)
 
 
-def test_the_whole_job_runs_on_live_answers(spark, workspace):
+@pytest.fixture
+def crawl_dir(tmp_path) -> str:
+    tables = {
+        "product_meta": [(f"{shop}_1", shop, f"{shop}/hat") for shop in SHOPS],
+        "product_details": [(shop, "1", "hat", None) for shop in SHOPS],
+        "published_urls": [("fine_1", "https://www.moved/hat#top", "", "")],
+    }
+    for name, rows in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
+    return str(tmp_path)
+
+
+def test_a_run_without_any_answer_warns(spark, crawl_dir, caplog):
+    assert queries.weekly_refresh_live(spark, crawl_dir, web=web_of({})).count() == 1
+    assert "no probe got any answer" in caplog.text
+
+
+def test_the_whole_job_runs_on_replayed_responses(spark, crawl_dir):
+    index = "<i><sitemap><loc>sitemap_products</loc><loc>sitemap_products_huge</loc></sitemap></i>"
+    responses = [
+        ("https://moved/sitemap.xml", 301, "/index#top", None, 0, 1),
+        ("https://moved/index", 200, None, index, None, None),
+        ("sitemap_products", 200, None, "<s><url><loc>z/hat</loc></url></s>", 9, 1),
+        ("sitemap_products_huge", 200, None, "<s><url><loc>a/hat</loc></url></s>", 2**40, 1),
+    ]
+    web = ReplayedWeb(frame(spark, responses, schemas.RESPONSES))
+    published = queries.weekly_refresh_live(spark, crawl_dir, web=web)
+    assert_rows(published.where("id = 'moved_1'").select("url"), [("z/hat",)])
+
+
+def test_the_whole_job_runs_on_live_answers(spark, crawl_dir):
     child = "https://moved/sitemap_products_1.xml.gz"
     index = f"<i><sitemap><loc>{child}</loc><loc>https://down/sitemap_products</loc></sitemap></i>"
     sitemap = b"<s><url><loc>https://moved/new/hat</loc></url></s>"
@@ -171,17 +221,16 @@ def test_the_whole_job_runs_on_live_answers(spark, workspace):
             child: answer(200, gzip.compress(sitemap)),
         }
     )
-    shops = ["moved", "fine", "plain", "down"]
-    run = Refresh(
-        workspace,
-        RunSettings(date(2024, 1, 30)),
-        frame(spark, [(f"{shop}_1", shop, f"{shop}/hat") for shop in shops], schemas.PRODUCTS),
-        frame(spark, [(shop, "1", "hat", None) for shop in shops], schemas.OBSERVATIONS),
-        web,
-    )
-    assert_rows(run.run(), [("moved_1", "https://moved/new/hat", "2024-01-23", "2024-01-30")])
+    published = queries.weekly_refresh_live(spark, crawl_dir, RunSettings(date(2024, 1, 30)), web)
+    repair = ("moved_1", "https://moved/new/hat", "2024-01-23", "2024-01-30")
+    assert_rows(published.where("id != 'fine_1'"), [repair])
+
+    urls = [(f"{shop}/hat",) for shop in SHOPS]
     statuses = [(404, 404), (200, None), (None, 200), (None, None)]
-    assert_rows(run.probes, [(f"{shop}/hat", *pair) for shop, pair in zip(shops, statuses)])
+    probes = web.probe(frame(spark, urls, "url string"))
+    assert_rows(probes, [url + pair for url, pair in zip(urls, statuses)])
+    effects = queries.verify_published_urls(spark, crawl_dir, web).drop("url")
+    assert_rows(effects, [("fine_1", "not_found", 404, "https://moved/hat", False, "harmful")])
 
 
 def test_a_large_host_is_shared_by_its_lanes_and_by_no_more_tasks(spark):

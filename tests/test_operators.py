@@ -8,7 +8,7 @@ from linkhealth import schemas
 from linkhealth.operators.catalog import build_catalog, list_recent_handles
 from linkhealth.operators.health import draw_sample, judge_shops
 from linkhealth.operators.matching import substring_matches
-from linkhealth.operators.repairs import best_repairs, merge_repairs, unseen_matches
+from linkhealth.operators.repairs import best_repairs, carried_repairs, unseen_matches
 from linkhealth.operators.sitemaps import nested_links, parse_documents, shop_links
 from linkhealth.operators.suggestions import suggest_urls
 from tests.comparison import assert_rows, rows_of
@@ -144,8 +144,8 @@ class TestLoadingABatch:
 
     def test_an_upsert_replaces_by_id_and_carries_the_rest(self, spark, existing):
         new = [(*pair, *NEW) for pair in self.pairs]
-        merged = merge_repairs(frame(spark, new, schemas.REPAIRS), existing)
-        assert_rows(merged, [*new, ("p2", "u2", *OLD), ("p2", None, *OLD)])
+        carried = carried_repairs(frame(spark, new, schemas.REPAIRS), existing)
+        assert_rows(carried, [("p2", "u2", *OLD), ("p2", None, *OLD)])
 
     def test_an_insert_is_blocked_by_a_known_id_or_a_known_url(self, spark, existing):
         catalog = [(product, str(url), "a") for product, url in self.pairs]

@@ -53,6 +53,9 @@ class WatchedWeb:
     def fetch(self, addresses):
         return self._noted(self.web.fetch(addresses), fail=self.is_down)
 
+    def tables(self):
+        return self.web.tables()
+
     def _noted(self, answers, fail=False):
         log_file = self.log_file
 
@@ -132,6 +135,20 @@ def test_an_empty_sample_ends_the_run_with_a_warning(start, inputs, workspace, w
     assert_rows(start().run(), EXPECTED)
 
 
+def test_an_open_run_is_not_resumed_with_other_inputs(spark, start, workspace):
+    only_fine = frame(spark, TABLES["product_details"][1:], schemas.OBSERVATIONS)
+    start().run_until("probes")
+    start(observations=only_fine).run_until("links")
+    assert workspace.links.read().isEmpty()
+    assert_rows(start().run(), EXPECTED)
+
+
+def test_a_second_harvest_asks_again(start, web):
+    for _ in range(2):
+        assert start().harvest().count() == 2
+    assert web.requests() == sorted(ALL_REQUESTS * 2)
+
+
 def test_an_unreadable_publication_fails_the_run(start, workspace, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     damaged = workspace.publication.current()
@@ -187,7 +204,7 @@ class TestCommandLine:
         assert not workspace.root.exists()
 
     def test_the_harvested_link_file_can_be_loaded_again_and_again(self, spark, places, workspace):
-        cli.run(spark, ["refresh", *places, "--stop-after=links"])
+        assert_rows(cli.run(spark, ["harvest", *places]), [(2,)])
         for _ in range(2):
             cli.run(spark, ["load", *places, "--run-date=2024-01-30"])
             assert_rows(workspace.publication.read(), EXPECTED)
@@ -204,6 +221,36 @@ class TestCommandLine:
         cli.run(spark, ["compact", "--workspace", workspace.root.path])
         assert_rows(workspace.publication.read(), set(everything[:-1]))
 
+    def test_good_inputs_after_empty_ones_are_published(self, spark, places, inputs, workspace):
+        details = Path(inputs.path) / "product_details.parquet"
+        refresh = ["refresh", *places, "--run-date=2024-01-30"]
+        write_parquet(details, [], schemas.OBSERVATIONS)
+        cli.run(spark, [*refresh, "--stop-after=links"])
+        write_parquet(details, TABLES["product_details"], schemas.OBSERVATIONS)
+        cli.run(spark, refresh)
+        assert_rows(workspace.publication.read(), EXPECTED)
+
+    def test_named_tables_are_delivered_at_fixed_paths(self, spark, inputs, workspace, tmp_path):
+        links, repairs = tmp_path / "links", tmp_path / "repairs"
+        refresh = ["refresh", f"--workspace={workspace.root.path}", f"--deliver-links={links}"]
+        with workspace.declared() as warehouse:
+            for number, table in enumerate(TABLES):
+                inputs.table(table).write.saveAsTable(f"{warehouse.database}.input{number}")
+                refresh.append(f"--table={table}={warehouse.database}.input{number}")
+            with pytest.raises(FileExistsError):
+                cli.run(spark, [*refresh, f"--deliver-publication={inputs.path}"])
+            for day in ("2024-01-23", "2024-01-30"):
+                cli.run(spark, [*refresh, f"--deliver-publication={repairs}", f"--run-date={day}"])
+        assert_rows(spark.read.schema(schemas.REPAIRS).parquet(str(repairs)), EXPECTED)
+        harvested = [("moved", url, "hat") for url in (FRENCH_HAT, BEST_HAT)]
+        assert_rows(spark.read.csv(str(links), header=True), harvested)
+
+    def test_verify_reports_the_effect_of_the_repairs(self, spark, places, inputs, workspace):
+        response = ("https://moved/older", 200, None, None, None, None)
+        write_parquet(Path(inputs.path) / "http_responses.parquet", [response], schemas.RESPONSES)
+        workspace.publication.replace(inputs.published)
+        assert_rows(cli.run(spark, ["verify", *places]), [("fixed", 1), ("unknown", 1)])
+
     def test_a_wrong_workspace_gets_no_empty_publication(self, places, workspace):
         assert cli.main(["compact", *places[2:]]) == cli.main(["load", *places]) == 1
         assert not workspace.root.exists()

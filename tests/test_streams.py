@@ -5,20 +5,22 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkhealth import schemas
+from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import TABLE_SCHEMAS
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
-from linkhealth.streaming.job import thin_out_copies
+from linkhealth.streaming.job import read_landing, thin_out_copies
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 from linkhealth.streaming.upserts import UpsertTable
 from tests.comparison import assert_rows, rows_of
-from tests.frames import frame, write_parquet
+from tests.frames import frame, rows_scanned, write_parquet
 
 
 def day(number: int) -> datetime:
@@ -63,24 +65,30 @@ def deliver_with_crash(deliver, monkeypatch):
     return crash_and_recover
 
 
-def test_an_upsert_table_gives_the_newest_rows_across_snapshots(spark, folder):
-    table = UpsertTable(folder, StructType.fromDDL("k string, v int"), ["k"], snapshot_every=2)
-    table.seed(frame(spark, [("kept", 0), ("changed", 0), ("gone", 0)], table.schema))
-    batches = [
-        [("changed", 1, False), ("back", 1, False)],
-        [("back", None, True)],
-        [("changed", 3, False), ("gone", None, True), ("back", 3, False)],
-    ]
-    for batch_id in (0, 1, 1, 2, 2):
+def test_an_upsert_table_gives_the_newest_rows_from_few_segments(spark, folder):
+    table = UpsertTable(folder, StructType.fromDDL("k string, v int"), ["k"])
+    batches = {
+        0: [("kept", 0, False), ("changed", 0, False), ("gone", 0, False)],
+        1: [("changed", 1, False), ("back", 1, False)],
+        3: [("back", None, True)],
+        4: [("changed", 3, False), ("gone", None, True), ("back", 3, False)],
+    }
+    for batch_id in (0, 1, 3, 3, 4, 4):
         table.apply(frame(spark, batches[batch_id], "k string, v int, removed boolean"), batch_id)
-    table.seed(frame(spark, [("too late", 0)], table.schema))
 
     assert_rows(table.read(), [("kept", 0), ("changed", 3), ("back", 3)])
-    assert_rows(table.read(before=1), [("kept", 0), ("changed", 1), ("gone", 0), ("back", 1)])
-    assert {Path(file).parts[-4:-2] for file in table.read().inputFiles()} == {
-        ("snapshots", "1"),
-        ("changes", "2"),
-    }
+    assert_rows(table.read(before=2), [("kept", 0), ("changed", 1), ("gone", 0), ("back", 1)])
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"4", "5"}
+
+
+def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, configure):
+    rows = spark.range(600_000).select(F.col("id").cast("string").alias("k"), "id")
+    table = UpsertTable(folder, rows.schema, ["k"])
+    table.apply(rows, 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.lookup(frame(spark, [("77",)], "k string"), before=1)
+    assert rows_scanned(found) < 60_000
+    assert_rows(found, [("77", 77)])
 
 
 def test_copies_are_thinned_out_without_losing_a_value(spark):
@@ -171,14 +179,35 @@ def test_only_a_better_link_displaces_a_streamed_match(spark, folder, deliver, d
     stamp = ("2024-01-23", "2024-01-30")
     untouched = ("a_2", "kept", "2024-01-09", "2024-01-16")
     catalog = frame(spark, [("a_1", "hat", "a")], schemas.CATALOG)
-    published = frame(spark, [("a_1", "/en-us/old", *stamp), untouched, untouched], schemas.REPAIRS)
+    old_rows = [("a_1", "/en-us/old", *stamp), untouched, untouched]
+    publication = Workspace(folder).publication
+    publication.replace(frame(spark, old_rows, schemas.REPAIRS))
 
-    job = PublicationStream(folder, catalog, published, RunSettings(date(2024, 1, 30)))
+    job = PublicationStream(folder, catalog, publication, RunSettings(date(2024, 1, 30)))
     steps = [(deliver, None, None), (deliver_with_crash, "/us/en/hat", "/us/en/hat")]
     for send, url, held in [*steps, (deliver, "/a/hat", "/us/en/hat")]:
         table = send(job, shop_links=[(1, "a", url, "hat")])
         assert_rows(table, [("a_1", held, *stamp), untouched])
+        assert spark.read.parquet(publication.current().path).count() == 2
 
-    next_week = PublicationStream(folder, catalog, published, RunSettings(date(2024, 2, 6)))
+    next_week = PublicationStream(folder, catalog, publication, RunSettings(date(2024, 2, 6)))
     table = deliver(next_week, shop_links=[(2, "a", "/z/hat", "hat")])
     assert_rows(table, [("a_1", "/z/hat", "2024-01-30", "2024-02-06"), untouched])
+
+
+def test_readers_find_a_new_link_by_name_while_the_stream_runs(spark, workspace, tmp_path):
+    landing, catalog = tmp_path / "landing", frame(spark, [("a_1", "hat", "a")], schemas.CATALOG)
+    link = (1, "a", "new", "hat")
+    write_parquet(landing / "shop_links" / "0.parquet", [link], schemas.NUMBERED_LINKS)
+    with workspace.declared() as named:
+        publication = named.publication
+        publication.replace(frame(spark, [("a_1", "old", "", "")] * 2, schemas.REPAIRS))
+        job = PublicationStream(named.root, catalog, publication, RunSettings(date(2024, 1, 30)))
+        links = read_landing(Folder(spark, str(landing)), "shop_links")
+        query = job.start(links, interval="1 second")
+        try:
+            query.processAllAvailable()
+            assert_rows(spark.table(publication.name), [("a_1", "new", "2024-01-23", "2024-01-30")])
+            assert query.isActive
+        finally:
+            query.stop()
