@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.operators.skew import skew_join
-from linkhealth.sources.scratch import materialize
+from linkhealth.sources.scratch import iterate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,15 +15,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a component, the number of edges never grows, and no task holds all neighbours of a node.
     Nodes may be of any sortable type. Loops and edges with a null end are ignored.
     """
-    edges = materialize(
+    edges = (
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            break
+    edges = iterate(
+        edges,
+        step=lambda rows: _small_star(_large_star(rows)),
+        is_final=lambda rows: rows.where("moved").isEmpty(),
+    )
 
     members = edges.select("node", F.col("parent").alias("root"))
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))

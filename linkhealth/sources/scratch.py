@@ -5,7 +5,7 @@ iterative jobs, and tell the optimiser their true size before it decides on a br
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -42,7 +42,7 @@ def _unused_path(spark: SparkSession) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back. They last until the application ends."""
-    return _write_and_read(rows, new_folder(rows.sparkSession))
+    return _store_removably(rows)[0]
 
 
 @contextmanager
@@ -51,14 +51,30 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     They are read back in `spark`, as the session of a stateful stream has no adaptive execution.
     """
-    folder = _unused_path(spark)
-    remove = folder.make_temporary()
+    stored, remove = _store_removably(rows, spark)
     try:
-        yield _write_and_read(rows, folder / "data")
+        yield stored
     finally:
         remove()
 
 
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    PARQUET.write(rows, folder)
-    return PARQUET.read(folder, rows.schema)
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until its result is final. Each pass is stored until the next one is."""
+    stored, remove = _store_removably(rows)
+    while True:
+        stored, remove_next = _store_removably(step(stored))
+        remove()
+        remove = remove_next
+        if is_final(stored):
+            return stored
+
+
+def _store_removably(
+    rows: DataFrame, spark: SparkSession | None = None
+) -> tuple[DataFrame, Callable[[], None]]:
+    folder = _unused_path(spark or rows.sparkSession)
+    remove = folder.make_temporary()
+    PARQUET.write(rows, folder / "data")
+    return PARQUET.read(folder / "data", rows.schema), remove
