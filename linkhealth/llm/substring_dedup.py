@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkhealth.llm.batches import offsets_of, ranges, runs, to_binary, to_bytes
@@ -110,9 +111,11 @@ def remove_repeated_passages(
         .applyInArrow(search, "block long, intervals binary")
     )
     schema = StructType([rows.schema["others"], *StructType.fromDDL(f"text binary, {_RESULT}")])
+    # Times arrive in the session's zone but must be handed back in UTC.
+    arrow_schema = to_arrow_schema(schema)
     return (
         with_blocks(repeats)
-        .applyInArrow(_cut, schema)
+        .applyInArrow(lambda block, found: _cut(block, found).cast(arrow_schema), schema)
         .select("others.*", F.col("text").cast("string"), *_RESULT_NAMES)
         .select(*map(quoted, docs.columns), *_RESULT_NAMES)
     )

@@ -47,7 +47,7 @@ class Words:
 
     def joined(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The given ranges of words, each joined by single spaces."""
-        edges = np.column_stack([self._starts, self._ends]).ravel()
+        edges = np.append(np.column_stack([self._starts, self._ends]), len(self._data))
         words = to_binary(self._data, edges).take(2 * ranges(firsts, lengths))
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), words), b" ")
 
