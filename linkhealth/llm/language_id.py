@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkhealth.llm.batches import offsets_of
 from linkhealth.llm.columns import text_bytes
 from linkhealth.operators.skew import top_k
+from linkhealth.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -24,6 +25,9 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _K_MEANS_ROUNDS = 8
 
+# The model is broadcast, and takes a quarter of a megabyte per centroid.
+_MOST_LANGUAGES = 500
+
 # An odd multiplier, the golden ratio in 32 bits.
 _MULTIPLIER = 0x9E3779B1
 
@@ -57,6 +61,9 @@ def fit_languages(
 
     Document frequencies are counted over all examples. The centroids of a language are fitted to
     at most `sample_per_language` of its distinct texts, chosen by hash.
+
+    Raises:
+        ValueError: There are more than 500 languages, so `lang` is probably another column.
     """
     examples = examples.where(
         F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}")
@@ -67,7 +74,9 @@ def fit_languages(
     examples = examples.withColumn("draw", F.xxhash64("text"))
     draws = examples.select("lang", "draw").distinct()
     chosen = top_k(draws, ["lang"], [F.col("draw")], sample_per_language)
-    last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    last_draws = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")))
+    if last_draws.count() > _MOST_LANGUAGES:
+        raise ValueError(f"lang has over {_MOST_LANGUAGES} values, too many for one model")
     sample = examples.join(F.broadcast(last_draws), "lang").where("draw <= last_draw").distinct()
 
     def fit_one(texts: pa.Table) -> pa.Table:

@@ -83,7 +83,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 26) -> Dat
 
 def file_system_of(uri: str) -> tuple[FileSystem, str]:
     """The file system and inner path of a location as Spark prints it, that is, not escaped."""
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe="/:@"))
 
 
 class Archive:
