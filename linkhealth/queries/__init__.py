@@ -1,8 +1,8 @@
 """Every job and report as a function of a session and a folder of input tables.
 
-Queries that store something do so in a new workspace under the session's checkpoint folder, with
-a new database if they declare tables. To keep tables from one run to the next, use
-`linkhealth.plans` or the command line instead.
+Queries that store something do so in a new workspace under the session's checkpoint folder, which
+goes when the application ends. To keep tables from one run to the next, use `linkhealth.plans` or
+the command line instead.
 """
 
 from linkhealth.queries.catalog import (
