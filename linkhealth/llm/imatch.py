@@ -15,12 +15,16 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkhealth.llm.columns import hex_digits, text_or_empty, using
+from linkhealth.llm.columns import text_or_empty, using
 from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.sources.scratch import materialize
 
-# The share of the lexicon in each randomised subset. Smaller ones survive larger edits.
-SUBSET_SHARES = (2 / 3, 2 / 3, 1 / 3, 1 / 3, 1 / 6, 1 / 6, 1 / 12, 1 / 24, 1 / 48)
+# The share of the lexicon in each overlapping random subset. These survive an edit of a few terms.
+SUBSET_SHARES = (2 / 3, 2 / 3, 1 / 3, 1 / 3)
+
+# The lexicon is also divided at random into ever smaller parts, this many for each factor of e.
+# Whatever a text's length, some parts hold only a term or two of it and survive even a large edit.
+_PARTS_PER_STEP = 10
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
@@ -50,12 +54,12 @@ def add_fingerprints(
     shares: Sequence[float] = SUBSET_SHARES,
     broadcast_terms: int = 200_000,
 ) -> DataFrame:
-    """Add to every row the fingerprint of a text column: its signatures in hex, joined by `-`.
+    """Add to every row the fingerprint of a text column, a list of `subset:hash` signatures.
 
-    The first signature uses the whole lexicon, and one more follows for each of `shares`, empty if
-    the text has no term of that subset. A text without any term of the lexicon is signed with all
-    its bytes, so it is like its copies only. Null counts as empty, equal texts have equal
-    fingerprints, and an empty table stays empty.
+    The first signature uses the whole lexicon. One more follows for each of `shares`, and for each
+    part of the lexicon, of which the text has a term. A text without any term of the lexicon is
+    signed with all its bytes, so it is like its copies only. Null counts as empty, equal texts have
+    equal fingerprints, and an empty table stays empty.
 
     A lexicon of up to `broadcast_terms` travels with the tasks and nothing is shuffled. A larger
     one is joined, with the same result.
@@ -64,27 +68,47 @@ def add_fingerprints(
     keep_terms = _look_up if lexicon.count() <= broadcast_terms else _join
     rows = keep_terms(rows, lexicon).withColumn("terms", F.sort_array("terms"))
 
-    def subset(seed: int, share: float) -> Column:
+    def of_subset(seed: int, share: float) -> Column:
         n_lucky = int(share * _DRAWS)
-        return F.filter("terms", lambda term: F.pmod(F.hash(term, F.lit(seed)), _DRAWS) < n_lucky)
-
-    def signature(terms: Column) -> Column:
-        return F.when(F.size(terms) > 0, hex_digits(F.xxhash64(terms)))
+        terms = F.filter("terms", lambda term: F.pmod(F.hash(term, F.lit(seed)), _DRAWS) < n_lucky)
+        return using(terms, lambda kept: F.when(F.size(kept) > 0, _signed(F.lit(f"r{seed}"), kept)))
 
-    whole = F.coalesce(signature(F.col("terms")), hex_digits(F.xxhash64("text")))
-    subsets = F.array(*(subset(*pair) for pair in enumerate(shares))).cast("array<array<int>>")
-    signatures = F.concat(F.array(whole), F.transform(subsets, signature))
-    return rows.select("row.*", F.array_join(signatures, "-", "").alias(output))
+    whole = F.when(F.size("terms") > 0, _signed(F.lit("all"), F.col("terms")))
+    fingerprint = F.concat_ws(
+        " ",
+        whole.otherwise(_signed(F.lit("all"), F.col("text"))),
+        *(of_subset(seed, share) for seed, share in enumerate(shares)),
+        _part_signatures(F.col("terms")),
+    )
+    signed = rows.select("row", fingerprint.alias("fingerprint"))
+    return signed.select("row.*", signed["fingerprint"].alias(output))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal signatures, among those that either of two fingerprints has."""
+    """The share of equal signatures, among the subsets that either fingerprint has signed."""
+    own, other = F.split(first, " "), F.split(second, " ")
+    subsets = F.transform(F.concat(own, other), lambda signed: F.substring_index(signed, ":", 1))
+    return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(subsets))
+
+
+def _signed(subset: Column, content: Column, bits: int = 64) -> Column:
+    return F.concat_ws(":", subset, F.hex(F.shiftrightunsigned(F.xxhash64(content), 64 - bits)))
+
+
+def _part_signatures(terms: Column) -> Column:
+    """One signature per part. A part is a range of hashes, so its sorted terms are neighbours."""
+
+    def sign(parts: Column) -> Column:
+        starts = F.transform(F.array_distinct(parts), lambda part: F.array_position(parts, part))
+        ends = F.array_append(F.array_remove(starts, 1), F.size(parts).cast("long") + 1)
+        return F.zip_with(
+            starts, ends, lambda at, end: _signed(parts[at - 1], F.slice(terms, at, end - at), 32)
+        )
 
-    def compare(a: Column, b: Column) -> Column:
-        return F.when(F.concat(a, b) != "", a == b)
+    def part_of(term: Column) -> Column:
+        return F.floor(-_PARTS_PER_STEP * F.log((term + 0.5) / 2**32 + 0.5))
 
-    outcomes = F.array_compact(F.zip_with(F.split(first, "-"), F.split(second, "-"), compare))
-    return F.size(F.filter(outcomes, lambda is_equal: is_equal)) / F.size(outcomes)
+    return F.when(F.size(terms) > 0, using(F.transform(terms, part_of), sign))
 
 
 def _terms(column: str) -> Column:

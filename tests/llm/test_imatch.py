@@ -33,9 +33,9 @@ def test_first_signatures_are_equal_exactly_if_the_terms_in_the_band_are(spark):
     assert result.columns == ["doc_id", "text", "terms", "row", "digest", "fingerprint"]
     assert_rows(result.select("doc_id", "text"), rows)
     found = result.collect()
-    signed = [(terms(row.text) & band or row.text or "", row.fingerprint) for row in found]
+    signed = [(terms(row.text) & band or row.text or "", row.fingerprint.split()) for row in found]
     for (kept, signatures), (other_kept, others) in combinations(signed, 2):
-        assert (kept == other_kept) == (signatures[:16] == others[:16]) == (signatures == others)
+        assert (kept == other_kept) == (signatures[0] == others[0]) == (signatures == others)
     assert_rows(add_fingerprints(docs, lexicon, broadcast_terms=0), rows_of(result))
 
 
@@ -44,7 +44,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     pairs = [
         (n_edited, text, " ".join([*text.split()[n_edited:], prose(doc_id + 900, n_edited)]))
         for doc_id, text in CORPUS
-        for n_edited in (0, 2, 20, 150)
+        for n_edited in (0, 2, 20, 75, 150)
     ]
     rows = frame(spark, pairs, "n_edited int, text string, edited string").repartition(2)
     both = add_fingerprints(add_fingerprints(rows, lexicon), lexicon, "edited", "other")
@@ -52,7 +52,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     plan = final_plan(means)
     assert not any(step in plan for step in ("Python", "Arrow", "Join", "from_json"))
     mean = dict(means.collect())
-    assert 1 == mean[0] > mean[2] > 0.4 > mean[20] > 0.05 > 0.01 > mean[150]
+    assert 1 == mean[0] > mean[2] > 0.7 > mean[20] > 0.3 > mean[75] > 0.1 > 0.01 > mean[150]
 
 
 def test_an_empty_table_stays_empty(spark):
