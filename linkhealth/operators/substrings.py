@@ -6,12 +6,15 @@ in one is divided by anchors: a key can only occur in a link that also contains
 of it, so a link need only visit the buckets of its own pieces, however large the shop.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.functions.text import ngrams
-from linkhealth.operators.skew import cogroup_cells, oversized_keys, skew_join
+from linkhealth.operators.skew import CELL, into_cells, oversized_keys, skew_join
 
 # About this many keys and as many links are held by one task at a time.
 SEARCH_CELL_ROWS = 100_000
@@ -31,8 +34,15 @@ def first_link_containing(
     keys = keys.select("domain", "key").dropna().distinct()
     links = links.select("domain", "link_no", "url")
     keys, links = _into_buckets(keys, links, cell_rows)
-    hits = cogroup_cells(keys, links, ["domain", "bucket"], cell_rows).applyInArrow(
-        _search_cell, "domain string, key string, link_no long, url string"
+    keys, links = into_cells(keys, links, ["domain", "bucket"], cell_rows)
+    cell = ["domain", "bucket", *CELL]
+    # A task streams through all its cells in one call, since most shops are tiny.
+    hits = (
+        links.select(*cell, F.lit(True).alias("is_link"), "link_no", F.col("url").alias("text"))
+        .union(keys.select(*cell, F.lit(False), F.lit(0), "key"))
+        .repartition(*cell)
+        .sortWithinPartitions(*cell, "is_link", "link_no")
+        .mapInArrow(_search_cells, "domain string, key string, link_no long, url string")
     )
     return hits.groupBy("domain", "key").agg(
         F.min("link_no").alias("link_no"), F.min_by("url", "link_no").alias("url")
@@ -68,27 +78,30 @@ def _into_buckets(keys: DataFrame, links: DataFrame, cell_rows: int) -> tuple[Da
     return keys, links
 
 
-def _search_cell(keys: pa.Table, links: pa.Table) -> pa.Table:
+def _search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows_of(batch: pa.RecordBatch) -> Iterable[tuple]:
+        return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+    rows = (row for batch in batches for row in rows_of(batch))
+    hits = (hit for _, cell in groupby(rows, lambda row: row[:-3]) for hit in _search_cell(cell))
+    for some in batched(hits, 10_000):
+        yield pa.record_batch(list(zip(*some)), names=["domain", "key", "link_no", "url"])
+
+
+def _search_cell(rows: Iterable[tuple]) -> Iterator[tuple[str, str, int, str]]:
+    """The first hit of each key. The rows bring all keys, and then the links in order."""
     # Imported here, so that only this search needs the compiled package on the executors.
     import ahocorasick
 
-    links = links.sort_by("link_no")
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    first_link_of: dict[int, int] = {}
-    for key_row, key in enumerate(keys["key"].to_pylist()):
-        if key:
-            automaton.add_word(key, key_row)
-        elif links.num_rows:
-            first_link_of[key_row] = 0
-    if len(automaton):
-        automaton.make_automaton()
-        for link_row, url in enumerate(links["url"].to_pylist()):
-            for _, key_row in automaton.iter(url):
-                first_link_of.setdefault(key_row, link_row)
-
-    found = keys.take(pa.array(first_link_of.keys(), pa.int64()))
-    first = links.take(pa.array(first_link_of.values(), pa.int64()))
-    return pa.table(
-        [found["domain"], found["key"], first["link_no"], first["url"]],
-        names=["domain", "key", "link_no", "url"],
-    )
+    automaton, unfound = ahocorasick.Automaton(), set()
+    for domain, *_, is_link, link_no, text in rows:
+        if not is_link:
+            automaton.add_word(text, text)
+            unfound.add(text)
+        elif unfound:
+            if automaton.kind == ahocorasick.TRIE:
+                automaton.make_automaton()
+            contained = [key for _, key in automaton.iter(text)] if len(automaton) else []
+            for key in unfound.intersection(["", *contained]):
+                unfound.remove(key)
+                yield domain, key, link_no, text
