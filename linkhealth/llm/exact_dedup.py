@@ -13,8 +13,9 @@ from linkhealth.sources.scratch import materialize
 
 _RESULT = ("keep_id", "group_size", "kept", "text_sha256")
 
-# How many summaries are merged into one.
-_FAN_IN = 64
+# A first summary covers 2 ** _RUN_BITS rows. Each merge then leaves this many summaries.
+_RUN_BITS = 16
+_MERGED_SUMMARIES = (4_096, 64, 1)
 
 
 def mark_exact_duplicates(docs: DataFrame, counters: int = 4_096) -> DataFrame:
@@ -72,21 +73,23 @@ def misra_gries(rows: DataFrame, key: Column, counters: int) -> DataFrame:
     """At most `counters` rows `key, weight`, among them every key with a large share of the rows.
 
     A weight falls short of the key's count by at most one in `counters + 1` of all rows. Each
-    partition is summarised, and the summaries are merged in two rounds as in Agarwal et al.,
+    run of rows is summarised, and the summaries are merged in two steps as in Agarwal et al.,
     "Mergeable Summaries" (2012): add the counters, then lower all by the first that does not fit.
     """
-    summary = rows.select(
-        F.spark_partition_id().alias("part"), key.alias("key"), F.lit(1).alias("weight")
-    )
     by_weight = (
         Window.partitionBy("part")
         .orderBy(F.desc("weight"))
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     decrement = F.zeroifnull(F.nth_value("weight", counters + 1).over(by_weight))
-    for part in (F.col("part"), F.col("part") % _FAN_IN, F.col("part") % 1):
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    summary = rows.select(run.alias("part"), key.alias("key"), F.lit(1).alias("weight"))
+    for part in (F.col("part"), *(F.pmod(F.hash("part"), n) for n in _MERGED_SUMMARIES)):
         summary = (
-            summary.groupBy(part.alias("part"), "key")
+            summary.groupBy(part.alias("part"))
+            .agg(F.collect_list(F.struct("key", "weight")).alias("counters"))
+            .select("part", F.inline_outer("counters"))
+            .groupBy("part", "key")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("weight", F.col("weight") - decrement)
             .where(F.col("weight") > 0)
