@@ -100,11 +100,15 @@ class FMIndex:
         offsets = offsets_of(lengths)
         zeros = np.zeros(len(lengths), np.int64)
         searches = np.stack([offsets[:-1], offsets[1:], owners, zeros, zeros, zeros + self._size])
-        while (searches := searches[:, searches[1] - searches[0] >= threshold]).size:
+        while (searches := searches.compress(searches[1] - searches[0] >= threshold, axis=1)).size:
             (start, end, owner, length), interval = searches[:4], searches[4:]
             symbol = words[end - length - 1].astype(np.int64) + 1
+            n_before = interval[1] - interval[0]
             interval[:] = self._transform.descend(symbol, interval) + self._leaf_to_row[symbol]
-            found = (interval[0] < interval[1]) & (self._owners.minimum(interval) < owner)
+            found = interval[0] < interval[1]
+            # A step that loses no occurrence cannot lose the earliest owner either.
+            thinned = np.flatnonzero(found & (interval[1] - interval[0] < n_before))
+            found[thinned] = self._owners.minimum(interval.take(thinned, axis=1)) < owner[thinned]
             length += found
 
             over = np.flatnonzero(~found | (end - length == start))

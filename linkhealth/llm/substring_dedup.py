@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -82,34 +82,33 @@ def remove_repeated_passages(
 
     # All three readers of the blocks take the same columns, so they share one shuffle.
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), steps.n_blocks).alias("block"),
+        F.pmod(F.xxhash64("doc_id", text), steps.n_blocks).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
         text.alias("text"),
         F.struct(*map(quoted, docs.drop("text").columns)).alias("others"),
     )
 
-    def with_blocks(messages: DataFrame) -> PandasCogroupedOps:
-        return rows.toDF(*rows.columns).groupBy("block").cogroup(messages.groupBy("block"))
+    n_tasks = min(steps.n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    shared = (
-        rows.groupBy("block")
-        .applyInArrow(lambda block: steps.anchors(block), "bucket long, block long, anchors binary")
-        .groupBy("bucket")
-        .applyInArrow(_shared_anchors, "block long, anchors binary")
-    )
+    def by(number: str, table: DataFrame) -> GroupedData:
+        # Blocks and shards are of even size, so dealing them in turn beats hashing their numbers.
+        return table.repartitionById(n_tasks, F.col(number)).groupBy(number)
+
+    def with_blocks(messages: DataFrame) -> PandasCogroupedOps:
+        return by("block", rows.toDF(*rows.columns)).cogroup(by("block", messages))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return steps.search(batches)
 
-    repeats = (
-        with_blocks(shared)
-        .applyInArrow(
-            lambda block, anchors: steps.passages(block, anchors),
-            "shard long, passage binary, doc_id long, block long, intervals binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(search, "block long, intervals binary")
+    anchors = by("block", rows).applyInArrow(
+        lambda block: steps.anchors(block), "bucket int, block int, anchors binary"
+    )
+    shared = by("bucket", anchors).applyInArrow(_shared_anchors, "block int, anchors binary")
+    passages = with_blocks(shared).applyInArrow(
+        lambda block, counted: steps.passages(block, counted),
+        "shard int, passage binary, doc_id long, block int, intervals binary",
     )
+    repeats = by("shard", passages).applyInArrow(search, "block int, intervals binary")
     schema = StructType([rows.schema["others"], *StructType.fromDDL(f"text binary, {_RESULT}")])
     # Times arrive in the session's zone but must be handed back in UTC.
     arrow_schema = to_arrow_schema(schema)
@@ -157,7 +156,7 @@ class _Steps:
             intervals = _intervals(firsts[part], firsts[part] + lengths[part])
             table = pa.table(
                 {
-                    "shard": (routes[part] % self.n_blocks).astype(np.int64),
+                    "shard": (routes[part] % self.n_blocks).astype(np.int32),
                     "passage": words.joined(firsts[part], lengths[part]),
                     "doc_id": doc_ids[part],
                     "block": pa.repeat(number, len(part)),
@@ -337,7 +336,7 @@ def _parcels(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array
     order = np.argsort(keys)
     firsts = _changes(keys[order])
     parcels = to_binary(values[order], np.append(firsts, len(keys)))
-    return keys[order[firsts]].astype(np.int64), parcels
+    return keys[order[firsts]].astype(np.int32), parcels
 
 
 def _unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -117,7 +117,12 @@ def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_repeated_passages(documents(spark, [])), [])
 
 
-def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, tiny_dir):
+def test_the_texts_are_shuffled_once_for_all_three_readers(spark, tiny_dir):
+    docs = queries.read_corpus_table(spark, tiny_dir)
+    plan = final_plan(remove_repeated_passages(docs, block_bytes=50_000))
+    assert plan.count("ReusedExchange") == 2 and plan.count("- Exchange ") == 5
+
+
+def test_the_query_equals_its_statement(spark, tiny_dir):
     result = queries.repeated_passages(spark, tiny_dir)
-    assert final_plan(result).count("ReusedExchange") == 2
     assert_matches_sql(result, queries_sql.REPEATED_PASSAGES, tiny_dir)
