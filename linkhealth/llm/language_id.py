@@ -10,12 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkhealth.llm.batches import offsets_of
 from linkhealth.llm.columns import text_bytes
-from linkhealth.operators.skew import top_k
 from linkhealth.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -70,18 +69,9 @@ def fit_languages(
     ).select(F.col("lang").cast("string"), text_bytes().alias("text"))
     idf = _inverse_document_frequencies(examples)
 
-    # The sample is chosen on hashes alone, so that only its own texts are shuffled.
-    examples = examples.withColumn("draw", F.xxhash64("text"))
-    draws = examples.select("lang", "draw").distinct()
-    chosen = top_k(draws, ["lang"], [F.col("draw")], sample_per_language)
-    last_draws = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    if last_draws.count() > _MOST_LANGUAGES:
-        raise ValueError(f"lang has over {_MOST_LANGUAGES} values, too many for one model")
-    sample = examples.join(F.broadcast(last_draws), "lang").where("draw <= last_draw").distinct()
-
     def fit_one(texts: pa.Table) -> pa.Table:
-        count = _GramCounter()
-        vectors = [_unit_vector(count(text.as_py()), idf) for text in texts.sort_by("draw")["text"]]
+        count, sample = _GramCounter(), texts.sort_by("draw")["text"][:sample_per_language]
+        vectors = [_unit_vector(count(text.as_py()), idf) for text in sample]
         centroids, similarities = _spherical_k_means(vectors, centroids_per_language)
         typical = _typical_by_size([len(features) for features, _ in vectors], similarities)
         return pa.table(
@@ -93,7 +83,8 @@ def fit_languages(
         )
 
     fitted = (
-        sample.groupBy("lang")
+        _smallest_draws(examples, sample_per_language)
+        .groupBy("lang")
         .applyInArrow(fit_one, "lang string, centroid array<float>, typical array<double>")
         .toArrow()
         .sort_by("lang")
@@ -105,6 +96,28 @@ def fit_languages(
     return LanguageModel(fitted["lang"].to_pylist(), idf, centroids.T.copy(), typical)
 
 
+def _smallest_draws(examples: DataFrame, wanted: int) -> DataFrame:
+    """Of each language, the `wanted` distinct texts with the smallest hashes, and a few more.
+
+    The cut-off is read from a histogram of the hashes, so no task sorts a whole language and only
+    the chosen texts are shuffled. Its logarithmic bins are 4% wide.
+    """
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    drawn = drawn.withColumn("bin", F.floor(25 * F.log1p("draw")))
+    n_smaller = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    cut_offs = materialize(
+        drawn.groupBy("lang", "bin")
+        .agg(F.count_distinct("draw").alias("count"))
+        .withColumn("n_smaller", n_smaller)
+        .where(F.col("n_smaller") < wanted)
+        .groupBy("lang")
+        .agg(F.max("bin").alias("last_bin"))
+    )
+    if cut_offs.count() > _MOST_LANGUAGES:
+        raise ValueError(f"lang has over {_MOST_LANGUAGES} values, too many for one model")
+    return drawn.join(F.broadcast(cut_offs), "lang").where("bin <= last_bin").distinct()
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.3) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected` to every row.
 
