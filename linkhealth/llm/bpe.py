@@ -10,7 +10,6 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +23,7 @@ from linkhealth.llm.batches import (
     to_binary,
     to_bytes,
 )
-from linkhealth.llm.tokenizer import TOKEN_ID, WordCachingTokenizer, share_tokenizer, valid_text
+from linkhealth.llm.tokenizer import TOKEN_ID, SharedTokenizer, WordCachingTokenizer, valid_text
 
 _AVERAGE_CHUNK = 512
 _SHORTEST_CHUNK = 32
@@ -50,17 +49,16 @@ def encode_documents(
             saves. All other chunks are reused within a task. The result does not depend on it.
         decoded: Also add `decoded`, the text that the ids decode to.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     dictionary = docs.sparkSession.sparkContext.broadcast(
-        _encode_most_repeated(docs, definition, shared_chunks) if shared_chunks else {}
+        _encode_most_repeated(docs, tokenizer, shared_chunks) if shared_chunks else {}
     )
 
     def start() -> BatchFunction:
-        encoder = ChunkEncoder(WordCachingTokenizer(definition.value), dictionary.value)
+        encoder = ChunkEncoder(tokenizer.caching(), dictionary.value)
         if not decoded:
             return lambda texts: [encoder.encode(texts)]
-        library = Tokenizer.from_str(definition.value)
-        return lambda texts: [ids := encoder.encode(texts), _decode(library, ids)]
+        return lambda texts: [ids := encoder.encode(texts), _decode(tokenizer.plain(), ids)]
 
     schema = "ids binary, decoded string" if decoded else "ids binary"
     return replace_column(docs, "text", valid_text(), schema, start)
@@ -68,11 +66,10 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace `ids` by the `text` that they decode to, special tokens included. Null is empty."""
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(encoded.sparkSession, tokenizer_path)
 
     def start() -> BatchFunction:
-        library = Tokenizer.from_str(definition.value)
-        return lambda ids: [_decode(library, ids)]
+        return lambda ids: [_decode(tokenizer.plain(), ids)]
 
     return replace_column(encoded, "ids", F.coalesce("ids", F.lit(b"")), "text string", start)
 
@@ -82,7 +79,9 @@ def _decode(library: Tokenizer, ids: pa.Array) -> pa.Array:
     return pa.array((library.decode(one, skip_special_tokens=False) for one in lists), pa.string())
 
 
-def _encode_most_repeated(docs: DataFrame, definition: Broadcast, limit: int) -> dict[bytes, bytes]:
+def _encode_most_repeated(
+    docs: DataFrame, tokenizer: SharedTokenizer, limit: int
+) -> dict[bytes, bytes]:
     """The ids of the `limit` most repeated chunks. Only hashes are shuffled to find them."""
 
     def cut(texts: pa.Array) -> list[pa.Array]:
@@ -91,8 +90,7 @@ def _encode_most_repeated(docs: DataFrame, definition: Broadcast, limit: int) ->
         return [pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), to_binary(data, cuts))]
 
     def start() -> BatchFunction:
-        tokenizer = WordCachingTokenizer(definition.value)
-        return lambda texts: [texts, tokenizer.encode(texts)]
+        return lambda texts: [texts, tokenizer.caching().encode(texts)]
 
     docs = docs.select("text")
     chunks = (

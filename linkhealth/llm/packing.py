@@ -10,22 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkhealth.llm.batches import (
-    BatchFunction,
-    offsets_of,
-    ranges,
-    replace_column,
-    to_binary,
-    to_bytes,
-)
+from linkhealth.llm.batches import offsets_of, ranges, replace_column, to_binary, to_bytes
 from linkhealth.llm.columns import quoted
-from linkhealth.llm.tokenizer import (
-    TOKEN_ID,
-    WordCachingTokenizer,
-    count_ids,
-    share_tokenizer,
-    valid_text,
-)
+from linkhealth.llm.tokenizer import TOKEN_ID, SharedTokenizer, count_ids, valid_text
 from linkhealth.sources.scratch import materialize
 
 
@@ -37,17 +24,15 @@ def tokenize_into_pieces(
     Each piece is a row with its `ids`, its `start` and `length` in the document, and the
     `doc_tokens` of the whole document. A null or empty text gives one piece with just `end_id`.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     end = np.array(end_id, TOKEN_ID).tobytes()
 
-    def start() -> BatchFunction:
-        tokenizer = WordCachingTokenizer(definition.value)
-        return lambda texts: _windows(
-            pc.binary_join_element_wise(tokenizer.encode(texts), end, b""), capacity
-        )
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.caching().encode(texts)
+        return _windows(pc.binary_join_element_wise(ids, end, b""), capacity)
 
     schema = "doc_tokens long, ids array<binary>"
-    cut = replace_column(docs.drop("start", "length"), "text", valid_text(), schema, start)
+    cut = replace_column(docs.drop("start", "length"), "text", valid_text(), schema, lambda: encode)
     return (
         cut.select(*map(quoted, cut.columns[:-1]), F.posexplode("ids").alias("start", "ids"))
         .withColumn("start", F.col("start").cast("long") * capacity)

@@ -5,13 +5,14 @@ Token ids are kept as binary values of little-endian unsigned 32-bit integers.
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,13 +40,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition to the executors, which need not see the file."""
-    definition = json.loads(Path(path).read_text(encoding="utf-8"))
-    definition |= {"truncation": None, "padding": None}
-    return spark.sparkContext.broadcast(json.dumps(definition))
-
-
 def valid_text(column: str = "text") -> Column:
     """A text column as valid UTF-8 bytes. Null counts as empty."""
     return F.make_valid_utf8(text_or_empty(column)).cast("binary")
@@ -67,7 +61,7 @@ class WordCachingTokenizer:
         cache_bytes: The words and ids that are remembered before the cache starts afresh.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = 1 << 25):
+    def __init__(self, definition: str, cache_bytes: int = 1 << 26):
         self._definition, self._cache_bytes = definition, cache_bytes
         self._library = Tokenizer.from_str(definition)
         added = [str(token).encode() for token in self._library.get_added_tokens_decoder().values()]
@@ -109,9 +103,9 @@ class WordCachingTokenizer:
         place[known[known >= 0]] = np.flatnonzero(known >= 0)
         new = coded.dictionary.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
         encoded = (self._encode_together(new[part]) for part in slices(new, 1 << 12))
         self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(place).take(coded.indices)
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
@@ -131,3 +125,27 @@ class WordCachingTokenizer:
         ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
         flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
         return to_binary(flat, offsets_of([len(part) for part in ids]))
+
+
+class SharedTokenizer:
+    """A tokenizer file as tasks see it. It is broadcast, so executors need not have the file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        definition |= {"truncation": None, "padding": None}
+        self._shared = spark.sparkContext.broadcast({"definition": json.dumps(definition)})
+
+    def plain(self) -> Tokenizer:
+        """The library's own tokenizer."""
+        return self._once_per_worker("plain", Tokenizer.from_str)
+
+    def caching(self) -> WordCachingTokenizer:
+        """The caching tokenizer, which still knows the words of this worker's earlier tasks."""
+        return self._once_per_worker("caching", WordCachingTokenizer)
+
+    def _once_per_worker(self, name: str, build: Callable[[str], Any]) -> Any:
+        # A Python worker keeps the value of a broadcast from one task to the next.
+        local = self._shared.value
+        if name not in local:
+            local[name] = build(local["definition"])
+        return local[name]
