@@ -15,7 +15,7 @@ from math import log
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -197,10 +197,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         return pa.array((sketch(_tokens(text)) for text in texts), pa.list_(pa.int64()))
 
     toxic = examples.where("toxic")
-    hashes = toxic.select("doc_id", F.explode_outer(sketches("text")).alias("hash"))
-    first_id = F.min("doc_id").over(Window.partitionBy("hash"))
-    copies = hashes.withColumn("first_id", first_id).where("doc_id > first_id AND hash IS NOT NULL")
-    return examples.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
+    hashes = materialize(toxic.select("doc_id", F.explode_outer(sketches("text")).alias("hash")))
+    firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("first_id"))
+    copies = hashes.join(F.broadcast(firsts), "hash").where("doc_id > first_id").select("doc_id")
+    return examples.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
 def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
