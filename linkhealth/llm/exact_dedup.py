@@ -5,6 +5,8 @@ winners of the truly frequent ones are broadcast, so their copies are settled wh
 All other rows are shuffled by digest. Only DataFrame functions are used.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,29 +30,50 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = 4_096) -> DataFrame:
     Args:
         docs: Rows with `doc_id` and `text`.
         counters: The size of the summary and the most rows that are broadcast. A text that
-            still goes through the shuffle has at most one in `counters + 1` of all rows.
+            still goes through the shuffle has at most one in `counters + 1` of all rows, or
+            sends at most `counters` rows with its winning id.
     """
     rows = docs.drop(*_RESULT).select(
         F.struct("*").alias("row"), "doc_id", F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
     )
-    winners = heavy_hitters(materialize(rows.select("doc_id", "digest")), counters)
-    rows = rows.join(F.broadcast(winners), "digest", "left")
-
-    has_lost = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    digests = materialize(rows.select("doc_id", "digest"))
+    winners = F.broadcast(heavy_hitters(digests, counters))
+    rows = rows.join(winners, "digest", "left")
+
+    is_rare, has_best_id = F.isnull("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    if digests.join(winners, "digest").where(has_best_id).count() <= counters:
+        parts = [_rank_by_digest(rows.where(is_rare | has_best_id))]
+    else:
+        tied = rows.where(~is_rare & has_best_id)
+        parts = [_rank_by_digest(rows.where(is_rare)), _break_ties(tied)]
+    losers = rows.where(~is_rare & ~has_best_id).withColumn("kept", F.lit(False))
+    marked = reduce(DataFrame.unionByName, [*parts, losers])
+    return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).select("row.*", *_RESULT)
+
+
+def _rank_by_digest(rows: DataFrame) -> DataFrame:
+    """Settle rows by bringing those of each digest together."""
     ranking = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
     group = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
-    shuffled = rows.where(~has_lost).select(
-        "row.*",
-        F.max("doc_id").over(group).alias("keep_id"),
-        F.coalesce("group_size", F.count("*").over(group)).alias("group_size"),
-        (F.row_number().over(ranking) == 1).alias("kept"),
-        text_sha256,
+    return rows.withColumns(
+        {
+            "keep_id": F.max("doc_id").over(group),
+            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "kept": F.row_number().over(ranking) == 1,
+        }
     )
-    settled = rows.where(has_lost).select(
-        "row.*", "keep_id", "group_size", F.lit(False).alias("kept"), text_sha256
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Keep one of the many rows that share a frequent digest's winning id, without moving them."""
+    # Once they are stored, the numbers no longer depend on which tasks are rerun.
+    numbered = materialize(tied.withColumn("number", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("digest").agg(F.min("number").alias("first"))
+    return (
+        numbered.join(F.broadcast(firsts), "digest")
+        .withColumn("kept", F.col("number") == F.col("first"))
+        .drop("number", "first")
     )
-    return shuffled.union(settled)
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:

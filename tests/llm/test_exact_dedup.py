@@ -33,6 +33,17 @@ def test_odd_rows_and_hot_texts_equal_brute_force(spark, counters):
     assert_rows(result.drop("text", "digest", "row", "a.b"), brute_force(rows))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_very_often_is_not_gathered_in_one_task(spark, doc_id):
+    docs = spark.range(6_000, numPartitions=6).select(
+        F.lit(doc_id).cast("long").alias("doc_id"), F.lit("hot").alias("text")
+    )
+    result = mark_exact_duplicates(docs, counters=10)
+    rows = result.select("kept", "group_size", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in rows) == {(True, 6_000): 1, (False, 6_000): 5_999}
+    assert max(Counter(row.task for row in rows).values()) <= 3_000
+
+
 def test_summary_is_small_and_its_error_bounded(spark):
     chance, counters = random.Random(0), 9
     keys = [int(chance.paretovariate(0.5)) for _ in range(5_000)]
