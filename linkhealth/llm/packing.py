@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkhealth.llm.batches import offsets_of, ranges, replace_column, to_binary, to_bytes
 from linkhealth.llm.columns import quoted
 from linkhealth.llm.tokenizer import TOKEN_ID, SharedTokenizer, count_ids, valid_text
+from linkhealth.operators.skew import oversized_keys, skew_join
 from linkhealth.sources.scratch import materialize
 
 
@@ -65,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
         )
     )
     n_groups = numbered.count() // group_pieces + 1
-    draw = F.xxhash64(F.coalesce("piece.doc_id", "number"), "piece.start")
+    lengths = numbered.select("number", "piece.doc_id", "piece.start", "piece.length")
 
     def pack(group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
@@ -75,8 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
         return pa.table({"number": group["number"], "sequence_id": sequence_ids, "offset": offsets})
 
     places = (
-        numbered.withColumn("group", F.pmod(draw, n_groups))
-        .select("group", "number", "piece.doc_id", "piece.start", "piece.length")
+        _into_groups(lengths, n_groups, 2 * group_pieces)
         .groupBy("group")
         .applyInArrow(pack, "number long, sequence_id long, offset long")
     )
@@ -84,6 +84,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
     return placed.select("piece.*", "sequence_id", "offset")
 
 
+def _into_groups(lengths: DataFrame, n_groups: int, limit: int) -> DataFrame:
+    """Add a `group`. One that a repeated id fills beyond `limit` is shared out among all."""
+    by_id = F.pmod(F.xxhash64(F.coalesce("doc_id", "number"), "start"), n_groups)
+    dealt = lengths.withColumn("group", by_id)
+    crowded = oversized_keys(dealt, ["group"], limit)
+    if crowded is None:
+        return dealt
+    by_number = F.when(F.col("n_rows").isNotNull(), F.pmod(F.xxhash64("number"), n_groups))
+    sized = skew_join(dealt, crowded, "group", "left")
+    return sized.withColumn("group", F.coalesce(by_number, "group")).drop("n_rows")
+
+
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """`sequence_id, n_tokens, ids, doc_ids, offsets` of each sequence of packed pieces.
 

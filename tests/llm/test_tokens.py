@@ -1,7 +1,7 @@
 """BPE encoding, decoding and packing, against the tokenizer library applied to whole texts."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -18,6 +18,7 @@ from linkhealth.llm.batches import to_binary, to_bytes
 from linkhealth.llm.packing import assemble_sequences, best_fit, pack_pieces, tokenize_into_pieces
 from linkhealth.llm.tokenizer import WordCachingTokenizer, tokenizer_file
 from tests.comparison import assert_rows
+from tests.frames import frame
 from tests.llm.corpus import documents, odd_rows, prose
 
 TOKENIZERS = (queries.PACKING_TOKENIZER, queries.WORD_TOKENIZER)
@@ -138,6 +139,19 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark):
         assert len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else capacity)
 
 
+def test_an_id_with_half_of_all_pieces_is_not_packed_in_one_group(spark):
+    rows = [(n * (n % 2), 0, 1 + n % 7) for n in range(1_999)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long")
+    placed = pack_pieces(pieces, 16, group_pieces=100).orderBy("offset").collect()
+    assert Counter(piece[:3] for piece in placed) == Counter(rows)
+    used = defaultdict(int)
+    for piece in placed:
+        assert piece.offset == used[piece.sequence_id] <= 16 - piece.length
+        used[piece.sequence_id] += piece.length
+    # The twenty groups number their sequences in turn.
+    assert max(Counter(piece.sequence_id % 20 for piece in placed).values()) < 200
+
+
 def test_the_packing_query_leaves_no_gaps_and_little_padding(spark, tiny_dir):
     docs = queries.read_corpus_table(spark, tiny_dir).collect()
     ids = {row.doc_id: [*ids_of(queries.PACKING_TOKENIZER, row.text), 1] for row in docs}
