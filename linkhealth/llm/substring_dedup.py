@@ -30,6 +30,8 @@ from linkhealth.llm.batches import offsets_of, ranges, runs, to_binary, to_bytes
 from linkhealth.llm.columns import quoted
 from linkhealth.llm.fm_index import FMIndex
 from linkhealth.llm.words import Words, gram_hashes
+from linkhealth.operators.skew import skew_join
+from linkhealth.sources.scratch import materialize
 
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _RESULT_NAMES = ("n_words", "n_removed", "removed_spans")
@@ -76,19 +78,43 @@ def remove_repeated_passages(
     if window < 1 or not 2 <= common_anchor_docs <= _MOST_COUNTED:
         raise ValueError(f"window must be positive and common_anchor_docs 2 to {_MOST_COUNTED}")
     docs = docs.drop(*_RESULT_NAMES)
-    text = F.col("text").cast("string").cast("binary")
-    n_bytes = docs.agg(F.sum(F.zeroifnull(F.length(text)) + 64)).first()[0] or 0
-    steps = _Steps(window, n_bytes // block_bytes + 1, common_anchor_docs, held_passages)
-
-    # All three readers of the blocks take the same columns, so they share one shuffle.
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), steps.n_blocks).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
-        text.alias("text"),
+        F.col("text").cast("string").cast("binary").alias("text"),
         F.struct(*map(quoted, docs.drop("text").columns)).alias("others"),
     )
+    n_bytes, n_repeated_bytes = _measure(rows)
+    steps = _Steps(window, n_bytes // block_bytes + 1, common_anchor_docs, held_passages)
+    cut = _cut_distinct_rows if n_repeated_bytes > block_bytes else _cut_rows
+    return (
+        cut(rows, steps)
+        .select("others.*", F.col("text").cast("string"), *_RESULT_NAMES)
+        .select(*map(quoted, docs.columns), *_RESULT_NAMES)
+    )
+
 
-    n_tasks = min(steps.n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that one id has beyond its longest row."""
+    size = F.zeroifnull(F.length("text")) + 64
+    ids = rows.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("longest"))
+    total, repeated = ids.agg(F.sum("total"), F.max(F.col("total") - F.col("longest"))).first()
+    return total or 0, repeated or 0
+
+
+def _cut_distinct_rows(rows: DataFrame, steps: "_Steps") -> DataFrame:
+    """As `_cut_rows`, but a repeated row is searched only once and so cannot flood its block."""
+    key = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    distinct = materialize(rows.select("doc_id", "text").distinct().withColumn("others", key))
+    cut = _cut_rows(distinct, steps).withColumnRenamed("others", "key")
+    return skew_join(rows.select(key.alias("key"), "others"), cut, "key", "left").drop("key")
+
+
+def _cut_rows(rows: DataFrame, steps: "_Steps") -> DataFrame:
+    """From `doc_id, text, others` to `others`, the text that is left, and what was removed."""
+    # All three readers of the blocks take the same columns, so they share one shuffle.
+    draw = F.pmod(F.xxhash64("doc_id", "text"), steps.n_blocks)
+    rows = rows.select(draw.cast("int").alias("block"), "*")
+    n_tasks = min(steps.n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def by(number: str, table: DataFrame) -> GroupedData:
         # Blocks and shards are of even size, so dealing them in turn beats hashing their numbers.
@@ -112,11 +138,8 @@ def remove_repeated_passages(
     schema = StructType([rows.schema["others"], *StructType.fromDDL(f"text binary, {_RESULT}")])
     # Times arrive in the session's zone but must be handed back in UTC.
     arrow_schema = to_arrow_schema(schema)
-    return (
-        with_blocks(repeats)
-        .applyInArrow(lambda block, found: _cut(block, found).cast(arrow_schema), schema)
-        .select("others.*", F.col("text").cast("string"), *_RESULT_NAMES)
-        .select(*map(quoted, docs.columns), *_RESULT_NAMES)
+    return with_blocks(repeats).applyInArrow(
+        lambda block, found: _cut(block, found).cast(arrow_schema), schema
     )
 
 

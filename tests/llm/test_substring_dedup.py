@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkhealth.llm import queries, queries_sql
+from linkhealth.llm import queries, queries_sql, substring_dedup
 from linkhealth.llm.fm_index import FMIndex, WaveletTree
 from linkhealth.llm.substring_dedup import remove_repeated_passages
 from tests.comparison import assert_matches_sql, assert_rows
@@ -106,6 +106,23 @@ def test_any_plan_removes_the_same_words(spark, configure, window, plan):
     assert_as_brute_force(result, rows, window)
 
 
+def test_rows_that_are_repeated_very_often_flood_no_block(spark, monkeypatch):
+    in_order = substring_dedup._in_order
+
+    def small_and_in_order(block):
+        if block.num_rows > 100:
+            raise MemoryError(f"a block of {block.num_rows} rows")
+        return in_order(block)
+
+    monkeypatch.setattr(substring_dedup, "_in_order", small_and_in_order)
+    hot = f"{prose(1, 20)} {prose(90, 20)}"
+    rows = [(n, prose(n, 30)) for n in range(100)]
+    rows += [(50, hot), (None, hot), (None, None), (None, "")] * 300
+    result = remove_repeated_passages(documents(spark, rows, "key"), block_bytes=10_000)
+    assert result.columns[:3] == ["doc_id", "text", "key"]
+    assert_as_brute_force(result, rows, 13)
+
+
 def test_only_removed_words_and_their_white_space_go(spark):
     rows = [(1, " a  b c\n"), (2, "\tx\n\na b\tc  y  a b c "), (3, "a b c"), (4, None), (5, " a ")]
     result = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
