@@ -50,14 +50,19 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
 ) -> DataFrame:
-    """The rows whose id is the smallest of a group of near duplicates.
+    """One document of each group of near duplicates, that with the smallest id.
 
-    Rows that share such an id all stay. Rows without an id cannot be told apart and stay too.
+    A null id loses to every other, and among equal ids a hash of the text decides. Rows that
+    repeat both the id and the text of a winner are one document and all stay; exact
+    deduplication removes them. An empty table stays empty.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance, segments)
-    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    losers = groups.groupBy("doc_id").agg(stays.alias("stays")).where("NOT stays").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    identity = F.struct(
+        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash")
+    ).alias("doc_id")
+    named = docs.select(identity, "text")
+    groups = group_near_duplicates(named, shingle_words, max_distance, segments)
+    losers = groups.where("doc_id != component_id").select("doc_id").distinct()
+    rows = docs.select(identity, F.struct("*").alias("row"))
     return skew_join(rows, materialize(losers), "doc_id", "left_anti").select("row.*")
 
 

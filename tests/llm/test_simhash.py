@@ -73,7 +73,15 @@ def test_one_document_of_each_group_stays(spark):
     text = prose(1, 3_000)
     rows = [(5, text), (3, f"{text} more"), (9, text.upper()), (7, prose(2, 50)), (None, text)]
     kept = drop_near_duplicates(documents(spark, rows, "row"))
-    assert_rows(kept.select("doc_id", "row"), [(3, "extra"), (7, "extra"), (None, "extra")])
+    assert_rows(kept.select("doc_id", "row"), [(3, "extra"), (7, "extra")])
+
+
+def test_null_and_repeated_ids_leave_one_document_of_each_group_too(spark):
+    first, second, third = (prose(n, 300) for n in range(3))
+    rows = [(None, first), (None, first.upper()), (4, second), (4, second.upper())]
+    rows += [(1, third), (4, third.upper())]
+    kept = drop_near_duplicates(documents(spark, rows)).selectExpr("doc_id", "lower(text)")
+    assert_rows(kept, [(None, first), (4, second), (1, third)])
 
 
 def test_an_empty_table_stays_empty(spark):
