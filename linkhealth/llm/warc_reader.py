@@ -26,6 +26,9 @@ _RECORDS = (
     "headers map<string, string>, http_status int, payload binary"
 )
 
+# The record type of a row that stands for bytes which could not be read.
+DAMAGED = "damaged"
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
@@ -45,7 +48,9 @@ class DamagedArchive(ValueError):
     """The bytes at some position are not a gzip member of whole WARC records."""
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 26) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, split_bytes: int = 1 << 26, salvage: bool = False
+) -> DataFrame:
     """One row per record of the `.warc.gz` files at or below `path`.
 
     The columns are the file's `path`, the `offset` of the record's gzip member, `record_type`,
@@ -53,8 +58,12 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 26) -> Dat
     The payload of an HTTP message is its body as stored; otherwise it is the whole block.
 
     Each task reads about `split_bytes`, and the rows do not depend on it. Empty files and folders
-    have no rows. A damaged or truncated archive fails the job. Executors open the files through
-    `pyarrow.fs`, so the path must be on a file system that it supports.
+    have no rows. Executors open the files through `pyarrow.fs`, so the path must be on a file
+    system that it supports.
+
+    A damaged or truncated archive fails the job. With `salvage`, reading resumes where sound
+    members run on for 64 KiB or to the end of the file. The bytes in between become one row of
+    the type `damaged`, with the headers `skipped-bytes` and `reason`.
     """
     listing = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = listing.format("binaryFile").load(path)
@@ -68,7 +77,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 26) -> Dat
         for split in (split for batch in batches for split in batch.to_pylist()):
             file_system, inner_path = file_system_of(split["path"])
             with io.BufferedReader(file_system.open_input_file(inner_path), 1 << 20) as file:
-                archive = Archive(file, split["length"], split["path"])
+                archive = Archive(file, split["length"], split["path"], salvage)
                 for offset, record in archive.records(split["start"], split["start"] + split_bytes):
                     rows.append({"path": split["path"], "offset": offset, **_columns(*record)})
                     n_bytes += len(record[1]) + 1_000
@@ -89,42 +98,51 @@ def file_system_of(uri: str) -> tuple[FileSystem, str]:
 class Archive:
     """Random access to the records of one open archive of `size` bytes."""
 
-    def __init__(self, file: BinaryIO, size: int, name: str):
-        self._file, self._size, self._name = file, size, name
+    def __init__(self, file: BinaryIO, size: int, name: str, salvage: bool = False):
+        self._file, self._size, self._name, self._salvage = file, size, name, salvage
 
     def records(self, start: int, end: int) -> Iterator[tuple[int, Record]]:
         """The offset, headers and block of each record whose member starts in the range.
 
+        A scan passes over damage and over the members just before it. Those belong to the range
+        that reaches them from the front.
+
         Raises:
-            DamagedArchive: One of these members is damaged, or one of those right after them,
-                which the scan of the next range would otherwise pass over in silence.
+            DamagedArchive: One of these members is damaged, and the archive is not salvaged.
         """
         end = min(end, self._size)
         offset = self._first_member(start, end) if start else 0
         if offset is None:
             return
-        while offset < end:
-            records, following = self._member(offset)
+        while offset < end or not self._starts_chain(offset):
+            try:
+                records, following = self._member(offset)
+            except DamagedArchive as damage:
+                if not self._salvage:
+                    raise
+                following = self._first_member(offset + 1, self._size) or self._size
+                gap = {"skipped-bytes": str(following - offset), "reason": str(damage.__cause__)}
+                records = [({"warc-type": DAMAGED, **gap}, b"")]
             yield from ((offset, record) for record in records)
             offset = following
-        self._follow_chain(offset)
 
     def _first_member(self, start: int, end: int) -> int | None:
         for origin in range(start, end, _READ_BYTES):
             self._file.seek(origin)
             data = self._file.read(min(_READ_BYTES, end - origin) + len(_GZIP_MAGIC) - 1)
             for candidate in re.finditer(_GZIP_MAGIC, data):
-                try:
-                    self._follow_chain(origin + candidate.start())
-                except DamagedArchive:
-                    continue
-                return origin + candidate.start()
+                if self._starts_chain(origin + candidate.start()):
+                    return origin + candidate.start()
         return None
 
-    def _follow_chain(self, offset: int) -> None:
+    def _starts_chain(self, offset: int) -> bool:
         far_enough = min(offset + _LONGEST_STORED_BLOCK + 1, self._size)
-        while offset < far_enough:
-            _, offset = self._member(offset)
+        try:
+            while offset < far_enough:
+                _, offset = self._member(offset)
+        except DamagedArchive:
+            return False
+        return True
 
     def _member(self, offset: int) -> tuple[list[Record], int]:
         """The records of the gzip member at `offset`, and the offset after it."""
@@ -166,7 +184,7 @@ def _columns(headers: dict[str, str], block: bytes) -> dict:
         status, block = head[1] and int(head[1]), block[head.end() :]
     return {
         "record_type": headers["warc-type"],
-        "record_id": headers["warc-record-id"],
+        "record_id": headers.get("warc-record-id"),
         "target_uri": headers.get("warc-target-uri"),
         "headers": headers,
         "http_status": status,

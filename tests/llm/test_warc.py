@@ -10,7 +10,7 @@ from hashlib import sha1
 import pytest
 
 from linkhealth.llm.warc import list_pages, write_warc
-from linkhealth.llm.warc_reader import Archive, DamagedArchive, read_warc
+from linkhealth.llm.warc_reader import DAMAGED, Archive, DamagedArchive, read_warc
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import odd_rows
@@ -24,11 +24,16 @@ def member(block, level=6):
     return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n", level)
 
 
-def read_in_splits(data, split_bytes):
-    archive = Archive(io.BytesIO(data), len(data), "memory")
+def read_in_splits(data, split_bytes, salvage=False):
+    """The block of each record, and the length of each damaged stretch."""
+    archive = Archive(io.BytesIO(data), len(data), "memory", salvage)
     starts = range(0, len(data), split_bytes)
     splits = (archive.records(start, start + split_bytes) for start in starts)
-    return [block for split in splits for _, (_, block) in split]
+    return [
+        int(headers["skipped-bytes"]) if headers["warc-type"] == DAMAGED else block
+        for split in splits
+        for _, (headers, block) in split
+    ]
 
 
 def test_each_record_is_read_once_wherever_the_splits_fall():
@@ -57,6 +62,43 @@ def test_damage_is_never_skipped_in_silence(split_bytes):
             read_in_splits(data, split_bytes)
 
 
+@pytest.mark.parametrize("split_bytes", [7, 50, 130, 10_000])
+def test_salvage_loses_only_the_damaged_member(split_bytes):
+    blocks = [b"record %d" % n for n in range(6)]
+    members = [member(block) for block in blocks]
+    # The archives are corrupted on purpose: a member is cut short, beheaded or zeroed.
+    for place, sound in enumerate(members):
+        for broken in (sound[:-9], sound[1:], bytes(len(sound))):
+            data = b"".join([*members[:place], broken, *members[place + 1 :]])
+            expected = [*blocks[:place], len(broken), *blocks[place + 1 :]]
+            assert read_in_splits(data, split_bytes, salvage=True) == expected
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_salvage_accounts_for_every_byte_wherever_the_splits_fall(seed):
+    chance = random.Random(seed)
+    members = [member(chance.randbytes(chance.randint(0, 20_000))) for _ in range(60)]
+    # Four members are cut short on purpose.
+    for place in chance.sample(range(60), 4):
+        members[place] = members[place][: chance.randrange(1, len(members[place]) - 8)]
+    data = b"".join(members)
+    whole = read_in_splits(data, len(data), salvage=True)
+    assert sum(part if isinstance(part, int) else len(member(part)) for part in whole) == len(data)
+    for split_bytes in (9_000, 70_001, 200_000):
+        assert read_in_splits(data, split_bytes, salvage=True) == whole
+
+
+def test_a_salvaged_archive_has_a_row_for_its_damage(spark, tmp_path):
+    # The archive is truncated on purpose.
+    sound = member(b"sound")
+    (tmp_path / "cut.warc.gz").write_bytes(sound + member(b"lost")[:40])
+    records = read_warc(spark, str(tmp_path), split_bytes=30, salvage=True)
+    assert_rows(
+        records.select("offset", "record_type", "payload", "headers.skipped-bytes"),
+        [(0, "resource", b"sound", None), (len(sound), DAMAGED, b"", "40")],
+    )
+
+
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_odd_pages_survive_a_round_trip(spark, tmp_path, min_revisit_bytes):
     urls = ["https://a.example/\u00e9 x\r\nWARC-Type: forged", None, "", "http://b.example/?q=%20"]
