@@ -6,7 +6,6 @@ indexes list it.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +86,9 @@ def shop_links(shops: DataFrame, documents: DataFrame) -> DataFrame:
 def nested_links(shops: DataFrame, documents: DataFrame) -> DataFrame:
     """`domain, url, min_level, n_sitemaps`: page links at any depth below each shop's index.
 
-    All shops are searched breadth-first together, one pass per level. A shop visits a document
-    only once, which ends cycles and makes the level of that visit the lowest.
+    All shops are searched breadth-first together, one pass per level. A shop visits an index only
+    once, which ends cycles. The passes follow only the steps from one index to another. The far
+    more numerous documents that list nothing but pages are joined once, at the end.
     """
     documents = materialize(
         documents.select(
@@ -100,18 +100,28 @@ def nested_links(shops: DataFrame, documents: DataFrame) -> DataFrame:
     steps = documents.select("sitemap_url", F.explode(F.array_distinct("children")).alias("child"))
     pages = documents.select("sitemap_url", F.explode(F.array_distinct("pages")).alias("url"))
 
-    visited = frontier = materialize(shop_indexes(shops).withColumn("level", F.lit(0)))
-    for level in count(1):
-        reached = skew_join(frontier, steps, "sitemap_url").select(
-            "domain", F.col("child").alias("sitemap_url"), F.lit(level).alias("level")
-        )
-        frontier = materialize(lacking_key(reached.distinct(), visited, "domain", "sitemap_url"))
+    indexes = documents.where(F.size("children") > 0).select(F.col("sitemap_url").alias("child"))
+    steps_to_indexes = materialize(having_key(steps, indexes, "child"))
+    visit = ("domain", "sitemap_url")
+
+    visited = frontier = roots = materialize(shop_indexes(shops).withColumn("level", F.lit(0)))
+    while True:
+        further = _one_level_deeper(frontier, steps_to_indexes).distinct()
+        frontier = materialize(lacking_key(further, visited, *visit))
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier)
 
+    reached = roots.unionByName(_one_level_deeper(visited, steps))
+    first_visits = reached.groupBy(*visit).agg(F.min("level").alias("level"))
     return (
-        skew_join(visited, pages, "sitemap_url")
+        skew_join(first_visits, pages, "sitemap_url")
         .groupBy("domain", "url")
         .agg(F.min("level").alias("min_level"), F.count("*").alias("n_sitemaps"))
     )
+
+
+def _one_level_deeper(visits: DataFrame, steps: DataFrame) -> DataFrame:
+    return skew_join(visits, steps, "sitemap_url").select(
+        "domain", F.col("child").alias("sitemap_url"), (F.col("level") + 1).alias("level")
+    )
