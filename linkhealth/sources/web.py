@@ -19,6 +19,7 @@ from linkhealth import schemas
 from linkhealth.functions.statuses import ERROR_STATUSES, needs_fallback
 from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX, host
 from linkhealth.sources.http_client import HttpClient, HttpPolicy, Transport, open_public_url
+from linkhealth.sources.lookup import look_up
 
 # A task holds this many answers per thread before it hands them to Spark.
 _PROBES_PER_THREAD = 64
@@ -64,8 +65,8 @@ class RecordedWeb:
         return answers.withColumn("http_status", F.when(needs_fallback(), F.col("http_status")))
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
-        """Look the documents up."""
-        return self.recording.documents.join(addresses, "sitemap_url", "left_semi")
+        """Look the documents up. Few bodies that nobody asked for leave their scan."""
+        return look_up(self.recording.documents, addresses, "sitemap_url")
 
     def tables(self) -> list[DataFrame]:
         """The recording."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkhealth import queries
 from linkhealth.operators.matching import best_matches
 from linkhealth.operators.skew import skew_join
+from linkhealth.sources import lookup
 from tests.comparison import assert_rows
 from tests.frames import final_plan
 
@@ -65,6 +66,22 @@ def test_each_sitemap_is_parsed_once_and_no_body_is_shuffled(spark, tiny_dir, co
     assert "StringEndsWith(sitemap_url" in plan and "StringContains(sitemap_url" in plan
 
 
+@pytest.mark.parametrize("filter_words, most_shuffled", [(1 << 20, 210), (1, 20_000)])
+def test_unwanted_bodies_are_dropped_before_the_shuffle(
+    spark, configure, monkeypatch, filter_words, most_shuffled
+):
+    monkeypatch.setattr(lookup, "_FILTER_WORDS", filter_words)
+    documents = spark.range(20_000).selectExpr("string(id) AS url", "id AS body")
+    wanted = spark.range(0, 20_000, 100).selectExpr("string(id) AS url")
+    assert "bit_or" not in final_plan(lookup.look_up(documents, wanted, "url"))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = lookup.look_up(documents, wanted, "url")
+    assert re.search(r"Exchange hashpartitioning\(url.*\n.*BroadcastHashJoin", final_plan(found))
+    assert_rows(found, [(str(n), n) for n in range(0, 20_000, 100)])
+    assert lookup._possibly_wanted(documents, wanted, "url").count() <= most_shuffled
+
+
 def test_the_best_match_of_a_crowded_handle_needs_no_pairs(spark):
     shared = {"domain": F.lit("a"), "producthandle": F.lit("")}
     names = spark.range(200_000).select(F.col("id").cast("string")).withColumns(shared)
