@@ -5,6 +5,9 @@ the sorted distinct terms in between, and further signatures use random subsets
 that a small edit leaves some of them unchanged. See Kolcz, Chowdhury and Alspector, "Improved
 Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization" (2004).
 
+The band may miss most of a text, for instance one that is copied so often that all its terms are
+common. The terms outside the band then serve as a secondary lexicon, which is signed the same way.
+
 A term is a lower-cased run of letters and digits, known by its 32-bit hash.
 """
 
@@ -26,6 +29,9 @@ SUBSET_SHARES = (2 / 3, 2 / 3, 1 / 3, 1 / 3)
 # Whatever a text's length, some parts hold only a term or two of it and survive even a large edit.
 _PARTS_PER_STEP = 10
 
+# Begins the names of the secondary lexicon's subsets and parts.
+_SECONDARY = "s"
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
 _DRAWS = 1 << 16
@@ -57,9 +63,10 @@ def add_fingerprints(
     """Add to every row the fingerprint of a text column, a list of `subset:hash` signatures.
 
     The first signature uses the whole lexicon. One more follows for each of `shares`, and for each
-    part of the lexicon, of which the text has a term. A text without any term of the lexicon is
-    signed with all its bytes, so it is like its copies only. Null counts as empty, equal texts have
-    equal fingerprints, and an empty table stays empty.
+    part of the lexicon, of which the text has a term. Unless the lexicon has more than half of a
+    text's distinct terms, all its other terms are signed too, through the same subsets and parts.
+    A text without any term is signed with all its bytes, so it is like its copies only. Null counts
+    as empty, equal texts have equal fingerprints, and an empty table stays empty.
 
     A lexicon of up to `broadcast_terms` travels with the tasks and nothing is shuffled. A larger
     one is joined, with the same result.
@@ -67,28 +74,57 @@ def add_fingerprints(
     rows = docs.drop(output).select(F.struct("*").alias("row"), text_or_empty(column).alias("text"))
     keep_terms = _look_up if lexicon.count() <= broadcast_terms else _join
     rows = keep_terms(rows, lexicon).withColumn("terms", F.sort_array("terms"))
+    too_few = 2 * F.size("terms") <= F.size("all_terms")
+    others = F.sort_array(F.array_except("all_terms", "terms"))
+    rows = rows.withColumn("others", F.when(too_few, others))
 
-    def of_subset(seed: int, share: float) -> Column:
-        n_lucky = int(share * _DRAWS)
-        terms = F.filter("terms", lambda term: F.pmod(F.hash(term, F.lit(seed)), _DRAWS) < n_lucky)
-        return using(terms, lambda kept: F.when(F.size(kept) > 0, _signed(F.lit(f"r{seed}"), kept)))
-
-    whole = F.when(F.size("terms") > 0, _signed(F.lit("all"), F.col("terms")))
     fingerprint = F.concat_ws(
         " ",
-        whole.otherwise(_signed(F.lit("all"), F.col("text"))),
-        *(of_subset(seed, share) for seed, share in enumerate(shares)),
-        _part_signatures(F.col("terms")),
+        F.when(F.size("all_terms") == 0, _signed(F.lit("all"), F.col("text"))),
+        _signatures(F.col("terms"), shares),
+        _signatures(F.col("others"), shares, _SECONDARY),
     )
     signed = rows.select("row", fingerprint.alias("fingerprint"))
     return signed.select("row.*", signed["fingerprint"].alias(output))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal signatures, among the subsets that either fingerprint has signed."""
-    own, other = F.split(first, " "), F.split(second, " ")
-    subsets = F.transform(F.concat(own, other), lambda signed: F.substring_index(signed, ":", 1))
-    return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(subsets))
+    """The share of equal signatures, among the subsets that either fingerprint has signed.
+
+    The secondary lexicon counts only if both have signed it, so an edit does not weigh more for
+    making a text need it.
+    """
+
+    def share(own: Column, other: Column) -> Column:
+        in_both = F.exists(own, _is_secondary) & F.exists(other, _is_secondary)
+        every = F.concat(own, other)
+        counted = F.when(in_both, every).otherwise(F.filter(every, lambda s: ~_is_secondary(s)))
+        subsets = F.transform(counted, lambda signed: F.substring_index(signed, ":", 1))
+        return F.size(F.array_intersect(own, other)) / F.size(F.array_distinct(subsets))
+
+    pair = F.array(F.split(first, " "), F.split(second, " "))
+    return using(pair, lambda both: share(both[0], both[1]))
+
+
+def _is_secondary(signature: Column) -> Column:
+    return signature.startswith(_SECONDARY)
+
+
+def _signatures(terms: Column, shares: Sequence[float], prefix: str = "") -> Column:
+    """Sign sorted terms as a whole, by subset and by part. Null if there are none."""
+
+    def of_subset(seed: int, share: float) -> Column:
+        n_lucky = int(share * _DRAWS)
+        lucky = F.filter(terms, lambda term: F.pmod(F.hash(term, F.lit(seed)), _DRAWS) < n_lucky)
+        return using(lucky, lambda kept: F.when(F.size(kept) > 0, _signed(F.lit(f"r{seed}"), kept)))
+
+    signatures = F.concat_ws(
+        f" {prefix}",
+        _signed(F.lit(f"{prefix}all"), terms),
+        *(of_subset(seed, share) for seed, share in enumerate(shares)),
+        _part_signatures(terms),
+    )
+    return F.when(F.size(terms) > 0, signatures)
 
 
 def _signed(subset: Column, content: Column, bits: int = 64) -> Column:
@@ -108,7 +144,7 @@ def _part_signatures(terms: Column) -> Column:
     def part_of(term: Column) -> Column:
         return F.floor(-_PARTS_PER_STEP * F.log((term + 0.5) / 2**32 + 0.5))
 
-    return F.when(F.size(terms) > 0, using(F.transform(terms, part_of), sign))
+    return using(F.transform(terms, part_of), sign)
 
 
 def _terms(column: str) -> Column:
@@ -117,7 +153,7 @@ def _terms(column: str) -> Column:
 
 
 def _look_up(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the `terms` that the lexicon has, from a hash table that is a constant of the plan."""
+    """Add `all_terms` and the `terms` that the lexicon has, from a hash table within the plan."""
     terms = sorted(row.term for row in lexicon.select("term").collect())
     buckets = [[] for _ in range(len(terms) // 2 + 1)]
     for term in terms:
@@ -125,17 +161,19 @@ def _look_up(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     def known(table: Column) -> Column:
         return F.filter(
-            _terms("text"), lambda term: F.array_contains(table[F.pmod(term, len(buckets))], term)
+            "all_terms", lambda term: F.array_contains(table[F.pmod(term, len(buckets))], term)
         )
 
     constant = F.from_json(F.lit(json.dumps(buckets)), "array<array<int>>")
-    return rows.withColumn("terms", using(constant, known))
+    return rows.withColumn("all_terms", _terms("text")).withColumn("terms", using(constant, known))
 
 
 def _join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the `terms` that the lexicon has, null if there are none."""
+    """Add `all_terms` and the `terms` that the lexicon has, by a join."""
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     occurrences = rows.select("digest", F.explode(_terms("text")).alias("term"))
     known = having_key(occurrences, lexicon, "term")
     terms = known.groupBy("digest").agg(F.collect_set("term").alias("terms"))
-    return skew_join(rows, terms, "digest", "left")
+    return skew_join(rows, terms, "digest", "left").withColumns(
+        {"all_terms": _terms("text"), "terms": F.coalesce("terms", F.array().cast("array<int>"))}
+    )

@@ -55,6 +55,34 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == mean[0] > mean[2] > 0.7 > mean[20] > 0.3 > mean[75] > 0.1 > 0.01 > mean[150]
 
 
+def test_near_copies_are_found_when_their_group_holds_a_third_of_the_rows(spark):
+    text, unrelated = prose(7, 150), CORPUS[0][1]
+    words = text.split()
+    variants = [
+        text.upper(),
+        " ".join(["unheard", *words[1:]]),
+        " ".join([*words[:75], *unrelated.split()[:75]]),
+        unrelated,
+    ]
+    docs = documents(spark, [*enumerate([*variants, *[text] * 102], 900), *CORPUS])
+    lexicon = select_lexicon(docs)
+    pairs = documents(spark, enumerate(variants)).withColumn("copied", F.lit(text))
+    pairs = add_fingerprints(pairs, lexicon, "copied", "other")
+    both = add_fingerprints(pairs, lexicon)
+    found = sorted(both.select("doc_id", likeness("fingerprint", "other")).collect())
+    recased, one_word, half, other = (value for _, value in found)
+    assert 1 == recased > one_word > 0.7 > half > 0.05 > other
+    assert_rows(add_fingerprints(pairs, lexicon, broadcast_terms=0), rows_of(both))
+
+
+def test_an_edit_weighs_no_more_for_making_a_text_need_the_secondary_lexicon(spark):
+    lexicon = select_lexicon(documents(spark, [(0, "red green blue"), *CORPUS]))
+    pair = ("red green blue ka lo", "red green blue ka lo mi")
+    rows = add_fingerprints(frame(spark, [pair], "text string, edited string"), lexicon)
+    both = add_fingerprints(rows, lexicon, "edited", "other")
+    assert_rows(both.select(likeness("fingerprint", "other")), [(1.0,)])
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert_rows(add_fingerprints(docs, select_lexicon(docs)), [])
