@@ -45,11 +45,6 @@ class Folder:
         """Like `size`, without the hidden entries of the folder."""
         return sum((self / name).size() for name in self.names())
 
-    def modified_at(self) -> int:
-        """When the file at this path was last written, in milliseconds since 1970."""
-        file_system, path = self._resolve()
-        return file_system.getFileStatus(path).getModificationTime()
-
     def uri(self) -> str:
         """The absolute path with the scheme of its file system."""
         file_system, path = self._resolve()

@@ -4,13 +4,11 @@ import re
 from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkhealth.sources.folders import Folder
-
-# Writers of many files give each a unique name. Only a few files tend to be replaced in place.
-_FILES_DATED = 200
+# Spark's readers take these characters of a path for a pattern.
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def identity(*tables: DataFrame) -> str:
@@ -23,5 +21,12 @@ def _describe(table: DataFrame) -> tuple:
     if not files:
         return tuple(table.agg(F.count("*"), F.sum(F.hash(F.struct("*")))).first())
     query = re.sub(r"#\d+", "", table._jdf.queryExecution().analyzed().toString())
-    dated = (Folder(table.sparkSession, unquote(file)) for file in files[:_FILES_DATED])
-    return query, files, [(file.modified_at(), file.size()) for file in dated]
+    return query, files, _digest_files(table.sparkSession, files)
+
+
+def _digest_files(spark: SparkSession, files: list[str]) -> tuple:
+    """Sum up the path, size and modification time of every file. No file is opened."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+    return tuple(listing.agg(F.count("*"), F.sum(digest)).first())
