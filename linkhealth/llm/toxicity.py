@@ -7,9 +7,10 @@ of a document's clauses translates into a probability.
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import chain
 from math import log
 
 import ahocorasick
@@ -22,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from linkhealth.llm import toxicity_grammar as grammar
 from linkhealth.llm.batches import slices
 from linkhealth.llm.columns import text_bytes
+from linkhealth.operators.skew import skew_join
 from linkhealth.sources.scratch import materialize
 
 _TOKEN = re.compile("\\w+(?:'\\w+)*|[\",\u201c\u201d]")
@@ -43,9 +45,12 @@ _UNLISTED_ODDS = 0.0002
 _INSULT_PRECISION = 0.9
 _LEAST_CHANCE = 0.3
 
-# Documents count as copies if they have one of their this many smallest shingle hashes in common.
+# Documents are compared if they have one of their this many smallest shingle hashes in common.
 _SKETCH_SIZE = 4
 
+# They count as copies if their sets of shingles have at least this Jaccard similarity.
+_COPY_SIMILARITY = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -186,23 +191,57 @@ def fit_toxicity(
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Drop near copies of toxic examples, which would make every word in them look toxic."""
+    """Drop near copies of toxic examples, which would make every word in them look toxic.
+
+    An example goes only if its shingles prove it a copy of one with a smaller id. It is compared
+    with the first example of each hash in its sketch, which settles a large group of copies without
+    gathering it. The examples that remain of a hash are then compared with each other.
+    """
 
     @F.arrow_udf("array<long>")
-    def sketches(texts: pa.Array) -> pa.Array:
-        def sketch(words: list[str]) -> list[int]:
+    def shingle_hashes(texts: pa.Array) -> pa.Array:
+        def hashed(words: list[str]) -> list[int]:
             shingles = map(" ".join, zip(words, words[1:], words[2:], words[3:]))
-            return sorted({xxh3_64_intdigest(shingle) >> 1 for shingle in shingles})[:_SKETCH_SIZE]
+            return sorted({xxh3_64_intdigest(shingle) >> 1 for shingle in shingles})
 
-        return pa.array((sketch(_tokens(text)) for text in texts), pa.list_(pa.int64()))
+        return pa.array((hashed(_tokens(text)) for text in texts), pa.list_(pa.int64()))
 
     toxic = examples.where("toxic")
-    hashes = materialize(toxic.select("doc_id", F.explode_outer(sketches("text")).alias("hash")))
+    shingled = materialize(toxic.select("doc_id", shingle_hashes("text").alias("shingles")))
+    hashes = shingled.withColumn("hash", F.explode(F.slice("shingles", 1, _SKETCH_SIZE)))
     firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("first_id"))
-    copies = hashes.join(F.broadcast(firsts), "hash").where("doc_id > first_id").select("doc_id")
+    later = hashes.join(F.broadcast(firsts), "hash").where("doc_id > first_id")
+
+    pairs = skew_join(later, shingled.toDF("first_id", "first_shingles"), "first_id")
+    n_shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    alike = _are_copies(n_shared, F.size("shingles") + F.size("first_shingles"))
+    of_first = materialize(pairs.where(alike).select("doc_id").distinct())
+
+    remaining = later.join(F.broadcast(of_first), "doc_id", "left_anti")
+    of_others = remaining.groupBy("hash").applyInArrow(_copies_among, of_first.schema)
+    copies = materialize(of_first.union(of_others))
     return examples.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
+def _are_copies(n_shared: Column | int, n_together: Column | int) -> Column | bool:
+    """Judge two examples by how many shingles they share and how many both have, added up."""
+    return n_shared >= _COPY_SIMILARITY * (n_together - n_shared)
+
+
+def _copies_among(group: pa.Table) -> pa.Table:
+    """The `doc_id` of each example that is a copy of an earlier one which stays."""
+    group = group.sort_by("doc_id")
+    holders, sizes, is_copy = defaultdict(list), [], []
+    for row, value in enumerate(group["shingles"]):
+        shingles = value.as_py()
+        sizes.append(len(shingles))
+        shared = Counter(chain.from_iterable(holders.get(shingle, ()) for shingle in shingles))
+        is_copy.append(any(_are_copies(n, sizes[row] + sizes[kept]) for kept, n in shared.items()))
+        for shingle in () if is_copy[row] else shingles:
+            holders[shingle].append(row)
+    return group.select(["doc_id"]).filter(is_copy)
+
+
 def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
     """Weigh each term by the posterior chance that it is an insult and not an ordinary word.
 

@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from linkhealth.llm import queries
+from linkhealth.llm import queries, toxicity
 from linkhealth.llm.toxicity import ClauseMatcher, ToxicityModel, fit_toxicity, score_toxicity
 from linkhealth.llm.toxicity_grammar import clause_grammar
 from linkhealth.llm.transducers import Transducer
@@ -92,6 +92,17 @@ def test_new_insults_are_learned_but_not_the_words_of_a_copied_document(spark):
     assert [row.score >= 0.5 for row in scores] == [True, False, False]
 
 
+def test_only_true_copies_are_left_out_of_the_toxic_examples(spark):
+    passage = prose(999, 25)
+    distinct = [(n, f"{passage} {prose(n, 40)}") for n in range(60)]
+    copies = [(100 + n, text) for n, text in distinct]
+    copies += [(200 + n, f"{text.upper()} kalo") for n, text in distinct]
+    rows = [(doc_id, True, text.encode()) for doc_id, text in [*distinct, *copies, (300, "")]]
+    rows.append((301, False, distinct[0][1].encode()))
+    kept = toxicity._without_copies(frame(spark, rows, "doc_id long, toxic boolean, text binary"))
+    assert_rows(kept.select("doc_id"), [(n,) for n in (*range(60), 300, 301)])
+
+
 def test_without_labels_the_listed_vocabulary_serves(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert model.coefficients == ToxicityModel().coefficients
