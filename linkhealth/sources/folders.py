@@ -41,10 +41,6 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def visible_size(self) -> int:
-        """Like `size`, without the hidden entries of the folder."""
-        return sum((self / name).size() for name in self.names())
-
     def uri(self) -> str:
         """The absolute path with the scheme of its file system."""
         file_system, path = self._resolve()

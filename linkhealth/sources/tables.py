@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from linkhealth.sources import external
 from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
 
-# Whether an amending row takes the place of the older rows with its key.
-_SUPERSEDES = "supersedes"
-
-# Amendments are folded into a version once they reach this share of its size.
-_FOLD_SHARE = 0.25
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty."""
@@ -34,15 +28,13 @@ class VersionedTable:
     A job may read the table while it writes the next version, superseded rows cannot linger in
     old partitions, and a failed write changes nothing. Old versions are left in place.
 
-    A large version is not rewritten for a small change. The change goes to the version's
-    *amendments*, a table of the same kind in its hidden subfolder, which readers lay over it.
+    Every change writes a whole version, so a plain reader of its folder finds all current rows.
 
     Attributes:
         partition_by: Text columns, never null, that name the partition folders.
         file_format: The format of new versions. Each version is read in its own format.
         name: If given, a view of this name in the Spark catalog shows the current rows.
         key: The columns, never null, by which `upsert` replaces rows.
-        rewritable_bytes: A version up to this size is rewritten rather than amended.
     """
 
     root: Folder
@@ -51,7 +43,6 @@ class VersionedTable:
     file_format: FileFormat = PARQUET
     name: str | None = None
     key: Sequence[str] = ()
-    rewritable_bytes: int = 128 * 1024**2
 
     def current(self) -> Folder | None:
         """The folder that readers see; None until the first commit."""
@@ -66,8 +57,12 @@ class VersionedTable:
         version = self.current()
         if version is None:
             return no_rows(self.root.spark, self.schema)
-        rows, amendments = self.read_version(version), self._amendments(version)
-        return self._amended(rows, amendments.read()) if amendments.exists() else rows
+        if (version / "_amendments").exists():
+            raise OSError(
+                f"{version.path} keeps some of its rows in _amendments; store it whole with "
+                "table.replace(table.read()) in the release that wrote it"
+            )
+        return self.read_version(version)
 
     def read_version(self, version: Folder) -> DataFrame:
         """The rows that were written to one version or draft."""
@@ -91,9 +86,10 @@ class VersionedTable:
 
     def commit(self, draft: Folder) -> DataFrame:
         """Make a draft the current version and return its rows."""
-        shown = self._layers(self.name) if self.name else []
+        shown = self.current() if self.name else None
         draft.commit()
-        self._declare(shown)
+        if self.name:
+            self._declare(shown)
         return self.read_version(draft)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -106,63 +102,28 @@ class VersionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the existing ones as they are. Readers see all of them or none."""
-        self._amend(rows.select(*self.schema.names, F.lit(False).alias(_SUPERSEDES)))
+        self.replace(self.read().unionByName(rows.select(*self.schema.names)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Let rows take the place of all stored rows with their `key`, all at once."""
         if not self.key:
             raise ValueError(f"the table at {self.root.path} has no key")
-        self._amend(rows.select(*self.schema.names, F.lit(True).alias(_SUPERSEDES)))
-
-    def _amend(self, changes: DataFrame) -> None:
-        version = self.current()
-        if version is not None and (size := version.visible_size()) > self.rewritable_bytes:
-            amendments = self._amendments(version)
-            if not amendments.exists() or amendments.current().visible_size() < _FOLD_SHARE * size:
-                shown = self._layers(self.name) if self.name else []
-                amendments._amend(changes)
-                self._declare(shown)
-                return
-        self.replace(self._amended(self.read(), changes))
-
-    def _amendments(self, version: Folder) -> VersionedTable:
-        fields = [field for field in self.schema if field.name != _SUPERSEDES]
-        schema = StructType([StructField(_SUPERSEDES, BooleanType()), *fields])
-        return replace(self, root=version / "_amendments", schema=schema, name=None)
-
-    def _amended(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.key:
-            superseded = changes.where(_SUPERSEDES).select(*self.key)
-            rows = rows.join(superseded, list(self.key), "left_anti")
-        return rows.select(*self.schema.names).union(changes.select(*self.schema.names))
-
-    def _layers(self, name: str) -> list[external.ExternalTable]:
-        """The current version and then its amendments, each as a table with a name of its own."""
-        if (version := self.current()) is None:
-            return []
-        own_name = f"{name}__v{sha256(version.path.encode()).hexdigest()[:12]}"
-        layer = external.ExternalTable(
-            own_name, version, self.schema, self.partition_by, _format_of(version)
+        kept = self.read().join(rows.select(*self.key), list(self.key), "left_anti")
+        self.replace(kept.unionByName(rows.select(*self.schema.names)))
+
+    def _external(self, version: Folder) -> external.ExternalTable:
+        """One version as a table with a name of its own."""
+        name = f"{self.name}__v{sha256(version.path.encode()).hexdigest()[:12]}"
+        return external.ExternalTable(
+            name, version, self.schema, self.partition_by, _format_of(version)
         )
-        return [layer, *self._amendments(version)._layers(name)]
 
-    def _declare(self, shown: list[external.ExternalTable]) -> None:
+    def _declare(self, shown: Folder | None) -> None:
         """Point the view at the current rows. What it has `shown` stays for readers under way."""
-        if not self.name:
-            return
-        base, *amendments = layers = self._layers(self.name)
-        for layer in layers:
-            layer.declare()
-        query, columns = base.query(), ", ".join(self.schema.names)
-        for changes in (layer.query() for layer in amendments):
-            if self.key:
-                query = (
-                    f"SELECT {columns} FROM ({query}) ANTI JOIN ({changes} WHERE {_SUPERSEDES}) "
-                    f"USING ({', '.join(self.key)})"
-                )
-            query += f" UNION ALL SELECT {columns} FROM ({changes})"
-        external.point_view(self.root.spark, self.name, query)
-        in_use = {layer.name for layer in shown + layers}
+        table = self._external(self.current())
+        table.declare()
+        external.point_view(self.root.spark, self.name, table.query())
+        in_use = {table.name, self._external(shown).name} if shown else {table.name}
         external.forget_tables(self.root.spark, f"{self.name}__v", keep=in_use)
 
 
