@@ -60,7 +60,8 @@ def fetch_sitemaps(
     first = addresses.where(is_index_address(F.col("sitemap_url")))
     indexes = fetch(first, "index_documents")
     children = list_children(indexes, markers)
-    second = children.select("sitemap_url").distinct().join(first, "sitemap_url", "left_anti")
+    listed = children.select("sitemap_url").distinct()
+    second = store_once(listed.join(first, "sitemap_url", "left_anti"), folder / "child_addresses")
     documents = indexes.unionByName(fetch(second, "child_documents"))
 
     requests = first.withColumn("fetch_round", F.lit(1)).unionByName(

@@ -1,39 +1,56 @@
-"""Looking up many keys in a table whose rows are too large to be shuffled in vain."""
+"""Looking up many keys in a table that is too large to be shuffled in vain.
 
-from functools import reduce
+The wanted keys are aggregated into a blocked Bloom filter (Putze et al., "Cache-, Hash- and
+Space-Efficient Bloom Filters", 2007), with one row per block. It takes two bytes a key, so it can
+be broadcast long after the keys themselves cannot.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The Bloom filter has at most this many 64-bit words, however many keys there are. It stops 99%
-# of the unwanted rows with four million keys, and half of them with thirty million.
-_FILTER_WORDS = 1 << 20
+# Up to 33 million keys, the filter lets about one unwanted row in a thousand through. Then it
+# stops growing, and lets through one in a hundred at 50 million keys and half at 170 million.
+MAX_FILTER_BYTES = 64 * 1024**2
 
-# Where in a key's hash the numbers of its three bits are read.
-_BIT_NUMBER_SHIFTS = (40, 46, 52)
+# A key sets one bit in each 64-bit word of its block.
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 32
 
 
-def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `wanted`. Null keys occur nowhere.
+def look_up(
+    rows: DataFrame, wanted: DataFrame, *keys: str, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """The rows whose keys occur in `wanted`. Null keys occur nowhere.
 
-    If the keys are too many to broadcast, a Bloom filter of them drops most other rows where they
-    are read. The exact join follows either way, so the filter never changes the result.
+    `wanted` is read three times, so pass stored rows. The filter never changes the result.
     """
-    wanted = wanted.select(key)
-    candidates = rows if _will_be_broadcast(wanted) else _possibly_wanted(rows, wanted, key)
-    return candidates.join(wanted, key, "left_semi")
+    candidates = possibly_wanted(rows, wanted, *keys, max_filter_bytes=max_filter_bytes)
+    return candidates.join(wanted.select(*keys), list(keys), "left_semi").select(rows.columns)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def possibly_wanted(
+    rows: DataFrame, wanted: DataFrame, *keys: str, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """All rows whose keys occur in `wanted`, and few others. The rest never leave their scan.
 
-
-def _possibly_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    digest, one = F.xxhash64(key), F.lit(1).cast("long")
-    numbers = (F.shiftright(digest, shift).bitwiseAND(63) for shift in _BIT_NUMBER_SHIFTS)
-    bits = (F.call_function("shiftleft", one, number.cast("int")) for number in numbers)
-    word, mask = F.pmod(digest, _FILTER_WORDS), reduce(lambda a, b: a.bitwiseOR(b), bits)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    `wanted` is read twice: at once for its size, and then for its keys.
+    """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        raise TypeError(f"{keys} would hash differently, as their types differ between the sides")
+    most_blocks = max(max_filter_bytes // (8 * _WORDS_PER_BLOCK), 1)
+    n_blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, most_blocks)
+
+    digest = F.xxhash64(*keys)
+    hashes = {"_block": F.pmod(digest, F.lit(n_blocks)), "_bit_numbers": F.xxhash64(digest)}
+    bits = {
+        f"_word{word}": f"shiftleft(1L, int(shiftright(_bit_numbers, {6 * word}) & 63))"
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    blocks = (
+        wanted.withColumns(hashes)
+        .groupBy(F.col("_block").alias("_filled_block"))
+        .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
+    )
+    are_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+    passes = F.expr(f"_block = _filled_block AND {are_set}")
+    return rows.withColumns(hashes).join(F.broadcast(blocks), passes, "left_semi").drop(*hashes)

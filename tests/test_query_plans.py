@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linkhealth import queries
 from linkhealth.operators.matching import best_matches
 from linkhealth.operators.skew import skew_join
-from linkhealth.sources import lookup
+from linkhealth.sources.lookup import MAX_FILTER_BYTES, look_up, possibly_wanted
 from tests.comparison import assert_rows
-from tests.frames import final_plan
+from tests.frames import final_plan, frame
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -66,20 +66,38 @@ def test_each_sitemap_is_parsed_once_and_no_body_is_shuffled(spark, tiny_dir, co
     assert "StringEndsWith(sitemap_url" in plan and "StringContains(sitemap_url" in plan
 
 
-@pytest.mark.parametrize("filter_words, most_shuffled", [(1 << 20, 210), (1, 20_000)])
+@pytest.mark.parametrize("filter_bytes, most_shuffled", [(MAX_FILTER_BYTES, 210), (1, 20_000)])
 def test_unwanted_bodies_are_dropped_before_the_shuffle(
-    spark, configure, monkeypatch, filter_words, most_shuffled
+    spark, configure, filter_bytes, most_shuffled
 ):
-    monkeypatch.setattr(lookup, "_FILTER_WORDS", filter_words)
     documents = spark.range(20_000).selectExpr("string(id) AS url", "id AS body")
     wanted = spark.range(0, 20_000, 100).selectExpr("string(id) AS url")
-    assert "bit_or" not in final_plan(lookup.look_up(documents, wanted, "url"))
-
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    found = lookup.look_up(documents, wanted, "url")
-    assert re.search(r"Exchange hashpartitioning\(url.*\n.*BroadcastHashJoin", final_plan(found))
-    assert_rows(found, [(str(n), n) for n in range(0, 20_000, 100)])
-    assert lookup._possibly_wanted(documents, wanted, "url").count() <= most_shuffled
+    for threshold in ("10m", "-1"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        found = look_up(documents, wanted, "url", max_filter_bytes=filter_bytes)
+        assert "bit_or" in final_plan(found)
+        assert_rows(found, [(str(n), n) for n in range(0, 20_000, 100)])
+
+    shuffle_after_filter = r"Exchange hashpartitioning\(url.*\n(.*Project.*\n)?.*BroadcastHashJoin"
+    assert re.search(shuffle_after_filter, final_plan(found))
+    passing = possibly_wanted(documents, wanted, "url", max_filter_bytes=filter_bytes)
+    assert passing.count() <= most_shuffled
+
+
+@pytest.mark.parametrize("n_wanted", [0, 1_000, 2_000_000])
+def test_the_body_filter_grows_with_the_addresses(spark, n_wanted):
+    wanted, n_unwanted = spark.range(n_wanted), 500_000
+    n_passing = possibly_wanted(spark.range(n_wanted + n_unwanted), wanted, "id").count()
+    assert n_wanted <= n_passing <= n_wanted + 0.002 * n_unwanted
+
+
+def test_a_lookup_keeps_repeated_rows_and_matches_no_null(spark):
+    schema = "v int, a string, b string"
+    rows = [*[(1, "x", "y")] * 2, (2, "x", None), (3, None, "x"), (4, "", ""), (5, "y", "x")]
+    wanted = frame(spark, rows[:-1], schema)
+    assert_rows(look_up(frame(spark, rows, schema), wanted, "a", "b"), [*rows[:2], rows[4]])
+    with pytest.raises(TypeError, match="types differ"):
+        look_up(spark.range(1).toDF("v"), wanted, "v")
 
 
 def test_the_best_match_of_a_crowded_handle_needs_no_pairs(spark):
