@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkhealth import schemas
 from linkhealth.functions.preference import locale_rank
 from linkhealth.functions.urls import HTTPS_PREFIX
 from linkhealth.operators.health import classify_links
-from linkhealth.operators.matching import PRODUCT_KEY, all_matches, best_matches
-from linkhealth.operators.skew import lacking_key, top_k
+from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, all_matches, best_matches
+from linkhealth.operators.skew import having_key, lacking_key, top_k
 from linkhealth.settings import PREFERRED_LOCALES, RunSettings
+from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialize
 
 
@@ -32,11 +34,18 @@ def carried_repairs(new: DataFrame, existing: DataFrame) -> DataFrame:
 def unseen_matches(catalog: DataFrame, links: DataFrame, existing: DataFrame) -> DataFrame:
     """The `id, url` of all matches whose id and URL both occur in no existing row.
 
-    Products and links are filtered before they are paired, so blocked pairs are never made.
+    Products and links are filtered before they are paired, so blocked pairs are never made. The
+    existing rows are scanned, but only those that may block something are shuffled. `links` is
+    read several times.
     """
-    new_products = materialize(lacking_key(catalog, existing, "id"))
-    new_links = materialize(lacking_key(links, existing, "url"))
-    return all_matches(new_products, new_links)
+
+    def unseen(rows: DataFrame, key: str) -> DataFrame:
+        blocking = possibly_wanted(existing.select(key), rows, key)
+        return materialize(lacking_key(rows, blocking, key))
+
+    new_links = unseen(links.select(*schemas.LINKS.names), "url")
+    matching_products = materialize(having_key(catalog, new_links, *HANDLE_KEY))
+    return all_matches(unseen(matching_products, "id"), new_links)
 
 
 def best_repairs(repairs: DataFrame, locales: Sequence[str] = PREFERRED_LOCALES) -> DataFrame:

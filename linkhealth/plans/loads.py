@@ -81,7 +81,10 @@ def insert_new_links(
     settings: RunSettings,
     inherited: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the matches whose product and URL are both unpublished; return those rows."""
+    """Append the matches whose product and URL are both unpublished; return those rows.
+
+    The published files stay as they are, and a load that finds nothing new writes nothing.
+    """
     publication = workspace.publication
     if inherited is not None:
         publication.create_if_missing(inherited)

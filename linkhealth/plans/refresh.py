@@ -98,7 +98,7 @@ class Refresh:
         table = self._workspace.catalog
 
         def claim() -> Folder:
-            return self._folder / f"catalog-{table.current().path.rpartition('/')[2]}"
+            return self._folder / f"catalog-{table.current().name}"
 
         if table.exists() and claim().is_committed():
             return table.read()

@@ -1,14 +1,15 @@
 """Tables in the Spark catalog whose files belong to us, so that dropping one keeps its data."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET, FileFormat
+from linkhealth.sources.partitions import EMPTY_VALUE, Partition
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 
@@ -91,9 +92,21 @@ class ExternalTable:
         self.recover_partitions()
 
     def recover_partitions(self) -> None:
-        """Make partitions visible that were put into the folder without going through the table."""
+        """Make files visible that were put into the folder without going through the table."""
         if self.partition_by and self.folder.exists():
             self.folder.spark.catalog.recoverPartitions(self.name)
+        else:
+            self.folder.spark.catalog.refreshTable(self.name)
+
+    def add_partitions(self, folders: Mapping[Partition, Folder]) -> None:
+        """Register partitions that lie outside the table's own folder."""
+        clauses = []
+        for partition, folder in folders.items():
+            values = (_literal(value or EMPTY_VALUE) for value in partition)
+            spec = ", ".join(f"{name} = {value}" for name, value in zip(self.partition_by, values))
+            clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder.uri())}")
+        if clauses:
+            self.folder.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows through the table, binding columns by name."""
@@ -106,8 +119,9 @@ class ExternalTable:
 
     def query(self) -> str:
         """The statement behind `read`. Spark files an empty text partition under null."""
+        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         columns = (
-            f"coalesce(`{name}`, '') AS `{name}`" if name in self.partition_by else f"`{name}`"
+            f"coalesce(`{name}`, '') AS `{name}`" if name in texts else f"`{name}`"
             for name in self.schema.names
         )
         return f"SELECT {', '.join(columns)} FROM {self.name}"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         file_system, path = self._resolve()
@@ -60,6 +68,20 @@ class Folder:
         """Whether `commit` was called on this folder."""
         return (self / _COMMIT_MARKER).exists()
 
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small JSON value in a new file of the folder."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path, False)) as file:
+            file.write(json.dumps(value).encode())
+
+    def read_note(self, name: str) -> Any:
+        """The value that `write_note` kept; None if there is none."""
+        file_system, path = (self / name)._resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as file:
+            return json.loads(file.readAllBytes())
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that does not exist yet."""
         file_system, source = self._resolve()
@@ -73,16 +95,14 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def make_temporary(self) -> Callable[[], None]:
-        """Create this folder, which must be new, for as long as the Spark application lives.
+    def claim(self) -> Callable[[], None]:
+        """Take an unused path, and get the function that removes what the caller puts there.
 
-        Returns a function that removes it sooner.
+        This is the only way to remove anything, so no job can lose files that it did not make.
         """
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
 
         def remove() -> None:
             file_system.cancelDeleteOnExit(path)
@@ -90,6 +110,17 @@ class Folder:
 
         return remove
 
+    def make_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, for as long as the Spark application lives.
+
+        Returns a function that removes it sooner.
+        """
+        remove = self.claim()
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return remove
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -115,6 +146,11 @@ class Versions:
         versions = self._newest_first()
         return versions[0][1] if versions and not versions[0][1].is_committed() else None
 
+    def before(self, version: Folder) -> list[Folder]:
+        """All older folders, committed or not, newest first."""
+        folders = [folder for _, folder in self._newest_first()]
+        return folders[folders.index(version) + 1 :]
+
     def following(self, suffix: str = "") -> Folder:
         """The folder, not yet created, of the next version."""
         versions = self._newest_first()

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from secrets import randbelow
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -20,8 +21,14 @@ class FileFormat:
 
     def read(self, folder: Folder, schema: StructType) -> DataFrame:
         """Read the folder with a declared schema. Damaged files fail the job."""
-        reader = folder.spark.read.format(self.source).options(**self.read_options)
-        return reader.schema(schema).load(folder.path)
+        return self.read_together([folder], schema)
+
+    def read_together(
+        self, folders: Sequence[Folder], schema: StructType, **options: str
+    ) -> DataFrame:
+        """Read one or more folders in a single scan, with further options of Spark's reader."""
+        reader = folders[0].spark.read.format(self.source).options(**self.read_options)
+        return reader.options(**options).schema(schema).load([folder.path for folder in folders])
 
     def write(
         self,
@@ -35,6 +42,10 @@ class FileFormat:
             # Few files for small partitions, many tasks for a large one.
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.format(self.source).options(**self.write_options)
+        if append:
+            # All jobs of a folder otherwise share one place for pending files, so this one would
+            # commit the leftovers of an application that was killed while it appended.
+            writer = writer.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**30))
         writer.partitionBy(*partition_by).mode("append" if append else "error").save(folder.path)
 
 

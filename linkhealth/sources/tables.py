@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import dataclasses
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,17 @@ from pyspark.sql.types import StructType
 from linkhealth.sources import external
 from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import PARQUET, TABLE_FORMATS, FileFormat
+from linkhealth.sources.lookup import look_up
+from linkhealth.sources.partitions import (
+    Partition,
+    is_in,
+    partition_at,
+    partition_paths,
+    partitions_of,
+)
+
+# Lists the partitions that a version leaves where they are, as a metastore's locations would.
+_LOCATIONS = "_LOCATIONS"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -21,18 +33,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class VersionedTable:
     """A table whose content is the newest committed version folder under `root`.
 
     A job may read the table while it writes the next version, superseded rows cannot linger in
     old partitions, and a failed write changes nothing. Old versions are left in place.
 
-    Every change writes a whole version, so a plain reader of its folder finds all current rows.
+    A change costs what it changes: `replace` writes a whole version, `upsert` only the partitions
+    that it touches, and `append` only its own files. Each partition is always one folder of plain
+    files, so reading is a single scan that merges nothing.
 
     Attributes:
-        partition_by: Text columns, never null, that name the partition folders.
-        file_format: The format of new versions. Each version is read in its own format.
+        partition_by: Columns, never null, that name the partition folders.
+        file_format: The format in which `replace` writes. Other changes keep the stored format.
         name: If given, a view of this name in the Spark catalog shows the current rows.
         key: The columns, never null, by which `upsert` replaces rows.
     """
@@ -45,7 +59,7 @@ class VersionedTable:
     key: Sequence[str] = ()
 
     def current(self) -> Folder | None:
-        """The folder that readers see; None until the first commit."""
+        """The version that readers see; None until the first commit."""
         return Versions(self.root).current()
 
     def exists(self) -> bool:
@@ -55,20 +69,19 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. A missing table is empty; a damaged one fails."""
         version = self.current()
-        if version is None:
-            return no_rows(self.root.spark, self.schema)
-        if (version / "_amendments").exists():
-            raise OSError(
-                f"{version.path} keeps some of its rows in _amendments; store it whole with "
-                "table.replace(table.read()) in the release that wrote it"
-            )
-        return self.read_version(version)
+        return self.read_version(version) if version else no_rows(self.root.spark, self.schema)
 
     def read_version(self, version: Folder) -> DataFrame:
-        """The rows that were written to one version or draft."""
-        rows = _format_of(version).read(version, self.schema)
-        # Spark files an empty partition value under null.
-        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
+        """The rows of one version or draft."""
+        if version.read_note(_LOCATIONS):
+            return self._read_paths(self._paths(version).values())
+        return self._with_empty_values(_format_of(version).read(version, self.schema))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that `rows` belong to. No other file is listed."""
+        paths = self._paths(self.current())
+        wanted = partitions_of(rows, self.partition_by)
+        return self._read_paths([paths[partition] for partition in wanted & paths.keys()])
 
     def require(self) -> DataFrame:
         """Like `read`, for jobs that make no sense without the table."""
@@ -78,18 +91,14 @@ class VersionedTable:
 
     def draft(self, rows: DataFrame) -> Folder:
         """Write the next version without showing it to readers."""
-        if self.name:
-            external.require_replaceable(self.root.spark, self.name)
+        self._require_name()
         version = Versions(self.root).following(f".{self.file_format.name}")
         self.file_format.write(rows.select(*self.schema.names), version, self.partition_by)
         return version
 
     def commit(self, draft: Folder) -> DataFrame:
         """Make a draft the current version and return its rows."""
-        shown = self.current() if self.name else None
-        draft.commit()
-        if self.name:
-            self._declare(shown)
+        self._switch_to(draft)
         return self.read_version(draft)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -101,15 +110,113 @@ class VersionedTable:
         return self.read() if self.exists() else self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the existing ones as they are. Readers see all of them or none."""
-        self.replace(self.read().unionByName(rows.select(*self.schema.names)))
+        """Add files with these rows, which are read twice, beside the files of their partitions.
+
+        They appear when Spark commits the job. Without rows, nothing is written.
+        """
+        self._require_name()
+        version, targets = self.current(), partitions_of(rows, self.partition_by)
+        if not targets:
+            return
+        if version is None:
+            self._switch_to(self.draft(rows))
+            return
+        older, by_holder = _older_paths(version), defaultdict(list)
+        for partition in targets:
+            by_holder[self._holder(older.get(partition, version.name))].append(partition)
+        for holder, partitions in by_holder.items():
+            added = rows.where(is_in(partitions, self.partition_by)).select(*self.schema.names)
+            _format_of(holder).write(added, holder, self.partition_by, append=True)
+        if self.name:
+            self._declare(version)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Let rows take the place of all stored rows with their `key`, all at once."""
+    def next_version(self) -> Folder:
+        """The folder, not yet created, that the next `upsert` writes."""
+        version = self.current()
+        file_format = _format_of(version) if version else self.file_format
+        return Versions(self.root).following(f".{file_format.name}")
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Let rows take the place of all stored rows with their `key`, all at once.
+
+        The stored rows with a key of `removed` go in the same step. Only partitions that gain or
+        lose a row are rewritten. Finding them takes a scan of the key columns, unless the key
+        includes the partition columns. Both arguments are read several times.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.root.path} has no key")
-        kept = self.read().join(rows.select(*self.key), list(self.key), "left_anti")
-        self.replace(kept.unionByName(rows.select(*self.schema.names)))
+        self._require_name()
+        keys = rows.select(*self.key)
+        if removed is not None:
+            keys = keys.union(removed.select(*self.key))
+        touched = partitions_of(self._places(rows, keys), self.partition_by)
+        if not touched:
+            return
+
+        paths, version = self._paths(self.current()), self.next_version()
+        old = self._read_paths([paths.pop(partition) for partition in touched & paths.keys()])
+        kept = old.join(keys, list(self.key), "left_anti")
+        merged = rows.select(*self.schema.names).unionByName(kept)
+        _format_of(version).write(merged, version, self.partition_by)
+        if paths:
+            version.write_note(_LOCATIONS, sorted(paths.values()))
+        self._switch_to(version)
+
+    def unused_versions(self, since: Folder | None = None) -> list[Folder]:
+        """The folders that no version needs from `since` on, by default from the current one."""
+        since = since or self.current()
+        if since is None:
+            return []
+        holders = {self._holder(path) for path in _older_paths(since).values()}
+        return [folder for folder in Versions(self.root).before(since) if folder not in holders]
+
+    def _places(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The partition columns of the new rows, and of the stored rows that have the keys."""
+        if set(self.partition_by) <= set(self.key):
+            return keys
+        displaced = look_up(self.read(), keys, *self.key)
+        return displaced.select(*self.partition_by).union(rows.select(*self.partition_by))
+
+    def _paths(self, version: Folder | None) -> dict[Partition, str]:
+        """Where each partition of a version lies, relative to `root`."""
+        if version is None:
+            return {}
+        own = {partition_at(path): path for path in partition_paths(version, self.partition_by)}
+        return _older_paths(version) | own
+
+    def _holder(self, path: str) -> Folder:
+        return self.root / path.partition("/")[0]
+
+    def _read_paths(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.root.spark, self.schema)
+        # The second option lets partitions have different parents, the version folders.
+        rows = _format_of(self._holder(min(paths))).read_together(
+            [self.root / path for path in paths],
+            self.schema,
+            basePath=self.root.path,
+            ignoreInvalidPartitionPaths="true",
+        )
+        return self._with_empty_values(rows)
+
+    def _with_empty_values(self, rows: DataFrame) -> DataFrame:
+        """Spark files an empty partition value under null, and puts partition columns last."""
+        if not self.partition_by:
+            return rows
+        return rows.fillna("", list(self.partition_by)).select(*self.schema.names)
+
+    def _require_name(self) -> None:
+        if self.name:
+            external.require_replaceable(self.root.spark, self.name)
+
+    def _switch_to(self, version: Folder) -> None:
+        """Commit a version. The catalog keeps the one before it, for readers under way."""
+        shown = self.current() if self.name else None
+        version.commit()
+        if self.name:
+            self._declare(version)
+            in_use = {self._external(folder).name for folder in (version, shown) if folder}
+            external.forget_tables(self.root.spark, f"{self.name}__v", keep=in_use)
 
     def _external(self, version: Folder) -> external.ExternalTable:
         """One version as a table with a name of its own."""
@@ -118,19 +225,22 @@ class VersionedTable:
             name, version, self.schema, self.partition_by, _format_of(version)
         )
 
-    def _declare(self, shown: Folder | None) -> None:
-        """Point the view at the current rows. What it has `shown` stays for readers under way."""
-        table = self._external(self.current())
+    def _declare(self, version: Folder) -> None:
+        """Register all partitions of a version, and only then point the view at them."""
+        table, older = self._external(version), _older_paths(version)
         table.declare()
+        table.add_partitions({partition: self.root / path for partition, path in older.items()})
         external.point_view(self.root.spark, self.name, table.query())
-        in_use = {table.name, self._external(shown).name} if shown else {table.name}
-        external.forget_tables(self.root.spark, f"{self.name}__v", keep=in_use)
 
 
 def _format_of(version: Folder) -> FileFormat:
     return TABLE_FORMATS[version.path.rpartition(".")[2]]
 
 
+def _older_paths(version: Folder) -> dict[Partition, str]:
+    return {partition_at(path): path for path in version.read_note(_LOCATIONS) or ()}
+
+
 def store_once(rows: DataFrame, folder: Folder) -> DataFrame:
     """Store the rows in `folder` unless an earlier attempt did, and return the stored ones."""
     return VersionedTable(folder, rows.schema).create_if_missing(rows)

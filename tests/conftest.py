@@ -80,6 +80,13 @@ def workspace(folder) -> Workspace:
     return Workspace(folder)
 
 
+@pytest.fixture
+def named(workspace):
+    """The workspace with a database of its own."""
+    with workspace.declared() as declared:
+        yield declared
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkhealth.sources.folders import Folder
+
 
 def arrow_table(rows, schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -24,11 +26,10 @@ def write_parquet(path: Path, rows, schema: StructType) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
-def rows_scanned(result: DataFrame) -> int:
-    """Run a query and count the rows that its scans produced. Adaptive execution must be off."""
-    result.collect()
-    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+def data_files(folder: Folder) -> dict[Path, tuple[int, int]]:
+    """The size and the time of change of each file of rows below a folder."""
+    files = Path(folder.path).rglob("part-*")
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in files}
 
 
 def final_plan(result: DataFrame) -> str:
