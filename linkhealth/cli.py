@@ -25,6 +25,7 @@ from linkhealth.sources.scratch import new_folder
 from linkhealth.sources.web import LiveWeb
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
+from linkhealth.streaming.keyed import KeyedStream
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 
@@ -138,6 +139,8 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     if job_type is PublicationStream:
         catalog = workspace.catalog.require()
         job = PublicationStream(folder, catalog, workspace.publication, _settings(options))
+    elif issubclass(job_type, KeyedStream):
+        job = job_type(folder, name=workspace.qualified_name(options.name.replace("-", "_")))
     else:
         job = job_type(folder)
     job.follow(landing, options.interval)

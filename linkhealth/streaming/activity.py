@@ -1,107 +1,52 @@
 """How much the crawler saw of each shop in every look-back period."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from linkhealth import schemas
 from linkhealth.functions.dates import period_ends, utc_date
 from linkhealth.settings import LOOKBACK_DAYS
 from linkhealth.sources.folders import Folder
-from linkhealth.sources.scratch import materialized
-from linkhealth.streaming.job import StreamJob, thin_out_copies
-from linkhealth.streaming.upserts import UpsertTable
+from linkhealth.streaming.job import thin_out_copies
+from linkhealth.streaming.keyed import KeyedStream
 
-_PERIODS_PER_BLOCK = 64
 
-
-class RecentActivityStream(StreamJob):
+class RecentActivityStream(KeyedStream):
     """Counts each shop's distinct observations and products per period, exactly.
 
-    Spark's state store lets each observation through once. The periods in which a product has
-    been counted are kept as the bits of one number per block of 64 days, so a batch knows what it
-    adds to the counts without a row for every product and period.
+    Spark's state store lets each observation through once, and each product once per period. A
+    running count of what passes then needs no set, however large the shop. A batch rewrites only
+    the periods that its days fall into.
     """
 
     tables = ("product_details",)
-
-    def __init__(self, folder: Folder, lookback_days: int = LOOKBACK_DAYS) -> None:
-        super().__init__(folder)
+    result = "activity"
+    columns = "domain string, startdate date, enddate date, n_observations long, n_products long"
+    key = ("enddate", "domain")
+
+    def __init__(
+        self, folder: Folder, lookback_days: int = LOOKBACK_DAYS, name: str | None = None
+    ) -> None:
+        super().__init__(folder, name)
         self._lookback_days = lookback_days
-        counted = StructType.fromDDL("domain string, productid string, block long, periods long")
-        self._counted = UpsertTable(folder / "counted", counted, ("domain", "productid", "block"))
-        counts = StructType.fromDDL(
-            "domain string, startdate date, enddate date, n_observations long, n_products long"
-        )
-        self._counts = UpsertTable(folder / "activity", counts, ("domain", "enddate"))
 
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
+    def changes(self, observations: DataFrame) -> DataFrame:
         """Rows without a handle count too."""
         declared = observations.select(*schemas.OBSERVATIONS.names)
         usable = declared.dropna(subset=["domain", "productid", "createdat"])
         day = utc_date(F.col("createdat")).alias("day")
-        new = thin_out_copies(usable).distinct().select("domain", "productid", day)
-        return new.writeStream.foreachBatch(self._update)
-
-    def read(self) -> DataFrame:
-        """`domain, startdate, enddate, n_observations, n_products`."""
-        return self._counts.read()
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            materialized(batch, self.folder.spark) as observations,
-            materialized(self._newly_counted(observations, batch_id), self.folder.spark) as counted,
-        ):
-            self._counted.apply(counted, batch_id)
-            added = self._added_observations(observations)
-            parts = (
-                self._counts.lookup(added, before=batch_id)
-                .unionByName(added, allowMissingColumns=True)
-                .unionByName(_added_products(counted), allowMissingColumns=True)
-            )
-            counts = parts.groupBy(*self._counts.key).agg(
-                F.date_sub("enddate", self._lookback_days).alias("startdate"),
-                F.sum("n_observations").alias("n_observations"),
-                F.sum("n_products").alias("n_products"),
-            )
-            self._counts.apply(counts, batch_id)
+        each_enddate = F.explode(period_ends(F.col("day"), self._lookback_days)).alias("enddate")
 
-    def _each_enddate(self) -> Column:
-        return F.explode(period_ends(F.col("day"), self._lookback_days)).alias("enddate")
-
-    def _added_observations(self, observations: DataFrame) -> DataFrame:
-        daily = observations.groupBy("domain", "day").agg(F.count("*").alias("n_observations"))
-        return daily.select("domain", self._each_enddate(), "n_observations")
-
-    def _newly_counted(self, observations: DataFrame, batch_id: int) -> DataFrame:
-        """The blocks that gain bits, with all their `periods` and the `new_periods` among them."""
-        day_no = F.unix_date("enddate")
-        block = F.floor(day_no / _PERIODS_PER_BLOCK).alias("block")
-        place = F.pmod(day_no, _PERIODS_PER_BLOCK)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        seen = (
-            observations.select("domain", "productid", self._each_enddate())
-            .groupBy("domain", "productid", block)
-            .agg(F.bit_or(bit).alias("seen"))
-        )
-        known = F.zeroifnull("periods")
+        new_observations = thin_out_copies(usable).distinct().select("domain", day)
+        product_days = thin_out_copies(usable.select("domain", "productid", day))
+        new_products = product_days.select("domain", "productid", each_enddate).distinct()
         return (
-            seen.join(self._counted.lookup(seen, before=batch_id), list(self._counted.key), "left")
-            .withColumn("new_periods", F.col("seen").bitwiseAND(F.bitwise_not(known)))
-            .withColumn("periods", F.col("seen").bitwiseOR(known))
-            .where(F.col("new_periods") != 0)
-        )
-
-
-def _added_products(counted: DataFrame) -> DataFrame:
-    day_no = F.col("block") * _PERIODS_PER_BLOCK + F.col("bit")
-    return (
-        counted.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_PERIODS_PER_BLOCK - 1))))
-        .where(F.getbit("new_periods", "bit") == 1)
-        .select(
-            "domain",
-            F.date_from_unix_date(day_no.cast("int")).alias("enddate"),
-            F.lit(1).alias("n_products"),
+            new_observations.select("domain", each_enddate)
+            .unionByName(new_products, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(
+                F.count_if(F.isnull("productid")).alias("n_observations"),
+                F.count("productid").alias("n_products"),
+            )
+            .withColumn("startdate", F.date_sub("enddate", self._lookback_days))
         )
-    )

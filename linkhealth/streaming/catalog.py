@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from linkhealth import schemas
 from linkhealth.operators.catalog import build_catalog, complete_observations
-from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
 from linkhealth.streaming.job import StreamJob, thin_out_copies
-from linkhealth.streaming.upserts import UpsertTable
+from linkhealth.streaming.keyed import BUCKET, KeyedStream, bucket_of
 
 
 class CatalogStream(StreamJob):
@@ -31,36 +29,33 @@ class CatalogStream(StreamJob):
         return PARQUET.read(self.folder / "catalog", schemas.CATALOG)
 
 
-class LatestHandleStream(StreamJob):
-    """Keeps each product's newest handle, by time of observation and not of arrival."""
+class LatestHandleStream(KeyedStream):
+    """Keeps each product's newest handle, by time of observation and not of arrival.
 
-    tables = ("product_details",)
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        schema = StructType.fromDDL(
-            "domain string, productid string, producthandle string, "
-            "first_seen timestamp, last_seen timestamp, n_handles long"
-        )
-        self._handles = UpsertTable(folder / "latest_handles", schema, ("domain", "productid"))
+    The crawler delivers shop by shop, so the table is bucketed by shop.
+    """
 
-    def writer(self, observations: DataFrame) -> DataStreamWriter:
+    tables = ("product_details",)
+    result = "latest_handles"
+    columns = (
+        "domain string, productid string, producthandle string, "
+        f"first_seen timestamp, last_seen timestamp, n_handles long, {BUCKET} int"
+    )
+    key = (BUCKET, "domain", "productid")
+
+    def changes(self, observations: DataFrame) -> DataFrame:
         """Each new handle adds one extra row without a time. Counting those needs no set."""
         sightings = complete_observations(observations)
         debuts = thin_out_copies(sightings.drop("createdat")).distinct()
         newest = F.max(F.struct("createdat", "producthandle"))
-        products = (
+        return (
             sightings.unionByName(debuts, allowMissingColumns=True)
-            .groupBy(*self._handles.key)
+            .groupBy("domain", "productid")
             .agg(
                 newest["producthandle"].alias("producthandle"),
                 F.min("createdat").alias("first_seen"),
                 F.max("createdat").alias("last_seen"),
                 F.count_if(F.isnull("createdat")).alias("n_handles"),
             )
+            .withColumn(BUCKET, bucket_of("domain"))
         )
-        return products.writeStream.outputMode("update").foreachBatch(self._handles.apply)
-
-    def read(self) -> DataFrame:
-        """`domain, productid, producthandle, first_seen, last_seen, n_handles`."""
-        return self._handles.read()

@@ -1,7 +1,5 @@
 """Jobs on the streams of fetched sitemaps and harvested links."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +12,15 @@ from linkhealth.functions.urls import last_segment
 from linkhealth.operators.matching import HANDLE_KEY, best_handle_matches
 from linkhealth.operators.repairs import best_repairs, stamp
 from linkhealth.operators.sitemaps import named_like_children, parse_documents
+from linkhealth.operators.skew import having_key, lacking_key
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
-from linkhealth.sources.scratch import materialize, materialized
+from linkhealth.sources.lookup import possibly_wanted
+from linkhealth.sources.scratch import materialized
 from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.job import StreamJob
-from linkhealth.streaming.slots import in_slot_order, in_slots_of
-from linkhealth.streaming.upserts import UpsertTable
+from linkhealth.streaming.keyed import TableSink
 
 
 class SitemapLinkStream(StreamJob):
@@ -69,8 +68,11 @@ class PublicationStream(StreamJob):
     displaces its old row. From then on only a better link does, until the job is started with
     another run date, which begins a new load. No other job may write the publication meanwhile.
 
+    A batch rewrites the load's own partition and those from which it displaces a row. The load's
+    partition is also its memory of the best links so far.
+
     Args:
-        catalog: It is indexed by handle at each start, so that a batch reads only its own part.
+        catalog: A stored table. Each batch scans it, and shuffles only the rows that may match.
     """
 
     tables = ("shop_links",)
@@ -80,39 +82,49 @@ class PublicationStream(StreamJob):
     ) -> None:
         super().__init__(folder)
         self._catalog = catalog
-        self._publication = publication
         self._settings = settings
-        self._matches = UpsertTable(folder / "matches", schemas.REPAIRS, ("id",))
+        self._publication = TableSink(publication)
+        # Rows that had the load's dates before it began, and have not been matched since.
+        lookalikes = folder / "lookalikes" / settings.run_date.isoformat()
+        self._lookalikes = TableSink(VersionedTable(lookalikes, schemas.REPAIRS, key=("id",)))
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
-        """The job remembers its matches, to tell them from old rows with the same dates."""
+        """Prepare the publication for the load, unless an earlier start has done so."""
         compaction = self.folder / "compaction"
         if not compaction.is_committed():
-            self._publication.replace(best_repairs(self.read(), self._settings.locales))
+            self._publication.table.replace(best_repairs(self.read(), self._settings.locales))
             compaction.commit()
-        catalog = materialize(in_slot_order(self._catalog, HANDLE_KEY))
-        return links.writeStream.foreachBatch(partial(self._update, catalog))
+        self._lookalikes.table.create_if_missing(self._stamped_rows())
+        return links.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         """`id, url, startdate, enddate`."""
-        return self._publication.read()
-
-    def _update(self, catalog: DataFrame, links: DataFrame, batch_id: int) -> None:
-        spark, locales = self.folder.spark, self._settings.locales
-        matches = best_handle_matches(in_slots_of(catalog, links, HANDLE_KEY), links, locales)
-        with materialized(matches.select("id", "url"), spark) as offered:
-            held = self._matches.lookup(offered, before=batch_id)
-            held = held.where(F.col("enddate") == self._settings.run_date.isoformat())
-            best = F.min(F.struct(url_preference(F.col("url"), locales).alias("link"), "is_new"))
-            winners = (
-                offered.withColumn("is_new", F.lit(True))
-                .union(held.select("id", "url", F.lit(False)))
-                .groupBy("id")
-                .agg(best.alias("best"))
-                .where("best.is_new")
-                .select("id", "best.link.url")
-            )
-            with materialized(stamp(winners, self._settings), spark) as changes:
-                if not changes.isEmpty():
-                    self._publication.upsert(changes)
-                self._matches.apply(changes, batch_id)
+        return self._publication.table.read()
+
+    def _stamped_rows(self) -> DataFrame:
+        dates = stamp(self.folder.spark.range(1), self._settings)
+        return self._publication.table.read_partitions_of(dates)
+
+    def _update(self, links: DataFrame, batch_id: int) -> None:
+        spark, lookalikes = self.folder.spark, self._lookalikes.table.read()
+        catalog = possibly_wanted(self._catalog, links, *HANDLE_KEY)
+        matches = best_handle_matches(catalog, links, self._settings.locales).select("id", "url")
+        with materialized(matches, spark) as offered:
+            stamped = possibly_wanted(self._stamped_rows(), offered, "id")
+            held = lacking_key(stamped, lookalikes, "id")
+            with materialized(self._improvements(offered, held), spark) as changes:
+                self._publication.upsert(changes)
+                # If this step is lost, the replay merely publishes the same winners again.
+                confirmed = having_key(lookalikes, changes, "id")
+                self._lookalikes.upsert(confirmed.limit(0), removed=confirmed)
+
+    def _improvements(self, offered: DataFrame, held: DataFrame) -> DataFrame:
+        """Each product's best offered link, unless it holds one that is at least as good."""
+        link = url_preference(F.col("url"), self._settings.locales).alias("link")
+        winners = (
+            offered.withColumn("is_new", F.lit(True))
+            .union(held.select("id", "url", F.lit(False)))
+            .groupBy("id")
+            .agg(F.min(F.struct(link, "is_new")).alias("best"))
+        )
+        return stamp(winners.where("best.is_new").select("id", "best.link.url"), self._settings)

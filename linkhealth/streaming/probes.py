@@ -1,9 +1,7 @@
 """Jobs on the stream of probe outcomes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from linkhealth.functions.statuses import is_dead
 from linkhealth.functions.urls import last_segment
@@ -13,9 +11,10 @@ from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.operators.timelines import with_latest_mark
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
+from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialized
-from linkhealth.streaming.job import StreamJob, thin_out_copies
-from linkhealth.streaming.upserts import REMOVED, UpsertTable
+from linkhealth.streaming.job import thin_out_copies
+from linkhealth.streaming.keyed import BUCKET, KeyedStream, bucket_of, keyed_sink
 
 MIN_STREAK = 2
 
@@ -23,99 +22,86 @@ MIN_STREAK = 2
 ALERT_WINDOW_SECONDS = 168 * 60 * 60
 
 
-class ShopVoteStream(StreamJob):
+class ShopVoteStream(KeyedStream):
     """Keeps one verdict per shop and day. A late probe may reverse the verdict of its day."""
 
     tables = ("probe_log",)
+    result = "verdicts"
+    columns = "domain string, run_date date, n_sampled long, n_broken long, needs_repair boolean"
+    key = ("run_date", "domain")
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        schema = StructType.fromDDL(
-            "domain string, run_date date, n_sampled long, n_broken long, needs_repair boolean"
-        )
-        self._verdicts = UpsertTable(folder / "verdicts", schema, ("domain", "run_date"))
-
-    def writer(self, probe_log: DataFrame) -> DataStreamWriter:
-        """Only the verdicts that a batch touches are written."""
-        verdicts = daily_verdicts(thin_out_copies(probe_log))
-        return verdicts.writeStream.outputMode("update").foreachBatch(self._verdicts.apply)
+    def changes(self, probe_log: DataFrame) -> DataFrame:
+        """Spark's state store lets each probe through once, and holds the running votes."""
+        return daily_verdicts(thin_out_copies(probe_log))
 
-    def read(self) -> DataFrame:
-        """`domain, run_date, n_sampled, n_broken, needs_repair`."""
-        return self._verdicts.read()
 
-
-class DeadStreakStream(StreamJob):
+class DeadStreakStream(KeyedStream):
     """Lists the URLs whose latest probes, at least `MIN_STREAK` of them, were all dead.
 
-    A late alive probe can cut a streak anywhere, so each URL's last alive probe and the dead ones
-    after it are remembered. They are rows of a table, not one state value that could outgrow a
-    task, and anything older is dropped.
+    Spark's state store holds the last alive probe of every URL, and a healthy URL needs no more.
+    A late alive probe can cut a streak anywhere, so the dead probes after it are remembered too.
+    They are rows of a table beside the list, not one state value that could outgrow a task.
     """
 
     tables = ("probe_log",)
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        probe = StructType.fromDDL("probe_id long, url string, probedat timestamp, dead boolean")
-        self._open_probes = UpsertTable(
-            folder / "open_probes", probe, ("url", "probe_id"), lookup_key=("url",)
+    result = "streaks"
+    columns = f"url string, n_dead long, dead_since timestamp, last_alive timestamp, {BUCKET} int"
+    key = (BUCKET, "url")
+
+    def __init__(self, folder: Folder, name: str | None = None) -> None:
+        super().__init__(folder, name)
+        columns = f"url string, probe_id long, probedat timestamp, {BUCKET} int"
+        self._open_probes = keyed_sink(folder / "open_probes", columns, (*self.key, "probe_id"))
+
+    def changes(self, probe_log: DataFrame) -> DataFrame:
+        """The batch's dead probes, and a row without `probe_id` for every URL that it has."""
+        last_alive = F.max(F.when(~is_dead(), _position())).alias("last_alive")
+        dead_probes = probe_log.where(is_dead()).select("url", "probe_id", "probedat")
+        return (
+            probe_log.groupBy("url")
+            .agg(last_alive)
+            .unionByName(dead_probes, allowMissingColumns=True)
+            .withColumn(BUCKET, bucket_of("url"))
         )
-        streak = StructType.fromDDL(
-            "url string, n_dead long, dead_since timestamp, last_alive timestamp"
-        )
-        self._streaks = UpsertTable(folder / "streaks", streak, ("url",))
-
-    def writer(self, probe_log: DataFrame) -> DataStreamWriter:
-        """Each batch recomputes the streaks of the URLs in it."""
-        probes = probe_log.select("probe_id", "url", "probedat", is_dead().alias("dead"))
-        return probes.writeStream.foreachBatch(self._update)
 
-    def read(self) -> DataFrame:
-        """`url, n_dead, dead_since, last_alive`."""
-        return self._streaks.read()
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self._open_probes.lookup(batch.select("url"), before=batch_id)
-        probes = (
-            remembered.withColumn("is_known", F.lit(True))
-            .unionByName(batch.withColumn("is_known", F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_or("is_known").alias("is_known"))
-        )
-        position, dead = F.struct("probedat", "probe_id"), F.col("dead")
-        last_alive = probes.groupBy("url").agg(F.max(F.when(~dead, position)).alias("last_alive"))
-        is_open = F.coalesce(position >= F.col("last_alive"), F.lit(True))
-        with materialized(skew_join(probes, last_alive, "url"), self.folder.spark) as probes:
-            open_probes = probes.where(is_open)
-            streaks = open_probes.groupBy("url").agg(
-                F.count_if(dead).alias("n_dead"),
-                F.min(F.when(dead, F.col("probedat"))).alias("dead_since"),
+    def store(self, changes: DataFrame) -> None:
+        """Recount the batch's URLs. Closed probes go last, so that a replay still finds them."""
+        urls = changes.where(F.isnull("probe_id")).select("url", "last_alive")
+        known = self._open_probes.table.read_partitions_of(changes)
+        arrived = changes.where(F.isnotnull("probe_id")).select(known.columns)
+        probes = skew_join(possibly_wanted(known, urls, "url").union(arrived), urls, "url")
+
+        is_open = F.coalesce(_position() > F.col("last_alive"), F.lit(True))
+        is_listed = F.col("n_dead") >= MIN_STREAK
+        with materialized(probes.distinct(), self.folder.spark) as probes:
+            streaks = probes.groupBy(*self.key).agg(
+                F.count_if(is_open).alias("n_dead"),
+                F.min(F.when(is_open, F.col("probedat"))).alias("dead_since"),
                 F.max("last_alive.probedat").alias("last_alive"),
             )
-            self._streaks.apply(streaks.withColumn(REMOVED, F.col("n_dead") < MIN_STREAK), batch_id)
-            changed = probes.where(is_open != F.col("is_known"))
-            self._open_probes.apply(changed.withColumn(REMOVED, ~is_open), batch_id)
+            self._sink.upsert(streaks.where(is_listed), removed=streaks.where(~is_listed))
+            self._open_probes.upsert(probes.where(is_open), removed=probes.where(~is_open))
+
 
+def _position() -> Column:
+    """The order of a URL's probes."""
+    return F.struct("probedat", "probe_id")
 
-class DeadAfterCrawlStream(StreamJob):
+
+class DeadAfterCrawlStream(KeyedStream):
     """Alerts on dead probes whose handle the crawler saw in the week before.
 
-    Dead probes and sightings go into one table of evidence, partitioned by week. A batch redoes
-    the alerts of its own handles in its own and the following weeks with an as-of lookup, so a
-    busy handle never has its probes paired with its sightings.
+    Dead probes and sightings go into one table of evidence, partitioned by week like the alerts.
+    A batch redoes the alerts of its own handles in its own and the following weeks with an as-of
+    lookup, so a busy handle never has its probes paired with its sightings.
     """
 
     tables = ("probe_log", "product_details")
+    result = "alerts"
+    columns = "probe_id long, url string, probedat timestamp, last_seen timestamp, week long"
+    key = ("week", "probe_id")
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        schema = StructType.fromDDL(
-            "probe_id long, url string, probedat timestamp, last_seen timestamp"
-        )
-        self._alerts = UpsertTable(folder / "alerts", schema, ("probe_id",))
-
-    def writer(self, probe_log: DataFrame, observations: DataFrame) -> DataStreamWriter:
+    def changes(self, probe_log: DataFrame, observations: DataFrame) -> DataFrame:
         """A sighting is a row of evidence without a `probe_id`."""
         dead_probes = probe_log.where(is_dead()).select(
             "domain",
@@ -125,30 +111,32 @@ class DeadAfterCrawlStream(StreamJob):
             "url",
         )
         sightings = observations.select(*HANDLE_KEY, F.col("createdat").alias("at")).dropna()
-        evidence = (
+        return thin_out_copies(
             dead_probes.unionByName(sightings, allowMissingColumns=True)
             .where(F.col("producthandle") != "")
             .withColumn("week", F.floor(F.unix_seconds("at") / ALERT_WINDOW_SECONDS))
         )
-        return evidence.writeStream.foreachBatch(self._update)
 
-    def read(self) -> DataFrame:
-        """`probe_id, url, probedat, last_seen`."""
-        return self._alerts.read()
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch appends its evidence again. Repeated evidence changes no alert.
-        PARQUET.write(thin_out_copies(batch), self.folder / "evidence", ["week"], append=True)
-        weeks = {row.week for row in batch.select("week").distinct().collect()}
+    def store(self, changes: DataFrame) -> None:
+        """A replayed batch appends its evidence again. Repeated evidence changes no alert."""
+        PARQUET.write(changes, self.folder / "evidence", ["week"], append=True)
+        weeks = {row.week for row in changes.select("week").distinct().collect()}
         affected = weeks | {week + 1 for week in weeks}
         consulted = affected | {week - 1 for week in weeks}
 
-        evidence = PARQUET.read(self.folder / "evidence", batch.schema)
+        evidence = PARQUET.read(self.folder / "evidence", changes.schema)
         probes = evidence.where(F.isnotnull("probe_id") & F.col("week").isin(affected))
         sightings = evidence.where(F.isnull("probe_id") & F.col("week").isin(consulted))
-        touched = having_key(probes, batch, *HANDLE_KEY).distinct()
-        with materialized(touched, self.folder.spark) as stored:
-            self._alerts.apply(_recently_seen(stored, sightings), batch_id)
+        touched = having_key(probes, changes, *HANDLE_KEY).distinct()
+        with (
+            materialized(touched, self.folder.spark) as stored,
+            materialized(_recently_seen(stored, sightings), self.folder.spark) as alerts,
+        ):
+            self._sink.upsert(alerts)
+
+    def read(self) -> DataFrame:
+        """`probe_id, url, probedat, last_seen`."""
+        return super().read().drop("week")
 
 
 def _recently_seen(probes: DataFrame, sightings: DataFrame) -> DataFrame:

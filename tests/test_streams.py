@@ -5,7 +5,6 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkhealth import schemas
@@ -13,14 +12,15 @@ from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.inputs import TABLE_SCHEMAS
+from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
 from linkhealth.streaming.job import read_landing, thin_out_copies
+from linkhealth.streaming.keyed import TableSink
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
-from linkhealth.streaming.upserts import UpsertTable
 from tests.comparison import assert_rows, rows_of
-from tests.frames import frame, rows_scanned, write_parquet
+from tests.frames import data_files, final_plan, frame, write_parquet
 
 
 def day(number: int) -> datetime:
@@ -47,48 +47,86 @@ def deliver(spark, tmp_path):
     return deliver_and_run
 
 
-@pytest.fixture
-def deliver_with_crash(deliver, monkeypatch):
-    """Like `deliver`, but the job dies after its first write and has to replay the batch."""
-    apply = UpsertTable.apply
+@pytest.fixture(params=["before", "after"])
+def deliver_with_crash(request, deliver, monkeypatch):
+    """Like `deliver`, but the job dies just before or after a commit and replays the batch."""
+    commit = Folder.commit
+
+    def crash_and_recover(job, survived_commits=0, **tables):
+        commits = count()
 
-    def apply_and_die(table, changes, batch_id):
-        apply(table, changes, batch_id)
-        raise RuntimeError("power cut")
+        def commit_and_die(version):
+            is_fatal = next(commits) == survived_commits
+            if not is_fatal or request.param == "after":
+                commit(version)
+            if is_fatal:
+                raise RuntimeError("power cut")
 
-    def crash_and_recover(job, **tables):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(UpsertTable, "apply", apply_and_die)
+            patch.setattr(Folder, "commit", commit_and_die)
             deliver(job, **tables)
         return deliver(job)
 
     return crash_and_recover
 
 
-def test_an_upsert_table_gives_the_newest_rows_from_few_segments(spark, folder):
-    table = UpsertTable(folder, StructType.fromDDL("k string, v int"), ["k"])
-    batches = {
-        0: [("kept", 0, False), ("changed", 0, False), ("gone", 0, False)],
-        1: [("changed", 1, False), ("back", 1, False)],
-        3: [("back", None, True)],
-        4: [("changed", 3, False), ("gone", None, True), ("back", 3, False)],
-    }
-    for batch_id in (0, 1, 3, 3, 4, 4):
-        table.apply(frame(spark, batches[batch_id], "k string, v int, removed boolean"), batch_id)
+def sightings_of(shops: range, days: range) -> list[tuple]:
+    return [(f"shop{shop}", "1", "hat", day(n)) for shop in shops for n in days]
+
 
-    assert_rows(table.read(), [("kept", 0), ("changed", 3), ("back", 3)])
-    assert_rows(table.read(before=2), [("kept", 0), ("changed", 1), ("gone", 0), ("back", 1)])
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"4", "5"}
+def dead_probes_of(shops: range, days: range, first_id: int) -> list[tuple]:
+    rows = enumerate(sightings_of(shops, days), first_id)
+    return [(n, shop, f"{shop}/hat", at, 404, None, None) for n, (shop, _, _, at) in rows]
 
 
-def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, configure):
-    rows = spark.range(600_000).select(F.col("id").cast("string").alias("k"), "id")
-    table = UpsertTable(folder, rows.schema, ["k"])
-    table.apply(rows, 0)
-    configure({"spark.sql.adaptive.enabled": "false"})
-    found = table.lookup(frame(spark, [("77",)], "k string"), before=1)
-    assert rows_scanned(found) < 60_000
-    assert_rows(found, [("77", 77)])
+@pytest.mark.parametrize(
+    "job_type, n_rewritten",
+    [
+        (LatestHandleStream, 1),
+        (ShopVoteStream, 1),
+        (RecentActivityStream, 8),
+        (DeadStreakStream, 1),
+        (DeadAfterCrawlStream, 1),
+    ],
+)
+def test_a_small_batch_leaves_the_other_partitions_untouched(
+    spark, named, deliver, job_type, n_rewritten
+):
+    job = job_type(named.root, name=named.qualified_name("result"))
+
+    def send(shops, days, first_id):
+        tables = {
+            "product_details": sightings_of(shops, days),
+            "probe_log": dead_probes_of(shops, days, first_id),
+        }
+        return deliver(job, **{table: tables[table] for table in job.tables})
+
+    old = send(range(12), range(1, 29), first_id=0)
+    files = data_files(job.folder)
+    new = send(range(1), range(29, 30), first_id=1_000)
+
+    assert files.items() <= data_files(job.folder).items()
+    written = set(new.inputFiles()) - set(old.inputFiles())
+    assert len({Path(file).parent for file in written}) == n_rewritten < len(new.inputFiles()) / 3
+    assert rows_of(new) != rows_of(old)
+    assert "Exchange" not in final_plan(new)
+    assert rows_of(spark.table(named.qualified_name("result")).select(new.columns)) == rows_of(new)
+
+
+def test_a_sink_removes_only_superseded_versions_that_it_wrote(spark, folder):
+    schema = StructType.fromDDL("k string, v int")
+    table = VersionedTable(folder, schema, partition_by=["k"], key=["k"])
+    table.replace(frame(spark, [("busy", 0)], schema))
+    sink = TableSink(table, kept_versions=2)
+    for row in [("quiet", 1), ("busy", 2), ("busy", 3), ("busy", 4)]:
+        sink.upsert(frame(spark, [row], schema))
+    slow_reader = table.read()
+    sink.upsert(frame(spark, [], schema))
+    sink.upsert(frame(spark, [("busy", 5)], schema))
+
+    assert folder.names() == [f"v00000{number}.parquet" for number in (1, 2, 5, 6)]
+    assert_rows(slow_reader, [("quiet", 1), ("busy", 4)])
+    assert_rows(table.read(), [("quiet", 1), ("busy", 5)])
 
 
 def test_copies_are_thinned_out_without_losing_a_value(spark):
@@ -145,10 +183,19 @@ def test_a_late_alive_probe_shortens_a_streak_and_a_new_one_ends_it(
     assert_rows(deliver(job, probe_log=dead), [("a/hat", 3, day(2), None)])
     late = [probe(3, day(3), dead=False), probe(1, day(1), dead=True), *dead]
     assert_rows(deliver_with_crash(job, probe_log=late), [("a/hat", 2, day(4), day(3))])
-    assert deliver(job, probe_log=[probe(7, day(6), dead=False)]).isEmpty()
+    recovery = [probe(7, day(6), dead=False)]
+    assert deliver_with_crash(job, survived_commits=1, probe_log=recovery).isEmpty()
     assert deliver(job, probe_log=dead).isEmpty()
 
 
+def test_healthy_urls_are_remembered_without_writing_a_table(folder, deliver):
+    job = DeadStreakStream(folder)
+    deliver(job, probe_log=[probe(n, day(5), dead=False, url=f"a/{n}") for n in range(100)])
+    assert not data_files(folder)
+    dead = [probe(100 + n, day(n), dead=True, url="a/7") for n in (4, 6, 7)]
+    assert_rows(deliver(job, probe_log=dead), [("a/7", 2, day(6), day(5))])
+
+
 def test_an_alert_needs_a_sighting_in_the_week_before(folder, deliver, deliver_with_crash):
     job, tick = DeadAfterCrawlStream(folder), timedelta(microseconds=1)
 
@@ -186,15 +233,30 @@ def test_only_a_better_link_displaces_a_streamed_match(spark, folder, deliver, d
     job = PublicationStream(folder, catalog, publication, RunSettings(date(2024, 1, 30)))
     steps = [(deliver, None, None), (deliver_with_crash, "/us/en/hat", "/us/en/hat")]
     for send, url, held in [*steps, (deliver, "/a/hat", "/us/en/hat")]:
+        version = publication.current()
         table = send(job, shop_links=[(1, "a", url, "hat")])
         assert_rows(table, [("a_1", held, *stamp), untouched])
-        assert spark.read.parquet(publication.current().path).count() == 2
+    assert publication.current() == version
+    copies = Path(publication.root.path).glob(f"*/startdate={untouched[2]}")
+    assert {copy.parent.name for copy in copies} == {"v000001.parquet", "v000002.parquet"}
 
     next_week = PublicationStream(folder, catalog, publication, RunSettings(date(2024, 2, 6)))
     table = deliver(next_week, shop_links=[(2, "a", "/z/hat", "hat")])
     assert_rows(table, [("a_1", "/z/hat", "2024-01-30", "2024-02-06"), untouched])
 
 
+def test_a_first_match_survives_a_crash_beside_an_old_row_of_the_same_dates(
+    spark, folder, deliver, deliver_with_crash
+):
+    stamp, publication = ("2024-01-23", "2024-01-30"), Workspace(folder).publication
+    publication.replace(frame(spark, [("a_1", "/en-us/old", *stamp)], schemas.REPAIRS))
+    catalog = frame(spark, [("a_1", "hat", "a")], schemas.CATALOG)
+    job = PublicationStream(folder, catalog, publication, RunSettings(date(2024, 1, 30)))
+    deliver(job)
+    deliver_with_crash(job, shop_links=[(1, "a", "/b/hat", "hat")])
+    assert_rows(deliver(job, shop_links=[(2, "a", "/c/hat", "hat")]), [("a_1", "/b/hat", *stamp)])
+
+
 def test_readers_find_a_new_link_by_name_while_the_stream_runs(spark, workspace, tmp_path):
     landing, catalog = tmp_path / "landing", frame(spark, [("a_1", "hat", "a")], schemas.CATALOG)
     link = (1, "a", "new", "hat")
