@@ -2,51 +2,74 @@
 
 Spark's own XML functions cannot do this: `xpath` fails the job on one broken document, and
 `from_xml` accepts rubbish after the root element and loses the order between `sitemap` and `url`
-entries. The C parser of the standard library does it at about the speed of `from_xml`.
+entries. The C parser of the standard library reports tags as it meets them. No tree is built, so
+a document needs memory only for its body and its links.
 """
 
-from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from linkhealth import schemas
 
 SITEMAP_ENTRY = "sitemap"
 PAGE_ENTRY = "url"
 
+# The root element has depth 1.
+_ENTRY_DEPTH = 2
+_FIELD_DEPTH = 3
+
 
-def parse_entries(body: str | None) -> list[tuple[str, str]] | None:
-    """The `(kind, loc)` pairs of a document, in order; None unless it is well-formed XML."""
+def parse_entries(body: str | pa.Buffer | None) -> list[tuple[str, str]] | None:
+    """The `(kind, loc)` pairs of a text or its UTF-8, in order; None unless it is well-formed."""
     if body is None:
         return None
     # Without namespace processing a default namespace is just an attribute, and `image:loc`
-    # stays different from `loc`.
-    parser, tree = expat.ParserCreate(), TreeBuilder()
+    # stays different from `loc`. The text is decoded already, whatever its declaration says.
+    parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
-    parser.StartElementHandler = tree.start
-    parser.EndElementHandler = tree.end
-    parser.CharacterDataHandler = tree.data
+    entries, pieces, depth, kind = [], [], 0, None
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        nonlocal depth, kind
+        depth += 1
+        if depth == _ENTRY_DEPTH:
+            kind = tag if tag in (SITEMAP_ENTRY, PAGE_ENTRY) else None
+        elif depth == _FIELD_DEPTH and tag == "loc" and kind:
+            parser.CharacterDataHandler = pieces.append
+
+    def end(tag: str) -> None:
+        nonlocal depth
+        if depth == _FIELD_DEPTH and tag == "loc" and kind:
+            parser.CharacterDataHandler = None
+            entries.append((kind, "".join(pieces).strip()))
+            pieces.clear()
+        depth -= 1
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
     try:
         parser.Parse(body, True)
     except expat.ExpatError:
         return None
-    return [
-        (entry.tag, "".join(loc.itertext()).strip())
-        for entry in tree.close()
-        if entry.tag in (SITEMAP_ENTRY, PAGE_ENTRY)
-        for loc in entry.findall("loc")
-    ]
+    finally:
+        # The handlers refer to the parser. That cycle would keep its buffers and the links alive.
+        parser.StartElementHandler = parser.EndElementHandler = None
+    return entries
 
 
 def _parse_batch(bodies: pa.Array) -> pa.Array:
-    entry = pa.struct([("kind", pa.string()), ("loc", pa.string())])
-    return pa.array([parse_entries(body.as_py()) for body in bodies], pa.list_(entry))
+    """Bodies are parsed where Arrow holds them, and only one's links are Python objects at once."""
+    kind = to_arrow_type(schemas.SITEMAP_ENTRIES)
+    parsed = (pa.array([parse_entries(body.as_buffer())], kind) for body in bodies)
+    return pa.concat_arrays([pa.array([], kind), *parsed])
 
 
 def sitemap_entries(body: Column) -> Column:
     """`parse_entries` as a column of `array<struct<kind, loc>>`."""
-    return F.arrow_udf(_parse_batch, "array<struct<kind: string, loc: string>>")(body)
+    return F.arrow_udf(_parse_batch, schemas.SITEMAP_ENTRIES)(body)
 
 
 def locations(entries: Column, kind: str) -> Column:

@@ -1,6 +1,7 @@
 """Declared schemas of the tables that the jobs read and maintain."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     IntegerType,
@@ -45,7 +46,14 @@ DATED_CATALOG = _columns(
 PROBES = _columns(url=_TEXT, https_status=_INT, http_status=_INT)
 
 # Where a full address leads after redirects, or the reason why it leads nowhere.
-VISITS = _columns(url=_TEXT, failure=_TEXT, final_status=_INT, final_url=_TEXT)
+VISITS = _columns(
+    url=_TEXT,
+    failure=_TEXT,
+    final_status=_INT,
+    final_url=_TEXT,
+    n_redirects=_INT,
+    all_permanent=BooleanType(),
+)
 
 # The raw response to one request, before any redirect.
 RESPONSES = _columns(
@@ -66,6 +74,12 @@ PROBE_LOG = _columns(
 # The text received for a sitemap address, null if the fetch failed.
 DOCUMENTS = _columns(sitemap_url=_TEXT, body=_TEXT)
 
+# The addresses that a sitemap lists, and a fetched document together with them.
+SITEMAP_ENTRIES = ArrayType(_columns(kind=_TEXT, loc=_TEXT))
+PARSED_DOCUMENTS = _columns(
+    sitemap_url=_TEXT, body=_TEXT, entries=SITEMAP_ENTRIES, outcome=_TEXT, n_bytes=_LONG
+)
+
 # The link file that a harvest hands to the loading jobs.
 LINKS = _columns(domain=_TEXT, url=_TEXT, producthandle=_TEXT)
 
@@ -76,6 +90,9 @@ NUMBERED_LINKS = _columns(link_no=_LONG, domain=_TEXT, url=_TEXT, producthandle=
 REPAIRS = _columns(id=_TEXT, url=_TEXT, startdate=_TEXT, enddate=_TEXT)
 REPAIR_PARTITIONS = ("startdate", "enddate")
 
+# Repairs that were withdrawn because their page is gone, with the date of the run that did so.
+RETIRED_REPAIRS = StructType([*REPAIRS, StructField("retired_on", _TEXT)])
+
 # One recorded redirect answer.
 REDIRECT_HOPS = _columns(from_url=_TEXT, status=_INT, to_url=_TEXT)
 

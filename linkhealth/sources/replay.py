@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkhealth.functions.statuses import REDIRECT_STATUSES, is_error, needs_fallback
+from linkhealth.functions.statuses import REDIRECT_STATUSES, is_error, is_permanent, needs_fallback
 from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX
 from linkhealth.operators.skew import skew_join
 from linkhealth.sources.http_client import HttpPolicy
@@ -23,9 +23,10 @@ class ReplayedWeb:
 
     responses: DataFrame
     policy: HttpPolicy = HttpPolicy()
+    bucket_size: int | None = None
 
     def visit(self, addresses: DataFrame) -> DataFrame:
-        """`url` -> `url, failure, final_status, final_url`."""
+        """`url` -> the columns of `schemas.VISITS`."""
         return self._with_visit(addresses, F.col("url"), "visit").select("url", "visit.*")
 
     def probe(self, urls: DataFrame) -> DataFrame:
@@ -59,6 +60,8 @@ class ReplayedWeb:
             failure.alias("failure"),
             F.when(failure.isNull(), F.col("status")).alias("final_status"),
             F.when(failure.isNull(), F.col("last_address")).alias("final_url"),
+            F.when(failure.isNull(), F.col("n_redirects")).alias("n_redirects"),
+            F.when(failure.isNull(), F.col("n_temporary") == 0).alias("all_permanent"),
         )
         chains = skew_join(asked, self._chains, "address", "left")
         return chains.select(*rows.columns, visit.alias(name))
@@ -77,6 +80,8 @@ class ReplayedWeb:
         chains = single = self.responses.select(
             "address",
             F.zeroifnull("delay_ms").cast("long").alias("delay_ms"),
+            F.when(redirects, 1).otherwise(0).alias("n_redirects"),
+            F.when(redirects & ~is_permanent(F.col("status")), 1).otherwise(0).alias("n_temporary"),
             F.col("address").alias("last_address"),
             "status",
             F.when(redirects, _without_fragment(target)).alias("target"),
@@ -95,9 +100,11 @@ def _continued(chains: DataFrame, onward: DataFrame) -> DataFrame:
         F.when(F.isnull("target"), F.col(name)).otherwise(F.col("rest")[name]).alias(name)
         for name in ("last_address", "status", "target")
     )
-    delay = F.col("delay_ms") + F.zeroifnull("rest.delay_ms")
-    joined = skew_join(chains, rests, "target", "left")
-    return joined.select("address", delay.alias("delay_ms"), *ends)
+    totals = (
+        (F.col(name) + F.zeroifnull(F.col("rest")[name])).alias(name)
+        for name in ("delay_ms", "n_redirects", "n_temporary")
+    )
+    return skew_join(chains, rests, "target", "left").select("address", *totals, *ends)
 
 
 def _without_fragment(address: Column) -> Column:

@@ -27,7 +27,14 @@ _DOCUMENTS_PER_THREAD = 1
 
 
 class Web(Protocol):
-    """A source of answers. Its methods take distinct, non-null addresses."""
+    """A source of answers. Its methods take distinct, non-null addresses.
+
+    Attributes:
+        bucket_size: A stage stores its answers after about this many addresses, so a stop costs
+            no more requests than that. None suits a recording, which each bucket scans anew.
+    """
+
+    bucket_size: int | None
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """`url` -> `url, https_status, http_status`. HTTP is tried only where HTTPS fails."""
@@ -43,7 +50,7 @@ class VisitableWeb(Web, Protocol):
     """A source that can also tell where a full address leads."""
 
     def visit(self, addresses: DataFrame) -> DataFrame:
-        """`url` -> `url, failure, final_status, final_url`. Only a failure has no status."""
+        """`url` -> the columns of `schemas.VISITS`. Only a failure has no status."""
 
 
 class Recording(Protocol):
@@ -58,6 +65,7 @@ class RecordedWeb:
     """Replays a recording. An address that was not recorded gives no row."""
 
     recording: Recording
+    bucket_size: int | None = None
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """Look the URLs up, hiding HTTP answers that a probe would not have asked for."""
@@ -85,6 +93,7 @@ class LiveWeb:
         tasks: Number of tasks; the session's shuffle partitions by default. A lost task repeats
             its own requests, so more tasks mean cheaper retries.
         transport: Performs a single request.
+        bucket_size: See `Web`. Each bucket waits for its slowest address, so keep them large.
     """
 
     policy: HttpPolicy = HttpPolicy()
@@ -92,6 +101,7 @@ class LiveWeb:
     threads: int = 16
     tasks: int | None = None
     transport: Transport = open_public_url
+    bucket_size: int | None = 500_000
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """Request each URL over HTTPS and, if that fails, over HTTP."""
@@ -150,7 +160,7 @@ def _probe(client: HttpClient, url: str) -> dict:
 
 
 def _visit(client: HttpClient, url: str) -> dict:
-    return dict(zip(schemas.VISITS.names, (url, *client.visit(url))))
+    return {"url": url, **client.visit(url)._asdict()}
 
 
 def _fetch(client: HttpClient, address: str) -> dict:

@@ -1,10 +1,12 @@
 """The business rules, one case at a time."""
 
 import re
+import tracemalloc
 from datetime import UTC, date, datetime
 from itertools import product
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +180,23 @@ def test_hostile_entities_neither_explode_nor_read_files(tmp_path):
     (tmp_path / "private").write_text("private text")
     external = f'<!DOCTYPE a [<!ENTITY e SYSTEM "{(tmp_path / "private").as_uri()}">]>'
     assert parse_entries(f"{external}<a><url><loc>&e;</loc></url></a>") == [("url", "")]
+
+
+def test_a_body_is_read_as_utf8_whatever_it_declares():
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?><a><url><loc>caf\u00e9</loc></url></a>'
+    assert parse_entries(pa.py_buffer(body.encode())) == [("url", "caf\u00e9")]
+
+
+def test_a_sitemap_of_the_largest_size_needs_memory_only_for_its_links():
+    images = "<image:image><image:loc>https://cdn/\U0001f9e6.jpg</image:loc></image:image>" * 150
+    pages = (f"<url><loc>https://shop/products/{n}</loc>{images}</url>" for n in range(5_000))
+    body = pa.py_buffer(f"<urlset>{''.join(pages)}</urlset>".encode())
+    assert body.size > 50 * 1024**2
+    tracemalloc.start()
+    try:
+        entries = parse_entries(body)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert entries[-1] == ("url", "https://shop/products/4999") and len(entries) == 5_000
+    assert peak < 5 * 1024**2

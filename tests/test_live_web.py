@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkhealth import queries, schemas
 from linkhealth.settings import RunSettings
-from linkhealth.sources.http_client import HttpClient, HttpPolicy, open_public_url
+from linkhealth.sources.http_client import HttpClient, HttpPolicy, Visit, open_public_url
 from linkhealth.sources.inputs import TABLE_SCHEMAS
 from linkhealth.sources.replay import ReplayedWeb
 from linkhealth.sources.web import LiveWeb
@@ -89,6 +89,18 @@ def test_redirects_are_followed_up_to_the_limit(network):
     assert client().status(f"{SHOP}/nowhere") == 302
 
 
+def test_a_visit_tells_permanent_moves_from_passing_ones(network):
+    network.pages = {
+        "/sale": answer(302, Location="/old"),
+        "/old": answer(301, Location="/older"),
+        "/older": answer(308, Location="/new#top"),
+        "/new": answer(200),
+    }
+    ways = [(3, False), (2, True), (1, True), (0, True)]
+    visits = [client().visit(SHOP + path) for path in network.pages]
+    assert visits == [Visit(None, 200, f"{SHOP}/new", *way) for way in ways]
+
+
 @pytest.mark.parametrize("failure", [TimeoutError(), ConnectionResetError(), b"not http", b""])
 def test_a_failed_request_is_no_response(network, failure):
     network.pages["/"] = failure
@@ -148,10 +160,10 @@ def test_one_deadline_covers_dripping_headers_and_all_redirects(network):
     network.seconds_per_byte = 0.001
     network.pages = {"/drip": answer(200, Pad="x" * 9_000), "/loop": answer(302, Location="loop")}
     for path in network.pages:
-        assert client(deadline_seconds=0.3).visit(SHOP + path) == ("timeout", None, None)
+        assert client(deadline_seconds=0.3).visit(SHOP + path) == Visit("timeout")
     network.seconds_per_byte = 0
     paced = client(deadline_seconds=0.5, host_delay_seconds=0.1, max_redirects=7)
-    assert paced.visit(f"{SHOP}/loop") == ("too_many_redirects", None, None)
+    assert paced.visit(f"{SHOP}/loop") == Visit("too_many_redirects")
 
 
 def test_requests_are_paced_per_host(network, monkeypatch):
