@@ -1,28 +1,113 @@
 """The stages that ask the web.
 
 Each stores its answers before anything is decided from them. No later action or lost executor
-can then repeat a request or change a verdict, and a stage that finds its answers already stored
-asks nothing.
+can then repeat a request or change a verdict. Answers are stored bucket by bucket, and a stage
+that is started again on the same folder asks only for the buckets that it has not finished.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linkhealth import schemas
 from linkhealth.functions.urls import index_address, is_index_address
 from linkhealth.operators.health import distinct_urls
 from linkhealth.operators.sitemaps import list_children, list_links, parse_documents
 from linkhealth.settings import SITEMAP_MARKERS
 from linkhealth.sources.folders import Folder
-from linkhealth.sources.tables import store_once
-from linkhealth.sources.web import Web
+from linkhealth.sources.formats import PARQUET
+from linkhealth.sources.tables import VersionedTable, no_rows, store_once
+from linkhealth.sources.web import VisitableWeb, Web
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Requests:
+    """The requests of one stage, and how far they have come.
+
+    Addresses are dealt to buckets by their own hash and not their host's. So every bucket keeps
+    all tasks busy, and a large shop does not make one bucket far slower than the others.
+
+    Attributes:
+        addresses: One column of distinct addresses, none of them null.
+        ask: Turns addresses into answers with the columns of `schema`.
+        bucket_size: About this many addresses share a bucket; None puts all in one. The first
+            start stores the division, so the size may differ in a later one.
+    """
+
+    addresses: DataFrame
+    ask: Callable[[DataFrame], DataFrame]
+    schema: StructType
+    folder: Folder
+    bucket_size: int | None = None
+
+    def pending(self) -> list[str]:
+        """The buckets whose answers are not stored yet."""
+        return [bucket for bucket in self._buckets if not self._answers(bucket).exists()]
+
+    def answer(self, bucket: str) -> None:
+        """Make the requests of one pending bucket, and store the answers."""
+        stored = self._buckets[bucket]
+        addresses = PARQUET.read(stored, self.addresses.schema) if stored else self.addresses
+        self._answers(bucket).draft(self.ask(addresses)).commit()
+
+    def finish(self) -> DataFrame:
+        """Work off the pending buckets, and return the stored answers of all."""
+        pending = self.pending()
+        for n_done, bucket in enumerate(pending, len(self._buckets) - len(pending) + 1):
+            self.answer(bucket)
+            log.info("%s: %d of %d buckets", self.folder.name, n_done, len(self._buckets))
+        folders = [self._answers(bucket).current() for bucket in self._buckets]
+        return PARQUET.read_together(folders, self.schema)
+
+    def _answers(self, bucket: str) -> VersionedTable:
+        return VersionedTable(self.folder / "answers" / bucket, self.schema)
+
+    @cached_property
+    def _buckets(self) -> dict[str, Folder | None]:
+        """Where the addresses of each bucket are stored. Undivided addresses need no copy."""
+        schema = StructType(list(self.addresses.schema)).add("bucket", "integer")
+        division = VersionedTable(self.folder / "addresses", schema, ["bucket"])
+        if not division.exists():
+            if self.bucket_size is None or self._answers("all").exists():
+                return {"all": None}
+            n_buckets = ceil(self.addresses.count() / self.bucket_size)
+            if n_buckets <= 1:
+                return {"all": None}
+            bucket = F.pmod(F.hash(*self.addresses.columns), F.lit(n_buckets))
+            division.replace(self.addresses.withColumn("bucket", bucket))
+        stored = division.current()
+        return {name.partition("=")[2]: stored / name for name in stored.names()}
+
+
+def probe_requests(links: DataFrame, web: Web, folder: Folder) -> Requests:
+    """One probe for each distinct `url`."""
+    urls = distinct_urls(links)
+    return Requests(urls, web.probe, schemas.PROBES, folder / "probes", web.bucket_size)
 
 
 def probe(links: DataFrame, web: Web, folder: Folder) -> DataFrame:
     """Probe each distinct `url` once and return the stored `url, https_status, http_status`."""
-    return store_once(web.probe(distinct_urls(links)), folder / "probes")
+    return probe_requests(links, web, folder).finish()
+
+
+def visit(
+    links: DataFrame, web: VisitableWeb, folder: Folder, known: DataFrame | None = None
+) -> DataFrame:
+    """Follow each distinct full `url` to its end, and return the stored `schemas.VISITS`.
+
+    Visits that are already `known` are not repeated, and are part of the result.
+    """
+    known = no_rows(folder.spark, schemas.VISITS) if known is None else known
+    urls = distinct_urls(links).join(known, "url", "left_anti")
+    return Requests(urls, web.visit, schemas.VISITS, folder, web.bucket_size).finish().union(known)
 
 
 @dataclass(frozen=True)
@@ -50,19 +135,23 @@ def fetch_sitemaps(
 ) -> FetchedSitemaps:
     """Fetch each shop's index, then its children. `shops` has one row per `domain`."""
 
-    def fetch(addresses: DataFrame, table: str) -> DataFrame:
-        parsed, n_bytes = parse_documents(web.fetch(addresses)), F.octet_length("body").cast("long")
-        return store_once(parsed.withColumn("n_bytes", n_bytes), folder / table)
+    def fetch_and_parse(addresses: DataFrame) -> DataFrame:
+        n_bytes = F.octet_length("body").cast("long")
+        return parse_documents(web.fetch(addresses)).withColumn("n_bytes", n_bytes)
+
+    def fetch(addresses: DataFrame, stage: Folder) -> DataFrame:
+        schema = schemas.PARSED_DOCUMENTS
+        return Requests(addresses, fetch_and_parse, schema, stage, web.bucket_size).finish()
 
     # Besides dropping nulls, the filter carries over to a recording, which then need not shuffle
     # its large child documents to answer for the small indexes.
     addresses = shops.select(index_address(F.col("domain")).alias("sitemap_url"))
     first = addresses.where(is_index_address(F.col("sitemap_url")))
-    indexes = fetch(first, "index_documents")
+    indexes = fetch(first, folder / "index_documents")
     children = list_children(indexes, markers)
     listed = children.select("sitemap_url").distinct()
     second = store_once(listed.join(first, "sitemap_url", "left_anti"), folder / "child_addresses")
-    documents = indexes.unionByName(fetch(second, "child_documents"))
+    documents = indexes.unionByName(fetch(second, folder / "child_documents"))
 
     requests = first.withColumn("fetch_round", F.lit(1)).unionByName(
         second.withColumn("fetch_round", F.lit(2))
