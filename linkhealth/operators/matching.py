@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkhealth.functions.preference import best_url
 from linkhealth.functions.urls import last_segment, page_name, product_number, tidy_handle
 from linkhealth.operators.catalog import with_product_id
-from linkhealth.operators.skew import having_key, lacking_key, pair_join, skew_join
+from linkhealth.operators.skew import bucket_join, having_key, lacking_key, pair_join, skew_join
 from linkhealth.operators.substrings import first_link_containing
 from linkhealth.settings import PREFERRED_LOCALES
 from linkhealth.sources.scratch import materialize
@@ -38,7 +38,7 @@ def best_handle_matches(
     best = links.groupBy(*HANDLE_KEY).agg(
         best_url(F.col("url"), locales).alias("url"), F.count("*").alias("n_links")
     )
-    return skew_join(catalog, best, HANDLE_KEY)
+    return bucket_join(catalog, best, HANDLE_KEY)
 
 
 def best_matches(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth import schemas
@@ -10,20 +10,23 @@ from linkhealth.functions.preference import locale_rank
 from linkhealth.functions.urls import HTTPS_PREFIX
 from linkhealth.operators.health import classify_links
 from linkhealth.operators.matching import HANDLE_KEY, PRODUCT_KEY, all_matches, best_matches
-from linkhealth.operators.skew import having_key, lacking_key, top_k
+from linkhealth.operators.skew import bucket_join, lacking_key, top_k
 from linkhealth.settings import PREFERRED_LOCALES, RunSettings
 from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialize
 
 
+def run_dates(settings: RunSettings) -> dict[str, Column]:
+    """The run's `startdate` and `enddate`. They name the run and limit nothing."""
+    return {
+        "startdate": F.lit(settings.period_start.isoformat()),
+        "enddate": F.lit(settings.run_date.isoformat()),
+    }
+
+
 def stamp(matches: DataFrame, settings: RunSettings) -> DataFrame:
-    """Add the run's `startdate` and `enddate`. They name the run and limit nothing."""
-    return matches.withColumns(
-        {
-            "startdate": F.lit(settings.period_start.isoformat()),
-            "enddate": F.lit(settings.run_date.isoformat()),
-        }
-    )
+    """Add the `run_dates`."""
+    return matches.withColumns(run_dates(settings))
 
 
 def carried_repairs(new: DataFrame, existing: DataFrame) -> DataFrame:
@@ -44,7 +47,8 @@ def unseen_matches(catalog: DataFrame, links: DataFrame, existing: DataFrame) ->
         return materialize(lacking_key(rows, blocking, key))
 
     new_links = unseen(links.select(*schemas.LINKS.names), "url")
-    matching_products = materialize(having_key(catalog, new_links, *HANDLE_KEY))
+    handles = new_links.select(*HANDLE_KEY).distinct()
+    matching_products = materialize(bucket_join(catalog, handles, HANDLE_KEY))
     return all_matches(unseen(matching_products, "id"), new_links)
 
 

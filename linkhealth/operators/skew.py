@@ -16,6 +16,9 @@ SORTABLE_GROUP_ROWS = 100_000
 
 CELL = ("_left_slice", "_right_slice")
 
+# Marks the rows of a bucketed table that are too many for the task of their bucket.
+CROWDED = "is_crowded"
+
 # Up to this many hot keys are kept in memory. A longer list is stored as a table.
 _FEW_KEYS = 1_000
 
@@ -41,6 +44,20 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def bucket_join(stored: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `skew_join` that leaves the rows of a `BucketedTable` where they are.
+
+    `other` has one row per key, and is brought to the buckets. Only `CROWDED` rows are shuffled,
+    so that they can be split. Rows that come from any other table are all shuffled.
+    """
+    if CROWDED not in stored.columns:
+        return skew_join(stored, other, keys)
+    # Left to itself, Spark would shuffle whichever side has fewer partitions.
+    dealt = other.repartition(stored.schema[CROWDED].metadata["n_buckets"], *keys)
+    calm = stored.where(~F.col(CROWDED)).join(dealt, list(keys))
+    return calm.unionByName(skew_join(stored.where(CROWDED), other, keys)).drop(CROWDED)
+
+
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in `others`. Null keys occur nowhere."""
     return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi").select(rows.columns)

@@ -1,6 +1,5 @@
 """The weekly job: find broken shops, read their sitemaps, publish the best URL of each product."""
 
-import hashlib
 import logging
 from functools import cached_property, reduce
 
@@ -16,9 +15,8 @@ from linkhealth.plans.loads import previous_repairs, stage_best_matches
 from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import RunSettings
 from linkhealth.sources.delivery import Delivery
-from linkhealth.sources.folders import Folder, Versions
+from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import CSV
-from linkhealth.sources.identity import identity
 from linkhealth.sources.tables import no_rows, store_once
 from linkhealth.sources.web import Web
 
@@ -87,10 +85,8 @@ class Refresh:
         for delivery in self._deliveries.values():
             delivery.require_own()
 
-        job = f"{settings} {type(web).__name__} {identity(products, observations, *web.tables())}"
-        fingerprint = hashlib.sha256(job.encode()).hexdigest()
-        runs = Versions(workspace.root / "runs" / f"{settings.run_date}-{fingerprint[:12]}")
-        self._folder = runs.unfinished() or runs.following()
+        inputs = products, observations, *web.tables()
+        self._folder = workspace.open_run(type(web).__name__, settings, *inputs)
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -100,11 +96,10 @@ class Refresh:
         def claim() -> Folder:
             return self._folder / f"catalog-{table.current().name}"
 
-        if table.exists() and claim().is_committed():
-            return table.read()
-        rebuilt = table.replace(build_catalog(self._products, self._observations))
-        claim().commit()
-        return rebuilt
+        if not (table.exists() and claim().is_committed()):
+            table.replace(build_catalog(self._products, self._observations))
+            claim().commit()
+        return table.joinable()
 
     @cached_property
     def sample(self) -> DataFrame:

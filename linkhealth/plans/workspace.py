@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkhealth import schemas
+from linkhealth.operators.matching import HANDLE_KEY
+from linkhealth.settings import RunSettings
+from linkhealth.sources.bucketed import BucketedTable
 from linkhealth.sources.external import create_database, require_plain_name
-from linkhealth.sources.folders import Folder
+from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import CSV, PARQUET, FileFormat
+from linkhealth.sources.identity import identity
 from linkhealth.sources.scratch import new_folder
 from linkhealth.sources.tables import VersionedTable
 
@@ -25,15 +30,20 @@ class Workspace:
     Attributes:
         database: If given, every table is also declared in this database of the Spark catalog.
         publication_format: The file format in which repairs are published.
+        catalog_buckets: If given, the catalog is stored in this many buckets by handle, and loads
+            and streams join it without shuffling it. This needs a database.
     """
 
     root: Folder
     database: str | None = None
     publication_format: FileFormat = PARQUET
+    catalog_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.database is not None:
             require_plain_name(self.database)
+        elif self.catalog_buckets:
+            raise ValueError("a bucketed catalog needs a database")
 
     @classmethod
     def scratch(cls, spark: SparkSession, publication_format: FileFormat = PARQUET) -> Workspace:
@@ -70,9 +80,15 @@ class Workspace:
         return f"{self.database}.{table}"
 
     @property
-    def catalog(self) -> VersionedTable:
+    def catalog(self) -> BucketedTable:
         """Every handle of every known product."""
-        return self.table("product_catalog", schemas.CATALOG)
+        return BucketedTable(
+            self.root / "product_catalog",
+            schemas.CATALOG,
+            name=self.qualified_name("product_catalog"),
+            bucket_by=HANDLE_KEY,
+            n_buckets=self.catalog_buckets,
+        )
 
     @property
     def links(self) -> VersionedTable:
@@ -87,6 +103,21 @@ class Workspace:
         )
         return replace(table, key=("id",))
 
+    @property
+    def retired(self) -> VersionedTable:
+        """The archive of withdrawn repairs, partitioned by the date of their withdrawal."""
+        table = self.table("retired_urls", schemas.RETIRED_REPAIRS, ["retired_on"])
+        return replace(table, key=("retired_on", "id"))
+
+    def open_run(self, job: str, settings: RunSettings, *inputs: DataFrame) -> Folder:
+        """The folder for what a run stores on its way. The run commits it when it ends.
+
+        If the job's last run with the same settings and inputs did not end, this is its folder.
+        """
+        fingerprint = sha256(f"{settings} {job} {identity(*inputs)}".encode()).hexdigest()
+        runs = Versions(self.root / "runs" / f"{settings.run_date}-{fingerprint[:12]}")
+        return runs.unfinished() or runs.following()
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of this name by the rows, and return them as read back."""
         return self.table(name, rows.schema).replace(rows)

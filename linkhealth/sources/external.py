@@ -74,6 +74,8 @@ class ExternalTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
+    bucket_by: Sequence[str] = ()
+    n_buckets: int | None = None
 
     def __post_init__(self) -> None:
         require_plain_name(self.name)
@@ -84,9 +86,11 @@ class ExternalTable:
             f"{key} {_literal(value)}" for key, value in self.file_format.read_options.items()
         )
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        keys = ", ".join(self.bucket_by)
+        buckets = keys and f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.n_buckets} BUCKETS"
         self.folder.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING {self.file_format.source} OPTIONS ({options}) {partitions} "
+            f"USING {self.file_format.source} OPTIONS ({options}) {partitions} {buckets} "
             f"LOCATION {_literal(self.folder.uri())}"
         )
         self.recover_partitions()
@@ -115,14 +119,14 @@ class ExternalTable:
 
     def read(self) -> DataFrame:
         """The rows of the registered partitions."""
-        return self.folder.spark.sql(self.query())
+        return self.folder.spark.sql(self.query(self.schema.names))
 
-    def query(self) -> str:
-        """The statement behind `read`. Spark files an empty text partition under null."""
+    def query(self, names: Sequence[str]) -> str:
+        """A statement that reads these columns. Spark files an empty text partition under null."""
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         columns = (
             f"coalesce(`{name}`, '') AS `{name}`" if name in texts else f"`{name}`"
-            for name in self.schema.names
+            for name in names
         )
         return f"SELECT {', '.join(columns)} FROM {self.name}"
 

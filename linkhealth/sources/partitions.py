@@ -1,4 +1,4 @@
-"""The partition folders of a table, named `<column>=<value>/…` as Spark writes them."""
+"""The partition folders of a table, named `<column>=<value>/\u2026` as Spark writes them."""
 
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote

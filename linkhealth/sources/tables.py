@@ -93,7 +93,7 @@ class VersionedTable:
         """Write the next version without showing it to readers."""
         self._require_name()
         version = Versions(self.root).following(f".{self.file_format.name}")
-        self.file_format.write(rows.select(*self.schema.names), version, self.partition_by)
+        self._write(rows.select(*self.schema.names), version)
         return version
 
     def commit(self, draft: Folder) -> DataFrame:
@@ -156,8 +156,7 @@ class VersionedTable:
         paths, version = self._paths(self.current()), self.next_version()
         old = self._read_paths([paths.pop(partition) for partition in touched & paths.keys()])
         kept = old.join(keys, list(self.key), "left_anti")
-        merged = rows.select(*self.schema.names).unionByName(kept)
-        _format_of(version).write(merged, version, self.partition_by)
+        self._write(rows.select(*self.schema.names).unionByName(kept), version)
         if paths:
             version.write_note(_LOCATIONS, sorted(paths.values()))
         self._switch_to(version)
@@ -170,6 +169,9 @@ class VersionedTable:
         holders = {self._holder(path) for path in _older_paths(since).values()}
         return [folder for folder in Versions(self.root).before(since) if folder not in holders]
 
+    def _write(self, rows: DataFrame, version: Folder) -> None:
+        _format_of(version).write(rows, version, self.partition_by)
+
     def _places(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The partition columns of the new rows, and of the stored rows that have the keys."""
         if set(self.partition_by) <= set(self.key):
@@ -230,7 +232,7 @@ class VersionedTable:
         table, older = self._external(version), _older_paths(version)
         table.declare()
         table.add_partitions({partition: self.root / path for partition, path in older.items()})
-        external.point_view(self.root.spark, self.name, table.query())
+        external.point_view(self.root.spark, self.name, table.query(self.schema.names))
 
 
 def _format_of(version: Folder) -> FileFormat:
