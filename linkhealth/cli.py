@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkhealth import queries
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.plans import loads
+from linkhealth.plans.healing import heal_publication
 from linkhealth.plans.refresh import STAGES, Refresh
-from linkhealth.plans.verification import verify_repairs
+from linkhealth.plans.verification import find_soft_dead_links, verify_repairs
 from linkhealth.plans.workspace import Workspace
 from linkhealth.reports.repairs import partition_sizes
 from linkhealth.settings import RunSettings
@@ -21,7 +22,7 @@ from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import TABLE_FORMATS
 from linkhealth.sources.http_client import HttpPolicy
 from linkhealth.sources.inputs import TABLE_SCHEMAS, Inputs
-from linkhealth.sources.scratch import new_folder
+from linkhealth.sources.link_files import read_link_file
 from linkhealth.sources.web import LiveWeb
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
@@ -98,19 +99,48 @@ def _weekly_job(spark: SparkSession, options: Options) -> Refresh:
 
 def _verify(spark: SparkSession, options: Options) -> DataFrame:
     """Request every published URL and store whether it fixes or harms its product."""
+    effects = _checked_on_the_web(spark, options, verify_repairs, "repair_effects")
+    return effects.groupBy("effect").count()
+
+
+def _soft_dead(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the product links that a shop forwards to a page that is no product."""
+    links = _checked_on_the_web(spark, options, find_soft_dead_links, "soft_dead_links")
+    return links.groupBy("origin").count()
+
+
+def _checked_on_the_web(
+    spark: SparkSession, options: Options, check: Callable[..., DataFrame], table: str
+) -> DataFrame:
     inputs, workspace = _inputs(spark, options), _workspace(spark, options)
     web = _live_web(options) if options.live else inputs.replayed_web
-    published = workspace.publication.require()
-    effects = verify_repairs(published, inputs.products, web, new_folder(spark))
-    return workspace.store("repair_effects", effects).groupBy("effect").count()
+    checked = workspace.publication.require(), inputs.products
+    job, settings = f"{table} {type(web).__name__}", RunSettings(options.run_date)
+    run_folder = workspace.open_run(job, settings, *checked, *web.tables())
+    findings = workspace.store(table, check(*checked, web, run_folder))
+    run_folder.commit()
+    return findings
+
+
+def _heal(spark: SparkSession, options: Options) -> DataFrame:
+    """Adopt permanent moves of published URLs, replace dead ones and retire those that are gone."""
+    inputs, workspace = _inputs(spark, options), _workspace(spark, options)
+    webs = [_live_web(options)] * 2 if options.live else [inputs.replayed_web, inputs.recorded_web]
+    catalog = build_catalog(inputs.products, inputs.observations)
+    return heal_publication(workspace, catalog, *webs, _settings(options)).groupBy("action").count()
 
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Match stored links to products and bring them into the publication."""
     inputs, workspace = _inputs(spark, options), _workspace(spark, options)
-    links = inputs.links if inputs.has("shop_links") else workspace.links.require()
+    if options.link_file:
+        links = read_link_file(Folder(spark, options.link_file), options.line_breaks)
+    else:
+        links = inputs.links if inputs.has("shop_links") else workspace.links.require()
     inherited = _inherited(inputs)
-    catalog = workspace.catalog.replace(build_catalog(inputs.products, inputs.observations))
+    if not options.stored_catalog:
+        workspace.catalog.replace(build_catalog(inputs.products, inputs.observations))
+    catalog = workspace.catalog.joinable()
     load = loads.insert_new_links if options.insert_only else loads.upsert_links
     return _rows_per_run(load(workspace, catalog, links, _settings(options), inherited))
 
@@ -137,7 +167,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     workspace, landing = _workspace(spark, options), Folder(spark, options.landing)
     job_type, folder = _STREAMS[options.name], workspace.root / "streams" / options.name
     if job_type is PublicationStream:
-        catalog = workspace.catalog.require()
+        catalog = workspace.catalog.joinable()
         job = PublicationStream(folder, catalog, workspace.publication, _settings(options))
     elif issubclass(job_type, KeyedStream):
         job = job_type(folder, name=workspace.qualified_name(options.name.replace("-", "_")))
@@ -168,7 +198,7 @@ def _inherited(inputs: Inputs) -> DataFrame | None:
 
 def _workspace(spark: SparkSession, options: Options) -> Workspace:
     root = Folder(spark, options.workspace)
-    return Workspace(root, options.database, TABLE_FORMATS[options.format])
+    return Workspace(root, options.database, TABLE_FORMATS[options.format], options.catalog_buckets)
 
 
 def _settings(options: Options) -> RunSettings:
@@ -177,7 +207,7 @@ def _settings(options: Options) -> RunSettings:
 
 def _live_web(options: Options) -> LiveWeb:
     policy = HttpPolicy(options.timeout, options.deadline, host_delay_seconds=options.host_delay)
-    return LiveWeb(policy, lanes_per_host=options.lanes_per_host)
+    return LiveWeb(policy, lanes_per_host=options.lanes_per_host, bucket_size=options.bucket_size)
 
 
 def _rows_per_run(repairs: DataFrame) -> DataFrame:
@@ -225,8 +255,19 @@ def _parser() -> argparse.ArgumentParser:
     ):
         live.add_argument(flag, type=_positive(float), default=default, help=meaning)
     live.add_argument("--lanes-per-host", type=_positive(int), default=LiveWeb.lanes_per_host)
+    live.add_argument(
+        "--bucket-size",
+        type=_positive(int),
+        default=LiveWeb.bucket_size,
+        help="addresses after which the answers are stored, and so the most that a stop repeats",
+    )
     workspace.add_argument("--workspace", required=True, help="folder of the job's own tables")
     workspace.add_argument("--database", help="also declare the tables in this Spark database")
+    workspace.add_argument(
+        "--catalog-buckets",
+        type=_positive(int),
+        help="store a rebuilt catalog in this many buckets, for joins without a shuffle of it",
+    )
     file_format.add_argument(
         "--format", choices=TABLE_FORMATS, default="parquet", help="of the publication or output"
     )
@@ -255,10 +296,19 @@ def _parser() -> argparse.ArgumentParser:
     harvest.set_defaults(format="parquet", deliver_publication=None)
     for command in (refresh, harvest):
         command.add_argument("--deliver-links", help="fixed folder for a copy of the link CSV")
-    add("verify", _verify, inputs, workspace, web).set_defaults(format="parquet")
+    for name, check in (("verify", _verify), ("soft-dead", _soft_dead)):
+        add(name, check, inputs, workspace, run_choices, web).set_defaults(format="parquet")
+    add("heal", _heal, inputs, workspace, run_choices, web).set_defaults(format="parquet")
 
     load = add("load", _load, inputs, workspace, file_format, run_choices)
     load.add_argument("--insert-only", action="store_true", help="add only new products and URLs")
+    load.add_argument("--stored-catalog", action="store_true", help="do not rebuild the catalog")
+    load.add_argument("--link-file", help="take the links from this CSV file or folder")
+    load.add_argument(
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether fields of the link file hold any; saying so saves a pass over it",
+    )
     add("compact", _compact, workspace, file_format)
     add("ingest-links", _ingest_links, files, workspace, file_format)
     add("import-legacy", _import_legacy, files, workspace, file_format)

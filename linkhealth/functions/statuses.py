@@ -50,6 +50,13 @@ def probe_outcome() -> Column:
     )
 
 
+def visit_outcome() -> Column:
+    """How the visit of a `url` ended: `no_url`, its `failure`, `not_found`, `error` or `ok`."""
+    status = F.col("final_status")
+    answer = F.when(status == NOT_FOUND, "not_found").when(is_error(status), "error")
+    return F.coalesce(F.when(F.isnull("url"), "no_url"), "failure", answer, F.lit("ok"))
+
+
 def at_least_half(part: Column, whole: Column) -> Column:
     """The threshold of a shop's vote: a tie is enough."""
     return 2 * part >= whole

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkhealth.functions.statuses import NOT_FOUND, is_error
-from linkhealth.operators.health import classify_links, distinct_urls
+from linkhealth.functions.statuses import visit_outcome
+from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX, is_product_page
+from linkhealth.operators.health import classify_links
 from linkhealth.operators.repairs import best_repairs
 from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.plans import crawl
@@ -26,7 +27,7 @@ def verify_repairs(
     Each distinct URL is requested once, and the answers are stored in `folder`.
     """
     repairs = store_once(best_repairs(published).select("id", "url"), folder / "repairs")
-    visits = store_once(web.visit(distinct_urls(repairs)), folder / "visits")
+    visits = crawl.visit(repairs, web, folder / "visits")
     crawled = having_key(products.select("id", "url"), repairs, "id")
     verdicts = (
         classify_links(crawled, crawl.probe(crawled, web, folder))
@@ -34,9 +35,7 @@ def verify_repairs(
         .agg(F.every("is_broken").alias("crawled_dead"))
     )
 
-    status, was_dead = F.col("final_status"), F.col("crawled_dead")
-    answer = F.when(status == NOT_FOUND, "not_found").when(is_error(status), "error")
-    outcome = F.coalesce(F.when(F.isnull("url"), "no_url"), "failure", answer, F.lit("ok"))
+    outcome, was_dead = visit_outcome(), F.col("crawled_dead")
     effect = (
         F.when(was_dead.isNull() | outcome.isin("no_url", "error"), "unknown")
         .when(outcome == "ok", F.when(was_dead, "fixed").otherwise("needless"))
@@ -48,3 +47,35 @@ def verify_repairs(
         .withColumns({"outcome": outcome, "effect": effect})
         .select("id", "url", "outcome", "final_status", "final_url", "crawled_dead", "effect")
     )
+
+
+def find_soft_dead_links(
+    published: DataFrame, products: DataFrame, web: VisitableWeb, folder: Folder
+) -> DataFrame:
+    """The product links that seem to work, but end on a page that is no product.
+
+    Returns `origin, url, final_url, n_redirects, n_sharing` for `crawled` URLs and for each
+    product's best `published` one. As in a probe, a crawled URL is tried over HTTP if HTTPS fails.
+    `n_sharing` counts the links that end on the same page, which gives catch-all pages away.
+    """
+
+    def product_links(rows: DataFrame, origin: str, prefix: str) -> DataFrame:
+        urls = rows.select("url").where(is_product_page(F.col("url"))).distinct()
+        return urls.select(F.lit(origin), "url", F.concat(F.lit(prefix), "url"))
+
+    both = product_links(products, "crawled", HTTPS_PREFIX).union(
+        product_links(best_repairs(published), "published", "")
+    )
+    links = store_once(both.toDF("origin", "link", "url"), folder / "links")
+    works = visit_outcome() == "ok"
+    visits = crawl.visit(links, web, folder / "visits")
+    failed = having_key(links.where(F.col("origin") == "crawled"), visits.where(~works), "url")
+    fallbacks = failed.withColumn("url", F.concat(F.lit(HTTP_PREFIX), "link"))
+    visits = crawl.visit(fallbacks, web, folder / "fallback_visits", known=visits)
+
+    astray = visits.where(works & ~is_product_page(F.col("final_url")))
+    found = store_once(links.union(fallbacks).join(astray, "url"), folder / "found")
+    sharing = found.groupBy("final_url").agg(F.count("*").alias("n_sharing"))
+    return skew_join(found, sharing, "final_url").select(
+        "origin", F.col("link").alias("url"), "final_url", "n_redirects", "n_sharing"
+    )

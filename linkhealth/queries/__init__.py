@@ -26,6 +26,7 @@ from linkhealth.queries.health import (
     find_broken_shops,
     probe_outcome_report,
     probe_urls,
+    probe_urls_restart,
     sample_size_accuracy,
     sample_urls,
     sampled_link_verdicts,
@@ -59,6 +60,7 @@ from linkhealth.queries.publication import (
 from linkhealth.queries.redirects import redirect_repair, resolve_redirects, shop_migration_groups
 from linkhealth.queries.refresh import (
     harvest_shop_links,
+    load_harvested_links,
     weekly_refresh,
     weekly_refresh_first_run,
     weekly_refresh_live,
@@ -66,10 +68,12 @@ from linkhealth.queries.refresh import (
     weekly_refresh_restart,
 )
 from linkhealth.queries.repairs import (
+    heal_published_urls,
     publication_changes,
     repair_coverage,
     repair_dead_links_only,
     shared_url_conflicts,
+    soft_dead_links,
     stale_repairs,
     time_to_repair,
     unrepaired_products,
@@ -112,8 +116,10 @@ __all__ = [
     "handle_history",
     "handle_rename_waves",
     "harvest_shop_links",
+    "heal_published_urls",
     "learn_link_matcher",
     "learn_url_rewrites",
+    "load_harvested_links",
     "load_links_insert_only",
     "load_links_upsert",
     "match_handles",
@@ -125,6 +131,7 @@ __all__ = [
     "predict_shop_flag",
     "probe_outcome_report",
     "probe_urls",
+    "probe_urls_restart",
     "product_catalog",
     "product_catalog_recent",
     "publication_changes",
@@ -145,6 +152,7 @@ __all__ = [
     "sitemap_audit",
     "sitemap_link_changes",
     "sitemap_links",
+    "soft_dead_links",
     "stage_repairs",
     "stale_repairs",
     "stream_dead_after_crawl",

@@ -1,5 +1,7 @@
 """Queries on probes: this week's verdicts, their accuracy, and the history of earlier runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth.operators.catalog import observed_products
@@ -35,6 +37,16 @@ def probe_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_probes(crawl.probe(inputs.products, inputs.recorded_web, new_folder(spark)))
 
 
+def probe_urls_restart(spark: SparkSession, data_dir: str, n_buckets: int = 6) -> DataFrame:
+    """Rehearse recovery: stop `probe_urls` after half of its buckets, and start it again."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark)
+    web = replace(inputs.recorded_web, bucket_size=inputs.products.count() // n_buckets + 1)
+    first_start = crawl.probe_requests(inputs.products, web, folder)
+    for bucket in first_start.pending()[::2]:
+        first_start.answer(bucket)
+    return describe_probes(crawl.probe(inputs.products, web, folder))
+
+
 def sampled_link_verdicts(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

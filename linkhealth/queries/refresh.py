@@ -6,12 +6,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkhealth.plans.loads import upsert_links
 from linkhealth.plans.refresh import Refresh
 from linkhealth.plans.workspace import Workspace
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
-from linkhealth.sources.scratch import materialize
+from linkhealth.sources.link_files import read_link_file
+from linkhealth.sources.scratch import materialize, new_folder
 from linkhealth.sources.web import LiveWeb, Web
 
 
@@ -94,3 +96,23 @@ def harvest_shop_links(
 ) -> DataFrame:
     """Detect broken shops, crawl their sitemaps and deliver the link CSV for the loading jobs."""
     return recorded_refresh(Inputs(spark, data_dir), settings).harvest()
+
+
+def load_harvested_links(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run the two halves of the weekly job apart, joined only by what the first one stores.
+
+    The load reads the delivered link CSV in splits, and joins it to the bucketed catalog.
+    """
+    inputs, link_file = Inputs(spark, data_dir), new_folder(spark)
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with Workspace.scratch(spark).declared() as named:
+        workspace = replace(named, catalog_buckets=n_buckets)
+        crawl = inputs.products, inputs.observations, inputs.recorded_web
+        first_half = Refresh(workspace, settings, *crawl, links_path=link_file)
+        first_half.harvest()
+        if not first_half.has_sample:
+            return workspace.publication.read()
+        catalog, links = workspace.catalog.joinable(), read_link_file(link_file)
+        return upsert_links(workspace, catalog, links, settings, inputs.published)

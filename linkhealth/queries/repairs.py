@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.repairs import repair_dead_products
 from linkhealth.operators.sitemaps import parse_documents, shop_links
-from linkhealth.plans.verification import verify_repairs
+from linkhealth.plans.healing import heal_publication
+from linkhealth.plans.verification import find_soft_dead_links, verify_repairs
+from linkhealth.plans.workspace import Workspace
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.queries.refresh import recorded_refresh
 from linkhealth.reports import repairs
@@ -84,3 +86,29 @@ def verify_published_urls(
     inputs = Inputs(spark, data_dir)
     web = web or inputs.replayed_web
     return verify_repairs(inputs.published, inputs.products, web, new_folder(spark))
+
+
+def soft_dead_links(
+    spark: SparkSession, data_dir: str, web: VisitableWeb | None = None
+) -> DataFrame:
+    """Find product links that count as alive although they end on a page that is no product."""
+    inputs = Inputs(spark, data_dir)
+    web = web or inputs.replayed_web
+    return find_soft_dead_links(inputs.published, inputs.products, web, new_folder(spark))
+
+
+def heal_published_urls(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_SETTINGS,
+    web: VisitableWeb | None = None,
+) -> DataFrame:
+    """Adopt permanent moves, replace dead URLs by working links, and retire those that are gone.
+
+    Pages and sitemaps come from their recordings, unless another `web` is given.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace.scratch(spark)
+    workspace.publication.replace(inputs.published)
+    catalog = build_catalog(inputs.products, inputs.observations)
+    pages, sitemaps = web or inputs.replayed_web, web or inputs.recorded_web
+    return heal_publication(workspace, catalog, pages, sitemaps, settings)

@@ -79,43 +79,83 @@ FROM (SELECT *, (SELECT min({REAL_ENDDATE}) FROM published_urls p
             WHERE id IS NOT NULL AND {DEAD} GROUP BY id) d)
 """
 
-REPAIR_EFFECTS = f"""
+# Every published URL, and every crawled one under both schemes, followed to its end.
+VISITS = """
 WITH RECURSIVE
-repairs AS ({BEST_PUBLISHED_ROWS}),
-crawled AS (FROM product_meta SEMI JOIN repairs USING (id) WHERE url IS NOT NULL),
-starts AS (SELECT url AS start FROM repairs UNION SELECT 'https://www.' || url FROM crawled
-           UNION SELECT 'http://www.' || url FROM crawled),
-requests(start, n_requests, delay, address, status, target) AS (
-    SELECT start, 0, 0::BIGINT, NULL::VARCHAR, NULL::INT, split_part(start, '#', 1) FROM starts
+starts AS (SELECT url AS start FROM published_urls
+           UNION SELECT 'https://www.' || url FROM product_meta
+           UNION SELECT 'http://www.' || url FROM product_meta {more_starts}),
+requests(start, n_requests, delay, address, status, all_permanent, target) AS (
+    SELECT start, 0, 0::BIGINT, NULL::VARCHAR, NULL::INT, true, split_part(start, '#', 1)
+    FROM starts WHERE start IS NOT NULL
     UNION ALL
     SELECT start, n_requests + 1, delay + coalesce(delay_ms, 0), target, r.status,
+           all_permanent AND (n_requests = 0 OR requests.status IN (301, 308)),
            CASE WHEN r.status IN (301, 302, 303, 307, 308) AND location <> '' THEN split_part(
                if(location[1] = '/', regexp_extract(target, '^[^/]*//[^/?#]*'), '') || location,
                '#', 1) END
     FROM requests LEFT JOIN http_responses r ON r.address = target
     WHERE target IS NOT NULL AND n_requests <= 30
-),
-visits AS (
-    SELECT start,
-           CASE WHEN delay > 30000 THEN 'timeout' WHEN status IS NULL THEN 'no_response'
-                WHEN target IS NOT NULL THEN 'too_many_redirects' END AS failure,
-           CASE WHEN failure IS NULL THEN status END AS final_status,
-           CASE WHEN failure IS NULL THEN address END AS final_url
-    FROM requests QUALIFY n_requests = max(n_requests) OVER (PARTITION BY start)
-),
+)
+SELECT start, n_requests - 1 AS n_redirects, all_permanent,
+       CASE WHEN delay > 30000 THEN 'timeout' WHEN status IS NULL THEN 'no_response'
+            WHEN target IS NOT NULL THEN 'too_many_redirects' END AS failure,
+       CASE WHEN failure IS NULL THEN status END AS final_status,
+       CASE WHEN failure IS NULL THEN address END AS final_url,
+       CASE WHEN failure IS NOT NULL THEN failure WHEN status = 404 THEN 'not_found'
+            WHEN status BETWEEN 400 AND 599 THEN 'error' ELSE 'ok' END AS answer
+FROM requests QUALIFY n_requests = max(n_requests) OVER (PARTITION BY start)
+"""
+
+REPAIR_EFFECTS = f"""
+WITH visits AS MATERIALIZED ({VISITS.format(more_starts="")}),
 probes AS (
     SELECT id, secure.final_status AS https_status, plain.final_status AS http_status
-    FROM crawled JOIN visits secure ON secure.start = 'https://www.' || url
-                 JOIN visits plain ON plain.start = 'http://www.' || url
+    FROM product_meta JOIN visits secure ON secure.start = 'https://www.' || url
+                      JOIN visits plain ON plain.start = 'http://www.' || url
 )
-SELECT id, url,
-       CASE WHEN url IS NULL THEN 'no_url' WHEN failure IS NOT NULL THEN failure
-            WHEN final_status = 404 THEN 'not_found'
-            WHEN final_status BETWEEN 400 AND 599 THEN 'error' ELSE 'ok' END AS outcome,
-       final_status, final_url, crawled_dead,
+SELECT id, url, coalesce(answer, 'no_url') AS outcome, final_status, final_url, crawled_dead,
        CASE WHEN crawled_dead IS NULL OR outcome IN ('no_url', 'error') THEN 'unknown'
             WHEN outcome = 'ok' THEN if(crawled_dead, 'fixed', 'needless')
             ELSE if(crawled_dead, 'still_dead', 'harmful') END AS effect
-FROM repairs LEFT JOIN visits ON start = url
+FROM ({BEST_PUBLISHED_ROWS}) LEFT JOIN visits ON start = url
 LEFT JOIN (SELECT id, bool_and({DEAD}) AS crawled_dead FROM probes GROUP BY id) USING (id)
 """
+
+SOFT_DEAD_LINKS = f"""
+WITH visits AS MATERIALIZED ({VISITS.format(more_starts="")}),
+links AS (
+    SELECT 'crawled' AS origin, url, if(answer = 'ok', start, 'http://www.' || url) AS deciding
+    FROM product_meta JOIN visits ON start = 'https://www.' || url
+    UNION SELECT 'published', url, url FROM ({BEST_PUBLISHED_ROWS})
+)
+SELECT origin, url, final_url, n_redirects, count(*) OVER (PARTITION BY final_url) AS n_sharing
+FROM links JOIN visits ON start = deciding
+WHERE contains(url, '/products/') AND answer = 'ok' AND NOT contains(final_url, '/products/')
+"""
+
+HEALED_PUBLICATION = f"""
+WITH links AS MATERIALIZED ({SITEMAP_LINKS}),
+visits AS MATERIALIZED ({VISITS.format(more_starts="UNION SELECT url FROM links")}),
+replacements AS (
+    SELECT id, {BEST_URL} AS replacement
+    FROM ({PRODUCT_CATALOG}) JOIN links USING (domain, producthandle) JOIN visits ON start = url
+    WHERE answer = 'ok' GROUP BY id
+),
+decisions AS (
+    SELECT *, CASE WHEN answer = 'ok' AND n_redirects > 0 AND all_permanent
+                        AND contains(final_url, '/products/') THEN 'moved'
+                   WHEN answer IN ('ok', 'error') THEN 'kept'
+                   WHEN replacement IS NOT NULL THEN 'replaced'
+                   WHEN answer = 'not_found' OR url IS NULL THEN 'retired' ELSE 'kept' END AS action
+    FROM ({BEST_PUBLISHED_ROWS}) LEFT JOIN visits ON start = url LEFT JOIN replacements USING (id)
+)
+SELECT id, action, url AS old_url,
+       CASE action WHEN 'moved' THEN final_url WHEN 'replaced' THEN replacement
+                   WHEN 'kept' THEN url END AS url,
+       CASE action WHEN 'kept' THEN startdate WHEN 'retired' THEN NULL
+                   ELSE '2024-01-23' END AS startdate,
+       CASE action WHEN 'kept' THEN enddate WHEN 'retired' THEN NULL
+                   ELSE '2024-01-30' END AS enddate
+FROM decisions
+"""

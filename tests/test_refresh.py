@@ -16,6 +16,7 @@ from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import TABLE_SCHEMAS, Inputs
 from tests.comparison import assert_rows, rows_of
 from tests.frames import frame, write_parquet
+from tests.watched_web import WatchedWeb
 
 SETTINGS = RunSettings(date(2024, 1, 30))
 OLD, NEW = ("2024-01-16", "2024-01-23"), ("2024-01-23", "2024-01-30")
@@ -37,39 +38,6 @@ TABLES = {
 ALL_REQUESTS = ["fine/cap", "https://moved/sitemap.xml", "moved/hat", "sitemap_products"]
 
 
-class WatchedWeb:
-    """Notes every address whose answer Spark really computes, and can refuse to fetch."""
-
-    def __init__(self, web, log_file: Path):
-        self.web, self.log_file, self.is_down = web, log_file, False
-        log_file.touch()
-
-    def requests(self) -> list[str]:
-        return sorted(self.log_file.read_text().split())
-
-    def probe(self, urls):
-        return self._noted(self.web.probe(urls))
-
-    def fetch(self, addresses):
-        return self._noted(self.web.fetch(addresses), fail=self.is_down)
-
-    def tables(self):
-        return self.web.tables()
-
-    def _noted(self, answers, fail=False):
-        log_file = self.log_file
-
-        def note(batches):
-            for batch in batches:
-                if fail:
-                    raise ConnectionError("the fetcher is down")
-                with log_file.open("a") as log:
-                    log.writelines(f"{address}\n" for address in batch.column(0).to_pylist())
-                yield batch
-
-        return answers.mapInArrow(note, answers.schema)
-
-
 @pytest.fixture
 def inputs(spark, tmp_path):
     for name, rows in TABLES.items():
@@ -209,6 +177,16 @@ class TestCommandLine:
             cli.run(spark, ["load", *places, "--run-date=2024-01-30"])
             assert_rows(workspace.publication.read(), EXPECTED)
 
+    def test_a_link_file_is_loaded_against_the_stored_catalog(self, spark, places, named, tmp_path):
+        stored = [*places[2:], f"--database={named.database}", "--run-date=2024-01-30"]
+        cli.run(spark, ["harvest", *places[:2], *stored, "--catalog-buckets=3"])
+        link_file = tmp_path / "links.csv"
+        link_file.write_text("domain,url,producthandle\nfine,u,cap\nmoved,v,hat\n")
+        load = ["load", *stored, "--stored-catalog", f"--link-file={link_file}"]
+        for more in (["--insert-only", "--no-line-breaks"], []):
+            cli.run(spark, load + more)
+            assert_rows(named.publication.read(), [("fine_1", "u", *NEW), ("moved_1", "v", *NEW)])
+
     def test_a_second_insert_only_load_adds_nothing(self, spark, places, inputs, workspace):
         links = [(1, "moved", BEST_HAT, "hat"), (2, "fine", "a", "cap"), (3, "fine", "b", "cap")]
         write_parquet(Path(inputs.path) / "shop_links.parquet", links, schemas.NUMBERED_LINKS)
@@ -251,6 +229,18 @@ class TestCommandLine:
         workspace.publication.replace(inputs.published)
         assert_rows(cli.run(spark, ["verify", *places]), [("fixed", 1), ("unknown", 1)])
 
+    def test_heal_and_soft_dead_report_what_they_found(self, spark, places, inputs, workspace):
+        responses = [
+            (BEST_HAT, 200, None, None, None, None),
+            ("https://gone/products/x", 302, BEST_HAT, None, None, None),
+        ]
+        write_parquet(Path(inputs.path) / "http_responses.parquet", responses, schemas.RESPONSES)
+        forwarded = ("gone_1", responses[1][0], *OLD)
+        workspace.publication.replace(frame(spark, [INHERITED[0], forwarded], schemas.REPAIRS))
+        assert_rows(cli.run(spark, ["heal", *places]), [("replaced", 1), ("kept", 1)])
+        assert_rows(workspace.publication.read(), [EXPECTED[0], forwarded])
+        assert_rows(cli.run(spark, ["soft-dead", *places]), [("published", 1)])
+
     def test_a_wrong_workspace_gets_no_empty_publication(self, places, workspace):
         assert cli.main(["compact", *places[2:]]) == cli.main(["load", *places]) == 1
         assert not workspace.root.exists()
