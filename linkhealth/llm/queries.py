@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from linkhealth.llm.bpe import encode_documents
 from linkhealth.llm.columns import hex_digits, text_or_empty
+from linkhealth.llm.embedding_dedup import group_similar_vectors
 from linkhealth.llm.exact_dedup import mark_exact_duplicates
 from linkhealth.llm.language_id import fit_languages, identify_languages
 from linkhealth.llm.packing import pack_pieces, tokenize_into_pieces
 from linkhealth.llm.simhash import group_near_duplicates
 from linkhealth.llm.substring_dedup import remove_repeated_passages
+from linkhealth.llm.token_alignment import (
+    align_tokens,
+    count_links,
+    describe_alignments,
+    store_alignments,
+)
 from linkhealth.llm.tokenizer import count_ids, tokenizer_file
 from linkhealth.llm.toxicity import fit_toxicity, score_toxicity
 from linkhealth.sources.folders import Folder
@@ -18,10 +25,11 @@ SEQUENCE_TOKENS = 2_048
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table `documents`, `labels` or `pages` of a data folder."""
+    """A table of a data folder, such as `documents`, `labels`, `pages` or `embeddings`."""
     return spark.read.parquet((Folder(spark, str(data_dir)) / f"{name}.parquet").path)
 
 
@@ -93,3 +101,20 @@ def bpe_round_trip(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    files = (tokenizer_file(name, tokenizer_dir) for name in (PACKING_TOKENIZER, PIECE_TOKENIZER))
+    aligned = store_alignments(align_tokens(docs, *files))
+    described = describe_alignments(aligned, count_links(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return described.withColumn("groups_sha256", digest).drop("groups")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many of its label are nearly the same, and the first of its group."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
