@@ -172,7 +172,7 @@ def test_a_lost_partition_fails_the_read(table, repairs):
 @pytest.mark.parametrize("partition_by", [schemas.REPAIR_PARTITIONS, ()], ids=["dated", "flat"])
 def test_mixed_changes_equal_those_of_a_list(named, repairs, stored_format, partition_by):
     chance = random.Random(3)
-    stamps = [OLD, NEW, ("", ""), ("007", "a/b"), ("it's 50%41", "café = {*}+\n")]
+    stamps = [OLD, NEW, ("", ""), ("007", "a/b"), ("it's 50%41", "caf\u00e9 = {*}+\n")]
 
     def some(n_rows):
         urls = [None, "", 'a,"b"\n', "c"]
