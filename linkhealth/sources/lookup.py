@@ -35,6 +35,13 @@ def possibly_wanted(
 
     `wanted` is read twice: at once for its size, and then for its keys.
     """
+    return split_by_filter(rows, wanted, *keys, max_filter_bytes=max_filter_bytes)[0]
+
+
+def split_by_filter(
+    rows: DataFrame, wanted: DataFrame, *keys: str, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The `possibly_wanted` rows, and all others. Here a null key is a value like any other."""
     if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
         raise TypeError(f"{keys} would hash differently, as their types differ between the sides")
     most_blocks = max(max_filter_bytes // (8 * _WORDS_PER_BLOCK), 1)
@@ -53,4 +60,7 @@ def possibly_wanted(
     )
     are_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
     passes = F.expr(f"_block = _filled_block AND {are_set}")
-    return rows.withColumns(hashes).join(F.broadcast(blocks), passes, "left_semi").drop(*hashes)
+    return tuple(
+        rows.withColumns(hashes).join(F.broadcast(blocks), passes, how).drop(*hashes)
+        for how in ("left_semi", "left_anti")
+    )

@@ -5,7 +5,7 @@ iterative jobs, and tell the optimiser their true size before it decides on a br
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -71,6 +71,17 @@ def iterate(
             return stored
 
 
+def in_stages(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn. The result of each is stored until that of the next one is."""
+    remove = None
+    for step in steps:
+        rows, remove_next = _store_removably(step(rows))
+        if remove:
+            remove()
+        remove = remove_next
+    return rows
+
+
 def _store_removably(
     rows: DataFrame, spark: SparkSession | None = None
 ) -> tuple[DataFrame, Callable[[], None]]:
