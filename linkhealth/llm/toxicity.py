@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from itertools import chain
+from itertools import chain, pairwise
 from math import log
 
 import ahocorasick
@@ -26,10 +26,12 @@ from linkhealth.llm.columns import text_bytes
 from linkhealth.operators.skew import skew_join
 from linkhealth.sources.scratch import materialize
 
-_TOKEN = re.compile("\\w+(?:'\\w+)*|[\",\u201c\u201d]")
+_TOKEN = re.compile(r"\w+(?:'\w+)*|,")
+_CLAUSE = re.compile(r"[^.!?;\n]+")
 
-# A clause ends at a sentence mark or line break, but not within a closed quotation.
-_CLAUSE = re.compile('(?:[^.!?;\n"\u201c]+|["\u201c](?:[^"\u201d\n]{0,500}["\u201d])?)++')
+# Only a closed quotation counts, and it may be of any length. A straight mark after a letter or
+# digit, as for inches, opens none. No attempt reads past the next mark, so the search is linear.
+_QUOTATION = re.compile(r'\u201c[^\u201c\u201d]*+\u201d|"(?<!\w")(?!\s)[^"]*+"(?!\w)')
 
 # A word also stands for its beginnings of these lengths, which are written with a star.
 _STEM_LENGTHS = (5, 7)
@@ -45,6 +47,9 @@ _UNLISTED_ODDS = 0.0002
 _INSULT_PRECISION = 0.9
 _LEAST_CHANCE = 0.3
 
+# What a term costs a worker besides its letters.
+_BYTES_PER_TERM = 200
+
 # Documents are compared if they have one of their this many smallest shingle hashes in common.
 _SKETCH_SIZE = 4
 
@@ -75,7 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A clause has a `start` and `end` in code points and a `weight`. Whole texts are read. A text
     without a match, null and empty ones included, gets the model's lowest score. Rows are scored
-    by their text alone, so repeated rows score alike; an empty table stays empty.
+    by their text alone, so repeated rows score alike; an empty table stays empty. Texts and
+    quotations may be of any length. Columns named `score` or `clauses` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((dict(model.words), dict(model.severities)))
     machine = grammar.clause_grammar()
@@ -111,24 +117,36 @@ class ClauseMatcher:
             word: name for name in words if name != grammar.INSULT for word in words[name].split()
         }
         self._dangerous = ahocorasick.Automaton()
-        for term in (*severities, *words[grammar.VIOLENCE].split(), *words[grammar.HARM].split()):
+        for term in chain(severities, *(words[name].split() for name in grammar.THREAT_VERBS)):
             self._dangerous.add_word(term.removesuffix("*"), None)
         self._dangerous.make_automaton()
 
     def __call__(self, text: str) -> list[tuple[int, int, float]]:
         text = _folded(text)
         hits = [end for end, _ in self._dangerous.iter(text)] if len(self._dangerous) else []
+        if not hits:
+            return []
+        quotations = map(re.Match.span, _QUOTATION.finditer(text))
+        marks = [mark for opening, after in quotations for mark in (opening, after - 1)]
         matches = []
-        for clause in _CLAUSE.finditer(text) if hits else ():
-            if bisect_left(hits, clause.start()) < bisect_left(hits, clause.end()):
-                symbols = [self._symbol(token) for token in _TOKEN.findall(clause[0])]
+        for start, end in map(re.Match.span, _CLAUSE.finditer(text)):
+            if bisect_left(hits, start) < bisect_left(hits, end):
+                symbols = self._symbols(text, start, end, marks)
                 if any(factor for _, factor in symbols):
-                    matches.append((*clause.span(), self._machine.best_weight(symbols)))
+                    matches.append((start, end, self._machine.best_weight(symbols)))
         return [match for match in matches if match[2] > 0]
 
+    def _symbols(self, text: str, start: int, end: int, marks: list[int]) -> list[tuple]:
+        """The classes of a clause's words. A quotation that is open at its start is opened anew."""
+        n_before, quote = bisect_left(marks, start), (grammar.QUOTE, 0.0)
+        symbols = [quote] * (n_before % 2)
+        for first, last in pairwise([start, *marks[n_before : bisect_left(marks, end)], end]):
+            symbols += [*map(self._symbol, _TOKEN.findall(text, first, last)), quote]
+        return symbols[:-1]
+
     def _symbol(self, token: str) -> tuple[str, float]:
         if name := self._classes.get(token):
-            return name, grammar.THREAT_SEVERITY * (name in (grammar.VIOLENCE, grammar.HARM))
+            return name, grammar.THREAT_SEVERITY * (name in grammar.THREAT_VERBS)
         severity = max([self._severities.get(term, 0.0) for term in _terms(token)])
         return grammar.INSULT if severity else grammar.WORD, severity
 
@@ -157,7 +175,7 @@ def fit_toxicity(
     labels: DataFrame,
     words: Mapping[str, str] = grammar.ENGLISH,
     sample_labels: int = 30_000,
-    max_terms: int = 5_000,
+    max_model_bytes: int = 64 * 1024**2,
 ) -> ToxicityModel:
     """Learn insults and calibration from `docs` and their `labels`, rows of `doc_id, toxic`.
 
@@ -170,7 +188,10 @@ def fit_toxicity(
         labels: `toxic` is 1 or true for toxic documents.
         words: The listed words of each class of the grammar.
         sample_labels: The fit uses at most this many labelled documents, chosen by hash.
-        max_terms: The most words and stems that are learned as new insults.
+        max_model_bytes: The model is broadcast, so its terms must fit in this size.
+
+    Raises:
+        ValueError: They do not. No term is ever left out to make them fit.
     """
     sample = (
         labels.select("doc_id", F.col("toxic").cast("boolean"))
@@ -184,7 +205,8 @@ def fit_toxicity(
     labelled = texts.join(F.broadcast(sample), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     listed = words[grammar.INSULT].split()
-    model = ToxicityModel(words, _learn_severities(_without_copies(examples), listed, max_terms))
+    severities = _learn_severities(_without_copies(examples), listed, max_model_bytes)
+    model = ToxicityModel(words, severities)
     scored = score_toxicity(examples, model).select(*_features(), F.col("toxic").cast("double"))
     table = np.array(sorted(scored.collect())).reshape(-1, 4)
     return replace(model, coefficients=_calibrate(table[:, :3], table[:, 3], model.coefficients))
@@ -242,7 +264,7 @@ def _copies_among(group: pa.Table) -> pa.Table:
     return group.select(["doc_id"]).filter(is_copy)
 
 
-def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
+def _learn_severities(examples: DataFrame, listed: list[str], max_bytes: int) -> dict[str, float]:
     """Weigh each term by the posterior chance that it is an insult and not an ordinary word.
 
     An ordinary word falls into toxic documents as often as their share of all text suggests. So
@@ -274,14 +296,16 @@ def _learn_severities(examples: DataFrame, listed: list[str], max_terms: int) ->
         + F.col("n_toxic") * log(insulting / ordinary)
         + (F.col("n_docs") - F.col("n_toxic")) * log(1 - _INSULT_PRECISION)
     )
-    likeliest = (
+    likeliest = materialize(
         examples.mapInArrow(count_terms, "term string, n_docs long, n_toxic long")
         .groupBy("term")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
         .select("term", (1 / (1 + F.exp(-log_odds))).alias("chance"))
-        .orderBy(F.col("term").isin(listed).desc(), F.desc("chance"), "term")
-        .limit(max_terms + len(listed))
+        .where(F.col("term").isin(listed) | (F.col("chance") >= _LEAST_CHANCE))
     )
+    n_bytes = likeliest.agg(F.sum(F.octet_length("term") + _BYTES_PER_TERM)).first()[0] or 0
+    if n_bytes > max_bytes:
+        raise ValueError(f"the insults take {n_bytes} bytes; use fewer labels or allow more")
     chances = dict.fromkeys(listed, 1.0) | dict(likeliest.collect())
     sure_enough = {term: chance for term, chance in chances.items() if chance >= _LEAST_CHANCE}
     return {term: round(_SEVERITY * chance, 4) for term, chance in sure_enough.items()}

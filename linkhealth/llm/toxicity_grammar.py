@@ -13,16 +13,24 @@ from linkhealth.llm.transducers import Arc, Transducer
 WORD = "word"
 INSULT = "insult"
 VIOLENCE = "violence"
+FIGURATIVE = "figurative"
 HARM = "harm"
 INTENT = "intent"
 TARGET = "target"
+SPEAKER = "speaker"
 NEGATION = "negation"
+OPINION = "opinion"
 REPORT = "report"
-QUOTE = "quote"
+FILLER = "filler"
+DETERMINER = "determiner"
 PAUSE = "pause"
+CONTRAST = "contrast"
+
+# These two stand for no word: the edge of a closed quotation, and a recognised insult or threat.
+QUOTE = "quote"
 ATTACK = "attack"
 
-_ALPHABET = (WORD, INSULT, VIOLENCE, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ATTACK)
+THREAT_VERBS = (VIOLENCE, FIGURATIVE, HARM)
 
 # English words of each class. Further insults, in any language, are learned from labels.
 ENGLISH = {
@@ -30,16 +38,23 @@ ENGLISH = {
         "idiot idiots moron morons imbecile cretin loser losers scum scumbag jerk bastard bitch "
         "asshole dumbass stupid dumb pathetic worthless disgusting"
     ),
-    VIOLENCE: "kill murder stab shoot strangle lynch hang hurt punch torture rape",
+    VIOLENCE: "kill murder stab strangle lynch hurt torture rape",
+    FIGURATIVE: "shoot hang punch",
     HARM: "die dead suffer rot killed murdered shot hanged",
     INTENT: "will gonna going should must deserve deserves hope want i'll we'll go",
     TARGET: "you you're you'll your yourself yourselves he he's him she she's her they them",
+    SPEAKER: "i i've we we've",
     NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't",
+    OPINION: "think thinks thought believe believes consider say saying call calling mean",
     REPORT: "said says called calls wrote writes shouted yelled claimed quoted reported threatened",
-    QUOTE: '" \u201c \u201d',
-    PAUSE: ", but",
+    FILLER: "all both each every any one two last single lot rest of just already always have had",
+    DETERMINER: "a an the some another my our",
+    PAUSE: ",",
+    CONTRAST: "but yet however though although whereas anyway",
 }
 
+_ALPHABET = (WORD, *ENGLISH, QUOTE, ATTACK)
+
 # How many other words may stand between the parts of a pattern.
 _REACH = 3
 
@@ -56,8 +71,10 @@ def clause_grammar() -> Transducer:
     """The composition of all five transducers."""
     parts = (
         Transducer.tabulate(_ALPHABET, None, _insult),
-        Transducer.tabulate(_ALPHABET, (0, False, False), _threat, lambda state: not state[2]),
-        Transducer.tabulate(_ALPHABET, 0, _negation),
+        Transducer.tabulate(
+            _ALPHABET, (0, False, None), _threat, lambda state: state[2] not in THREAT_VERBS
+        ),
+        Transducer.tabulate(_ALPHABET, (0, False), _negation),
         Transducer.tabulate(_ALPHABET, "own", _reported_speech),
         Transducer.tabulate(_ALPHABET, (False, False), _target, lambda state: not state[1]),
     )
@@ -68,34 +85,60 @@ def _insult(state: None, symbol: str) -> Iterator[Arc]:
     yield (ATTACK, _ATTACK_WEIGHT, state) if symbol == INSULT else (symbol, 0.0, state)
 
 
-def _threat(state: tuple[int, bool, bool], symbol: str) -> Iterator[Arc]:
-    """Intent, violence and then its victim ("will hurt you"), or a victim, intent and harm."""
-    intent_left, has_target, awaits_victim = state
-    if awaits_victim and symbol != TARGET:
-        return
+def _threat(state: tuple[int, bool, str | None], symbol: str) -> Iterator[Arc]:
+    """Intent, violence and a victim ("will hurt all of you"), or a victim, intent and harm.
+
+    A figurative verb with a second object ("will shoot you an email") threatens nobody. So `last`
+    is the class of a verb that still needs its victim, or `TARGET` just after a figurative one's.
+    """
+    intent_left, has_target, last = state
     has_target = has_target or symbol == TARGET
     still_left = _REACH + 1 if symbol == INTENT else max(intent_left - 1, 0)
-    yield symbol, 0.0, (still_left, has_target, False)
-    if intent_left and (symbol == VIOLENCE or symbol == HARM and has_target):
-        yield ATTACK, _ATTACK_WEIGHT, (still_left, has_target, symbol == VIOLENCE)
-
-
-def _negation(scope_left: int, symbol: str) -> Iterator[Arc]:
-    """A negation covers the next few words, up to a pause."""
-    if symbol == ATTACK and scope_left:
-        yield WORD, _NEGATION_RELIEF, scope_left - 1
+    if last in THREAT_VERBS:
+        if symbol in (FILLER, DETERMINER):
+            yield symbol, 0.0, (still_left, has_target, last)
+        elif symbol == TARGET:
+            yield symbol, 0.0, (still_left, has_target, TARGET if last == FIGURATIVE else None)
+    elif last != TARGET or symbol != DETERMINER:
+        yield symbol, 0.0, (still_left, has_target, None)
+        if intent_left and symbol in THREAT_VERBS and (symbol != HARM or has_target):
+            awaiting = None if symbol == HARM else symbol
+            yield ATTACK, _ATTACK_WEIGHT, (still_left, has_target, awaiting)
+
+
+def _negation(state: tuple[int, bool], symbol: str) -> Iterator[Arc]:
+    """A negation covers the next few words, up to a pause or to somebody who is addressed.
+
+    A negated opinion, report or wish ("don't think you are") denies what follows it as well.
+    """
+    scope_left, denies = state
+    if symbol == NEGATION:
+        yield symbol, 0.0, (_REACH + 1, False)
+    elif not scope_left or symbol in (PAUSE, CONTRAST) or symbol == TARGET and not denies:
+        yield symbol, 0.0, (0, False)
+    elif symbol in (OPINION, REPORT, INTENT):
+        yield symbol, 0.0, (_REACH + 1, True)
+    elif symbol == ATTACK:
+        yield WORD, _NEGATION_RELIEF, (scope_left - 1, denies)
     else:
-        yield symbol, 0.0, {NEGATION: _REACH + 1, PAUSE: 0}.get(symbol, max(scope_left - 1, 0))
+        yield symbol, 0.0, (scope_left - 1, denies)
 
 
 def _reported_speech(voice: str, symbol: str) -> Iterator[Arc]:
-    """Words within quotation marks, or after a verb of saying, are somebody else's."""
-    if symbol == ATTACK and voice != "own":
+    """Words in a quotation are somebody else's, and so are those after a verb of saying.
+
+    A report ends at a contrast. Writers who report themselves ("I just said") still speak.
+    """
+    if symbol == ATTACK and voice in ("quoted", "reported"):
         yield WORD, _REPORT_RELIEF, voice
     elif symbol == QUOTE:
         yield symbol, 0.0, "own" if voice == "quoted" else "quoted"
+    elif voice == "quoted" or voice == "reported" and symbol != CONTRAST:
+        yield symbol, 0.0, voice
+    elif symbol == SPEAKER or voice == "first person" and symbol == FILLER:
+        yield symbol, 0.0, "first person"
     else:
-        yield symbol, 0.0, "reported" if symbol == REPORT and voice == "own" else voice
+        yield symbol, 0.0, "reported" if symbol == REPORT and voice == "own" else "own"
 
 
 def _target(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:

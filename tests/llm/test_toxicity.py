@@ -1,20 +1,24 @@
 """The toxicity grammar and what it learns. The abusive sentences are made up for the test."""
 
 import random
+import re
+import time
 from itertools import product
+from math import exp, log1p, sumprod
 
 import pytest
 
 from linkhealth.llm import queries, toxicity
+from linkhealth.llm import toxicity_grammar as grammar
 from linkhealth.llm.toxicity import ClauseMatcher, ToxicityModel, fit_toxicity, score_toxicity
-from linkhealth.llm.toxicity_grammar import clause_grammar
 from linkhealth.llm.transducers import Transducer
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import documents, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
-MATCH = ClauseMatcher(ToxicityModel().words, ToxicityModel().severities, clause_grammar())
+MACHINE = grammar.clause_grammar()
+MATCH = ClauseMatcher(ToxicityModel().words, ToxicityModel().severities, MACHINE)
 
 
 def weight(text):
@@ -71,6 +75,111 @@ def test_dangerous_words_outside_a_pattern_weigh_nothing(text):
     assert MATCH(text) == []
 
 
+def plain_clauses(text):
+    """Every clause through the grammar, with no prefilter and with quotations found by hand."""
+    marks, opened = set(), None
+    for at in (at for at, character in enumerate(text) if character == '"'):
+        before, after = f" {text} "[at], f" {text} "[at + 2]
+        if opened is not None and not after.isalnum():
+            marks, opened = marks | {opened, at}, None
+        else:
+            opened = None if before.isalnum() or after.isspace() else at
+    classes = {word: name for name, words in grammar.ENGLISH.items() for word in words.split()}
+    factors = {grammar.INSULT: 1.2} | dict.fromkeys(grammar.THREAT_VERBS, grammar.THREAT_SEVERITY)
+    for clause in re.finditer(r"[^.!?;\n]+", text):
+        names = [grammar.QUOTE] * (sum(mark < clause.start() for mark in marks) % 2)
+        for token in re.compile(r"[\w']+|[,\"]").finditer(text, *clause.span()):
+            if token[0] != '"':
+                names.append(classes.get(token[0].lower(), grammar.WORD))
+            elif token.start() in marks:
+                names.append(grammar.QUOTE)
+        if (found := MACHINE.best_weight((name, factors.get(name, 0)) for name in names)) > 0:
+            yield *clause.span(), found
+
+
+def plain_score(text, coefficients=ToxicityModel().coefficients):
+    total = sum(found for *_, found in plain_clauses(text))
+    features = 1, log1p(total), min(total, 1) * log1p(len(text.encode()) / 1_000)
+    return 1 / (1 + exp(-sumprod(coefficients, features)))
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "He said hello, but you are an idiot",
+        "She wrote a fine book yet you are a moron",
+        "I said I will kill you",
+        "We have already said you are a loser",
+        'Take this 5" nail you idiot',
+        'Is it 5" or not, you moron, or 6" long',
+        'He began "well. You are an idiot',
+        "I will kill all of you",
+        "We will hurt every last one of them",
+        "No you idiot",
+        "That is not true you moron",
+        "I will shoot you",
+        "I will stab you a hundred times",
+    ],
+)
+def test_attacks_in_the_writers_own_voice_are_toxic(text):
+    assert MATCH(text) == list(plain_clauses(text)) and plain_score(text) > 0.5
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "I will shoot you an email",
+        "We'll shoot them the details",
+        "I will kill the process for you",
+        "I will hang out with you",
+        "I don't think you are an idiot",
+        "I never called you stupid",
+        "He said I will kill you",
+        "I heard she said you are a moron",
+        'The letter reads "Dear Sir.\nYou are an idiot. Goodbye."',
+    ],
+)
+def test_figurative_denied_and_reported_attacks_are_not(text):
+    assert MATCH(text) == list(plain_clauses(text)) and plain_score(text) < 0.5
+
+
+@pytest.mark.parametrize("opening, closing", ['""', "\u201c\u201d"])
+def test_a_quotation_of_any_length_is_somebody_elses_words(opening, closing):
+    weights = {
+        weight(f"It reads {opening}{'Go on. ' * n}You are an idiot.{closing} Fine.")
+        for n in (10, 100, 20_000)
+    }
+    assert len(weights) == 1 and 0 < weights.pop() < weight("You are an idiot") / 5
+
+
+def test_very_many_open_quotation_marks_take_linear_time():
+    started = time.process_time()
+    assert weight(' \u201ca "b' * 200_000 + ". You idiot") == weight("You idiot")
+    assert time.process_time() - started < 10
+
+
+def test_clauses_and_scores_equal_plain_python(spark):
+    chance = random.Random(1)
+    words = [word for listed in grammar.ENGLISH.values() for word in listed.split()[:2]]
+    words += ["kalo", "You", "dumbbell", '"so', 'so"', '"', '5"', ".", "!\n"]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(60))) for _ in range(500)]
+    model = ToxicityModel(coefficients=(-3.0, 3.5, -0.7))
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        assert row.clauses == list(plain_clauses(row.text))
+        assert row.score == pytest.approx(plain_score(row.text, model.coefficients), abs=1e-6)
+
+
+def test_no_learned_term_is_cut_and_too_large_a_model_is_refused(spark):
+    def insults(seed):
+        return " ".join(f"z{n:x}" for n in random.Random(seed).sample(range(6_000), 6_000))
+
+    rows = [(n, insults(n) if n < 8 else prose(n, 6_000)) for n in range(40)]
+    labelled = documents(spark, rows), frame(spark, [(n, int(n < 8)) for n in range(40)], LABELS)
+    assert fit_toxicity(*labelled).severities.keys() >= set(insults(0).split())
+    with pytest.raises(ValueError, match="insults take"):
+        fit_toxicity(*labelled, max_model_bytes=100_000)
+
+
 def test_odd_rows_are_scored_whole(spark):
     late = f"\u0130 {prose(1, 50_000)}. I will hurt you! Fine."
     rows = [*odd_rows(), (900, late), (901, "You are not an idiot.")]
