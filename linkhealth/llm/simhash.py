@@ -5,7 +5,7 @@ al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from linkhealth.llm.batches import offsets_of, ranges
 from linkhealth.llm.columns import text_bytes
+from linkhealth.llm.forests import joined_roots
 from linkhealth.operators.components import connected_components
 from linkhealth.operators.skew import skew_join
+from linkhealth.sources.lookup import split_by_filter
 from linkhealth.sources.scratch import materialize
 
 _SEED = 42
 
-# The most shingles that vote at a time, and the most links that a task holds.
+# The most shingles that vote at a time, and the most pairs and links that a task holds.
 _HELD_SHINGLES = (1 << 16) - 1
+_HELD_PAIRS = 1 << 20
 _HELD_LINKS = 1 << 18
 
+_COMPARISONS_PER_TASK = 1 << 30
+_MOST_TASKS = 200_000
+
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
@@ -34,7 +41,8 @@ def group_near_duplicates(
     smallest id that a row can reach, its own included. Copies share one fingerprint, which is
     searched once. Texts without words, null included, have the fingerprint 0 and are linked like
     any other. Rows with a repeated or null id are grouped by their own text; a group with only
-    null ids has a null `component_id`. An empty table stays empty.
+    null ids has a null `component_id`. An empty table stays empty. Texts of any length are read
+    whole, and other columns are ignored whatever their names.
     """
     prints = materialize(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -54,16 +62,18 @@ def drop_near_duplicates(
 
     A null id loses to every other, and among equal ids a hash of the text decides. Rows that
     repeat both the id and the text of a winner are one document and all stay; exact
-    deduplication removes them. An empty table stays empty.
+    deduplication removes them. An empty table stays empty. Texts of any length are read whole, and
+    all columns come back unchanged whatever their names.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash")
     ).alias("doc_id")
     named = docs.select(identity, "text")
     groups = group_near_duplicates(named, shingle_words, max_distance, segments)
-    losers = groups.where("doc_id != component_id").select("doc_id").distinct()
+    losers = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
     rows = docs.select(identity, F.struct("*").alias("row"))
-    return skew_join(rows, materialize(losers), "doc_id", "left_anti").select("row.*")
+    suspects, clear = split_by_filter(rows, losers, "doc_id")
+    return clear.union(skew_join(suspects, losers, "doc_id", "left_anti")).select("row.*")
 
 
 def simhash(shingle_words: int = 3, column: str = "text") -> Column:
@@ -93,7 +103,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_links(
-    fingerprints: DataFrame, max_distance: int = 3, segments: int = 2, cell_size: int = 256
+    fingerprints: DataFrame, max_distance: int = 3, segments: int = 2, cell_size: int = 1_024
 ) -> DataFrame:
     """Edges `a, b` that connect the distinct fingerprints exactly as all close pairs would.
 
@@ -101,9 +111,29 @@ def near_links(
     `max_distance // segments`. Each fingerprint therefore looks up that Hamming ball around each
     of its segments, and the full distance to what it finds is verified.
 
-    A crowded table entry is salted into cells of about `cell_size` fingerprints. The verified
-    pairs never leave their task, which hands on only a spanning forest of them.
+    A crowded table entry is salted into cells of about `cell_size` fingerprints, and pairs of
+    cells are dealt to many tasks. The verified pairs never leave their task, which hands on only a
+    spanning forest of them.
     """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = np.zeros((2, 0), np.int64)
+        for a, b in chain.from_iterable(map(_pairs, batches)):
+            is_close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+            forest = _spanning_forest(np.hstack([forest, [a[is_close], b[is_close]]]))
+            if forest.shape[1] > _HELD_LINKS:
+                yield pa.record_batch(list(forest), names=["a", "b"])
+                forest = forest[:, :0]
+        yield pa.record_batch(list(forest), names=["a", "b"])
+
+    matches = table_matches(fingerprints, max_distance, segments, cell_size)
+    return matches.mapInArrow(verify, "a long, b long")
+
+
+def table_matches(
+    fingerprints: DataFrame, max_distance: int, segments: int, cell_size: int
+) -> DataFrame:
+    """`queries, candidates, is_same`: each two cells to be compared, evenly spread over tasks."""
     if segments not in (2, 4, 8) or max_distance < 0:
         raise ValueError("segments must be 2, 4 or 8, and max_distance not negative")
     width = 64 // segments
@@ -119,50 +149,53 @@ def near_links(
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size"))
     n_cells = F.ceil(F.col("size") / cell_size)
-    table = (
+    table = materialize(
         skew_join(entries, sizes, "key")
         .groupBy("key", F.pmod(F.xxhash64("fingerprint"), n_cells).alias("cell"))
         .agg(F.collect_list("fingerprint").alias("candidates"))
     )
-    # Closeness is symmetric, so it is enough to look from the larger segment to the smaller.
+
+    # Closeness is symmetric, so it is enough to look from the larger segment to the smaller, and
+    # within an entry from the later cell to the earlier.
+    own, is_own = ["own_key", "own_cell"], F.col("key") == F.col("own_key")
     probes = (
-        entries.select("fingerprint", F.col("key").alias("own_key"))
-        .withColumn("flipped", F.explode(F.lit(ball)))
-        .withColumn("key", F.col("own_key").bitwiseXOR(F.col("flipped")))
+        table.toDF(*own, "queries")
+        .withColumn("key", F.explode(F.lit(ball)))
+        .withColumn("key", F.col("own_key").bitwiseXOR(F.col("key")))
         .where(F.col("key") <= F.col("own_key"))
-        .select("fingerprint", "key", (F.col("flipped") == 0).alias("is_own"))
     )
-    hits = (
-        skew_join(probes, sizes, "key")
-        .where(~F.col("is_own") | (F.col("size") > 1))
-        .select("fingerprint", "key", F.explode(F.sequence(F.lit(0), n_cells - 1)).alias("cell"))
+    hits = materialize(skew_join(probes, sizes, "key").where(~is_own | (F.col("size") > 1)))
+
+    # Adaptive execution sees only the bytes of the cells, and would merge them into one task.
+    n_comparisons = hits.agg(F.sum(F.size("queries") * F.col("size").cast("double"))).first()[0]
+    usual_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual_tasks, min(int(n_comparisons or 0) // _COMPARISONS_PER_TASK, _MOST_TASKS))
+    last_cell = F.when(is_own, F.col("own_cell")).otherwise(n_cells - 1)
+    wanted = hits.repartition(n_tasks, *own).withColumn(
+        "cell", F.explode(F.sequence(F.lit(0), last_cell))
     )
+    is_same = is_own & (F.col("cell") == F.col("own_cell"))
+    fetched = skew_join(wanted, table, ["key", "cell"]).repartition(n_tasks, *own, "key", "cell")
+    return fetched.select("queries", "candidates", is_same.alias("is_same"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            candidates = batch["candidates"]
-            a = np.repeat(batch["fingerprint"].to_numpy(), candidates.value_lengths().to_numpy())
-            b = candidates.flatten().to_numpy()
-            is_close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            forest = _spanning_forest(np.hstack([forest, [a[is_close], b[is_close]]]))
-            if forest.shape[1] > _HELD_LINKS:
-                yield pa.record_batch(list(forest), names=["a", "b"])
-                forest = forest[:, :0]
-        yield pa.record_batch(list(forest), names=["a", "b"])
 
-    fetched = skew_join(hits, table, ["key", "cell"]).select("fingerprint", "candidates")
-    return fetched.mapInArrow(verify, "a long, b long")
+def _pairs(matches: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each query with each candidate, or with each later one of its own cell, some at a time."""
+    queries, candidates = (matches[name].flatten().to_numpy() for name in ("queries", "candidates"))
+    n_queries = matches["queries"].value_lengths().to_numpy()
+    bounds = offsets_of(matches["candidates"].value_lengths().to_numpy())
+    row = np.repeat(np.arange(len(matches)), n_queries)
+    is_same = matches["is_same"].to_numpy(zero_copy_only=False)[row]
+    firsts = bounds[row] + is_same * ranges(np.ones_like(n_queries), n_queries)
+    counts = bounds[row + 1] - firsts
+    cuts = np.flatnonzero(np.diff(offsets_of(counts)[:-1] // _HELD_PAIRS)) + 1
+    for some in np.split(np.arange(len(queries)), cuts):
+        yield np.repeat(queries[some], counts[some]), candidates[ranges(firsts[some], counts[some])]
 
 
 def _spanning_forest(edges: np.ndarray) -> np.ndarray:
     """Replace edges, two rows of ends, by one from each node to the smallest that it reaches."""
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != (above := roots[roots])).any():
-            roots = above
-        ends = roots[ends]
+    roots = joined_roots(np.arange(len(nodes)), ends.reshape(2, -1))
     members = np.flatnonzero(roots != np.arange(len(nodes)))
     return np.stack([nodes[members], nodes[roots[members]]])

@@ -2,12 +2,19 @@
 
 import random
 from itertools import combinations
+from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from linkhealth.llm import queries
-from linkhealth.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links
+from linkhealth.llm.simhash import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    near_links,
+    table_matches,
+)
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -69,6 +76,18 @@ def test_crowded_table_entries_lose_no_link_and_give_few_edges(spark, distance,
     assert len(edges) < len(pairs) / 4
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_crowded_entry_is_compared_once_and_by_all_tasks(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    halves = random.Random(1).sample(range(2**32), 12_000)
+    prints = frame(spark, [((7 << 32) + half,) for half in halves], "fingerprint long")
+    n, others = F.size("queries"), F.size("candidates")
+    n_pairs = F.when(F.col("is_same"), n * (n - 1) / 2).otherwise(n * others)
+    by_task = table_matches(prints, 3, 2, 1_024).groupBy(F.spark_partition_id()).agg(F.sum(n_pairs))
+    shares = [count / comb(len(halves), 2) for _, count in by_task.collect()]
+    assert sum(shares) == pytest.approx(1, abs=1e-4) and max(shares) < 0.25
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 3_000)
     rows = [(5, text), (3, f"{text} more"), (9, text.upper()), (7, prose(2, 50)), (None, text)]
