@@ -1,5 +1,7 @@
 """The operators with their production parameters, applied to the tables of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ from linkhealth.llm.token_alignment import (
 )
 from linkhealth.llm.tokenizer import count_ids, tokenizer_file
 from linkhealth.llm.toxicity import fit_toxicity, score_toxicity
+from linkhealth.llm.url_examples import labelled_urls
+from linkhealth.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
+from linkhealth.llm.warc import list_pages, write_warc
+from linkhealth.llm.warc_reader import read_warc
 from linkhealth.sources.folders import Folder
+from linkhealth.sources.scratch import new_folder
 
 SEQUENCE_TOKENS = 2_048
 END_OF_DOCUMENT_ID = 1
@@ -27,6 +34,13 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of a data folder, such as `documents`, `labels`, `pages` or `embeddings`."""
@@ -89,6 +103,25 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block each page's URL, by `URL_RULES` or else by what rows of `url, blocked` teach.
+
+    Without `examples`, the model learns from the small table that comes with the library.
+    """
+    model = fit_url_model(labelled_urls(spark) if examples is None else examples)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, then list the pages from the archives alone."""
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), new_folder(spark)
+    write_warc(pages, folder.path, datetime.now(UTC), min_revisit_bytes=0)
+    return list_pages(read_warc(spark, folder.path, split_bytes=1 << 22))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

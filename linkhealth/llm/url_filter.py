@@ -81,7 +81,8 @@ def judge_urls(
     the one that blocks. Without a rule, a URL is blocked if its chance exceeds `threshold`.
     A URL that is null or lacks `://` has an empty host and path and is scored like any other.
     Rows are judged independently and whole; an empty table stays empty. The rules become part of
-    the plan, which suits up to some hundreds of them.
+    the plan, which suits up to some hundreds of them. Columns with the name of a result are
+    replaced.
     """
     ranked = sorted(rules, key=lambda r: (len(str(r)), len(r.host), r.verdict), reverse=True)
     fitting = [

@@ -1,7 +1,14 @@
 """URL rules and the learned filter. All addresses are made up."""
 
+import random
+from math import exp
+
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from linkhealth.llm import queries
+from linkhealth.llm.url_examples import ORDINARY_SITES, UNWANTED_SITES, labelled_urls
 from linkhealth.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls
 from tests.comparison import assert_rows
 from tests.frames import final_plan, frame
@@ -60,3 +67,55 @@ def test_without_both_kinds_of_example_nothing_is_blocked(spark, examples):
 def test_an_unknown_verdict_is_refused():
     with pytest.raises(ValueError, match="verdict"):
         UrlRule("deny", "test")
+
+
+def murmur3(value: int) -> int:
+    """Spark's `hash` of a long, as an unsigned number."""
+
+    def turned(bits: int, by: int) -> int:
+        return (bits % 2**32 << by | bits % 2**32 >> 32 - by) % 2**32
+
+    state = 42
+    for half in (value % 2**32, value >> 32):
+        state = turned(state ^ turned(half * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = state % 2**32 ^ 8
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def test_the_chances_equal_plain_python(spark):
+    chance = random.Random(1)
+    model = UrlModel(0.3, [round(chance.uniform(-0.2, 0.2), 6) for _ in range(256)])
+    urls = [None, "a://b", "https://Caf\u00e9.test/aaaaaa/x\ny?q", f"ftp://x.test/{prose(1, 30)}"]
+    for row in judge_urls(frame(spark, zip(urls), "url string"), model).collect():
+        logit = model.intercept
+        for part, text in (("host", f"#{row.host}#"), ("path", f"#{row.path}#")):
+            seed = xxh64_intdigest(part, 42)
+            grams = (text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1))
+            logit += sum(model.weights[murmur3(xxh64_intdigest(g, seed)) % 256] for g in grams)
+        assert row.block_chance == pytest.approx(1 / (1 + exp(-logit)), abs=1e-6)
+
+
+def test_the_shipped_table_teaches_sites_that_it_has_not_seen(spark):
+    examples, is_listed = labelled_urls(spark), F.col("site").isin(ORDINARY_SITES + UNWANTED_SITES)
+    is_unseen = is_listed & (F.crc32("site") % 4 == 0)
+    judged = judge_urls(examples.where(is_unseen), fit_url_model(examples.where(~is_unseen)))
+    is_right = (F.col("verdict") == BLOCK) == F.col("blocked")
+    accuracy = dict(judged.groupBy("blocked").agg(F.avg(is_right.cast("int"))).collect())
+    assert accuracy[False] >= 0.9 and accuracy[True] >= 0.85, accuracy
+
+
+def test_the_query_applies_its_rules_and_then_the_given_examples(spark, tiny_dir):
+    reversed_labels = labelled_urls(spark).withColumn("blocked", ~F.col("blocked"))
+    rows = queries.url_verdicts(spark, tiny_dir).orderBy("page_id").collect()
+    assert len(rows) == queries.read_corpus_table(spark, tiny_dir, "pages").count()
+    contrary = queries.url_verdicts(spark, tiny_dir, reversed_labels)
+    for row, other in zip(rows, contrary.orderBy("page_id").collect(), strict=True):
+        fitting = [
+            (len(str(rule)), str(rule), rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        learned = (0, None, ALLOW if other.verdict == BLOCK else BLOCK)
+        assert (row.rule, row.verdict) == max(fitting, default=learned)[1:]

@@ -9,6 +9,7 @@ from hashlib import sha1
 
 import pytest
 
+from linkhealth.llm import queries
 from linkhealth.llm.warc import list_pages, write_warc
 from linkhealth.llm.warc_reader import DAMAGED, Archive, DamagedArchive, read_warc
 from tests.comparison import assert_rows
@@ -130,3 +131,13 @@ def test_existing_archives_are_not_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_warc(frame(spark, [(1, "", "", 0)], PAGES), str(tmp_path), NOON)
     assert_rows(read_warc(spark, str(tmp_path)).select("payload"), [(b"old",)])
+
+
+def test_every_page_of_the_query_comes_back_from_the_archives(spark, small_dir):
+    pages = queries.read_corpus_table(spark, small_dir, "pages").orderBy("page_id").fillna("")
+    first, expected = {}, []
+    for page_id, html in pages.select("page_id", "html").collect():
+        original, payload = first.setdefault(html, page_id), html.encode()
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
+    assert_rows(queries.archived_pages(spark, small_dir), expected)
