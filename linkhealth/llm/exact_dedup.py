@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkhealth.llm.columns import text_bytes
+from linkhealth.operators.skew import having_key, lacking_key
+from linkhealth.sources.lookup import split_by_filter
 from linkhealth.sources.scratch import materialize
 
 _RESULT = ("keep_id", "group_size", "kept", "text_sha256")
@@ -25,7 +27,8 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = 4_096) -> DataFrame:
 
     Texts are equal if their bytes are, and null counts as empty. Of equal texts exactly one row
     is kept, the one with the largest `doc_id`, even if that id is repeated. A null id loses to
-    every other. An empty table stays empty.
+    every other. An empty table stays empty. Texts of any length are hashed whole, and columns with
+    the name of a result are replaced.
 
     Args:
         docs: Rows with `doc_id` and `text`.
@@ -51,6 +54,28 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = 4_096) -> DataFrame:
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).select("row.*", *_RESULT)
 
 
+def drop_exact_duplicates(docs: DataFrame, counters: int = 4_096) -> DataFrame:
+    """The rows that `mark_exact_duplicates` keeps, with all columns whatever their names.
+
+    The losers are chosen on digests alone. Only texts whose id may be a loser's are shuffled.
+    """
+    digest = F.sha2(text_bytes(), 256).alias("text")
+    marked = mark_exact_duplicates(materialize(docs.select("doc_id", digest)), counters)
+    # A loser with the winning id repeats the winner, so one of the rows like it must stay.
+    repeats_winner = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats_winner")
+    losers = materialize(
+        marked.where("NOT kept")
+        .select("doc_id", F.struct("doc_id", "text").alias("copy"), repeats_winner)
+        .distinct()
+    )
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    suspects, clear = split_by_filter(rows, losers, "doc_id")
+    suspects = suspects.select("row", F.struct("doc_id", digest).alias("copy"))
+    repeated = having_key(suspects, losers.where("repeats_winner"), "copy")
+    staying = lacking_key(suspects, losers, "copy").union(repeated.dropDuplicates(["copy"]))
+    return clear.select("row.*").union(staying.select("row.*"))
+
+
 def _rank_by_digest(rows: DataFrame) -> DataFrame:
     """Settle rows by bringing those of each digest together."""
     ranking = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkhealth.llm import queries, queries_sql
-from linkhealth.llm.exact_dedup import heavy_hitters, mark_exact_duplicates, misra_gries
+from linkhealth.llm.exact_dedup import (
+    drop_exact_duplicates,
+    heavy_hitters,
+    mark_exact_duplicates,
+    misra_gries,
+)
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.frames import final_plan, frame
 from tests.llm.corpus import documents, odd_rows
@@ -44,6 +49,18 @@ def test_a_row_that_is_repeated_very_often_is_not_gathered_in_one_task(spark, do
     assert max(Counter(row.task for row in rows).values()) <= 3_000
 
 
+def test_dropping_keeps_the_marked_rows_and_shuffles_few_texts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = odd_rows() + [(None, "nameless")] * 3 + [(100 + n, str(n % 990)) for n in range(1_000)]
+    result = drop_exact_duplicates(documents(spark, rows, "row", "copy", "kept", "_block"))
+    assert result.columns == ["doc_id", "text", "row", "copy", "kept", "_block"]
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    winners = [(doc_id, sha) for doc_id, _, _, is_kept, sha in brute_force(rows) if is_kept]
+    assert_rows(result.select("doc_id", digest), winners)
+    assert "Exchange" not in final_plan(result).partition("LocalTableScan")[0]
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_summary_is_small_and_its_error_bounded(spark):
     chance, counters = random.Random(0), 9
     keys = [int(chance.paretovariate(0.5)) for _ in range(5_000)]
