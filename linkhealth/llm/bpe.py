@@ -39,7 +39,8 @@ def encode_documents(
     """Replace `text` by `ids`, exactly those that the tokenizer gives without special tokens.
 
     The ids are little-endian unsigned 32-bit integers in one binary value. A null or empty text
-    has none. Rows are encoded independently, whatever their ids; an empty table stays empty.
+    has none. Rows are encoded independently, whatever their ids; an empty table stays empty. A text
+    of any length is encoded whole, and columns with the name of a result are replaced.
 
     Args:
         docs: Rows with `text`.

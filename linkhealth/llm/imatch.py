@@ -66,7 +66,8 @@ def add_fingerprints(
     part of the lexicon, of which the text has a term. Unless the lexicon has more than half of a
     text's distinct terms, all its other terms are signed too, through the same subsets and parts.
     A text without any term is signed with all its bytes, so it is like its copies only. Null counts
-    as empty, equal texts have equal fingerprints, and an empty table stays empty.
+    as empty, equal texts have equal fingerprints, and an empty table stays empty. Texts of any
+    length are read whole, and a column with the name of `output` is replaced.
 
     A lexicon of up to `broadcast_terms` travels with the tasks and nothing is shuffled. A larger
     one is joined, with the same result.

@@ -24,8 +24,7 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _K_MEANS_ROUNDS = 8
 
-# The model is broadcast, and takes a quarter of a megabyte per centroid.
-_MOST_LANGUAGES = 500
+_CENTROID_BYTES = 4 * _N_FEATURES
 
 # An odd multiplier, the golden ratio in 32 bits.
 _MULTIPLIER = 0x9E3779B1
@@ -54,7 +53,10 @@ class LanguageModel:
 
 
 def fit_languages(
-    examples: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1_000
+    examples: DataFrame,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 1_000,
+    max_model_bytes: int = 256 * 1024**2,
 ) -> LanguageModel:
     """Learn from rows with `text` and `lang`. Those without a language or a letter are ignored.
 
@@ -62,7 +64,8 @@ def fit_languages(
     at most `sample_per_language` of its distinct texts, chosen by hash.
 
     Raises:
-        ValueError: There are more than 500 languages, so `lang` is probably another column.
+        ValueError: The model, which is broadcast, would exceed `max_model_bytes`. A centroid takes
+            a quarter of a megabyte, so the defaults allow 256 languages.
     """
     examples = examples.where(
         F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}")
@@ -82,8 +85,9 @@ def fit_languages(
             }
         )
 
+    most_languages = max_model_bytes // (centroids_per_language * _CENTROID_BYTES)
     fitted = (
-        _smallest_draws(examples, sample_per_language)
+        _smallest_draws(examples, sample_per_language, most_languages)
         .groupBy("lang")
         .applyInArrow(fit_one, "lang string, centroid array<float>, typical array<double>")
         .toArrow()
@@ -96,7 +100,7 @@ def fit_languages(
     return LanguageModel(fitted["lang"].to_pylist(), idf, centroids.T.copy(), typical)
 
 
-def _smallest_draws(examples: DataFrame, wanted: int) -> DataFrame:
+def _smallest_draws(examples: DataFrame, wanted: int, most_languages: int) -> DataFrame:
     """Of each language, the `wanted` distinct texts with the smallest hashes, and a few more.
 
     The cut-off is read from a histogram of the hashes, so no task sorts a whole language and only
@@ -113,8 +117,8 @@ def _smallest_draws(examples: DataFrame, wanted: int) -> DataFrame:
         .groupBy("lang")
         .agg(F.max("bin").alias("last_bin"))
     )
-    if cut_offs.count() > _MOST_LANGUAGES:
-        raise ValueError(f"lang has over {_MOST_LANGUAGES} values, too many for one model")
+    if (n_languages := cut_offs.count()) > most_languages:
+        raise ValueError(f"{n_languages} languages need fewer centroids or more max_model_bytes")
     return drawn.join(F.broadcast(cut_offs), "lang").where("bin <= last_bin").distinct()
 
 
@@ -127,6 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     A text that is null or has no letter is `und` with score 0, and rejected. With a model that
     learned nothing, every other text is `und` too but not rejected. An empty table stays empty.
+    Texts of any length are read whole, and columns with the name of a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -24,6 +24,7 @@ def tokenize_into_pieces(
 
     Each piece is a row with its `ids`, its `start` and `length` in the document, and the
     `doc_tokens` of the whole document. A null or empty text gives one piece with just `end_id`.
+    A text of any length is encoded whole. Columns with the name of a result are replaced.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     end = np.array(end_id, TOKEN_ID).tobytes()
@@ -57,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
     The pieces are dealt into groups of about `group_pieces` by a hash of `doc_id` and `start`,
     and each group is packed on its own. Only lengths reach the packer. Sequence ids are unique but
     not consecutive. Pieces of equal length are placed in the order of `doc_id` and `start`, and
-    repeated rows and null ids are packed like any other. An empty table stays empty.
+    repeated rows and null ids are packed like any other. An empty table stays empty. Ids may be
+    numbers or text. Columns named `sequence_id` or `offset` are replaced.
     """
     # Once they are stored, the numbers of the pieces no longer depend on which tasks are rerun.
     numbered = materialize(
@@ -80,13 +82,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
         .groupBy("group")
         .applyInArrow(pack, "number long, sequence_id long, offset long")
     )
-    placed = numbered.join(places.hint("shuffle_hash"), "number")
+    placed = numbered.join(places, "number")
     return placed.select("piece.*", "sequence_id", "offset")
 
 
 def _into_groups(lengths: DataFrame, n_groups: int, limit: int) -> DataFrame:
     """Add a `group`. One that a repeated id fills beyond `limit` is shared out among all."""
-    by_id = F.pmod(F.xxhash64(F.coalesce("doc_id", "number"), "start"), n_groups)
+    stand_in = F.when(F.isnull("doc_id"), F.col("number"))
+    by_id = F.pmod(F.xxhash64("doc_id", stand_in, "start"), n_groups)
     dealt = lengths.withColumn("group", by_id)
     crowded = oversized_keys(dealt, ["group"], limit)
     if crowded is None:

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import IntegralType, NullType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,9 @@ _INTERVAL = np.dtype([("start", "<i4"), ("end", "<i4")])
 # Periodic text keeps one anchor for ever. It is cut into passages of this many windows.
 _PASSAGE_WINDOWS = 32
 
+# Beyond this many blocks for each of the usual tasks, there are more tasks.
+_BLOCKS_PER_TASK = 16
+
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -65,9 +69,10 @@ def remove_repeated_passages(
     the half-open ranges of removed word positions. A word goes with the white space after it, and
     all other bytes stay. Null, empty and short texts are unchanged. Rows with equal ids take
     nothing from each other, and a null id counts as the largest. An empty table stays empty.
+    Columns with the name of a result are replaced.
 
     Args:
-        docs: Rows with `doc_id` and `text`.
+        docs: Rows with an integer `doc_id` and `text`. Other ids are refused.
         window: The shortest repeat that is removed, in words.
         block_bytes: The text that a task holds at a time. A longer document is held whole.
         common_anchor_docs: An anchor in this many documents is spread over the shards.
@@ -77,6 +82,8 @@ def remove_repeated_passages(
     """
     if window < 1 or not 2 <= common_anchor_docs <= _MOST_COUNTED:
         raise ValueError(f"window must be positive and common_anchor_docs 2 to {_MOST_COUNTED}")
+    if not isinstance(docs.select("doc_id").schema[0].dataType, IntegralType | NullType):
+        raise TypeError("doc_id must be an integer, as the smaller id keeps a passage")
     docs = docs.drop(*_RESULT_NAMES)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
@@ -114,7 +121,8 @@ def _cut_rows(rows: DataFrame, steps: "_Steps") -> DataFrame:
     # All three readers of the blocks take the same columns, so they share one shuffle.
     draw = F.pmod(F.xxhash64("doc_id", "text"), steps.n_blocks)
     rows = rows.select(draw.cast("int").alias("block"), "*")
-    n_tasks = min(steps.n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(steps.n_blocks, usual_tasks), steps.n_blocks // _BLOCKS_PER_TASK)
 
     def by(number: str, table: DataFrame) -> GroupedData:
         # Blocks and shards are of even size, so dealing them in turn beats hashing their numbers.

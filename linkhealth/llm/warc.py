@@ -37,6 +37,7 @@ def write_warc(
     `min_revisit_bytes`, the page with the smallest id is a `response` and the others are `revisit`
     records that refer to it. Rows that share that id are all responses, and a null id counts as
     the largest. A null or empty URL is written as `about:blank`. An empty table gives no files.
+    Pages of any length are written whole, and other columns are ignored whatever their names.
 
     Each task writes one file of gzip members at compression `level`. A file gets its name only
     when it is complete, and a rerun task replaces it, so lost executors double no records.

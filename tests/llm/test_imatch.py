@@ -1,13 +1,13 @@
 """I-Match fingerprints, against term sets computed in plain Python."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
-from math import log
+from math import floor, log
 
 import regex
 from pyspark.sql import functions as F
 
-from linkhealth.llm.imatch import add_fingerprints, likeness, select_lexicon
+from linkhealth.llm.imatch import SUBSET_SHARES, add_fingerprints, likeness, select_lexicon
 from tests.comparison import assert_rows, rows_of
 from tests.frames import final_plan, frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -39,6 +39,37 @@ def test_first_signatures_are_equal_exactly_if_the_terms_in_the_band_are(spark):
     assert_rows(add_fingerprints(docs, lexicon, broadcast_terms=0), rows_of(result))
 
 
+def test_subsets_parts_and_likeness_equal_those_of_plain_sets(spark):
+    counts = Counter(term for _, text in CORPUS for term in terms(text))
+    band = {term for term, count in counts.items() if 10 * count <= len(CORPUS)}
+    draws = F.array(*(F.pmod(F.hash(F.hash("term"), F.lit(seed)), 2**16) for seed in range(4)))
+    hashed = frame(spark, zip(counts), "term string").select("term", F.hash("term"), draws)
+    homes = {
+        term: ["all", str(floor(-10 * log((number + 0.5) / 2**32 + 0.5)))]
+        + [f"r{n}" for n, share in enumerate(SUBSET_SHARES) if lots[n] < int(share * 2**16)]
+        for term, number, lots in hashed.collect()
+    }
+
+    def subsets(text):
+        own, signed = terms(text), defaultdict(set)
+        for term in own if 2 * len(own & band) <= len(own) else own & band:
+            for name in homes[term]:
+                signed[name if term in band else f"s{name}"].add(term)
+        return signed
+
+    rare = " ".join(sorted(band)[:60])
+    texts = [" ".join(text.split()[:40]) for _, text in CORPUS[:20]]
+    pairs = [(text, f"{text} {more}") for text in texts for more in ("ka", texts[0], rare)]
+    rows = frame(spark, pairs, "a string, b string")
+    lexicon = select_lexicon(documents(spark, CORPUS))
+    both = add_fingerprints(add_fingerprints(rows, lexicon, "a", "of_a"), lexicon, "b", "of_b")
+    for row in both.withColumn("likeness", likeness("of_a", "of_b")).collect():
+        a, b = subsets(row.a), subsets(row.b)
+        assert {signature.partition(":")[0] for signature in row.of_b.split()} == b.keys()
+        names = [name for name in a.keys() | b.keys() if name[0] != "s" or "sall" in a.keys() & b]
+        assert row.likeness == sum(a.get(name) == b.get(name) for name in names) / len(names)
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     lexicon = select_lexicon(documents(spark, CORPUS))
     pairs = [

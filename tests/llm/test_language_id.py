@@ -1,5 +1,9 @@
 """Language identification: held-out accuracy, rejection and odd rows."""
 
+from collections import Counter, defaultdict
+from math import log, log2
+from statistics import median
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +55,58 @@ def test_known_languages_are_named_and_others_rejected(spark, model):
     assert min(found[3].score, found[4].score) > 0.9
 
 
+def plain_features(text):
+    """How often each letter, and each two and three letters or gaps, fall into each bucket."""
+    words = "".join(c.lower() if c.isalpha() else " " for c in text).split()
+    padded, buckets = f" {' '.join(words)} ", Counter()
+    for gram in (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)):
+        state = 0
+        for letter in gram:
+            state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        buckets[state >> 16] += gram != " "
+    return +buckets
+
+
+def test_cosines_and_rejections_equal_plain_python(spark):
+    styles = {"hard": HARD, "soft": SOFT}
+    rows = [(prose(n, 4**n, styles[lang]), lang) for n in range(6) for lang in styles]
+    n_texts = Counter(feature for text, _ in rows for feature in plain_features(text))
+
+    def unit(text):
+        vector = np.zeros(1 << 16)
+        for feature, count in plain_features(text).items():
+            vector[feature] = (1 + log(count)) * (1 + log((1 + len(rows)) / (1 + n_texts[feature])))
+        return vector / np.linalg.norm(vector)
+
+    def cosine(text, lang):
+        total = sum(unit(example) for example, own in rows if own == lang)
+        return unit(text) @ total / np.linalg.norm(total)
+
+    def typical(size, lang):
+        by_size = defaultdict(list)
+        for example in (example for example, own in rows if own == lang):
+            by_size[round(log2(len(plain_features(example))))].append(cosine(example, lang))
+        medians = {size_class: median(cosines) for size_class, cosines in by_size.items()}
+        for size_class in reversed(range(min(medians))):
+            medians[size_class] = medians[size_class + 1] / 2**0.5
+        return np.interp(log2(size), *zip(*sorted(medians.items())))
+
+    texts = [prose(9, n, f"{own} {UNKNOWN[1]}") for n in (1, 9, 300) for own in (SOFT, HARD, "an")]
+    model = fit_languages(frame(spark, rows, EXAMPLES), centroids_per_language=1)
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    for row in found:
+        lang = max(styles, key=lambda lang: cosine(row.text, lang))
+        least = 0.3 * typical(len(plain_features(row.text)), lang)
+        assert row[2:] == (lang, pytest.approx(cosine(row.text, lang), abs=1e-5), row.score < least)
+    assert {row.rejected for row in found} == {True, False}
+
+
+def test_a_model_that_is_too_large_to_broadcast_is_refused(spark):
+    examples = frame(spark, [("kalo", str(n)) for n in range(3)], EXAMPLES)
+    with pytest.raises(ValueError, match="3 languages"):
+        fit_languages(examples, max_model_bytes=2 * 1024**2)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     result = identify_languages(documents(spark, odd_rows(), "score", "row", "verdict"), model)
     assert result.columns == ["doc_id", "text", "row", "verdict", "lang_pred", "score", "rejected"]

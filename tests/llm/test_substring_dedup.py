@@ -143,3 +143,8 @@ def test_the_texts_are_shuffled_once_for_all_three_readers(spark, tiny_dir):
 def test_the_query_equals_its_statement(spark, tiny_dir):
     result = queries.repeated_passages(spark, tiny_dir)
     assert_matches_sql(result, queries_sql.REPEATED_PASSAGES, tiny_dir)
+
+
+def test_ids_that_are_text_are_refused_before_any_work(spark):
+    with pytest.raises(TypeError, match="doc_id must be an integer"):
+        remove_repeated_passages(spark.sql("SELECT 'first' AS doc_id, 'kalo' AS text"))

@@ -169,3 +169,9 @@ def test_empty_tables_stay_empty(spark):
     docs, path = documents(spark, []), tokenizer_file(queries.PACKING_TOKENIZER)
     assert_rows(bpe.decode_documents(bpe.encode_documents(docs, path), path), [])
     assert_rows(pack_pieces(tokenize_into_pieces(docs, path, 1, 8), 8), [])
+
+
+def test_ids_that_are_text_are_packed_too(spark):
+    pieces = [("a", 0, 5), ("b", 0, 3), (None, 0, 2)]
+    packed = pack_pieces(frame(spark, pieces, "doc_id string, start long, length long"), 8)
+    assert_rows(packed.drop("start", "length"), [("a", 0, 0), ("b", 0, 5), (None, 1, 0)])
