@@ -2,14 +2,16 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents
 table. Null, empty and letterless texts go in the first stage and repeated rows in the second, and
-an empty table passes through every stage.
+an empty table passes through every stage. Every stage reads texts of any length whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkhealth.llm.columns import quoted
-from linkhealth.llm.exact_dedup import mark_exact_duplicates
+from linkhealth.llm.exact_dedup import drop_exact_duplicates
 from linkhealth.llm.language_id import fit_languages, identify_languages
 from linkhealth.llm.packing import pack_pieces, tokenize_into_pieces
 from linkhealth.llm.queries import (
@@ -22,27 +24,40 @@ from linkhealth.llm.queries import (
 from linkhealth.llm.simhash import drop_near_duplicates
 from linkhealth.llm.substring_dedup import remove_repeated_passages
 from linkhealth.llm.tokenizer import tokenizer_file
-from linkhealth.sources.scratch import materialize
+from linkhealth.sources.scratch import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every language that the `lang` column teaches."""
+    """Drop the documents that are far from every language that the `lang` column teaches.
+
+    Texts without a letter go too, and long ones are judged whole. No column is replaced.
+    """
     model = fit_languages(docs.where(~held_out()))
     return _restore(identify_languages(_shield(docs), model).where("NOT rejected"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
-    return _restore(mark_exact_duplicates(_shield(docs)).where("kept"), docs)
+    """Of equal texts, keep the one with the largest id.
+
+    Null counts as empty, long texts are hashed whole, and a repeated row stays once. No column is
+    replaced.
+    """
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts with close SimHashes, keep the one with the smallest id."""
+    """Of each group of texts with close SimHashes, keep the one with the smallest id.
+
+    Texts without words are one group, and long ones are hashed whole. No column is replaced.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents that lose every word."""
+    """Cut out passages that an earlier document has, and drop documents that lose every word.
+
+    Null and short texts stay, and long ones are searched whole. Only `text` and `n_chars` change.
+    """
     cut = remove_repeated_passages(_shield(docs), window=13)
     kept = _restore(cut.where("n_removed = 0 OR n_removed < n_words"), docs)
     if "n_chars" not in docs.columns:
@@ -51,7 +66,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence."""
+    """One row per piece of a document, with its token `ids` and its place in a sequence.
+
+    A null text is just the end token, and a long one fills several sequences. Other columns are
+    ignored whatever their names.
+    """
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     texts = docs.select("doc_id", "text")
     pieces = tokenize_into_pieces(texts, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
@@ -77,11 +96,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`.
+
+    Each result is stored as Parquet in the shared folder, and freed once the next one is stored.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_corpus_table(spark, sf_dir), steps)
 
 
 def _shield(docs: DataFrame) -> DataFrame:
