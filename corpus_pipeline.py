@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkhealth.llm.batches import limit_arrow_batches
 from linkhealth.llm.columns import quoted
 from linkhealth.llm.exact_dedup import drop_exact_duplicates
 from linkhealth.llm.language_id import fit_languages, identify_languages
@@ -32,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a letter go too, and long ones are judged whole. No column is replaced.
     """
+    limit_arrow_batches(spark)
     model = fit_languages(docs.where(~held_out()))
     return _restore(identify_languages(_shield(docs), model).where("NOT rejected"), docs)
 
@@ -50,6 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words are one group, and long ones are hashed whole. No column is replaced.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -58,6 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and short texts stay, and long ones are searched whole. Only `text` and `n_chars` change.
     """
+    limit_arrow_batches(spark)
     cut = remove_repeated_passages(_shield(docs), window=13)
     kept = _restore(cut.where("n_removed = 0 OR n_removed < n_words"), docs)
     if "n_chars" not in docs.columns:
@@ -71,6 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is just the end token, and a long one fills several sequences. Other columns are
     ignored whatever their names.
     """
+    limit_arrow_batches(spark)
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     texts = docs.select("doc_id", "text")
     pieces = tokenize_into_pieces(texts, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +14,20 @@ from linkhealth.llm.columns import quoted
 # Python workers handle about this much text at a time, or one text if that is longer.
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BatchFunction = Callable[[pa.Array], list[pa.Array]]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about two slices at a time, unless its user has chosen a size.
+
+    By default a batch may take 64 MB, and an executor holds several copies of it outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of binary values that hold about `limit` bytes each."""
     starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
