@@ -143,8 +143,7 @@ def fetch_sitemaps(
         schema = schemas.PARSED_DOCUMENTS
         return Requests(addresses, fetch_and_parse, schema, stage, web.bucket_size).finish()
 
-    # Besides dropping nulls, the filter carries over to a recording, which then need not shuffle
-    # its large child documents to answer for the small indexes.
+    # Besides dropping nulls, the filter carries over to the scan of a recording.
     addresses = shops.select(index_address(F.col("domain")).alias("sitemap_url"))
     first = addresses.where(is_index_address(F.col("sitemap_url")))
     indexes = fetch(first, folder / "index_documents")

@@ -13,15 +13,16 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 def identity(*tables: DataFrame) -> str:
     """A digest of the tables' queries and files, or of their rows where there are no files."""
-    return sha256(repr([_describe(table) for table in tables]).encode()).hexdigest()
+    listings = [sorted(table.inputFiles()) for table in tables]
+    files = sorted(set().union(*listings))
+    contents = _digest_files(tables[0].sparkSession, files) if files else None
+    return sha256(repr([*map(_describe, tables, listings), contents]).encode()).hexdigest()
 
 
-def _describe(table: DataFrame) -> tuple:
-    files = sorted(table.inputFiles())
+def _describe(table: DataFrame, files: list[str]) -> tuple:
     if not files:
         return tuple(table.agg(F.count("*"), F.sum(F.hash(F.struct("*")))).first())
-    query = re.sub(r"#\d+", "", table._jdf.queryExecution().analyzed().toString())
-    return query, files, _digest_files(table.sparkSession, files)
+    return re.sub(r"#\d+", "", table._jdf.queryExecution().analyzed().toString()), files
 
 
 def _digest_files(spark: SparkSession, files: list[str]) -> tuple:

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkhealth import schemas
-from linkhealth.operators.matching import best_handle_matches
+from linkhealth.operators.matching import HANDLE_KEY, best_handle_matches
 from linkhealth.operators.skew import CROWDED
 from linkhealth.plans.workspace import Workspace
+from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.frames import data_files, final_plan
@@ -55,6 +56,14 @@ def test_the_handle_join_has_no_exchange_on_the_stored_catalog(spark, named, lin
     assert rows_of(matches) == rows_of(best_handle_matches(rows, links))
 
 
+def test_the_filter_of_a_stream_batch_keeps_the_buckets(spark, named, links):
+    table = replace(named, catalog_buckets=3).catalog
+    table.replace(catalog_with(spark, "string(id)"))
+    matches = best_handle_matches(possibly_wanted(table.joinable(), links, *HANDLE_KEY), links)
+    (steps,) = steps_above_catalog_scans(final_plan(matches))
+    assert "Exchange" not in steps and matches.count() == 200
+
+
 def test_only_a_crowded_handle_is_shuffled_and_it_is_split(spark, named, links):
     rows = catalog_with(spark, "CASE id % 3 WHEN 0 THEN string(id) WHEN 1 THEN '3' END")
     table = replace(replace(named, catalog_buckets=4).catalog, crowded_rows=1_000)
