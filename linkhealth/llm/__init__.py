@@ -1,6 +1,8 @@
 """Operators that turn crawled text into training data for language models.
 
-The operators take DataFrames with a `doc_id` and a `text` column, or a `page_id`, `url` and `html`
-column. Further columns are allowed, and one that has the name of a result column is replaced.
+The operators take DataFrames of documents (`doc_id, text`), pages (`page_id, url, html`), vectors
+(`vec_id, embedding, label`) or chat turns (`conv_id, turn, role, text`).
+
+Further columns are allowed, and one that has the name of a result column is replaced.
 Nothing outside this package depends on it.
 """
