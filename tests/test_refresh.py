@@ -237,7 +237,8 @@ class TestCommandLine:
         write_parquet(Path(inputs.path) / "http_responses.parquet", responses, schemas.RESPONSES)
         forwarded = ("gone_1", responses[1][0], *OLD)
         workspace.publication.replace(frame(spark, [INHERITED[0], forwarded], schemas.REPAIRS))
-        assert_rows(cli.run(spark, ["heal", *places]), [("replaced", 1), ("kept", 1)])
+        actions = cli.run(spark, ["heal", *places, "--run-date=2024-01-30"])
+        assert_rows(actions, [("replaced", 1), ("kept", 1)])
         assert_rows(workspace.publication.read(), [EXPECTED[0], forwarded])
         assert_rows(cli.run(spark, ["soft-dead", *places]), [("published", 1)])
 
