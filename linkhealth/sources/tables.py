@@ -109,6 +109,15 @@ class VersionedTable:
         """Return the stored rows, computing and storing `rows` only if there is no version yet."""
         return self.read() if self.exists() else self.replace(rows)
 
+    def open_to_readers(self) -> None:
+        """Let readers find the table as it is, by `name` too. A missing table is created empty."""
+        version = self.current()
+        if version is None:
+            self.replace(self.read())
+        elif self.name:
+            self._require_name()
+            self._declare(version)
+
     def append(self, rows: DataFrame) -> None:
         """Add files with these rows, which are read twice, beside the files of their partitions.
 
@@ -140,8 +149,9 @@ class VersionedTable:
         """Let rows take the place of all stored rows with their `key`, all at once.
 
         The stored rows with a key of `removed` go in the same step. Only partitions that gain or
-        lose a row are rewritten. Finding them takes a scan of the key columns, unless the key
-        includes the partition columns. Both arguments are read several times.
+        lose a row are rewritten. Finding those that only lose takes a scan of their key columns.
+        If the key includes the partition columns, that is limited to the partitions of `removed`.
+        Both arguments are read several times.
         """
         if not self.key:
             raise ValueError(f"the table at {self.root.path} has no key")
@@ -149,11 +159,17 @@ class VersionedTable:
         keys = rows.select(*self.key)
         if removed is not None:
             keys = keys.union(removed.select(*self.key))
-        touched = partitions_of(self._places(rows, keys), self.partition_by)
+        paths, touched = self._paths(self.current()), partitions_of(rows, self.partition_by)
+        may_lose = paths.keys() - touched
+        if may_lose and set(self.partition_by) <= set(self.key):
+            may_lose &= set() if removed is None else partitions_of(removed, self.partition_by)
+        if may_lose:
+            stored = self._read_paths([paths[partition] for partition in may_lose])
+            touched |= partitions_of(look_up(stored, keys, *self.key), self.partition_by)
         if not touched:
             return
 
-        paths, version = self._paths(self.current()), self.next_version()
+        version = self.next_version()
         old = self._read_paths([paths.pop(partition) for partition in touched & paths.keys()])
         kept = old.join(keys, list(self.key), "left_anti")
         self._write(rows.select(*self.schema.names).unionByName(kept), version)
@@ -172,13 +188,6 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: Folder) -> None:
         _format_of(version).write(rows, version, self.partition_by)
 
-    def _places(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The partition columns of the new rows, and of the stored rows that have the keys."""
-        if set(self.partition_by) <= set(self.key):
-            return keys
-        displaced = look_up(self.read(), keys, *self.key)
-        return displaced.select(*self.partition_by).union(rows.select(*self.partition_by))
-
     def _paths(self, version: Folder | None) -> dict[Partition, str]:
         """Where each partition of a version lies, relative to `root`."""
         if version is None:

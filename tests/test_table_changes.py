@@ -108,6 +108,13 @@ def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_a_row(table, r
     assert new_partitions(table, before) == {NEW[1]}
 
 
+def test_removing_an_absent_key_leaves_its_partition_alone(table, repairs):
+    by_place, before = replace(table, key=(*table.partition_by, "id")), data_files(table.root)
+    by_place.upsert(repairs(), removed=repairs(("absent", None, *OLDEST), STORED[1]))
+    assert_holds(table, [STORED[0], STORED[2]])
+    assert new_partitions(table, before) == {OLD[1]}
+
+
 def test_an_upserted_table_is_read_by_one_pruned_scan(spark, table, repairs):
     table.upsert(repairs(("moves", "better", *NEW)))
     (cold_file,) = (file for file in data_files(table.root) if file.parent.name.endswith(OLDEST[1]))
