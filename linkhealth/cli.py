@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkhealth import queries
 from linkhealth.operators.catalog import build_catalog
-from linkhealth.plans import loads
+from linkhealth.plans import in_place, loads
 from linkhealth.plans.healing import heal_publication
 from linkhealth.plans.refresh import STAGES, Refresh
 from linkhealth.plans.verification import find_soft_dead_links, verify_repairs
@@ -43,6 +43,8 @@ _STREAMS = {
     "publication": PublicationStream,
 }
 
+_IN_PLACE_HELP = "rewrite only the partitions that change, in the format that they have"
+
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
@@ -137,17 +139,31 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
         links = read_link_file(Folder(spark, options.link_file), options.line_breaks)
     else:
         links = inputs.links if inputs.has("shop_links") else workspace.links.require()
-    inherited = _inherited(inputs)
-    if not options.stored_catalog:
-        workspace.catalog.replace(build_catalog(inputs.products, inputs.observations))
-    catalog = workspace.catalog.joinable()
+    offer = _load_catalog(inputs, workspace, options), links, _settings(options), _inherited(inputs)
+    if options.dry_run:
+        effects = in_place.preview_merge(workspace.publication, *offer)
+        return effects.orderBy("enddate", ascending=False)
+    if options.in_place:
+        return _rows_per_run(in_place.merge_links(workspace.publication, *offer))
     load = loads.insert_new_links if options.insert_only else loads.upsert_links
-    return _rows_per_run(load(workspace, catalog, links, _settings(options), inherited))
+    return _rows_per_run(load(workspace, *offer))
+
+
+def _load_catalog(inputs: Inputs, workspace: Workspace, options: Options) -> DataFrame:
+    if not options.stored_catalog:
+        catalog = build_catalog(inputs.products, inputs.observations)
+        if options.dry_run:
+            return catalog
+        workspace.catalog.replace(catalog)
+    return workspace.catalog.joinable()
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Reduce the publication to the best row of each product."""
-    return _rows_per_run(loads.compact_publication(_workspace(spark, options)))
+    workspace = _workspace(spark, options)
+    if options.in_place:
+        return _rows_per_run(in_place.drop_superseded(workspace.publication))
+    return _rows_per_run(loads.compact_publication(workspace))
 
 
 def _ingest_links(spark: SparkSession, options: Options) -> DataFrame:
@@ -301,7 +317,10 @@ def _parser() -> argparse.ArgumentParser:
     add("heal", _heal, inputs, workspace, run_choices, web).set_defaults(format="parquet")
 
     load = add("load", _load, inputs, workspace, file_format, run_choices)
-    load.add_argument("--insert-only", action="store_true", help="add only new products and URLs")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--insert-only", action="store_true", help="add only new products and URLs")
+    mode.add_argument("--in-place", action="store_true", help=_IN_PLACE_HELP)
+    mode.add_argument("--dry-run", action="store_true", help="only show what --in-place would do")
     load.add_argument("--stored-catalog", action="store_true", help="do not rebuild the catalog")
     load.add_argument("--link-file", help="take the links from this CSV file or folder")
     load.add_argument(
@@ -309,7 +328,8 @@ def _parser() -> argparse.ArgumentParser:
         action=argparse.BooleanOptionalAction,
         help="whether fields of the link file hold any; saying so saves a pass over it",
     )
-    add("compact", _compact, workspace, file_format)
+    compact = add("compact", _compact, workspace, file_format)
+    compact.add_argument("--in-place", action="store_true", help=_IN_PLACE_HELP)
     add("ingest-links", _ingest_links, files, workspace, file_format)
     add("import-legacy", _import_legacy, files, workspace, file_format)
 

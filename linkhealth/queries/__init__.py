@@ -51,9 +51,12 @@ from linkhealth.queries.models import (
 )
 from linkhealth.queries.publication import (
     compact_published,
+    compact_published_in_place,
     current_product_urls,
+    load_links_in_place,
     load_links_insert_only,
     load_links_upsert,
+    preview_link_load,
     recover_partitions,
     stage_repairs,
 )
@@ -107,6 +110,7 @@ __all__ = [
     "child_sitemaps",
     "cluster_shop_failures",
     "compact_published",
+    "compact_published_in_place",
     "crawl_reconciliation",
     "current_product_urls",
     "dead_link_census",
@@ -120,6 +124,7 @@ __all__ = [
     "learn_link_matcher",
     "learn_url_rewrites",
     "load_harvested_links",
+    "load_links_in_place",
     "load_links_insert_only",
     "load_links_upsert",
     "match_handles",
@@ -129,6 +134,7 @@ __all__ = [
     "normalized_handle_match",
     "one_to_one_assignment",
     "predict_shop_flag",
+    "preview_link_load",
     "probe_outcome_report",
     "probe_urls",
     "probe_urls_restart",

@@ -7,7 +7,7 @@ from linkhealth import schemas
 from linkhealth.functions.preference import locale_rank
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.operators.repairs import serving_urls
-from linkhealth.plans import loads
+from linkhealth.plans import in_place, loads
 from linkhealth.plans.workspace import Workspace
 from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.reports.repairs import partition_sizes
@@ -47,6 +47,31 @@ def load_links_insert_only(
     return loads.insert_new_links(workspace, catalog, inputs.links, settings, inputs.published)
 
 
+def load_links_in_place(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Upsert the stored links, rewriting only the partitions in which a row changes."""
+    inputs, publication = Inputs(spark, data_dir), Workspace.scratch(spark).publication
+    catalog = build_catalog(inputs.products, inputs.observations)
+    return in_place.merge_links(publication, catalog, inputs.links, settings, inputs.published)
+
+
+def preview_link_load(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Show per partition how many rows a load in place would remove, add and have to write."""
+    inputs, publication = Inputs(spark, data_dir), Workspace.scratch(spark).publication
+    catalog = build_catalog(inputs.products, inputs.observations)
+    return in_place.preview_merge(publication, catalog, inputs.links, settings, inputs.published)
+
+
+def compact_published_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove superseded and doubled rows, rewriting only the partitions that hold one."""
+    publication = Workspace.scratch(spark).publication
+    publication.replace(Inputs(spark, data_dir).published)
+    return in_place.drop_superseded(publication)
+
+
 def compact_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce a table with superseded and doubled rows to the one best URL per product."""
     workspace = Workspace.scratch(spark)

@@ -20,6 +20,23 @@ BEST_PUBLISHED_ROWS = f"SELECT * FROM published_urls {BEST_ROW_PER_ID}"
 
 COMPACTED_PUBLICATION = f"SELECT *, {LOCALE_RANK} AS locale_rank FROM ({BEST_PUBLISHED_ROWS})"
 
+LOAD_EFFECTS = f"""
+WITH old AS ({BEST_PUBLISHED_ROWS}), new AS ({UPSERTED_PUBLICATION}),
+counts AS (
+    SELECT startdate, enddate, count(*) FILTER (kind = 'old') AS n_rows,
+           count(*) FILTER (kind = 'removed') AS n_removed,
+           count(*) FILTER (kind = 'added') AS n_added, count(*) FILTER (kind = 'new') AS n_after
+    FROM (SELECT *, 'old' AS kind FROM old
+          UNION ALL SELECT *, 'new' FROM new
+          UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new)
+          UNION ALL SELECT *, 'added' FROM (FROM new EXCEPT FROM old))
+    GROUP BY startdate, enddate)
+SELECT * EXCLUDE (n_after), CASE WHEN n_removed + n_added = 0 THEN 0 ELSE n_after END AS n_written,
+       CASE WHEN n_removed + n_added = 0 THEN 'untouched' WHEN n_rows = 0 THEN 'created'
+            WHEN n_after = 0 THEN 'dropped' ELSE 'rewritten' END AS effect
+FROM counts
+"""
+
 PARTITION_SIZES = """
 SELECT startdate, enddate, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
        count(DISTINCT url) AS n_urls

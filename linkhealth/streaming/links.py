@@ -10,9 +10,10 @@ from linkhealth.functions.preference import url_preference
 from linkhealth.functions.sitemap_xml import PAGE_ENTRY, locations
 from linkhealth.functions.urls import last_segment
 from linkhealth.operators.matching import HANDLE_KEY, best_handle_matches
-from linkhealth.operators.repairs import best_repairs, stamp
+from linkhealth.operators.repairs import stamp
 from linkhealth.operators.sitemaps import named_like_children, parse_documents
 from linkhealth.operators.skew import having_key, lacking_key
+from linkhealth.plans.in_place import drop_superseded
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
@@ -68,8 +69,9 @@ class PublicationStream(StreamJob):
     displaces its old row. From then on only a better link does, until the job is started with
     another run date, which begins a new load. No other job may write the publication meanwhile.
 
-    A batch rewrites the load's own partition and those from which it displaces a row. The load's
-    partition is also its memory of the best links so far.
+    The first start rewrites only the partitions that hold a superseded row. A batch rewrites the
+    load's own partition and those from which it displaces a row. The load's partition is also its
+    memory of the best links so far.
 
     Args:
         catalog: A stored table. Each batch scans it, and shuffles only the rows that may match.
@@ -90,9 +92,10 @@ class PublicationStream(StreamJob):
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         """Prepare the publication for the load, unless an earlier start has done so."""
-        compaction = self.folder / "compaction"
+        publication, compaction = self._publication.table, self.folder / "compaction"
+        publication.open_to_readers()
         if not compaction.is_committed():
-            self._publication.table.replace(best_repairs(self.read(), self._settings.locales))
+            drop_superseded(publication, self._settings.locales)
             compaction.commit()
         self._lookalikes.table.create_if_missing(self._stamped_rows())
         return links.writeStream.foreachBatch(self._update)

@@ -245,6 +245,16 @@ def test_only_a_better_link_displaces_a_streamed_match(spark, folder, deliver, d
     assert_rows(table, [("a_1", "/z/hat", "2024-01-30", "2024-02-06"), untouched])
 
 
+def test_a_first_start_does_not_copy_a_tidy_publication(spark, workspace, named, deliver):
+    rows = [("a_1", "u", "2024-01-02", "2024-01-09"), ("a_2", "v", "2024-01-09", "2024-01-16")]
+    workspace.publication.replace(frame(spark, rows, schemas.REPAIRS))
+    publication, catalog = named.publication, frame(spark, [], schemas.CATALOG)
+    before = data_files(publication.root)
+    deliver(PublicationStream(named.root, catalog, publication, RunSettings(date(2024, 1, 30))))
+    assert data_files(publication.root) == before
+    assert_rows(spark.table(publication.name), rows)
+
+
 def test_a_first_match_survives_a_crash_beside_an_old_row_of_the_same_dates(
     spark, folder, deliver, deliver_with_crash
 ):
