@@ -26,7 +26,7 @@ from linkhealth.sources.link_files import read_link_file
 from linkhealth.sources.web import LiveWeb
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
-from linkhealth.streaming.keyed import KeyedStream
+from linkhealth.streaming.keyed import BucketedStream, KeyedStream
 from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 
@@ -182,14 +182,18 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     workspace, landing = _workspace(spark, options), Folder(spark, options.landing)
     job_type, folder = _STREAMS[options.name], workspace.root / "streams" / options.name
+    if options.buckets and not issubclass(job_type, BucketedStream):
+        raise ValueError(f"the result of {options.name} has no buckets")
     if job_type is PublicationStream:
         catalog = workspace.catalog.joinable()
         job = PublicationStream(folder, catalog, workspace.publication, _settings(options))
     elif issubclass(job_type, KeyedStream):
-        job = job_type(folder, name=workspace.qualified_name(options.name.replace("-", "_")))
+        name = workspace.qualified_name(options.name.replace("-", "_"))
+        buckets = {"n_buckets": options.buckets} if options.buckets else {}
+        job = job_type(folder, name=name, **buckets)
     else:
         job = job_type(folder)
-    job.follow(landing, options.interval)
+    job.follow(landing, options.interval, options.state_partitions)
     return job.read()
 
 
@@ -337,6 +341,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder with one subfolder per table")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+    stream.add_argument(
+        "--buckets",
+        type=_positive(int),
+        help="from now on, divide the result of latest-handle or dead-streaks into this many",
+    )
+    stream.add_argument(
+        "--state-partitions", type=_positive(int), help="of Spark's state; fixed by the first start"
+    )
 
     query = add("query", _query, file_format, run_choices)
     query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")

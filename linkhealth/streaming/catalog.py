@@ -8,7 +8,7 @@ from linkhealth import schemas
 from linkhealth.operators.catalog import build_catalog, complete_observations
 from linkhealth.sources.formats import PARQUET
 from linkhealth.streaming.job import StreamJob, thin_out_copies
-from linkhealth.streaming.keyed import BUCKET, KeyedStream, bucket_of
+from linkhealth.streaming.keyed import BUCKET, BucketedStream
 
 
 class CatalogStream(StreamJob):
@@ -29,7 +29,7 @@ class CatalogStream(StreamJob):
         return PARQUET.read(self.folder / "catalog", schemas.CATALOG)
 
 
-class LatestHandleStream(KeyedStream):
+class LatestHandleStream(BucketedStream):
     """Keeps each product's newest handle, by time of observation and not of arrival.
 
     The crawler delivers shop by shop, so the table is bucketed by shop.
@@ -42,6 +42,7 @@ class LatestHandleStream(KeyedStream):
         f"first_seen timestamp, last_seen timestamp, n_handles long, {BUCKET} int"
     )
     key = (BUCKET, "domain", "productid")
+    bucket_by = "domain"
 
     def changes(self, observations: DataFrame) -> DataFrame:
         """Each new handle adds one extra row without a time. Counting those needs no set."""
@@ -57,5 +58,5 @@ class LatestHandleStream(KeyedStream):
                 F.max("createdat").alias("last_seen"),
                 F.count_if(F.isnull("createdat")).alias("n_handles"),
             )
-            .withColumn(BUCKET, bucket_of("domain"))
+            .withColumn(BUCKET, self.bucket())
         )

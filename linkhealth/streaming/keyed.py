@@ -14,25 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from linkhealth.sources.folders import Folder
+from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.scratch import materialized
 from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.job import StreamJob
 
 BUCKET = "bucket"
 
-# Stored rows are found again by this number, so it must never change.
-_N_BUCKETS = 64
+# The buckets of a job that was never given a number. Stored rows depend on it, so it must stay.
+DEFAULT_BUCKETS = 64
 
 # A reader may take as long as this many batches before the files that it reads can disappear.
 KEPT_VERSIONS = 20
 
 
-def bucket_of(column: str) -> Column:
-    """The partition of a row whose key has no date."""
-    return F.pmod(F.hash(column), F.lit(_N_BUCKETS))
-
-
 class TableSink:
     """Upserts into a table, and removes the versions that it wrote once they are long superseded.
 
@@ -101,6 +96,54 @@ class KeyedStream(StreamJob):
         return self._sink.table.read().drop(BUCKET)
 
 
+class BucketedStream(KeyedStream):
+    """A keyed stream whose key has no date, so that its tables are partitioned by a hash.
+
+    Args:
+        n_buckets: A changed row costs the rewriting of its bucket, so a growing table needs more
+            of them. A start with a new number deals the stored rows out again, once, and keeps
+            Spark's state. Without a number, the job keeps the last one that it was given.
+
+    Attributes:
+        bucket_by: The column that is hashed.
+    """
+
+    bucket_by: ClassVar[str]
+
+    def __init__(
+        self, folder: Folder, name: str | None = None, n_buckets: int | None = None
+    ) -> None:
+        if n_buckets is not None and n_buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        super().__init__(folder, name)
+        # Empty folders, each named after a number of buckets and committed once all rows follow it.
+        self._divisions = Versions(folder / "divisions")
+        self._n_buckets = n_buckets
+
+    def bucket(self) -> Column:
+        """The partition of a row. It must be added after the last stateful step."""
+        return F.pmod(F.hash(self.bucket_by), F.lit(self._n_buckets or self._last_given()))
+
+    def bucketed_tables(self) -> list[VersionedTable]:
+        """All tables of the job that are partitioned by `bucket`."""
+        return [self._sink.table]
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """First deal the rows out again, if the number is new or an earlier attempt broke off."""
+        n_buckets = self._n_buckets or self._last_given()
+        if n_buckets != self._last_given() or self._divisions.unfinished():
+            division = self._divisions.following(f".{n_buckets}")
+            division.make()
+            for table in filter(VersionedTable.exists, self.bucketed_tables()):
+                table.replace(table.read().withColumn(BUCKET, self.bucket()))
+            division.commit()
+        return super().writer(*streams)
+
+    def _last_given(self) -> int:
+        division = self._divisions.unfinished() or self._divisions.current()
+        return int(division.name.rpartition(".")[2]) if division else DEFAULT_BUCKETS
+
+
 def keyed_sink(
     root: Folder, columns: str, key: tuple[str, ...], name: str | None = None
 ) -> TableSink:

@@ -13,8 +13,9 @@ from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
 from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialized
+from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.job import thin_out_copies
-from linkhealth.streaming.keyed import BUCKET, KeyedStream, bucket_of, keyed_sink
+from linkhealth.streaming.keyed import BUCKET, BucketedStream, KeyedStream, keyed_sink
 
 MIN_STREAK = 2
 
@@ -35,7 +36,7 @@ class ShopVoteStream(KeyedStream):
         return daily_verdicts(thin_out_copies(probe_log))
 
 
-class DeadStreakStream(KeyedStream):
+class DeadStreakStream(BucketedStream):
     """Lists the URLs whose latest probes, at least `MIN_STREAK` of them, were all dead.
 
     Spark's state store holds the last alive probe of every URL, and a healthy URL needs no more.
@@ -47,12 +48,19 @@ class DeadStreakStream(KeyedStream):
     result = "streaks"
     columns = f"url string, n_dead long, dead_since timestamp, last_alive timestamp, {BUCKET} int"
     key = (BUCKET, "url")
+    bucket_by = "url"
 
-    def __init__(self, folder: Folder, name: str | None = None) -> None:
-        super().__init__(folder, name)
+    def __init__(
+        self, folder: Folder, name: str | None = None, n_buckets: int | None = None
+    ) -> None:
+        super().__init__(folder, name, n_buckets)
         columns = f"url string, probe_id long, probedat timestamp, {BUCKET} int"
         self._open_probes = keyed_sink(folder / "open_probes", columns, (*self.key, "probe_id"))
 
+    def bucketed_tables(self) -> list[VersionedTable]:
+        """The list, and the dead probes behind it."""
+        return [self._sink.table, self._open_probes.table]
+
     def changes(self, probe_log: DataFrame) -> DataFrame:
         """The batch's dead probes, and a row without `probe_id` for every URL that it has."""
         last_alive = F.max(F.when(~is_dead(), _position())).alias("last_alive")
@@ -61,7 +69,7 @@ class DeadStreakStream(KeyedStream):
             probe_log.groupBy("url")
             .agg(last_alive)
             .unionByName(dead_probes, allowMissingColumns=True)
-            .withColumn(BUCKET, bucket_of("url"))
+            .withColumn(BUCKET, self.bucket())
         )
 
     def store(self, changes: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from linkhealth import schemas
+from linkhealth import cli, schemas
 from linkhealth.plans.workspace import Workspace
 from linkhealth.settings import RunSettings
 from linkhealth.sources.folders import Folder
@@ -188,6 +188,49 @@ def test_a_late_alive_probe_shortens_a_streak_and_a_new_one_ends_it(
     assert deliver(job, probe_log=dead).isEmpty()
 
 
+def test_streaks_go_on_after_a_broken_off_change_of_buckets(folder, deliver, monkeypatch):
+    urls = [f"a/{n}" for n in range(30)]
+
+    def probes_on(number, alive=()):
+        numbered = enumerate(urls, 100 * number)
+        return [probe(n, day(number), url not in alive, url) for n, url in numbered]
+
+    deliver(DeadStreakStream(folder, n_buckets=2), probe_log=probes_on(1) + probes_on(2))
+    commit = Folder.commit
+
+    def die_between_the_tables(version):
+        if "open_probes" in version.path:
+            raise RuntimeError("power cut")
+        commit(version)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "commit", die_between_the_tables)
+        deliver(DeadStreakStream(folder, n_buckets=5))
+    streaks = deliver(DeadStreakStream(folder), probe_log=probes_on(3, alive=urls[:5]))
+    assert_rows(streaks, [(url, 3, day(1), None) for url in urls[5:]])
+    assert len({Path(file).parent for file in streaks.inputFiles()}) == 5
+
+
+def test_the_command_changes_the_buckets_once_and_keeps_the_state(spark, folder, tmp_path):
+    landing = tmp_path / "landing"
+    places = ["--workspace", folder.path, "--landing", str(landing), "--state-partitions", "2"]
+
+    def send(shops, number, *choices):
+        rows = sightings_of(shops, range(number, number + 1))
+        write_parquet(landing / "product_details" / f"{number}.parquet", rows, schemas.OBSERVATIONS)
+        return cli.run(spark, ["stream", "latest-handle", *places, *choices])
+
+    send(range(12), 1)
+    dealt = send(range(6), 2, "--buckets", "3")
+    handles = send(range(1), 3, "--buckets", "3")
+    last_days = enumerate([3] + [2] * 5 + [1] * 6)
+    assert_rows(handles, [(f"shop{n}", "1", "hat", day(1), day(last), 1) for n, last in last_days])
+    assert len(handles.inputFiles()) == 3
+    assert len(set(handles.inputFiles()) - set(dealt.inputFiles())) == 1
+    with pytest.raises(ValueError, match="no buckets"):
+        cli.run(spark, ["stream", "shop-votes", *places, "--buckets", "3"])
+
+
 def test_healthy_urls_are_remembered_without_writing_a_table(folder, deliver):
     job = DeadStreakStream(folder)
     deliver(job, probe_log=[probe(n, day(5), dead=False, url=f"a/{n}") for n in range(100)])
