@@ -113,6 +113,28 @@ def list_links(aligned: DataFrame) -> DataFrame:
     return _map_links(aligned, schema, explode)
 
 
+def carry_values(aligned: DataFrame, additive: bool) -> DataFrame:
+    """Replace ids, widths and `a_values`, a number per token of side A, by `b_ids, b_values`.
+
+    A null or NaN makes the values null that it would reach. A row whose array is null, or not as
+    long as its tokens of side A, gets null. A column `b_values` is replaced. Nothing is shuffled.
+
+    Args:
+        additive: Whether a token's value is divided among its bytes, which keeps the sum of every
+            group and suits log-probabilities. Otherwise a token of side B gets the mean over its
+            bytes, which suits loss masks and labels.
+    """
+    rows = aligned.withColumn("a_values", F.col("a_values").cast("array<double>"))
+    place = rows.drop(*SPAN_COLUMNS, "b_values").columns.index("a_values")
+
+    def carry(batches: Iterator[_Links]) -> Iterator[list]:
+        for links in batches:
+            b_values = links.carried(links.others[place], additive)
+            yield [*links.others, to_binary(links.b_ids, links.b_bounds), b_values]
+
+    return _map_links(rows, "b_ids binary, b_values array<double>", carry).drop("a_values")
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """`a_id, b_id, count, is_best`: how many links of all rows join each pair of ids.
 
@@ -230,6 +252,18 @@ class _Links:
         """For each row, the sum of one value per link."""
         return np.diff(offsets_of(values)[self.bounds])
 
+    def carried(self, a_values: pa.ListArray, additive: bool) -> pa.ListArray:
+        """Each row's values for side B. A link weighs by its share of one token's bytes."""
+        n_a = np.diff(self.a_bounds)
+        fits = pc.list_value_length(a_values).fill_null(-1).to_numpy() == n_a
+        given = np.zeros(len(self.a_ids))
+        given[np.repeat(fits, n_a)] = a_values.filter(fits).flatten().fill_null(np.nan).to_numpy()
+        n_bytes, token = np.diff(self.ends, prepend=0), self.a if additive else self.b
+        shares = n_bytes / np.bincount(token, n_bytes)[token]
+        sums = np.bincount(self.b, given[self.a] * shares).astype(np.float64)
+        b_values = pa.array(sums, mask=np.isnan(sums))
+        return pa.ListArray.from_arrays(self.b_bounds, b_values, mask=pa.array(~fits))
+
     def groups(self, numerals: pa.Array) -> pa.Array:
         """Each row's groups as text."""
         last_a, last_b = self.a[self.ends_group], self.b[self.ends_group]

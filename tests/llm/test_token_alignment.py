@@ -19,6 +19,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from linkhealth.llm import queries
 from linkhealth.llm.token_alignment import (
     align_tokens,
+    carry_values,
     count_links,
     describe_alignments,
     list_links,
@@ -33,7 +34,8 @@ from linkhealth.llm.token_spans import (
 )
 from linkhealth.llm.tokenizer import TOKEN_ID, tokenizer_file
 from tests.comparison import assert_rows
-from tests.llm.corpus import documents, odd_rows
+from tests.frames import final_plan, frame
+from tests.llm.corpus import DOCS, ODD_TEXTS, documents, odd_rows
 
 TRICKY_PIECES = [
     *(" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u0085", "\x00", "a", "the", "'s", "12."),
@@ -151,10 +153,40 @@ def test_links_name_their_tokens_and_common_bytes(spark):
     assert_rows(list_links(align_tokens(documents(spark, rows).coalesce(1), *files())), expected)
 
 
+def plain_carried(text: str | None, a_values: list | None, additive: bool) -> list | None:
+    a, b = plain_tokens(text)
+    if a_values is None or len(a_values) != len(a):
+        return None
+    by_byte = [
+        value and value / (end - start if additive else 1)
+        for value, (_, start, end) in zip(a_values, a)
+        for _ in range(start, end)
+    ]
+    covered = (by_byte[start:end] for _, start, end in b)
+    return [None if None in own else sum(own) / (1 if additive else len(own)) for own in covered]
+
+
+@pytest.mark.parametrize("additive", [True, False])
+def test_carried_values_equal_those_of_single_bytes(spark, additive):
+    texts = [*ODD_TEXTS, "".join(TRICKY_PIECES), "a \u2581 b"]
+    cases = [(text, [n % 7 - 2.5 for n in range(len(plain_tokens(text)[0]))]) for text in texts]
+    cases += [("one two", values) for values in (None, [], [1.0], [None, 2.0], [1.0, 2.0, 3.0])]
+    rows = [(n, *case, "extra", "extra") for n, case in enumerate(cases)]
+    docs = frame(spark, rows, f"{DOCS}, a_values array<double>, b_values string, `a.b` string")
+    carried = carry_values(align_tokens(docs, *files()), additive)
+    assert carried.columns == ["doc_id", "a.b", "b_ids", "b_values"]
+    assert "Exchange" not in final_plan(carried)
+    for row, (text, values) in zip(sorted(carried.collect()), cases, strict=True):
+        assert np.frombuffer(row.b_ids, TOKEN_ID).tolist() == [n for n, *_ in plain_tokens(text)[1]]
+        assert row.b_values == pytest.approx(plain_carried(text, values, additive))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "")]], ids=["empty", "bare"])
 def test_tables_without_tokens(spark, rows):
     aligned = store_alignments(align_tokens(documents(spark, rows), *files()))
     assert_rows(describe_alignments(aligned, count_links(aligned)), plain_descriptions(rows))
+    carried = carry_values(aligned.selectExpr("*", "array() AS a_values"), additive=True)
+    assert carried.collect() == [(None, b"", [])] * len(rows)
 
 
 def test_the_query_equals_brute_force(spark, tiny_dir):
