@@ -16,13 +16,13 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.llm.forests import joined_roots
 from linkhealth.llm.projections import Windows, calibrated_routings, unit_rows
 from linkhealth.operators.components import connected_components
-from linkhealth.operators.skew import lacking_key, oversized_keys, skew_join
+from linkhealth.operators.skew import CELL, into_cells, lacking_key, oversized_keys, skew_join
 from linkhealth.sources.scratch import materialize
 
 _GROUP = ["label", "dimensions"]
@@ -35,6 +35,8 @@ _MISSES_BY_COUNTING = 0.05
 # A ball must have at least this many of the sampled vectors.
 _LEAST_SAMPLED = 4
 
+_COMPARED_AT_ONCE = 256
+
 
 def group_similar_vectors(
     vectors: DataFrame,
@@ -94,6 +96,69 @@ def group_similar_vectors(
     )
 
 
+def count_true_links(
+    vectors: DataFrame, is_query: Column, threshold: float = 0.93, block_rows: int = 8_192
+) -> DataFrame:
+    """`vec_id, n_links` of the rows that meet `is_query`, by comparing them with all rows.
+
+    Rows link, or do not, as in `group_similar_vectors`, but no link is missed. Each task compares
+    one block of distinct queries with one block of their label's distinct vectors.
+    """
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        usable = rows.where(F.isnotnull("hash")).groupBy(*_IDENTITY, "vector").count()
+        return materialize(usable.withColumn("dimensions", F.size("vector")))
+
+    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return queries.select(_IDENTITY).append_column(
+            "n_near", pa.array(_rows_near(queries, members, threshold))
+        )
+
+    asked = _identified(vectors.where(is_query))
+    sides = into_cells(distinct(asked), distinct(_identified(vectors)), _GROUP, block_rows)
+    queries, members = (side.groupBy(*_GROUP, *CELL) for side in sides)
+    totals = (
+        queries.cogroup(members)
+        .applyInArrow(compare, "label string, hash long, second_hash long, n_near long")
+        .groupBy(_IDENTITY)
+        .agg((F.sum("n_near") - 1).alias("n_links"))
+    )
+    n_links = F.zeroifnull("n_links").alias("n_links")
+    return skew_join(asked, totals, _IDENTITY, "left").select("vec_id", n_links)
+
+
+def measure_recall(
+    vectors: DataFrame, groups: DataFrame, threshold: float = 0.93, every: int = 20
+) -> DataFrame:
+    """One row `n_queries, n_true, n_found, recall`: how many links `groups` holds on these data.
+
+    `groups` is the result of `group_similar_vectors` for the same vectors and threshold. The
+    queries are the rows whose id is divisible by `every`. If they have no link, the recall is 1.
+    """
+    is_query = F.col("vec_id") % every == 0
+    true = count_true_links(vectors, is_query, threshold).selectExpr("n_links AS n_true")
+    found = groups.where(is_query).selectExpr("n_links AS n_found")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_true", "n_found"))
+    return (
+        true.unionByName(found, allowMissingColumns=True)
+        .agg(F.count("n_true").alias("n_queries"), *sums)
+        .withColumn("recall", F.coalesce(F.try_divide("n_found", "n_true"), F.lit(1.0)))
+    )
+
+
+def _rows_near(queries: pa.Table, members: pa.Table, threshold: float) -> np.ndarray:
+    """For each query, how many rows have its own vector or one that reaches the threshold."""
+    if not (len(queries) and len(members)):
+        return np.zeros(len(queries), np.int64)
+    units, counts = _units(members), []
+    hashes = {name: members[name].to_numpy() for name in ("hash", "second_hash")}
+    for some in queries.to_batches(_COMPARED_AT_ONCE):
+        same = (some[name].to_numpy()[:, None] == values for name, values in hashes.items())
+        is_near = np.logical_and(*same) | (_units(some) @ units.T >= threshold)
+        counts.append(is_near @ members["count"].to_numpy())
+    return np.concatenate(counts)
+
+
 def _identified(vectors: DataFrame) -> DataFrame:
     """The rows with 128 bits that stand for their vector, or nulls if it can have no link."""
     vector = F.col("embedding")
