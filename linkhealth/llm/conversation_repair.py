@@ -83,6 +83,35 @@ def repair_conversations(
     return _repaired(short.unionByName(split), viterbi)
 
 
+def list_turns(parts: DataFrame) -> DataFrame:
+    """The repaired conversations as a table of `conv_id, turn, role, text, old_turn` again.
+
+    Turns are numbered from 0 without gaps. `old_turn` is the number that a turn had before, and
+    null for an inserted one. A conversation whose turns were all deleted has no row.
+
+    `parts` are stored first. A window sees one number per part, and only the texts beyond the first
+    part of a conversation are shuffled, part by part.
+    """
+    conversation = F.struct("conv_id").alias("conversation")
+    stored = materialize(parts.select(conversation, "part", "repaired"))
+    earlier = Window.partitionBy("conversation").orderBy("part")
+    n_before = F.sum("n_turns").over(earlier) - F.col("n_turns")
+    sizes = stored.select(*_PART, F.size("repaired.turn").alias("n_turns"))
+    later = stored.where("part > 0").join(sizes.select(*_PART, n_before.alias("n_before")), _PART)
+    return (
+        stored.where("part = 0")
+        .unionByName(later, allowMissingColumns=True)
+        .select("conversation.conv_id", "n_before", F.posexplode("repaired").alias("place", "row"))
+        .select(
+            "conv_id",
+            (F.zeroifnull("n_before") + F.col("place")).alias("turn"),
+            "row.role",
+            "row.text",
+            F.col("row.turn").alias("old_turn"),
+        )
+    )
+
+
 def summarize_repairs(parts: DataFrame) -> DataFrame:
     """`conv_id`, the `COUNTS`, `audit` and `repaired_sha256` of each repaired conversation.
 

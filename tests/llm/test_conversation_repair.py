@@ -1,14 +1,16 @@
 """Conversation repair against a search of all edits. All chat turns here are made up."""
 
 import random
+import re
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkhealth.llm import conversation_repair
-from linkhealth.llm.conversation_repair import repair_conversations, summarize_repairs
+from linkhealth.llm.conversation_repair import list_turns, repair_conversations, summarize_repairs
 from linkhealth.llm.role_viterbi import EditCosts, stitched_vectors
 from tests.comparison import assert_rows
 from tests.frames import final_plan, frame
@@ -74,6 +76,21 @@ def test_the_repaired_turns_come_back_after_one_shuffle(spark):
     assert (part.audit, part.faults, part.cost, part.gaps) == ("KKDRD", "--d-t", 5, 1)
 
 
+def test_listed_turns_are_legal_and_numbered_through_all_parts(spark):
+    rows, listed = odd_turns(), defaultdict(list)
+    for row in list_turns(repair_conversations(frame(spark, rows, TURNS), part_rows=12)).collect():
+        listed[row.conv_id].append(row)
+    originals = {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    for conv_id, *_, digest in plain_summaries(rows):
+        turns = sorted(listed[conv_id], key=lambda row: row.turn)
+        assert [row.turn for row in turns] == list(range(len(turns)))
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in turns))
+        lines = "\n".join(f"{row.role}:{row.text}" for row in turns)
+        assert sha256(lines.encode()).hexdigest() == digest
+        assert {(conv_id, row.old_turn, row.text) for row in turns if row.text} <= originals
+        assert all(row.old_turn is None for row in turns if not row.text)
+
+
 def test_stretches_that_never_converge_take_few_passes_and_bounded_parts(spark, monkeypatch):
     monologue = [(1, n, "user", f"Line {n}.") for n in range(301)]
     silence = [(2, 0, "user", "Hello?"), *[(2, 1, "user", "")] * 3_000, (2, 2, "assistant", "Hi.")]
@@ -102,7 +119,8 @@ def test_stitched_chunks_equal_one_sequential_run(chunk_rows):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert summarize_repairs(repair_conversations(frame(spark, [], TURNS))).isEmpty()
+    parts = repair_conversations(frame(spark, [], TURNS))
+    assert summarize_repairs(parts).isEmpty() and list_turns(parts).isEmpty()
 
 
 def test_free_insertions_are_refused():
