@@ -218,7 +218,8 @@ def _inherited(inputs: Inputs) -> DataFrame | None:
 
 def _workspace(spark: SparkSession, options: Options) -> Workspace:
     root = Folder(spark, options.workspace)
-    return Workspace(root, options.database, TABLE_FORMATS[options.format], options.catalog_buckets)
+    buckets = options.catalog_buckets, options.shop_buckets
+    return Workspace(root, options.database, TABLE_FORMATS[options.format], *buckets)
 
 
 def _settings(options: Options) -> RunSettings:
@@ -288,6 +289,11 @@ def _parser() -> argparse.ArgumentParser:
         type=_positive(int),
         help="store a rebuilt catalog in this many buckets, for joins without a shuffle of it",
     )
+    workspace.add_argument(
+        "--shop-buckets",
+        type=_positive(int),
+        help="when the publication is written whole, divide it by shop into this many buckets",
+    )
     file_format.add_argument(
         "--format", choices=TABLE_FORMATS, default="parquet", help="of the publication or output"
     )

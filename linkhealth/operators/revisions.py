@@ -64,13 +64,15 @@ def _revisions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def partition_effects(published: DataFrame, revisions: DataFrame) -> DataFrame:
-    """`startdate, enddate, n_rows, n_removed, n_added, n_written, effect` of each partition.
+def partition_effects(
+    published: DataFrame, revisions: DataFrame, partition_by: Sequence[str]
+) -> DataFrame:
+    """Each partition with its `n_rows, n_removed, n_added, n_written, effect`.
 
     `n_rows` are there before the revisions, and `n_written` is what applying them costs. The
     effect is `untouched`, `created`, `dropped` or `rewritten`.
     """
-    dates, counts = schemas.REPAIR_PARTITIONS, ("n_rows", "n_removed", "n_added")
+    counts = ("n_rows", "n_removed", "n_added")
     is_untouched = F.col("n_removed") + F.col("n_added") == 0
     n_after = F.col("n_rows") - F.col("n_removed") + F.col("n_added")
     effect = (
@@ -80,9 +82,9 @@ def partition_effects(published: DataFrame, revisions: DataFrame) -> DataFrame:
         .otherwise("rewritten")
     )
     return (
-        published.select(*dates, F.lit(1).alias("n_rows"))
+        published.select(*partition_by, F.lit(1).alias("n_rows"))
         .unionByName(revisions, allowMissingColumns=True)
-        .groupBy(*dates)
+        .groupBy(*partition_by)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .withColumns({"n_written": F.when(is_untouched, 0).otherwise(n_after), "effect": effect})
     )

@@ -36,8 +36,9 @@ def merge_links(
     """
     if inherited is not None:
         publication.create_if_missing(best_repairs(inherited, settings.locales))
-    revisions = load_revisions(publication.read(), _winners(catalog, links, settings))
-    return _revise(publication, revisions)
+    winners = _winners(catalog, links, settings)
+    in_reach = publication.read_partitions_of(winners.select("id"))
+    return _revise(publication, load_revisions(in_reach, winners))
 
 
 def preview_merge(
@@ -52,7 +53,9 @@ def preview_merge(
     if inherited is not None and not publication.exists():
         published = materialize(best_repairs(inherited, settings.locales))
     revisions = load_revisions(published, _winners(catalog, links, settings))
-    return partition_effects(published, revisions)
+    version = publication.next_version()
+    placed = (publication.placed(rows, version) for rows in (published, revisions))
+    return partition_effects(*placed, publication.levels(version))
 
 
 def drop_superseded(

@@ -20,6 +20,7 @@ from linkhealth.sources.folders import Folder, Versions
 from linkhealth.sources.formats import CSV, PARQUET, FileFormat
 from linkhealth.sources.identity import identity
 from linkhealth.sources.scratch import new_folder
+from linkhealth.sources.shop_buckets import ProductTable
 from linkhealth.sources.tables import VersionedTable
 
 
@@ -32,12 +33,15 @@ class Workspace:
         publication_format: The file format in which repairs are published.
         catalog_buckets: If given, the catalog is stored in this many buckets by handle, and loads
             and streams join it without shuffling it. This needs a database.
+        shop_buckets: If given, a publication that is written whole is divided into this many
+            buckets by shop, and later changes touch only the buckets of their shops.
     """
 
     root: Folder
     database: str | None = None
     publication_format: FileFormat = PARQUET
     catalog_buckets: int | None = None
+    shop_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.database is not None:
@@ -96,12 +100,17 @@ class Workspace:
         return self.table("links", schemas.LINKS, file_format=CSV)
 
     @property
-    def publication(self) -> VersionedTable:
+    def publication(self) -> ProductTable:
         """The replacement URLs that consumers read, partitioned by the dates of their run."""
-        table = self.table(
-            "published_urls", schemas.REPAIRS, schemas.REPAIR_PARTITIONS, self.publication_format
+        return ProductTable(
+            self.root / "published_urls",
+            schemas.REPAIRS,
+            schemas.REPAIR_PARTITIONS,
+            self.publication_format,
+            self.qualified_name("published_urls"),
+            key=("id",),
+            shop_buckets=self.shop_buckets,
         )
-        return replace(table, key=("id",))
 
     @property
     def retired(self) -> VersionedTable:

@@ -96,6 +96,7 @@ from linkhealth.queries.streams import (
     stream_dead_streaks,
     stream_latest_handle,
     stream_product_catalog,
+    stream_publish_by_shop,
     stream_publish_upsert,
     stream_recent_activity,
     stream_shop_votes,
@@ -165,6 +166,7 @@ __all__ = [
     "stream_dead_streaks",
     "stream_latest_handle",
     "stream_product_catalog",
+    "stream_publish_by_shop",
     "stream_publish_upsert",
     "stream_recent_activity",
     "stream_shop_votes",

@@ -1,6 +1,9 @@
 """Each streaming job, backfilled with the stored tables in several deliveries."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkhealth.operators.catalog import build_catalog
 from linkhealth.plans.workspace import Workspace
@@ -8,6 +11,7 @@ from linkhealth.queries.defaults import DEFAULT_SETTINGS
 from linkhealth.settings import RunSettings
 from linkhealth.sources.inputs import Inputs
 from linkhealth.sources.scratch import materialize, new_folder
+from linkhealth.sources.shop_buckets import shop_bucket
 from linkhealth.streaming.activity import RecentActivityStream
 from linkhealth.streaming.backfill import backfill
 from linkhealth.streaming.catalog import CatalogStream, LatestHandleStream
@@ -61,9 +65,26 @@ def stream_publish_upsert(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Keep the published table current while harvested links arrive."""
-    inputs = Inputs(spark, data_dir)
-    catalog = materialize(build_catalog(inputs.products, inputs.observations))
     with Workspace.scratch(spark).declared() as workspace:
-        workspace.publication.replace(inputs.published)
-        job = PublicationStream(new_folder(spark), catalog, workspace.publication, settings)
-        return _backfilled(job, data_dir)
+        return _backfilled(_publishing(workspace, Inputs(spark, data_dir), settings), data_dir)
+
+
+def stream_publish_by_shop(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_SETTINGS,
+    shop_buckets: int = 8,
+) -> DataFrame:
+    """Stream links shop by shop into a divided table, so that a batch rewrites only its buckets."""
+    inputs, bucket = Inputs(spark, data_dir), shop_bucket(F.col("domain"), shop_buckets)
+    with Workspace.scratch(spark).declared() as workspace:
+        job = _publishing(replace(workspace, shop_buckets=shop_buckets), inputs, settings)
+        return backfill(job, inputs, job.folder / "landing", deal_by=bucket)
+
+
+def _publishing(workspace: Workspace, inputs: Inputs, settings: RunSettings) -> PublicationStream:
+    """A new stream into a publication that starts as the given one."""
+    catalog = materialize(build_catalog(inputs.products, inputs.observations))
+    workspace.publication.replace(inputs.published)
+    folder = new_folder(workspace.root.spark)
+    return PublicationStream(folder, catalog, workspace.publication, settings)

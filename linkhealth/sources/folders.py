@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d+)(\.\w+)?")
+_VERSION_NAME = re.compile(r"v(\d+)(\.\w+)*")
 
 
 @dataclass(frozen=True)

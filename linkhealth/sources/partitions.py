@@ -1,6 +1,7 @@
 """The partition folders of a table, named `<column>=<value>/\u2026` as Spark writes them."""
 
 from collections.abc import Collection, Sequence
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,15 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     return {tuple(values) for (values,) in rows.select(_values(columns)).distinct().collect()}
 
 
+def reached_by(
+    rows: DataFrame, partitions: Collection[Partition], columns: Sequence[str]
+) -> set[Partition]:
+    """Those of the partitions that a row may belong to, judged by the columns that it has."""
+    known = [name in rows.columns for name in columns]
+    wanted = partitions_of(rows, list(compress(columns, known))) if partitions else set()
+    return {partition for partition in partitions if tuple(compress(partition, known)) in wanted}
+
+
 def is_in(partitions: Collection[Partition], columns: Sequence[str]) -> Column:
     """Whether a row belongs to one of the partitions."""
     return _values(columns).isin([F.lit(list(partition)) for partition in partitions])

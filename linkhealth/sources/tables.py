@@ -21,6 +21,7 @@ from linkhealth.sources.partitions import (
     partition_at,
     partition_paths,
     partitions_of,
+    reached_by,
 )
 
 # Lists the partitions that a version leaves where they are, as a metastore's locations would.
@@ -78,10 +79,24 @@ class VersionedTable:
         return self._with_empty_values(_format_of(version).read(version, self.schema))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that `rows` belong to. No other file is listed."""
-        paths = self._paths(self.current())
-        wanted = partitions_of(rows, self.partition_by)
-        return self._read_paths([paths[partition] for partition in wanted & paths.keys()])
+        """The current rows of the partitions that `rows` may belong to. No other file is listed.
+
+        A partition column that `rows` lack may have any value.
+        """
+        version = self.current()
+        if version is None:
+            return no_rows(self.root.spark, self.schema)
+        paths = self._paths(version)
+        wanted = reached_by(self.placed(rows, version), paths, self.levels(version))
+        return self._read_paths([paths[partition] for partition in wanted])
+
+    def levels(self, version: Folder) -> Sequence[str]:
+        """The columns that name the partition folders of a version."""
+        return self.partition_by
+
+    def placed(self, rows: DataFrame, version: Folder) -> DataFrame:
+        """The rows with any of the version's `levels` that the table derives from them."""
+        return rows
 
     def require(self) -> DataFrame:
         """Like `read`, for jobs that make no sense without the table."""
@@ -92,7 +107,7 @@ class VersionedTable:
     def draft(self, rows: DataFrame) -> Folder:
         """Write the next version without showing it to readers."""
         self._require_name()
-        version = Versions(self.root).following(f".{self.file_format.name}")
+        version = Versions(self.root).following(self._new_suffix())
         self._write(rows.select(*self.schema.names), version)
         return version
 
@@ -124,34 +139,33 @@ class VersionedTable:
         They appear when Spark commits the job. Without rows, nothing is written.
         """
         self._require_name()
-        version, targets = self.current(), partitions_of(rows, self.partition_by)
-        if not targets:
-            return
+        version = self.current()
         if version is None:
-            self._switch_to(self.draft(rows))
+            if not rows.isEmpty():
+                self._switch_to(self.draft(rows))
             return
+        rows, levels = self.placed(rows.select(*self.schema.names), version), self.levels(version)
         older, by_holder = _older_paths(version), defaultdict(list)
-        for partition in targets:
+        for partition in partitions_of(rows, levels):
             by_holder[self._holder(older.get(partition, version.name))].append(partition)
         for holder, partitions in by_holder.items():
-            added = rows.where(is_in(partitions, self.partition_by)).select(*self.schema.names)
-            _format_of(holder).write(added, holder, self.partition_by, append=True)
-        if self.name:
+            added = rows.where(is_in(partitions, levels))
+            _format_of(holder).write(added, holder, levels, append=True)
+        if by_holder and self.name:
             self._declare(version)
 
     def next_version(self) -> Folder:
         """The folder, not yet created, that the next `upsert` writes."""
         version = self.current()
-        file_format = _format_of(version) if version else self.file_format
-        return Versions(self.root).following(f".{file_format.name}")
+        suffix = "." + version.name.partition(".")[2] if version else self._new_suffix()
+        return Versions(self.root).following(suffix)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Let rows take the place of all stored rows with their `key`, all at once.
 
         The stored rows with a key of `removed` go in the same step. Only partitions that gain or
-        lose a row are rewritten. Finding those that only lose takes a scan of their key columns.
-        If the key includes the partition columns, that is limited to the partitions of `removed`.
-        Both arguments are read several times.
+        lose a row are rewritten. Finding those that only lose takes a scan of their key columns,
+        unless the keys themselves rule a partition out. Both arguments are read several times.
         """
         if not self.key:
             raise ValueError(f"the table at {self.root.path} has no key")
@@ -159,17 +173,14 @@ class VersionedTable:
         keys = rows.select(*self.key)
         if removed is not None:
             keys = keys.union(removed.select(*self.key))
-        paths, touched = self._paths(self.current()), partitions_of(rows, self.partition_by)
-        may_lose = paths.keys() - touched
-        if may_lose and set(self.partition_by) <= set(self.key):
-            may_lose &= set() if removed is None else partitions_of(removed, self.partition_by)
-        if may_lose:
-            stored = self._read_paths([paths[partition] for partition in may_lose])
-            touched |= partitions_of(look_up(stored, keys, *self.key), self.partition_by)
+        paths, version = self._paths(self.current()), self.next_version()
+        touched = partitions_of(self.placed(rows, version), self.levels(version))
+        if removed is not None or not set(self.partition_by) <= set(self.key):
+            others = {partition: paths[partition] for partition in paths.keys() - touched}
+            touched |= self._holding(keys, others, version)
         if not touched:
             return
 
-        version = self.next_version()
         old = self._read_paths([paths.pop(partition) for partition in touched & paths.keys()])
         kept = old.join(keys, list(self.key), "left_anti")
         self._write(rows.select(*self.schema.names).unionByName(kept), version)
@@ -185,15 +196,30 @@ class VersionedTable:
         holders = {self._holder(path) for path in _older_paths(since).values()}
         return [folder for folder in Versions(self.root).before(since) if folder not in holders]
 
+    def _new_suffix(self) -> str:
+        """How the name of a version that is written whole ends. Upserts keep that ending."""
+        return f".{self.file_format.name}"
+
     def _write(self, rows: DataFrame, version: Folder) -> None:
-        _format_of(version).write(rows, version, self.partition_by)
+        _format_of(version).write(self.placed(rows, version), version, self.levels(version))
+
+    def _holding(
+        self, keys: DataFrame, paths: dict[Partition, str], version: Folder
+    ) -> set[Partition]:
+        """Those of the partitions, laid out like `version`, that hold one of the keys."""
+        levels = self.levels(version)
+        possible = reached_by(self.placed(keys, version), paths, levels)
+        if not possible:
+            return set()
+        stored = self._read_paths([paths[partition] for partition in possible])
+        return partitions_of(self.placed(look_up(stored, keys, *self.key), version), levels)
 
     def _paths(self, version: Folder | None) -> dict[Partition, str]:
         """Where each partition of a version lies, relative to `root`."""
         if version is None:
             return {}
-        own = {partition_at(path): path for path in partition_paths(version, self.partition_by)}
-        return _older_paths(version) | own
+        own = partition_paths(version, self.levels(version))
+        return _older_paths(version) | {partition_at(path): path for path in own}
 
     def _holder(self, path: str) -> Folder:
         return self.root / path.partition("/")[0]

@@ -1,6 +1,6 @@
 """Bringing a new streaming job up to date with the history that is already stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkhealth.sources.folders import Folder
@@ -10,14 +10,25 @@ from linkhealth.streaming.job import StreamJob
 _HISTORY_BYTES_PER_PARTITION = 8 * 1024**2
 
 
-def backfill(job: StreamJob, history: Inputs, landing: Folder, deliveries: int = 3) -> DataFrame:
+def backfill(
+    job: StreamJob,
+    history: Inputs,
+    landing: Folder,
+    deliveries: int = 3,
+    deal_by: Column | None = None,
+) -> DataFrame:
     """Pass the whole stored tables through a new landing folder; return the job's result.
 
     The job catches up and stops after each delivery, then resumes from its checkpoint for the
     next. Afterwards it can go on following the same folder for live data.
+
+    Args:
+        deal_by: An integer, never null, that keeps the rows which share it in one delivery. With
+            the bucket of the job's result, each bucket is written by only one batch.
     """
     waiting = landing / "backfill"
-    in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    number = F.monotonically_increasing_id() if deal_by is None else deal_by
+    in_turn = F.pmod(number, F.lit(deliveries))
     for table in job.tables:
         (landing / table).make()
         rows = history.table(table).withColumn("delivery", in_turn)

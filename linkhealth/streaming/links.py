@@ -71,7 +71,8 @@ class PublicationStream(StreamJob):
 
     The first start rewrites only the partitions that hold a superseded row. A batch rewrites the
     load's own partition and those from which it displaces a row. The load's partition is also its
-    memory of the best links so far.
+    memory of the best links so far. If the publication is divided by shop, a batch reads and
+    rewrites only the buckets of its own shops in these partitions.
 
     Args:
         catalog: A stored table. Each batch scans it, and shuffles only the rows that may match.
@@ -97,23 +98,24 @@ class PublicationStream(StreamJob):
         if not compaction.is_committed():
             drop_superseded(publication, self._settings.locales)
             compaction.commit()
-        self._lookalikes.table.create_if_missing(self._stamped_rows())
+        any_product = self.folder.spark.range(1).drop("id")
+        self._lookalikes.table.create_if_missing(self._stamped_rows(any_product))
         return links.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         """`id, url, startdate, enddate`."""
         return self._publication.table.read()
 
-    def _stamped_rows(self) -> DataFrame:
-        dates = stamp(self.folder.spark.range(1), self._settings)
-        return self._publication.table.read_partitions_of(dates)
+    def _stamped_rows(self, products: DataFrame) -> DataFrame:
+        """The partitions with the load's dates that may hold these products."""
+        return self._publication.table.read_partitions_of(stamp(products, self._settings))
 
     def _update(self, links: DataFrame, batch_id: int) -> None:
         spark, lookalikes = self.folder.spark, self._lookalikes.table.read()
         catalog = possibly_wanted(self._catalog, links, *HANDLE_KEY)
         matches = best_handle_matches(catalog, links, self._settings.locales).select("id", "url")
         with materialized(matches, spark) as offered:
-            stamped = possibly_wanted(self._stamped_rows(), offered, "id")
+            stamped = possibly_wanted(self._stamped_rows(offered), offered, "id")
             held = lacking_key(stamped, lookalikes, "id")
             with materialized(self._improvements(offered, held), spark) as changes:
                 self._publication.upsert(changes)
