@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkhealth.functions.statuses import is_dead
 from linkhealth.functions.urls import last_segment
@@ -10,7 +11,6 @@ from linkhealth.operators.matching import HANDLE_KEY
 from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.operators.timelines import with_latest_mark
 from linkhealth.sources.folders import Folder
-from linkhealth.sources.formats import PARQUET
 from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialized
 from linkhealth.sources.tables import VersionedTable
@@ -99,9 +99,10 @@ def _position() -> Column:
 class DeadAfterCrawlStream(KeyedStream):
     """Alerts on dead probes whose handle the crawler saw in the week before.
 
-    Dead probes and sightings go into one table of evidence, partitioned by week like the alerts.
-    A batch redoes the alerts of its own handles in its own and the following weeks with an as-of
-    lookup, so a busy handle never has its probes paired with its sightings.
+    Dead probes and sightings go into one table of evidence, partitioned by kind and week. Stored
+    rows have met each other already, so a batch brings them together only with its own rows of the
+    other kind: one without probes reads no stored sighting. They meet in an as-of lookup, so a busy
+    handle never has its probes paired with its sightings. Only new or changed alerts are written.
     """
 
     tables = ("probe_log", "product_details")
@@ -109,6 +110,14 @@ class DeadAfterCrawlStream(KeyedStream):
     columns = "probe_id long, url string, probedat timestamp, last_seen timestamp, week long"
     key = ("week", "probe_id")
 
+    def __init__(self, folder: Folder, name: str | None = None) -> None:
+        super().__init__(folder, name)
+        schema = StructType.fromDDL(
+            "domain string, producthandle string, at timestamp, probe_id long, url string, "
+            "is_probe boolean, week long"
+        )
+        self._evidence = VersionedTable(folder / "evidence", schema, ("is_probe", "week"))
+
     def changes(self, probe_log: DataFrame, observations: DataFrame) -> DataFrame:
         """A sighting is a row of evidence without a `probe_id`."""
         dead_probes = probe_log.where(is_dead()).select(
@@ -122,30 +131,41 @@ class DeadAfterCrawlStream(KeyedStream):
         return thin_out_copies(
             dead_probes.unionByName(sightings, allowMissingColumns=True)
             .where(F.col("producthandle") != "")
+            .withColumn("is_probe", F.isnotnull("probe_id"))
             .withColumn("week", F.floor(F.unix_seconds("at") / ALERT_WINDOW_SECONDS))
         )
 
     def store(self, changes: DataFrame) -> None:
-        """A replayed batch appends its evidence again. Repeated evidence changes no alert."""
-        PARQUET.write(changes, self.folder / "evidence", ["week"], append=True)
-        weeks = {row.week for row in changes.select("week").distinct().collect()}
-        affected = weeks | {week + 1 for week in weeks}
-        consulted = affected | {week - 1 for week in weeks}
-
-        evidence = PARQUET.read(self.folder / "evidence", changes.schema)
-        probes = evidence.where(F.isnotnull("probe_id") & F.col("week").isin(affected))
-        sightings = evidence.where(F.isnull("probe_id") & F.col("week").isin(consulted))
-        touched = having_key(probes, changes, *HANDLE_KEY).distinct()
+        """A replayed batch may append its evidence again. Repeated evidence changes no alert."""
+        new_probes, new_sightings = changes.where("is_probe"), changes.where("NOT is_probe")
+        probes = new_probes.unionByName(self._counterparts(new_sightings, other_week=1))
+        sightings = new_sightings.unionByName(self._counterparts(new_probes, other_week=-1))
         with (
-            materialized(touched, self.folder.spark) as stored,
-            materialized(_recently_seen(stored, sightings), self.folder.spark) as alerts,
+            materialized(probes.distinct(), self.folder.spark) as probes,
+            materialized(self._fresher_alerts(probes, sightings), self.folder.spark) as alerts,
         ):
             self._sink.upsert(alerts)
+        self._evidence.append(changes)
 
     def read(self) -> DataFrame:
         """`probe_id, url, probedat, last_seen`."""
         return super().read().drop("week")
 
+    def _counterparts(self, rows: DataFrame, other_week: int) -> DataFrame:
+        """Stored evidence of the other kind on the rows' handles, of their week and one beside."""
+        weeks = F.explode(F.array("week", F.col("week") + other_week)).alias("week")
+        places = rows.select((~F.col("is_probe")).alias("is_probe"), weeks)
+        return possibly_wanted(self._evidence.read_partitions_of(places), rows, *HANDLE_KEY)
+
+    def _fresher_alerts(self, probes: DataFrame, sightings: DataFrame) -> DataFrame:
+        """The alerts from these sightings, unless a stored one has a sighting at least as late."""
+        held = possibly_wanted(self._sink.table.read_partitions_of(probes), probes, "probe_id")
+        return (
+            _recently_seen(probes, sightings)
+            .join(held.select("probe_id", F.col("last_seen").alias("held")), "probe_id", "left")
+            .where("held IS NULL OR held < last_seen")
+        )
+
 
 def _recently_seen(probes: DataFrame, sightings: DataFrame) -> DataFrame:
     """The probes with a sighting inside the alert window, and the latest one as `last_seen`."""

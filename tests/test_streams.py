@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, restarts and replayed batches."""
 
+import random
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -255,6 +256,51 @@ def test_an_alert_needs_a_sighting_in_the_week_before(folder, deliver, deliver_w
     )
 
 
+def test_a_batch_of_sightings_reads_no_stored_one_and_writes_only_changed_alerts(folder, deliver):
+    job = DeadAfterCrawlStream(folder)
+
+    def seen(*numbers):
+        return [("a", None, "hat", day(number)) for number in numbers]
+
+    deliver(job, probe_log=[probe(1, day(12), dead=True)], product_details=seen(8))
+    sightings = [file for file in data_files(folder / "evidence") if "is_probe=false" in file.parts]
+    assert sightings
+    # Broken on purpose, to show that the next batches do not open these files.
+    for file in sightings:
+        file.write_text("not a Parquet file")
+
+    files = data_files(folder / job.result)
+    assert_rows(deliver(job, product_details=seen(6, 8, 13)), [(1, "a/hat", day(12), day(8))])
+    assert data_files(folder / job.result) == files
+    assert_rows(deliver(job, product_details=seen(9)), [(1, "a/hat", day(12), day(9))])
+
+
+def test_alerts_equal_brute_force_after_each_shuffled_delivery(folder, deliver):
+    job, chance, handles = DeadAfterCrawlStream(folder), random.Random(7), [*"bcdefg", ""]
+
+    def instant():
+        return day(chance.randint(1, 31))
+
+    all_probes = [
+        probe(n, instant(), dead=n % 5 > 0, url=f"a/{chance.choice(handles)}") for n in range(90)
+    ]
+    probes, sightings = [], []
+    for n_probes, n_sightings in ((0, 15), (40, 0), (40, 15), (0, 15)):
+        new_probes = chance.choices(all_probes, k=n_probes)
+        new_sightings = [("a", None, chance.choice(handles), instant()) for _ in range(n_sightings)]
+        probes, sightings = probes + new_probes, sightings + new_sightings
+        latest = {
+            (probe_id, url, at): seen_at
+            for _, _, handle, seen_at in sorted(sightings, key=lambda sighting: sighting[3])
+            for probe_id, _, url, at, status, _, _ in probes
+            if status == 404 and handle and url == f"a/{handle}"
+            if at - timedelta(days=7) <= seen_at <= at
+        }
+        alerts = deliver(job, probe_log=new_probes, product_details=new_sightings)
+        assert_rows(alerts, [(*alert, seen_at) for alert, seen_at in latest.items()])
+    assert len(latest) > 10
+
+
 def test_unreadable_documents_are_quarantined_while_the_stream_goes_on(folder, deliver):
     job = SitemapLinkStream(folder)
     # The first body is cut off on purpose.
