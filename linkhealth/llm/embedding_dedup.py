@@ -23,6 +23,7 @@ from linkhealth.llm.forests import joined_roots
 from linkhealth.llm.projections import Windows, calibrated_routings, unit_rows
 from linkhealth.operators.components import connected_components
 from linkhealth.operators.skew import CELL, into_cells, lacking_key, oversized_keys, skew_join
+from linkhealth.sources.lookup import split_by_filter
 from linkhealth.sources.scratch import materialize
 
 _GROUP = ["label", "dimensions"]
@@ -96,6 +97,23 @@ def group_similar_vectors(
     )
 
 
+def drop_similar_vectors(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows, with all their columns, without those that `groups` does not keep.
+
+    `groups` is a result of `group_similar_vectors`. `rows` may be its vectors or any other table
+    with their `vec_id`, such as the embedded texts. Hardly any row that stays is shuffled.
+
+    Rows that share an id all stay if one of them is kept, and so do those whose id is null or not
+    in `groups`. No column is replaced, whatever its name, and an empty table stays empty.
+    """
+    vec_id = F.col("vec_id").cast(rows.schema["vec_id"].dataType).alias("vec_id")
+    verdicts = groups.groupBy(vec_id).agg(F.bool_or("kept").alias("kept"))
+    losers = materialize(verdicts.where("NOT kept").select("vec_id"))
+    whole = rows.select("vec_id", F.struct("*").alias("row"))
+    suspects, others = split_by_filter(whole, losers, "vec_id")
+    return others.union(lacking_key(suspects, losers, "vec_id")).select("row.*")
+
+
 def count_true_links(
     vectors: DataFrame, is_query: Column, threshold: float = 0.93, block_rows: int = 8_192
 ) -> DataFrame:
