@@ -137,12 +137,13 @@ class DeadAfterCrawlStream(KeyedStream):
 
     def store(self, changes: DataFrame) -> None:
         """A replayed batch may append its evidence again. Repeated evidence changes no alert."""
-        new_probes, new_sightings = changes.where("is_probe"), changes.where("NOT is_probe")
-        probes = new_probes.unionByName(self._counterparts(new_sightings, other_week=1))
-        sightings = new_sightings.unionByName(self._counterparts(new_probes, other_week=-1))
+        spark = self.folder.spark
+        new_probes, sightings = changes.where("is_probe"), changes.where("NOT is_probe")
+        probes = new_probes.unionByName(self._counterparts(sightings, other_week=1))
         with (
-            materialized(probes.distinct(), self.folder.spark) as probes,
-            materialized(self._fresher_alerts(probes, sightings), self.folder.spark) as alerts,
+            materialized(probes.distinct(), spark) as probes,
+            materialized(self._counterparts(new_probes, other_week=-1), spark) as older,
+            materialized(self._new_alerts(probes, sightings.unionByName(older)), spark) as alerts,
         ):
             self._sink.upsert(alerts)
         self._evidence.append(changes)
@@ -157,7 +158,7 @@ class DeadAfterCrawlStream(KeyedStream):
         places = rows.select((~F.col("is_probe")).alias("is_probe"), weeks)
         return possibly_wanted(self._evidence.read_partitions_of(places), rows, *HANDLE_KEY)
 
-    def _fresher_alerts(self, probes: DataFrame, sightings: DataFrame) -> DataFrame:
+    def _new_alerts(self, probes: DataFrame, sightings: DataFrame) -> DataFrame:
         """The alerts from these sightings, unless a stored one has a sighting at least as late."""
         held = possibly_wanted(self._sink.table.read_partitions_of(probes), probes, "probe_id")
         return (
