@@ -1,22 +1,30 @@
 """How much the crawler saw of each shop in every look-back period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkhealth import schemas
 from linkhealth.functions.dates import period_ends, utc_date
 from linkhealth.settings import LOOKBACK_DAYS
 from linkhealth.sources.folders import Folder
+from linkhealth.sources.lookup import possibly_wanted
+from linkhealth.sources.scratch import materialized
+from linkhealth.sources.tables import VersionedTable
 from linkhealth.streaming.job import thin_out_copies
 from linkhealth.streaming.keyed import KeyedStream
 
+_PRODUCT = ("domain", "productid")
+_SHOP_DAY = ("domain", "day")
+
 
 class RecentActivityStream(KeyedStream):
     """Counts each shop's distinct observations and products per period, exactly.
 
-    Spark's state store lets each observation through once, and each product once per period. A
-    running count of what passes then needs no set, however large the shop. A batch rewrites only
-    the periods that its days fall into.
+    No row is ever too late, so nothing can be forgotten, and a state store would need an entry for
+    every product in every period. Instead, each distinct observation is kept once, as a Parquet row
+    under its day. A batch adds its new rows and recounts the periods that they fall into, for their
+    shops alone.
     """
 
     tables = ("product_details",)
@@ -29,24 +37,75 @@ class RecentActivityStream(KeyedStream):
     ) -> None:
         super().__init__(folder, name)
         self._lookback_days = lookback_days
+        schema = StructType(list(schemas.OBSERVATIONS)).add("day", "date")
+        self._seen = VersionedTable(folder / "observations", schema, ("day",))
 
     def changes(self, observations: DataFrame) -> DataFrame:
-        """Rows without a handle count too."""
+        """The usable observations with their `day`. Rows without a handle count too."""
         declared = observations.select(*schemas.OBSERVATIONS.names)
-        usable = declared.dropna(subset=["domain", "productid", "createdat"])
-        day = utc_date(F.col("createdat")).alias("day")
-        each_enddate = F.explode(period_ends(F.col("day"), self._lookback_days)).alias("enddate")
+        usable = declared.dropna(subset=[*_PRODUCT, "createdat"])
+        return thin_out_copies(usable).withColumn("day", utc_date(F.col("createdat")))
+
+    def store(self, changes: DataFrame) -> None:
+        """A replayed batch adds no row twice, and still recounts all its periods."""
+        spark = self.folder.spark
+        with materialized(changes.select(*_SHOP_DAY).distinct(), spark) as days:
+            with materialized(self._unseen(changes, days), spark) as unseen:
+                self._seen.append(unseen)
+            counts = _period_counts(self._seen_around(days), days, self._lookback_days)
+            with materialized(counts, spark) as counts:
+                self._sink.upsert(counts)
 
-        new_observations = thin_out_copies(usable).distinct().select("domain", day)
-        product_days = thin_out_copies(usable.select("domain", "productid", day))
-        new_products = product_days.select("domain", "productid", each_enddate).distinct()
+    def _unseen(self, changes: DataFrame, days: DataFrame) -> DataFrame:
+        """The distinct rows that are not stored yet. Kept in order, they compress far better."""
+        names = schemas.OBSERVATIONS.names
+        seen = possibly_wanted(self._seen.read_partitions_of(days), changes, *names)
         return (
-            new_observations.select("domain", each_enddate)
-            .unionByName(new_products, allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(
-                F.count_if(F.isnull("productid")).alias("n_observations"),
-                F.count("productid").alias("n_products"),
-            )
-            .withColumn("startdate", F.date_sub("enddate", self._lookback_days))
+            changes.withColumn("is_new", F.lit(True))
+            .unionByName(seen.withColumn("is_new", F.lit(False)))
+            .repartitionByRange(*names)
+            .groupBy(changes.columns)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .sortWithinPartitions(*names)
+        )
+
+    def _seen_around(self, days: DataFrame) -> DataFrame:
+        """At least the stored rows that share a shop and a period with one of the `days`."""
+        reach = self._lookback_days
+        around = F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach)))
+        wanted = days.select("day").distinct().select(around.alias("day"))
+        return possibly_wanted(self._seen.read_partitions_of(wanted), days, "domain")
+
+
+def _period_counts(observations: DataFrame, days: DataFrame, lookback_days: int) -> DataFrame:
+    """Count distinct observations in each shop's periods that include one of its `days`.
+
+    A product counts on its first day in a period, which is when its `previous` day lies before the
+    start. So only a shop's daily totals are copied to the periods, and never its products.
+    """
+    previous = F.lag("day").over(Window.partitionBy(*_PRODUCT).orderBy("day"))
+    products = (
+        thin_out_copies(observations.select(*_PRODUCT, "day"))
+        .repartitionByRange(*_PRODUCT)
+        .withColumn("previous", F.when(F.datediff("day", previous) <= lookback_days, previous))
+        .groupBy(*_SHOP_DAY, "previous")
+        .agg(F.count("*").alias("n_products"))
+    )
+    return (
+        observations.groupBy(*_SHOP_DAY)
+        .agg(F.count("*").alias("n_observations"))
+        .unionByName(products, allowMissingColumns=True)
+        .unionByName(days.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
+        .repartition("domain")
+        .withColumn("enddate", F.explode(period_ends(F.col("day"), lookback_days)))
+        .withColumn("startdate", F.date_sub("enddate", lookback_days))
+        .where("previous IS NULL OR previous < startdate")
+        .groupBy("domain", "startdate", "enddate")
+        .agg(
+            F.sum("n_observations").alias("n_observations"),
+            F.sum("n_products").alias("n_products"),
+            F.bool_or("is_wanted").alias("is_wanted"),
         )
+        .where("is_wanted")
+    )

@@ -22,6 +22,7 @@ from linkhealth.streaming.links import PublicationStream, SitemapLinkStream
 from linkhealth.streaming.probes import DeadAfterCrawlStream, DeadStreakStream, ShopVoteStream
 from tests.comparison import assert_rows, rows_of
 from tests.frames import data_files, final_plan, frame, write_parquet
+from tests.traffic import shuffled_rows
 
 
 def day(number: int) -> datetime:
@@ -165,6 +166,31 @@ def test_activity_counts_a_redelivered_row_once(folder, deliver, deliver_with_cr
     )
 
 
+def test_activity_does_not_copy_a_product_to_each_of_its_periods(spark, folder, deliver):
+    job, rows = RecentActivityStream(folder), [("a", str(n), "hat", day(9)) for n in range(20_000)]
+    assert shuffled_rows(spark, lambda: deliver(job, product_details=rows)) < 4 * len(rows)
+    assert folder.size() < 20 * len(rows)
+    assert_rows(job.read().select("n_observations", "n_products"), [(20_000, 20_000)] * 8)
+
+
+def test_activity_equals_brute_force_after_each_shuffled_delivery(folder, deliver):
+    job, chance, week = RecentActivityStream(folder), random.Random(3), timedelta(days=7)
+    choices = "abc", "123", ["hat", "", None], [day(n) for n in range(1, 25)]
+    all_rows, seen = [tuple(map(chance.choice, choices)) for _ in range(60)], set()
+    for n_rows in (40, 3, 40):
+        rows = chance.choices(all_rows, k=n_rows)
+        seen.update(rows)
+        periods = {}
+        for shop, product, _, at in seen:
+            for offset in range(8):
+                periods.setdefault((shop, at.date() + timedelta(offset)), []).append(product)
+        expected = [
+            (shop, end - week, end, len(products), len(set(products)))
+            for (shop, end), products in periods.items()
+        ]
+        assert_rows(deliver(job, product_details=rows), expected)
+
+
 def test_late_probes_reverse_the_verdict_of_their_day(spark, folder, deliver, deliver_with_crash):
     job = ShopVoteStream(folder)
     deliver(job, probe_log=[probe(1, day(1), dead=True), probe(2, day(30), dead=True)])
