@@ -1,7 +1,7 @@
 """Recorded raw responses, followed with the redirects and limits of the live client."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from linkhealth.functions.statuses import REDIRECT_STATUSES, is_error, is_perman
 from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX
 from linkhealth.operators.skew import skew_join
 from linkhealth.sources.http_client import HttpPolicy
+from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.scratch import materialize
 
 
@@ -19,6 +20,9 @@ class ReplayedWeb:
 
     An address times out if the delays of all its requests add up to more than the policy's
     deadline. An unknown delay or size counts as zero.
+
+    The recording may be far larger than what is asked of it, so it is never shuffled whole. Each
+    join takes only the responses that it may need from the scan.
     """
 
     responses: DataFrame
@@ -27,12 +31,13 @@ class ReplayedWeb:
 
     def visit(self, addresses: DataFrame) -> DataFrame:
         """`url` -> the columns of `schemas.VISITS`."""
-        return self._with_visit(addresses, F.col("url"), "visit").select("url", "visit.*")
+        visited = self._with_visit(materialize(addresses), F.col("url"), "visit")
+        return visited.select("url", "visit.*")
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """Visit each URL over HTTPS and, if that fails, over HTTP."""
         for name, prefix in (("https_status", HTTPS_PREFIX), ("http_status", HTTP_PREFIX)):
-            visited = self._with_visit(urls, F.concat(F.lit(prefix), "url"), name)
+            visited = self._with_visit(materialize(urls), F.concat(F.lit(prefix), "url"), name)
             urls = visited.withColumn(name, F.col(name)["final_status"])
         return urls.withColumn("http_status", F.when(needs_fallback(), F.col("http_status")))
 
@@ -40,7 +45,7 @@ class ReplayedWeb:
         """The body at the end of each address, unless it comes with an error or is too large."""
         fits = F.zeroifnull("body_bytes") <= self.policy.max_body_bytes
         usable = self.responses.where(F.isnotnull("body") & fits & ~is_error(F.col("status")))
-        ends = self._with_visit(addresses, F.col("sitemap_url"), "visit").select(
+        ends = self._with_visit(materialize(addresses), F.col("sitemap_url"), "visit").select(
             "sitemap_url", F.col("visit.final_url").alias("address")
         )
         return skew_join(ends, usable, "address", "left").select("sitemap_url", "body")
@@ -50,6 +55,7 @@ class ReplayedWeb:
         return [self.responses]
 
     def _with_visit(self, rows: DataFrame, address: Column, name: str) -> DataFrame:
+        """Add the visit of each row's address. `rows` is read three times, so pass stored rows."""
         asked = rows.withColumn("address", _without_fragment(address))
         failure = (
             F.when(F.col("delay_ms") > 1_000 * self.policy.deadline_seconds, "timeout")
@@ -63,8 +69,8 @@ class ReplayedWeb:
             F.when(failure.isNull(), F.col("n_redirects")).alias("n_redirects"),
             F.when(failure.isNull(), F.col("n_temporary") == 0).alias("all_permanent"),
         )
-        chains = skew_join(asked, self._chains, "address", "left")
-        return chains.select(*rows.columns, visit.alias(name))
+        chains = possibly_wanted(self._chains, asked, "address")
+        return skew_join(asked, chains, "address", "left").select(*rows.columns, visit.alias(name))
 
     @cached_property
     def _chains(self) -> DataFrame:
@@ -77,7 +83,7 @@ class ReplayedWeb:
         origin = F.regexp_extract("address", r"\A[^/]*//[^/?#]*", 0)
         target = F.when(location.startswith("/"), F.concat(origin, location)).otherwise(location)
         redirects = F.col("status").isin(*REDIRECT_STATUSES) & (location != "")
-        chains = single = self.responses.select(
+        single = self.responses.select(
             "address",
             F.zeroifnull("delay_ms").cast("long").alias("delay_ms"),
             F.when(redirects, 1).otherwise(0).alias("n_redirects"),
@@ -86,15 +92,22 @@ class ReplayedWeb:
             "status",
             F.when(redirects, _without_fragment(target)).alias("target"),
         )
+        parts = [single]
         for digit in f"{self.policy.max_redirects + 1:b}"[1:]:
-            longer = _continued(chains.where(F.isnotnull("target")), chains)
-            longer = _continued(longer, single) if digit == "1" else longer
-            chains = chains.where(F.isnull("target")).union(materialize(longer))
-        return chains
+            parts = _continued(parts, reduce(DataFrame.union, parts))
+            parts = _continued(parts, single) if digit == "1" else parts
+        return reduce(DataFrame.union, parts)
+
 
+def _continued(parts: list[DataFrame], onward: DataFrame) -> list[DataFrame]:
+    """Append to each chain that has not ended the onward chain that starts at its target.
 
-def _continued(chains: DataFrame, onward: DataFrame) -> DataFrame:
-    """Append to each chain that has not ended the onward chain that starts at its target."""
+    Only the last of the `parts` holds such chains, before and after.
+    """
+    *ended, latest = parts
+    chains = latest.where(F.isnotnull("target"))
+    if chains.isEmpty():
+        return parts
     rests = onward.select(F.col("address").alias("target"), F.struct("*").alias("rest"))
     ends = (
         F.when(F.isnull("target"), F.col(name)).otherwise(F.col("rest")[name]).alias(name)
@@ -104,7 +117,9 @@ def _continued(chains: DataFrame, onward: DataFrame) -> DataFrame:
         (F.col(name) + F.zeroifnull(F.col("rest")[name])).alias(name)
         for name in ("delay_ms", "n_redirects", "n_temporary")
     )
-    return skew_join(chains, rests, "target", "left").select("address", *totals, *ends)
+    joined = skew_join(chains, possibly_wanted(rests, chains, "target"), "target", "left")
+    longer = materialize(joined.select("address", *totals, *ends))
+    return [*ended, latest.where(F.isnull("target")), longer]
 
 
 def _without_fragment(address: Column) -> Column:
