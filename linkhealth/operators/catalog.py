@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkhealth import schemas
 from linkhealth.functions.dates import on_or_after
 from linkhealth.functions.urls import product_id
-from linkhealth.operators.skew import having_key, skew_join
+from linkhealth.operators.skew import SORTABLE_GROUP_ROWS, having_key, possibly_oversized, skew_join
 
 CATALOG_KEY = ("id", "producthandle", "domain")
 
@@ -33,14 +33,54 @@ def build_catalog(
     """The distinct `id, producthandle, domain` of the products that were observed.
 
     The domain is the product list's, whatever the id says. Null and empty handles are kept. With
-    `seen_after`, only observations of later UTC days count.
+    `seen_after`, only observations of later UTC days count. Inputs that are not streams are read
+    several times, so pass stored rows.
     """
     if seen_after is not None:
         next_day = seen_after + timedelta(days=1)
         observations = observations.where(on_or_after(F.col("createdat"), next_day))
-    handles = with_product_id(observations).select("id", "producthandle").distinct()
-    listed = products.select("id", "domain").distinct()
-    return skew_join(handles, listed, "id").select(*CATALOG_KEY)
+    handles = with_product_id(observations).select("id", "producthandle")
+    listed = products.select("id", "domain").where(F.isnotnull("id"))
+    if handles.isStreaming or listed.isStreaming:
+        return _joined_catalog(handles, listed)
+    is_busy = possibly_oversized(_stacked(handles, listed), ["id"], SORTABLE_GROUP_ROWS)
+    if is_busy is None:
+        return _grouped_catalog(handles, listed)
+    busy = _joined_catalog(handles.where(is_busy), listed.where(is_busy))
+    return _grouped_catalog(handles.where(~is_busy), listed.where(~is_busy)).union(busy)
+
+
+def _joined_catalog(handles: DataFrame, listed: DataFrame) -> DataFrame:
+    """The catalog in two shuffles of each side, which can split a product between tasks."""
+    return skew_join(handles.distinct(), listed.distinct(), "id").select(*CATALOG_KEY)
+
+
+def _grouped_catalog(handles: DataFrame, listed: DataFrame) -> DataFrame:
+    """The catalog in a single shuffle, which brings all rows of a product to one task.
+
+    Ranges of ids keep a shop's rows side by side, so they compress far better than hashed ones.
+    """
+    entry, is_listing = F.struct("text"), F.col("is_listing")
+    return (
+        _stacked(handles, listed)
+        .repartitionByRange("id")
+        .distinct()
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(~is_listing, entry))["text"].alias("handles"),
+            F.collect_list(F.when(is_listing, entry))["text"].alias("domains"),
+        )
+        .withColumn("producthandle", F.explode("handles"))
+        .withColumn("domain", F.explode("domains"))
+        .select(*CATALOG_KEY)
+    )
+
+
+def _stacked(handles: DataFrame, listed: DataFrame) -> DataFrame:
+    """`id, text, is_listing`: the handle of each sighting and the domain of each listing."""
+    sightings = handles.select("id", "producthandle", F.lit(False))
+    listings = listed.select("id", "domain", F.lit(True))
+    return sightings.union(listings).toDF("id", "text", "is_listing")
 
 
 def observed_products(products: DataFrame, observations: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins and windows that stay spread over the cluster when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ CROWDED = "is_crowded"
 # Up to this many hot keys are kept in memory. A longer list is stored as a table.
 _FEW_KEYS = 1_000
 
+# Hot keys are found by counting the rows in this many slots, to which the keys are hashed.
+_KEY_SLOTS = 1_024
+
 # The cells of a many-to-many join that one task takes, as long as the tasks do not get too many.
 _CELLS_PER_TASK = 4
 _MOST_TASKS = 200_000
@@ -74,6 +78,19 @@ def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
     return _computed_once(sizes.where(F.col("n_rows") > limit))
 
 
+def possibly_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
+    """A condition that the hot keys meet, and few others; None if there are no hot keys.
+
+    Unlike `oversized_keys`, this shuffles no key. It counts the rows by a hash of their key, and
+    picks the slots that hold over `limit` rows more than is usual.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_KEY_SLOTS))
+    full = sorted(number for number, size in sizes.items() if size > usual + limit)
+    return slot.isin(full) if full else None
+
+
 def _computed_once(hot_keys: DataFrame) -> DataFrame | None:
     """The rows, detached from the count that found them; None if there are none."""
     few = hot_keys.limit(_FEW_KEYS + 1).toArrow()

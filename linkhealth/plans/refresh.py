@@ -17,6 +17,7 @@ from linkhealth.settings import RunSettings
 from linkhealth.sources.delivery import Delivery
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import CSV
+from linkhealth.sources.lookup import possibly_wanted
 from linkhealth.sources.tables import no_rows, store_once
 from linkhealth.sources.web import Web
 
@@ -141,8 +142,10 @@ class Refresh:
     def staging(self) -> DataFrame:
         """The rebuilt staging table: new matches and carried rows."""
         previous = previous_repairs(self._workspace, self._inherited)
+        # Only flagged shops have links, so the rest of the catalog need not be shuffled.
+        catalog = possibly_wanted(self.catalog, self.flagged, "domain")
         return stage_best_matches(
-            self._workspace, self.catalog, self.sitemaps.links, previous, self._settings
+            self._workspace, catalog, self.sitemaps.links, previous, self._settings
         )
 
     @cached_property

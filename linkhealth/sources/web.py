@@ -20,6 +20,7 @@ from linkhealth.functions.statuses import ERROR_STATUSES, needs_fallback
 from linkhealth.functions.urls import HTTP_PREFIX, HTTPS_PREFIX, host
 from linkhealth.sources.http_client import HttpClient, HttpPolicy, Transport, open_public_url
 from linkhealth.sources.lookup import look_up
+from linkhealth.sources.scratch import materialize
 
 # A task holds this many answers per thread before it hands them to Spark.
 _PROBES_PER_THREAD = 64
@@ -69,7 +70,7 @@ class RecordedWeb:
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """Look the URLs up, hiding HTTP answers that a probe would not have asked for."""
-        answers = self.recording.probe_results.join(urls, "url", "left_semi")
+        answers = look_up(self.recording.probe_results, materialize(urls), "url")
         return answers.withColumn("http_status", F.when(needs_fallback(), F.col("http_status")))
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
