@@ -8,7 +8,7 @@ from linkhealth.functions.statuses import is_dead
 from linkhealth.functions.urls import last_segment
 from linkhealth.operators.health import daily_verdicts
 from linkhealth.operators.matching import HANDLE_KEY
-from linkhealth.operators.skew import having_key, skew_join
+from linkhealth.operators.skew import skew_join
 from linkhealth.operators.timelines import with_latest_mark
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.lookup import possibly_wanted
@@ -140,10 +140,11 @@ class DeadAfterCrawlStream(KeyedStream):
         spark = self.folder.spark
         new_probes, sightings = changes.where("is_probe"), changes.where("NOT is_probe")
         probes = new_probes.unionByName(self._counterparts(sightings, other_week=1))
+        sightings = sightings.unionByName(self._counterparts(new_probes, other_week=-1))
         with (
             materialized(probes.distinct(), spark) as probes,
-            materialized(self._counterparts(new_probes, other_week=-1), spark) as older,
-            materialized(self._new_alerts(probes, sightings.unionByName(older)), spark) as alerts,
+            materialized(_instants(probes, sightings), spark) as instants,
+            materialized(self._new_alerts(probes, instants), spark) as alerts,
         ):
             self._sink.upsert(alerts)
         self._evidence.append(changes)
@@ -155,28 +156,36 @@ class DeadAfterCrawlStream(KeyedStream):
     def _counterparts(self, rows: DataFrame, other_week: int) -> DataFrame:
         """Stored evidence of the other kind on the rows' handles, of their week and one beside."""
         weeks = F.explode(F.array("week", F.col("week") + other_week)).alias("week")
-        places = rows.select((~F.col("is_probe")).alias("is_probe"), weeks)
-        return possibly_wanted(self._evidence.read_partitions_of(places), rows, *HANDLE_KEY)
+        places = rows.select((~F.col("is_probe")).alias("is_probe"), *HANDLE_KEY, weeks)
+        stored = self._evidence.read_partitions_of(places)
+        return possibly_wanted(stored, places, *HANDLE_KEY, "week")
 
-    def _new_alerts(self, probes: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The alerts from these sightings, unless a stored one has a sighting at least as late."""
+    def _new_alerts(self, probes: DataFrame, instants: DataFrame) -> DataFrame:
+        """The alerts from these instants, unless a stored one has a sighting at least as late."""
         held = possibly_wanted(self._sink.table.read_partitions_of(probes), probes, "probe_id")
         return (
-            _recently_seen(probes, sightings)
+            _recently_seen(probes, instants)
             .join(held.select("probe_id", F.col("last_seen").alias("held")), "probe_id", "left")
             .where("held IS NULL OR held < last_seen")
         )
 
 
-def _recently_seen(probes: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The probes with a sighting inside the alert window, and the latest one as `last_seen`."""
+def _instants(probes: DataFrame, sightings: DataFrame) -> DataFrame:
+    """When each handle was probed or seen, with `is_marked` if it was seen.
+
+    Most sightings are within reach of no dead probe, and nearly all of those stay in their scan.
+    """
     weeks_in_reach = F.explode(F.array(F.col("week") - 1, "week")).alias("week")
-    nearby = having_key(sightings, probes.select(*HANDLE_KEY, weeks_in_reach), *HANDLE_KEY, "week")
-    instants = (
-        probes.unionByName(nearby)
+    in_reach = probes.select(*HANDLE_KEY, weeks_in_reach)
+    return (
+        probes.unionByName(possibly_wanted(sightings, in_reach, *HANDLE_KEY, "week"))
         .groupBy(*HANDLE_KEY, "at")
         .agg(F.bool_or(F.isnull("probe_id")).alias("is_marked"))
     )
+
+
+def _recently_seen(probes: DataFrame, instants: DataFrame) -> DataFrame:
+    """The probes with a sighting inside the alert window, and the latest one as `last_seen`."""
     age = F.unix_micros("at") - F.unix_micros("marked_at")
     return (
         skew_join(probes, with_latest_mark(instants, HANDLE_KEY), [*HANDLE_KEY, "at"])

@@ -301,6 +301,22 @@ def test_a_batch_of_sightings_reads_no_stored_one_and_writes_only_changed_alerts
     assert_rows(deliver(job, product_details=seen(9)), [(1, "a/hat", day(12), day(9))])
 
 
+def test_sightings_far_from_any_dead_probe_are_shuffled_only_to_be_stored(
+    spark, folder, deliver, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    other_handles = [("a", None, f"cap{n}", day(28)) for n in range(10_000)]
+    too_early = [("a", None, "hat", day(1) + timedelta(seconds=n)) for n in range(10_000)]
+    sightings = [*other_handles, *too_early, ("a", None, "hat", day(24))]
+
+    def send():
+        job, probes = DeadAfterCrawlStream(folder), [probe(1, day(29), dead=True)]
+        alerts = deliver(job, probe_log=probes, product_details=sightings)
+        assert_rows(alerts, [(1, "a/hat", day(29), day(24))])
+
+    assert shuffled_rows(spark, send) < 1.1 * len(sightings)
+
+
 def test_alerts_equal_brute_force_after_each_shuffled_delivery(folder, deliver):
     job, chance, handles = DeadAfterCrawlStream(folder), random.Random(7), [*"bcdefg", ""]
 
