@@ -10,6 +10,7 @@ from linkhealth.operators.repairs import best_repairs
 from linkhealth.operators.skew import having_key, skew_join
 from linkhealth.plans import crawl
 from linkhealth.sources.folders import Folder
+from linkhealth.sources.lookup import look_up, possibly_wanted
 from linkhealth.sources.tables import store_once
 from linkhealth.sources.web import VisitableWeb
 
@@ -69,12 +70,14 @@ def find_soft_dead_links(
     links = store_once(both.toDF("origin", "link", "url"), folder / "links")
     works = visit_outcome() == "ok"
     visits = crawl.visit(links, web, folder / "visits")
-    failed = having_key(links.where(F.col("origin") == "crawled"), visits.where(~works), "url")
-    fallbacks = failed.withColumn("url", F.concat(F.lit(HTTP_PREFIX), "link"))
+    failed = look_up(links.where(F.col("origin") == "crawled"), visits.where(~works), "url")
+    over_http = failed.withColumn("url", F.concat(F.lit(HTTP_PREFIX), "link"))
+    fallbacks = store_once(over_http, folder / "fallbacks")
     visits = crawl.visit(fallbacks, web, folder / "fallback_visits", known=visits)
 
     astray = visits.where(works & ~is_product_page(F.col("final_url")))
-    found = store_once(links.union(fallbacks).join(astray, "url"), folder / "found")
+    suspects = possibly_wanted(links.union(fallbacks), astray, "url")
+    found = store_once(suspects.join(astray, "url"), folder / "found")
     sharing = found.groupBy("final_url").agg(F.count("*").alias("n_sharing"))
     return skew_join(found, sharing, "final_url").select(
         "origin", F.col("link").alias("url"), "final_url", "n_redirects", "n_sharing"

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkhealth import schemas
+from linkhealth.plans.verification import find_soft_dead_links
 from linkhealth.sources.http_client import HttpPolicy
 from linkhealth.sources.replay import ReplayedWeb
 from tests.comparison import assert_rows
@@ -22,8 +23,16 @@ def recording(spark, answers=()):
     return given.unionByName(pages, allowMissingColumns=True)
 
 
+def products(spark, n_products=N_PAGES):
+    return spark.range(n_products).select(
+        F.format_string("a_%d", "id").alias("id"),
+        F.format_string("a/products/%d", "id").alias("url"),
+    )
+
+
 @pytest.mark.parametrize("limit", [0, 2, 10])
-def test_a_few_visits_do_not_shuffle_the_recording(spark, limit):
+def test_a_few_visits_do_not_shuffle_the_recording(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     hops = [(f"{SHOP}/{n}", 301, f"/{n - 1}") for n in range(1, 13)]
     responses = recording(spark, [(f"{SHOP}/0", 200, None), *hops])
     web = ReplayedWeb(responses, HttpPolicy(max_redirects=limit))
@@ -34,3 +43,15 @@ def test_a_few_visits_do_not_shuffle_the_recording(spark, limit):
     ]
     urls = frame(spark, expected, schemas.VISITS).select("url")
     assert shuffled_rows(spark, lambda: assert_rows(web.visit(urls), expected)) < N_PAGES / 10
+
+
+def test_sound_links_are_shuffled_only_to_be_visited(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    answers = [(f"http://www.a/products/{N_PAGES}", 302, SHOP), (SHOP, 200, None)]
+    web, published = ReplayedWeb(recording(spark, answers)), frame(spark, [], schemas.REPAIRS)
+
+    def find():
+        found = find_soft_dead_links(published, products(spark, N_PAGES + 1), web, folder)
+        assert_rows(found, [("crawled", f"a/products/{N_PAGES}", SHOP, 1, 1)])
+
+    assert shuffled_rows(spark, find) < 4.5 * N_PAGES
