@@ -29,7 +29,8 @@ def verify_repairs(
     """
     repairs = store_once(best_repairs(published).select("id", "url"), folder / "repairs")
     visits = crawl.visit(repairs, web, folder / "visits")
-    crawled = having_key(products.select("id", "url"), repairs, "id")
+    listed = possibly_wanted(products.select("id", "url"), repairs, "id")
+    crawled = store_once(having_key(listed, repairs, "id"), folder / "crawled")
     verdicts = (
         classify_links(crawled, crawl.probe(crawled, web, folder))
         .groupBy("id")

@@ -36,10 +36,14 @@ class ReplayedWeb:
 
     def probe(self, urls: DataFrame) -> DataFrame:
         """Visit each URL over HTTPS and, if that fails, over HTTP."""
-        for name, prefix in (("https_status", HTTPS_PREFIX), ("http_status", HTTP_PREFIX)):
-            visited = self._with_visit(materialize(urls), F.concat(F.lit(prefix), "url"), name)
-            urls = visited.withColumn(name, F.col(name)["final_status"])
-        return urls.withColumn("http_status", F.when(needs_fallback(), F.col("http_status")))
+
+        def with_status(rows: DataFrame, prefix: str, name: str) -> DataFrame:
+            visited = self._with_visit(rows, F.concat(F.lit(prefix), "url"), name)
+            return visited.withColumn(name, F.col(name)["final_status"])
+
+        tried = materialize(with_status(materialize(urls), HTTPS_PREFIX, "https_status"))
+        retried = with_status(tried.where(needs_fallback()), HTTP_PREFIX, "http_status")
+        return retried.unionByName(tried.where(~needs_fallback()), allowMissingColumns=True)
 
     def fetch(self, addresses: DataFrame) -> DataFrame:
         """The body at the end of each address, unless it comes with an error or is too large."""

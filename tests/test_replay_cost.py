@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkhealth import schemas
-from linkhealth.plans.verification import find_soft_dead_links
+from linkhealth.plans.verification import find_soft_dead_links, verify_repairs
 from linkhealth.sources.http_client import HttpPolicy
 from linkhealth.sources.replay import ReplayedWeb
 from tests.comparison import assert_rows
@@ -55,3 +55,17 @@ def test_sound_links_are_shuffled_only_to_be_visited(spark, folder, configure):
         assert_rows(found, [("crawled", f"a/products/{N_PAGES}", SHOP, 1, 1)])
 
     assert shuffled_rows(spark, find) < 4.5 * N_PAGES
+
+
+def test_verifying_a_few_repairs_shuffles_neither_products_nor_pages(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    page = f"{SHOP}/products/1"
+    web = ReplayedWeb(recording(spark, [(f"http://www.a/products/{N_PAGES}", 200, None)]))
+    effects = [("a_0", "needless"), (f"a_{N_PAGES}", "needless"), (f"a_{N_PAGES + 1}", "fixed")]
+    published = frame(spark, [(product, page, "", "") for product, _ in effects], schemas.REPAIRS)
+
+    def verify():
+        verified = verify_repairs(published, products(spark, N_PAGES + 2), web, folder)
+        assert_rows(verified.select("id", "effect"), effects)
+
+    assert shuffled_rows(spark, verify) < N_PAGES / 10
