@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkhealth.llm.batches import limit_arrow_batches
+from linkhealth.functions.arrow_batches import limit_arrow_batches
 from linkhealth.llm.columns import quoted
 from linkhealth.llm.exact_dedup import drop_exact_duplicates
 from linkhealth.llm.language_id import fit_languages, identify_languages

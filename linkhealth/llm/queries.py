@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkhealth.llm.batches import limit_arrow_batches
+from linkhealth.functions.arrow_batches import limit_arrow_batches
 from linkhealth.llm.bpe import encode_documents
 from linkhealth.llm.columns import hex_digits, text_or_empty
 from linkhealth.llm.embedding_dedup import group_similar_vectors

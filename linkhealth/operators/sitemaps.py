@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkhealth.functions.arrow_batches import limit_arrow_batches
 from linkhealth.functions.sitemap_xml import PAGE_ENTRY, SITEMAP_ENTRY, locations, sitemap_entries
 from linkhealth.functions.text import contains_any
 from linkhealth.functions.urls import index_address, index_shop, is_index_address, last_segment
@@ -19,7 +20,11 @@ from linkhealth.sources.scratch import materialize
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add `entries` and an `outcome`: `failed` without a body, else `malformed` or `ok`."""
+    """Add `entries` and an `outcome`: `failed` without a body, else `malformed` or `ok`.
+
+    This limits the session's Arrow batches, so that a worker holds only a few bodies at a time.
+    """
+    limit_arrow_batches(documents.sparkSession)
     outcome = (
         F.when(F.col("body").isNull(), "failed")
         .when(F.col("entries").isNull(), "malformed")
