@@ -22,7 +22,8 @@ from linkhealth.operators.sitemaps import list_children, list_links, parse_docum
 from linkhealth.settings import SITEMAP_MARKERS
 from linkhealth.sources.folders import Folder
 from linkhealth.sources.formats import PARQUET
-from linkhealth.sources.tables import VersionedTable, no_rows, store_once
+from linkhealth.sources.lookup import possibly_wanted
+from linkhealth.sources.tables import VersionedTable, store_once
 from linkhealth.sources.web import VisitableWeb, Web
 
 log = logging.getLogger(__name__)
@@ -105,9 +106,11 @@ def visit(
 
     Visits that are already `known` are not repeated, and are part of the result.
     """
-    known = no_rows(folder.spark, schemas.VISITS) if known is None else known
-    urls = distinct_urls(links).join(known, "url", "left_anti")
-    return Requests(urls, web.visit, schemas.VISITS, folder, web.bucket_size).finish().union(known)
+    urls = distinct_urls(links)
+    if known is not None:
+        urls = urls.join(possibly_wanted(known, links, "url"), "url", "left_anti")
+    visits = Requests(urls, web.visit, schemas.VISITS, folder, web.bucket_size).finish()
+    return visits if known is None else visits.union(known)
 
 
 @dataclass(frozen=True)
